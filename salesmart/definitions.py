@@ -15,6 +15,11 @@ def definition(name: str) -> str:
     return with_dependencies(_statements()[name])
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a statement for the result ``name``."""
+    return name in _statements()
+
+
 def with_dependencies(statement: str) -> str:
     """``statement``, preceded by all definitions that it selects from, directly or not."""
     needed: dict[str, str] = {}
