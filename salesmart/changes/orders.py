@@ -30,7 +30,7 @@ def replace_orders(warehouse: Warehouse, table: str, order_ids: DataFrame, new_r
     if stale_years:
         merged = stored.join(order_ids, "order_id", "left_anti").unionByName(new_rows)
         warehouse.replace_years(table, merged.select(stored.columns), stale_years)
-    warehouse.append_to_years(table, new_rows.where(~in_years(stale_years)))
+    warehouse.append(table, new_rows.where(~in_years(stale_years)))
 
 
 def corrected_orders(warehouse: Warehouse, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -33,6 +33,6 @@ def normalize_phone(phone: ColumnOrName) -> Column:
 
     Only ``+1`` and ``001`` count as dialling prefixes; any other is read as part of the number.
     """
-    dialled = F.regexp_replace(F.lower(phone), f"{PHONE_PREFIX}|{PHONE_NOISE}", "")
+    dialled = F.regexp_replace(F.replace(phone, F.lit("X"), F.lit("x")), f"{PHONE_PREFIX}|{PHONE_NOISE}", "")
     area, exchange, rest = dialled.substr(1, 3), dialled.substr(4, 3), F.substr(dialled, F.lit(7))
     return F.when(dialled.rlike(r"^\d{10}"), F.concat_ws("-", area, exchange, rest))

@@ -15,7 +15,7 @@ from salesmart.quality import contacts, deliveries, identity, name_repair, profi
 from salesmart.quality import orders as order_checks
 from salesmart.reports import breakdowns, customers, estimates, export, products, profit, shipping
 from salesmart.streaming import landing as live_landing
-from salesmart.streaming import totals, upserts, windows
+from salesmart.streaming import matches, totals, upserts, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,7 +97,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         totals.stream_profit_by_year_category,
         totals.stream_corrected_customer_profit,
         windows.stream_weekly_profit_windows,
-        windows.stream_quick_corrections,
+        matches.stream_quick_corrections,
     ),
     "Models": (
         margins.predict_loss_lines,

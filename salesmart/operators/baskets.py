@@ -2,40 +2,36 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup
+from salesmart.operators.tiles import Tiles, entries_of
 from salesmart.session import shuffle_partitions
-from salesmart.storage.scratch import materialize, materialize_and_measure
+from salesmart.storage.scratch import materialize
 
 
 class Baskets:
     """The sets of distinct items that rows form, held in tiles of about ``tile_size`` items at most.
 
-    An ordinary basket is one tile. A bulky one is cut into several by a hash of the item, so that no task
-    ever holds it whole, and the very largest are never expanded into pairs at all.
+    Items are paired one tile or two tiles at a time, and the very largest baskets are never paired at all.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile_size: int = 512):
-        lines = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-        sizes = lines.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-        bulky, of_bulky = materialize_and_measure(sizes.where(F.col("n_tiles") > 1), n=F.count("*"))
-        tiles = (
-            lookup(lines, bulky, "basket")
-            .fillna({"n_tiles": 1})
-            .groupBy("basket", "n_tiles", F.pmod(F.xxhash64("item"), "n_tiles").alias("tile"))
-            .agg(F.collect_set("item").alias("items"))
-        )
-        self._is_bulky = F.col("n_tiles") > 1
-        self._tiles, of_ordinary = materialize_and_measure(tiles, n=F.count_if(~self._is_bulky))
-        self._any_bulky = of_bulky["n"] > 0
-        self.count: int = of_bulky["n"] + of_ordinary["n"]
+        self.tile_size = tile_size
+        self.tiles = Tiles.of(rows, basket, item, tile_size, renumber=True)
+        self._ordinary = self.tiles.rows.where(F.col("n_tiles") == 1)
+        self._bulky = self.tiles.rows.where(F.col("n_tiles") > 1)
+
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._ordinary.count() + self.tiles.n_bulky
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with ``n``, the number of baskets that hold it."""
-        return materialize(_entries(self._tiles).groupBy("item").agg(F.count("*").alias("n")))
+        return materialize(entries_of(self.tiles.rows).groupBy("member").count().toDF("item", "n"))
 
     def frequent_pairs(self, at_least: int) -> DataFrame:
         """The items ``a`` < ``b`` that share ``n`` >= ``at_least`` baskets.
@@ -46,7 +42,9 @@ class Baskets:
         giants = self._largest(at_least - 1)
         pairs = self._pairs_outside(giants, at_least).groupBy("a", "b").agg(F.count("*").alias("n"))
         if giants:
-            pairs = self._with_shared_giants(pairs, giants).withColumn("n", F.col("n") + F.col("shared_giants"))
+            hopeful = pairs.where(F.col("n") + len(giants) >= at_least)
+            pairs = self._with_shared_giants(hopeful, self._members(giants))
+            pairs = pairs.withColumn("n", F.col("n") + F.col("shared_giants"))
         return pairs.where(F.col("n") >= at_least).select("a", "b", "n")
 
     def neighbour_counts(self, n_giants: int = 8) -> DataFrame:
@@ -57,79 +55,62 @@ class Baskets:
         """
         giants = self._largest(n_giants)
         pairs = self._pairs_outside(giants).distinct()
-        if giants:
-            pairs = self._with_shared_giants(pairs, giants).where(F.col("shared_giants") == 0)
-        met = pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("n"))
-        if giants:
-            members = self._members(giants)
-            class_sizes = members.groupBy("giants").count().collect()
-            reach = [F.when(F.arrays_overlap("giants", F.lit(held)), size).otherwise(0) for held, size in class_sizes]
-            others = F.aggregate(F.array(*reach), F.lit(-1).cast("long"), lambda so_far, size: so_far + size)
-            met = met.unionByName(members.select("item", others.alias("n")).where(F.col("n") > 0))
+        if not giants:
+            return _ends_of(pairs).groupBy("item").agg(F.count("*").alias("n_neighbours"))
+        members = self._members(giants)
+        class_sizes = members.groupBy("giants").count().collect()
+        reach = [F.when(F.arrays_overlap("giants", F.lit(held)), size).otherwise(0) for held, size in class_sizes]
+        others = F.aggregate(F.array(*reach), F.lit(-1).cast("long"), lambda so_far, size: so_far + size)
+        inside = members.select("item", others.alias("n")).where(F.col("n") > 0)
+        outside = _ends_of(self._with_shared_giants(pairs, members).where(F.col("shared_giants") == 0))
+        met = outside.withColumn("n", F.lit(1)).unionByName(inside)
         return met.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
 
-    def neighbour_sums(self, values: DataFrame | None = None) -> DataFrame:
-        """Each ``item`` that shares a basket, with the ``total`` of its neighbours' values, once per shared basket.
-
-        ``values`` has ``item`` and ``value``; without it every item counts as 1. No pair is formed: an item
-        gets its basket's sum less its own value, so the work is linear in the size of the baskets.
-        """
-
-        def valued(tiles: DataFrame) -> DataFrame:
-            entries = _entries(tiles).select("basket", "item")
-            return entries.withColumn("value", F.lit(1)) if values is None else lookup(entries, values, "item")
-
-        ordinary = valued(self._tiles.where(~self._is_bulky & (F.size("items") > 1)))
-        pooled = ordinary.withColumn("pool", F.sum("value").over(Window.partitionBy("basket")))
-        if self._any_bulky:
-            bulky = valued(self._tiles.where(self._is_bulky))
-            pools = bulky.groupBy("basket").agg(F.when(F.count("*") > 1, F.sum("value")).alias("pool"))
-            pooled = pooled.unionByName(lookup(bulky, materialize(pools), "basket").dropna(subset=["pool"]))
-        return pooled.groupBy("item").agg(F.sum(F.col("pool") - F.col("value")).alias("total"))
-
-    def _largest(self, how_many: int) -> list:
-        """The ids of the largest among the bulky baskets."""
-        if not self._any_bulky:
+    def _largest(self, how_many: int) -> list[int]:
+        """The numbers of the largest among the bulky baskets."""
+        if not self.tiles.n_bulky:
             return []
-        sizes = self._tiles.where(self._is_bulky).groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
-        return [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(how_many)]
+        sizes = self._bulky.groupBy("group").agg(F.sum(F.size("members")).alias("size"))
+        return [row.group for row in sizes.orderBy(F.desc("size"), "group").take(how_many)]
 
-    def _members(self, giants: list) -> DataFrame:
-        """Each item of the given baskets, with those of them that hold it."""
-        entries = _entries(self._tiles.where(F.col("basket").isin(giants)))
-        return entries.groupBy("item").agg(F.sort_array(F.collect_set("basket")).alias("giants"))
+    def _members(self, giants: list[int]) -> DataFrame:
+        """Each ``item`` of the given baskets, with the ``giants`` that hold it."""
+        entries = entries_of(self._bulky.where(F.col("group").isin(giants)))
+        return materialize(entries.groupBy("member").agg(F.sort_array(F.collect_set("group"))).toDF("item", "giants"))
 
-    def _with_shared_giants(self, pairs: DataFrame, giants: list) -> DataFrame:
-        members, stored = materialize(self._members(giants)), materialize(pairs)
+    @staticmethod
+    def _with_shared_giants(pairs: DataFrame, members: DataFrame) -> DataFrame:
+        stored = materialize(pairs)
         pairs = lookup(lookup(stored, members.toDF("a", "of_a"), "a"), members.toDF("b", "of_b"), "b", stored)
         return pairs.withColumn("shared_giants", F.coalesce(F.array_size(F.array_intersect("of_a", "of_b")), F.lit(0)))
 
-    def _pairs_outside(self, giants: list, at_least: int = 1) -> DataFrame:
+    def _pairs_outside(self, giants: list[int], at_least: int = 1) -> DataFrame:
         """One row per pair and basket, for all baskets but the given ones."""
-        pairs = _pairs_within_tiles(self._tiles.where(~self._is_bulky))
-        if self._any_bulky:
-            bulky = self._tiles.where(self._is_bulky & ~F.col("basket").isin(giants))
+        pairs = _pairs_within_tiles(self._ordinary)
+        if self.tiles.n_bulky > len(giants):
+            bulky = self._bulky.where(~F.col("group").isin(giants))
             if at_least > 1:
-                common = lookup(_entries(bulky), self.item_counts, "item").where(F.col("n") >= at_least)
-                bulky = common.groupBy("basket", "n_tiles", "tile").agg(F.collect_set("item").alias("items"))
+                counted = lookup(entries_of(bulky), self.item_counts.toDF("member", "n"), "member")
+                common = counted.where(F.col("n") >= at_least).groupBy("group", "n_tiles", "tile")
+                bulky = common.agg(F.collect_set("member").alias("members"))
             pairs = pairs.unionByName(_pairs_within_tiles(bulky)).unionByName(_pairs_across_tiles(bulky))
-        return pairs.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+        return pairs.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
 
 
-def _entries(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumn("item", F.explode("items")).drop("items")
+def _ends_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("item"))
 
 
 def _pairs_within_tiles(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("items", F.posexplode("items").alias("position", "item"))
-    return firsts.select("item", F.explode(F.slice("items", 1, "position")).alias("other"))
+    firsts = tiles.select("members", F.posexplode("members").alias("position", "member"))
+    return firsts.select("member", F.explode(F.slice("members", 1, "position")).alias("other"))
 
 
 def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
     """Any two tiles of a basket meet under a key of their own, which spreads the basket over all tasks."""
     numbers = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    copies = tiles.select("basket", "items", "tile", numbers.alias("partner"))
-    meeting = ["basket", "tile", "partner"]
+    copies = tiles.select("group", "members", "tile", numbers.alias("partner"))
+    meeting = ["group", "tile", "partner"]
     lower = copies.where(F.col("tile") < F.col("partner")).repartition(shuffle_partitions(tiles.sparkSession), *meeting)
-    met = lower.join(copies.toDF("basket", "others", "partner", "tile"), meeting)
-    return _entries(met).select("item", F.explode("others").alias("other"))
+    met = lower.join(copies.toDF("group", "others", "partner", "tile"), meeting)
+    return entries_of(met).select("member", F.explode("others").alias("other"))

@@ -1,9 +1,10 @@
 """Weighted PageRank over the items of baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
+from salesmart.operators.tiles import Tiles, entries_of
 from salesmart.storage.scratch import materialize_and_measure
 
 _MAX_STEPS = 200
@@ -14,16 +15,26 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
 
     Two items are linked once per shared basket, and ``strength`` counts an item's links. The links are mutual,
     so the PageRank equation is symmetric and conjugate gradients solve it in far fewer passes than power
-    iteration. The variant of Chronopoulos and Gear (1989) needs one pass per step.
+    iteration. The variant of Chronopoulos and Gear (1989) needs one pass per step. A pass sends values from
+    items to baskets and back, so it forms no pairs and its work is linear in the size of the baskets.
 
     It stops once the residual proves every score to be within the relative ``tolerance`` of the exact one.
     """
     strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
-    nodes, graph = materialize_and_measure(
-        baskets.neighbour_sums().toDF("item", "strength"), size=F.count("*"), strength=F.sum(strength)
-    )
+    by_basket = baskets.tiles.without_singles()
+    by_item = Tiles.of(entries_of(by_basket.rows), "member", "group", baskets.tile_size)
+
+    def with_inflow(items: DataFrame, value: Column) -> DataFrame:
+        """Add the sum of ``value`` over each item's links: that over all its baskets, less its own part in them."""
+        pooled = by_basket.sum_per_member(by_item.sum_per_member(items.select("item", value)))
+        joined = items.join(pooled.toDF("item", "pooled"), "item")
+        return joined.withColumn("inflow", F.col("pooled") - F.col("n_baskets") * value).drop("pooled")
+
+    items = by_item.rows.groupBy("group").agg(F.sum(F.size("members"))).toDF("item", "n_baskets")
+    linked = with_inflow(items, F.lit(1)).withColumnRenamed("inflow", "strength").where(strength > 0)
+    nodes, graph = materialize_and_measure(linked, size=F.count("*"), strength=F.sum(strength))
     if not graph["size"]:
-        return nodes.withColumn("score", F.lit(0.0))
+        return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
     # Shares of strength are the solution without random jumps, so their residual is known beforehand.
     jump = (1 - damping) / graph["size"]
@@ -33,9 +44,8 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
     )
     last_norm = step = float("inf")
     for _ in range(_MAX_STEPS):
-        inflow = baskets.neighbour_sums(state.select("item", (residual / strength).alias("value")))
         state, now = materialize_and_measure(
-            state.join(inflow, "item").withColumn("image", residual - damping * F.col("total")).drop("total"),
+            with_inflow(state, residual / strength).withColumn("image", residual - damping * F.col("inflow")),
             norm=F.sum(residual * residual / strength),
             curvature=F.sum(residual * image / strength),
             residual=F.max(F.abs(residual)),

@@ -1,7 +1,8 @@
-"""A left join that stays balanced when a few keys, such as a guest account, hold most rows."""
+"""Joins that stay balanced when a few keys, such as a guest account, hold most rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,12 +10,25 @@ from pyspark.sql import functions as F
 
 from salesmart.session import shuffle_partitions
 
-# The share of rows read to find the frequent keys. It affects the balance of a join, never its result.
+# These affect the balance of a join, never its result: the share of rows read to find the frequent keys,
+# and into how many pieces as many rows of such a key are cut as an average task handles.
 SAMPLE_SHARE = 0.01
+PIECES_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None = None) -> DataFrame:
-    """Add to ``rows`` the columns of ``table``, which has at most one row per key. No row is lost.
+    """Add to ``rows`` the columns of ``table``, which has at most one row per key, by a :func:`balanced_join`."""
+    return balanced_join(rows, table, on, "left", usage)
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, among which a few keys may be very frequent, to ``table``.
 
     If either side is within ``spark.sql.autoBroadcastJoinThreshold`` this is a plain join: Spark
     broadcasts a small table, and few rows can't overload a task. Beyond that both sides are shuffled,
@@ -26,19 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: Da
     keys = [on] if isinstance(on, str) else list(on)
     usage = rows if usage is None else usage
     if usage.isStreaming or _fits_broadcast(table) or _fits_broadcast(usage):
-        return rows.join(table, keys, "left")
-    fanout = _fanout_of_frequent_keys(usage, keys)
-
-    def with_fanout(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(fanout), "_key_hash", "left")
-        return marked.fillna({"_fanout": 1}).drop("_key_hash")
-
-    # A partition's number, unlike a random one, is the same when a lost task is run again.
-    spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_fanout"))
-    # Equal keys hash alike only if they have the same type.
-    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copies = with_fanout(alike).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1)))
-    return spread.join(copies, [*keys, "_salt"], "left").drop("_salt", "_fanout")
+        return rows.join(table, keys, how)
+    fanouts = _fanouts_of_frequent_keys(usage, keys)
+    if not fanouts:
+        return rows.join(table, keys, how)
+    spread, copies = _salted(rows, table, keys, fanouts)
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt", "_fanout")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -47,16 +54,32 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _fanout_of_frequent_keys(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Over how many tasks to spread each key that would fill more than half of an average task.
+def _fanouts_of_frequent_keys(usage: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, the number of salts for each key that would fill more than half of an average task.
 
     There can't be more such keys than twice the number of shuffle partitions, which bounds the result.
     """
-    spark = usage.sparkSession
-    half_tasks = 2 * shuffle_partitions(spark)
-    sample = usage.select(F.xxhash64(*keys).alias("_key_hash")).sample(SAMPLE_SHARE, seed=0)
-    counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).take(half_tasks + 1))
-    sampled = counts.pop(None, 0)
-    fanout = {key: math.ceil(n * half_tasks / sampled) for key, n in counts.items() if n * half_tasks > sampled}
-    columns = {"_key_hash": pa.array(fanout.keys(), pa.int64()), "_fanout": pa.array(fanout.values(), pa.int32())}
-    return spark.createDataFrame(pa.table(columns))
+    tasks = shuffle_partitions(usage.sparkSession)
+    sample = usage.sample(SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * tasks + 1))
+    rows_per_task = counts.pop(None, 0) / tasks
+    return {key: math.ceil(PIECES_PER_TASK * n / rows_per_task) for key, n in counts.items() if 2 * n > rows_per_task}
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one ``_salt`` each, and ``table`` with a copy of each row for every salt of its key."""
+    columns = {"_key_hash": pa.array(fanouts.keys(), pa.int64()), "_fanout": pa.array(fanouts.values(), pa.int32())}
+    frequent = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
+
+    def with_fanout(side: DataFrame) -> DataFrame:
+        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(frequent, "_key_hash", "left")
+        return marked.fillna({"_fanout": 1}).drop("_key_hash")
+
+    # A partition's number, unlike a random one, is the same when a lost task is run again.
+    spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_fanout"))
+    # Equal keys hash alike only if they have the same type.
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copies = with_fanout(alike).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1)))
+    return spread, copies

@@ -1,0 +1,63 @@
+"""Groups of any size, stored as arrays of a bounded size."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.lookup import lookup
+from salesmart.operators.records import drop_incomplete
+from salesmart.session import shuffle_partitions
+from salesmart.storage.scratch import materialize, materialize_and_measure
+
+
+@dataclass(frozen=True)
+class Tiles:
+    """The distinct ``members`` of each ``group``, in one row per ``tile`` of the group's ``n_tiles``.
+
+    An ordinary group is one tile. A bulky one is cut into several by a hash of the member, so that no task
+    ever holds it whole. ``bulky_groups`` lists the ``n_bulky`` such groups with their ``n_tiles``.
+    """
+
+    rows: DataFrame
+    bulky_groups: DataFrame
+    n_bulky: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: str, member: str, size: int, renumber: bool = False) -> "Tiles":
+        """Store the groups in tiles of about ``size`` members at most, with ``renumber`` under numbers for ids."""
+        entries = drop_incomplete(rows.select(group, member).toDF("group", "member"), ["group", "member"])
+        counts = entries.groupBy("group").agg(F.ceil(F.count("*") / size).alias("n_tiles"))
+        # Numbers are drawn by the very tasks that write them down, so a task that runs twice does no harm.
+        serial = F.monotonically_increasing_id()
+        bulky = counts.where(F.col("n_tiles") > 1).withColumn("number", -1 - serial)
+        bulky, measured = materialize_and_measure(bulky, n=F.count("*"))
+        tiles = (
+            lookup(entries, bulky, "group")
+            .fillna({"n_tiles": 1})
+            .groupBy("group", "number", "n_tiles", F.pmod(F.xxhash64("member"), "n_tiles").alias("tile"))
+            .agg(F.collect_set("member").alias("members"))
+        )
+        if renumber:
+            tiles = tiles.withColumn("group", F.coalesce("number", serial))
+            bulky = bulky.withColumn("group", F.col("number"))
+        return cls(materialize(tiles.drop("number")), bulky.drop("number"), measured["n"])
+
+    def without_singles(self) -> "Tiles":
+        """The same, less the ordinary groups that have only one member."""
+        return replace(self, rows=self.rows.where((F.col("n_tiles") > 1) | (F.size("members") > 1)))
+
+    def sum_per_member(self, values: DataFrame) -> DataFrame:
+        """From two columns, a group and its value, each ``member`` with the ``total`` value of its groups."""
+        tiles, values, keys = self.rows, values.toDF("group", "value"), ["group"]
+        if self.n_bulky:
+            tasks = shuffle_partitions(tiles.sparkSession)
+            parts = F.sequence(F.lit(0), F.least(F.coalesce("n_tiles", F.lit(1)), F.lit(tasks)) - 1)
+            values = values.join(self.bulky_groups, "group", "left").withColumn("part", F.explode(parts))
+            tiles, keys = tiles.withColumn("part", F.col("tile") % tasks), ["group", "part"]
+        return entries_of(tiles.join(values, keys)).groupBy("member").agg(F.sum("value").alias("total"))
+
+
+def entries_of(tiles: DataFrame) -> DataFrame:
+    """One row per ``member`` of each tile."""
+    return tiles.withColumn("member", F.explode("members")).drop("members")

@@ -34,7 +34,10 @@ class Feed:
     def read(self, spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
         """The records of all readable files: in the feed's columns, or with ``infer`` in all that they have."""
         parsed = self.parse(read_files(spark, path))
-        return records_by_header(parsed) if infer else self.apply_schema(parsed, self.schema)
+        if infer:
+            return records_by_header(parsed)
+        # Deliveries are small and uneven. Rebalanced, they are stored in files of a good size.
+        return self.apply_schema(parsed, self.schema).hint("rebalance")
 
     def unpack(self, spark: SparkSession, data_dir: str) -> str:
         """Restore the feed's archived files to a scratch folder, and return the folder."""

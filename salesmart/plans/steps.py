@@ -18,12 +18,12 @@ from salesmart.storage.scratch import scratch_path
 
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order files as Spark's JSON reader infers them, with normalized headers. Broken files give no rows."""
-    return read_json(spark, ORDER_FEED.unpack(spark, data_dir), mode="DROPMALFORMED")
+    """Every column of the JSON order files, with inferred types and normalized headers."""
+    return read_json(spark, ORDER_FEED.unpack(spark, data_dir))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product files as Spark's CSV reader infers them, with normalized headers."""
+    """Every column of the CSV product files, with inferred types and normalized headers."""
     return read_csv(spark, PRODUCT_FEED.unpack(spark, data_dir))
 
 

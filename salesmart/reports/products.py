@@ -11,6 +11,7 @@ from salesmart.operators.baskets import Baskets
 from salesmart.operators.centrality import page_rank
 from salesmart.operators.lookup import lookup
 from salesmart.plans.shop import Shop
+from salesmart.session import side_by_side
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
 
@@ -46,7 +47,8 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank, to within 0.1%, in the network of products that share orders."""
     baskets = Baskets(Shop(spark, data_dir).raw_orders, "order_id", "product_id")
-    return baskets.neighbour_counts().join(page_rank(baskets), "item").withColumnRenamed("item", "product_id")
+    neighbours, scores = side_by_side(spark, lambda: materialize(baskets.neighbour_counts()), lambda: page_rank(baskets))
+    return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str, one_in: int = 500, min_orders: int = 3) -> DataFrame:

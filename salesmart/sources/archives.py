@@ -49,7 +49,8 @@ def archived_name(unpacked_name: str) -> Column:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(quote(folder, safe=":/@"))
+    # Hadoop's s3a is s3 to Arrow.
+    system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
     create_once = cache(system.create_dir)
     # A file gets its name only once it is whole, so a task that is lost and run again leaves no fragment.
     unfinished = f"{root}/.{uuid.uuid4().hex}"
@@ -57,7 +58,7 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for subfolder, name, content in zip(*batch.columns):
             parent = posixpath.join(root, subfolder.as_py())
             create_once(parent)
-            with system.open_output_stream(unfinished) as stream:
+            with system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_py() or b"")
             system.move(unfinished, posixpath.join(parent, _PREFIX + quote(name.as_py(), safe="")))
         yield batch.select(["file_name"])

@@ -1,6 +1,6 @@
 """JSON deliveries: one document per file, either an object or an array of objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sources.files import computed_once, fault_unless, parsed_files, text_of
@@ -24,5 +24,10 @@ def parse_json_files(files: DataFrame) -> DataFrame:
         & ((F.size(objects) == 1) | text.rlike(r"^\s*\["))
     )
     files = computed_once(files, "keys", F.array_distinct(F.flatten(F.transform(objects, F.map_keys))))
-    records = F.transform(objects, lambda item: F.transform("keys", lambda key: item[key]))
-    return parsed_files(files, fault_unless(well_formed), F.col("keys"), records)
+    return parsed_files(files, fault_unless(well_formed), F.col("keys"), F.transform(objects, _in_key_order))
+
+
+def _in_key_order(item: Column) -> Column:
+    """An object's values in the order of its file's keys, in which most objects already are."""
+    rearranged = F.transform("keys", lambda key: item[key])
+    return F.when(F.map_keys(item) == F.col("keys"), F.map_values(item)).otherwise(rearranged)

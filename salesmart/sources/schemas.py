@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, FractionalType, StructType
 from salesmart.functions.columns import quoted
 from salesmart.operators.headers import clean_header
 from salesmart.sources.files import computed_once
+from salesmart.storage.scratch import materialize
 
 MAX_COLUMNS = 10_000
 
@@ -28,17 +29,18 @@ def records_by_header(parsed: DataFrame, schema: StructType | str | None = None,
     """One row per record, with columns matched to each file's own headers once these are normalized.
 
     Case is ignored. A column that a file lacks is null, and so is a value that doesn't fit its type.
-    Without a ``schema`` one is inferred, which reads the files a second time. ``keep`` names columns of
-    ``parsed`` to repeat on each record, such as ``file_name``.
+    Without a ``schema`` one is inferred. The parsed files are then stored first, so that each is opened only
+    once. ``keep`` names columns of ``parsed`` to repeat on each record, such as ``file_name``.
     """
-    fields = _as_struct(infer_schema(parsed) if schema is None else schema).fields
+    if schema is None:
+        parsed = materialize(parsed.select(*keep, "headers", "records").hint("rebalance"))
+        schema = infer_schema(parsed)
+    fields = {f"_position_{i}": field for i, field in enumerate(_as_struct(schema))}
+    positions = {at: F.array_position("names", field.name.lower()).cast("int") - 1 for at, field in fields.items()}
     named = computed_once(parsed, "names", F.transform(_column_names(), F.lower))
-    wanted = F.array(*[F.lit(field.name.lower()) for field in fields])
-    located = computed_once(named, "positions", F.transform(wanted, _positions_of))
-    return _exploded(located, *keep, "positions").select(
-        *keep,
-        *[_typed(_value_at(F.col("positions")[i]), field.dataType).alias(field.name) for i, field in enumerate(fields)],
-    )
+    located = named.withColumns({**positions, "records": _with_spellings_merged()})
+    values = [_typed(F.get("record", at), field.dataType).alias(field.name) for at, field in fields.items()]
+    return _exploded(located, *keep, *positions).select(*keep, *values)
 
 
 def records_by_position(parsed: DataFrame, schema: StructType | str) -> DataFrame:
@@ -78,21 +80,23 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 def _column_names() -> Column:
     """A file's normalized headers. One of which nothing is left is named after its position."""
-    cleaned = F.transform("headers", lambda header: clean_header(header))
-    return F.transform(cleaned, lambda name, position: F.when(name == "", F.concat(F.lit("_c"), position)).otherwise(name))
+
+    def name_of(header: Column, position: Column) -> Column:
+        name = clean_header(header)
+        return F.when(name == "", F.concat(F.lit("_c"), position)).otherwise(name)
+
+    return F.transform("headers", name_of)
 
 
-def _positions_of(wanted: Column) -> Column:
-    """Where a column stands in a file: nowhere, once, or once for each spelling that the file uses."""
-    marks = F.transform("names", lambda name, position: F.when(name == wanted, position))
-    return F.filter(marks, lambda position: position.isNotNull())
+def _with_spellings_merged() -> Column:
+    """A file's records. If it spells a column in several ways, each of them holds the first value of any."""
+    names = F.col("names")
 
+    def first_value(record: Column, name: Column) -> Column:
+        return F.get(F.filter(record, lambda value, position: value.isNotNull() & (F.get(names, position) == name)), 0)
 
-def _value_at(positions: Column) -> Column:
-    """The record's first value at any of the positions."""
-    values = F.transform(positions, lambda position: F.get("record", position))
-    first_of_many = F.get(F.filter(values, lambda value: value.isNotNull()), 0)
-    return F.when(F.size(positions) > 1, first_of_many).otherwise(F.get("record", F.get(positions, 0)))
+    merged = F.transform("records", lambda record: F.transform(names, lambda name: first_value(record, name)))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), merged).otherwise(F.col("records"))
 
 
 def _exploded(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -111,10 +115,11 @@ def _kind(text: Column) -> Column:
     """What a value looks like. Digits with a leading zero or plus sign are a code, not a number."""
     is_moment = text.try_cast("timestamp_ntz").isNotNull()
     return (
-        F.when(text.rlike(r"^(0|-?[1-9]\d{0,14})\z"), "whole")
-        .when(text.rlike(r"^-?[1-9]\d++\z"), F.when(text.try_cast("bigint").isNull(), "text").otherwise("long_whole"))
+        F.when(text.isin("true", "false"), "boolean")
+        .when(~text.substr(1, 1).between("-", "9"), "text")
+        .when(text.rlike(r"^(0|-?[1-9]\d{0,14})\z"), "whole")
         .when(text.rlike(r"^-?(0|[1-9]\d{0,14})\.\d++([eE][+-]?\d{1,2})?\z"), "fraction")
-        .when(text.isin("true", "false"), "boolean")
+        .when(text.rlike(r"^-?[1-9]\d++\z"), F.when(text.try_cast("bigint").isNull(), "text").otherwise("long_whole"))
         .when(text.rlike(r"^\d{4}-\d\d-\d\d\z") & is_moment, "date")
         .when(text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z") & is_moment, "time")
         .when(text.isNotNull(), "text")

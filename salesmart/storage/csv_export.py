@@ -1,10 +1,13 @@
 """Reports as ordered CSV files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.operators.ordered import SLICE, with_running_sums
+from salesmart.storage.folders import names_in
 
 # Quotes are doubled, as spreadsheets expect, and null is spelled out to tell it from empty text.
 _DIALECT = {
@@ -15,10 +18,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What a finished or an interrupted export leaves in its folder.
+_PART_OF_EXPORT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|_started_.*|_committed_.*|\..*\.crc")
 
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder``. A large report becomes several files, whose names keep its order."""
+    """Replace the export in ``folder``. A large report becomes several files, whose names keep its order.
+
+    A folder that holds anything but an earlier export is refused and left as it is.
+    """
+    for name in names_in(report.sparkSession, folder):
+        if not _PART_OF_EXPORT.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an export")
     report.write.csv(folder, mode="overwrite", **_DIALECT)
 
 

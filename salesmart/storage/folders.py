@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, none if it doesn't exist."""
+    system, path = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+
+
 def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The paths that match a glob pattern, each with the time at which it last changed."""
     system, path = _resolve(spark, pattern)
@@ -40,6 +48,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder in ``parent`` for the length of a block."""
+    folder = make_folder(spark, f"{parent}/block-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, name: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

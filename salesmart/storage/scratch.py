@@ -2,20 +2,39 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from salesmart.storage.folders import make_temporary_folder
+from salesmart.storage.folders import make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folder = cache(make_temporary_folder)
+_application_folder = cache(make_temporary_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that is not in use yet, that all executors can reach, and that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A path that is not in use yet and that all executors can reach.
+
+    It lasts as long as the application, or as the enclosing :func:`short_lived_scratch` block.
+    """
+    parent = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within a block, as a long-running application must."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

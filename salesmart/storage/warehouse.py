@@ -133,11 +133,11 @@ class Warehouse:
                 self._writer(rows.drop(YEAR).limit(0), by_year=False).save(partition, mode="overwrite")
         self.spark.catalog.recoverPartitions(self.sql_name(name))
 
-    def append_to_years(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a partitioned table without rewriting any of its files."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without rewriting any of its files."""
         self._require_stored_schema(name, rows)
-        self._writer(rows, by_year=True).save(self.folder(name), mode="append")
-        self.spark.catalog.recoverPartitions(self.sql_name(name))
+        rows.select(*map(quoted, self.table(name).columns)).write.insertInto(self.sql_name(name))
+        self.spark.catalog.refreshTable(self.sql_name(name))
 
     def _writer(self, rows: DataFrame, by_year: bool) -> DataFrameWriter:
         writer = rows.write.format(self.file_format)

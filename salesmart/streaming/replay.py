@@ -14,6 +14,7 @@ from salesmart.sources.archives import archived_name, unpack
 from salesmart.sources.files import stream_files
 from salesmart.storage.folders import make_folder, modification_times, move
 from salesmart.storage.scratch import scratch_path
+from salesmart.streaming.sinks import run_stream
 
 DELIVERIES = 3
 
@@ -49,8 +50,4 @@ def _deliver(spark: SparkSession, folders: Sequence[str], deliveries: int, start
         for folder in folders:
             for waiting in modification_times(spark, f"{folder}/waiting/delivery={number}"):
                 move(spark, waiting, f"{folder}/inbox/{number}")
-        query = start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        run_stream(spark, start)

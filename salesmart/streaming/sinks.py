@@ -6,12 +6,14 @@ By default it handles what has arrived and then stops. Any trigger of Spark's ma
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import session_settings
 from salesmart.storage import Warehouse
+from salesmart.storage.scratch import short_lived_scratch
 
 Trigger = Mapping[str, object] | None
 
@@ -23,6 +25,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Unless told otherwise, Spark starts a task for each new file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def state_folder(warehouse: Warehouse, table: str) -> str:
@@ -32,7 +36,7 @@ def state_folder(warehouse: Warehouse, table: str) -> str:
 
 def start_appending(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger = None) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink shows each batch whole and exactly once."""
-    with session_settings(rows.sparkSession, _unset_state_settings(rows)):
+    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
         writer = _writer(rows, warehouse, table, trigger).format(warehouse.file_format)
         return writer.toTable(warehouse.sql_name(table), path=warehouse.folder(table))
 
@@ -46,8 +50,23 @@ def start_applying(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch and its number to ``apply_batch``, which after a stop may get the last one again."""
-    with session_settings(rows.sparkSession, _unset_state_settings(rows)):
-        return _writer(rows, warehouse, table, trigger).outputMode(output_mode).foreachBatch(apply_batch).start()
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
+    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
+        return _writer(rows, warehouse, table, trigger).outputMode(output_mode).foreachBatch(apply_and_tidy).start()
+
+
+def run_stream(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    """Start a stream and wait until it ends or fails. If the wait is interrupted, the stream is stopped."""
+    with _unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        query = start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _writer(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> DataStreamWriter:
@@ -55,5 +74,5 @@ def _writer(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger)
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
 
 
-def _unset_state_settings(rows: DataFrame) -> dict[str, str]:
-    return {name: value for name, value in _STATE_ON_DISK.items() if rows.sparkSession.conf.get(name, None) is None}
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    return session_settings(spark, {name: value for name, value in settings.items() if not spark.conf.get(name, None)})

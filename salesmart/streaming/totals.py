@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from salesmart.changes.log import latest_corrections, version
 from salesmart.functions import to_money
@@ -19,10 +18,10 @@ from salesmart.operators.records import first_per_key
 from salesmart.plans.orders import first_lines, typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
-from salesmart.storage.folders import make_folder
 from salesmart.storage.scratch import materialize
+from salesmart.streaming.journal import Journal
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, start_applying, state_folder
+from salesmart.streaming.sinks import Trigger, start_applying
 
 LIVE_PROFIT_BY_YEAR_CATEGORY = "live_profit_by_year_category"
 LIVE_PROFIT_BY_CUSTOMER_YEAR = "live_profit_by_customer_year"
@@ -35,7 +34,7 @@ class LiveTotals:
 
     def __init__(self, warehouse: Warehouse, table: str, keys: Sequence[str]):
         self.warehouse, self.table, self.keys = warehouse, table, keys
-        self._ledger_folder = make_folder(warehouse.spark, f"{state_folder(warehouse, table)}/ledger")
+        self._ledger = Journal(warehouse, table, "ledger")
 
     def book(self, versions: DataFrame, batch_id: int) -> None:
         """Book one batch and publish the totals. Booking the latest batch again changes nothing.
@@ -45,13 +44,9 @@ class LiveTotals:
         """
         entries = versions.select("order_id", "version", *self.keys, to_money("profit").alias("profit"), "weight")
         if self.warehouse.has(self.table):
-            earlier = self._ledger(entries.schema).where(F.col("batch_id") < batch_id)
-            entries = _changes(materialize(entries), earlier)
-        entries.write.parquet(f"{self._ledger_folder}/batch_id={batch_id}", mode="overwrite")
-        self._publish(self._ledger(entries.schema), batch_id)
-
-    def _ledger(self, schema: StructType) -> DataFrame:
-        return self.warehouse.spark.read.schema(f"{schema.toDDL()}, batch_id bigint").parquet(self._ledger_folder)
+            entries = _changes(materialize(entries), self._ledger.before(batch_id, entries.schema))
+        self._ledger.record(entries, batch_id)
+        self._publish(self._ledger.before(batch_id + 1, entries.schema), batch_id)
 
     def _publish(self, ledger: DataFrame, batch_id: int) -> None:
         weight = F.col("weight")
@@ -100,7 +95,8 @@ def maintain_corrected_customer_profit(
     """
     totals = LiveTotals(warehouse, LIVE_PROFIT_BY_CUSTOMER_YEAR, ["customer_id", "year"])
     if not warehouse.has(totals.table):
-        unchanged = orders.withColumns({"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")})
+        never = F.lit(None)
+        unchanged = orders.withColumns({"changed_at": never.cast("timestamp"), "change_id": never.cast("long")})
         totals.book(unchanged.withColumns({"version": version(), "weight": F.lit(1)}), _OPENING_BATCH)
 
     def book(batch: DataFrame, batch_id: int) -> None:

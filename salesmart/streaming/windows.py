@@ -1,10 +1,10 @@
-"""Streams on event time: weekly profit, and corrections that follow hard on an order.
+"""Live profit over a sliding week of entry time."""
 
-By default no row is dropped however late it comes, so state grows with the input. Giving ``max_lateness``,
-such as ``"90 days"``, sets a watermark that bounds the state and drops the rows that are later than that.
-"""
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +15,11 @@ from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, start_appending, start_applying
+from salesmart.streaming.sinks import Trigger, start_applying
 
 LIVE_WEEKLY_PROFIT = "live_weekly_profit"
-QUICK_CORRECTIONS = "quick_corrections"
 
-_WEEK_SECONDS = 7 * 24 * 3_600
-_MICROS = 1_000_000
+_INPUT = ("row_id", "order_id", "product_id", "profit", "entered_at")
 
 
 def maintain_weekly_profit(
@@ -34,85 +32,49 @@ def maintain_weekly_profit(
 ) -> StreamingQuery:
     """Keep ``live_weekly_profit`` current: lines and profit per category in the seven days from each midnight UTC.
 
+    By default no line is dropped however late it comes, so the ids of all lines are remembered. Giving
+    ``max_lateness``, such as ``"90 days"``, sets a watermark: older ids are forgotten and later lines dropped.
+
     ``past_lines``, a stored table, shows which products are frequent enough to be spread over several tasks.
     """
-    fresh = _once(lines, "row_id", "entered_at", max_lateness).withColumn("profit", to_money("profit"))
-    weeks = (
+    lines = _thinned(drop_incomplete(lines.select(*_INPUT), ["order_id"]).drop("order_id"))
+    if max_lateness:
+        lines = lines.withWatermark("entered_at", max_lateness)
+    # Copies agree in time too, and only state that has the time in its key can expire.
+    fresh = lines.dropDuplicates(["row_id", "entered_at"])
+    days = (
         lookup(fresh, products.select("product_id", "category"), "product_id", past_lines)
-        .groupBy(F.window("entered_at", "7 days", "1 day"), "category")
-        .agg(F.count("*").alias("n_lines"), total("profit").alias("total_profit"))
-        .select(F.col("window.start").alias("window_start"), "category", "n_lines", "total_profit")
+        .groupBy(F.window("entered_at", "1 day"), "category")
+        .agg(F.count("*").alias("n_lines"), F.sum(to_money("profit")).alias("profit"))
+        .select(F.col("window.start").alias("day"), "category", "n_lines", "profit")
     )
 
-    # The result has one row per day and category, so publishing all of it is the cheapest way to revise it.
-    def publish(batch: DataFrame, _: int) -> None:
-        warehouse.replace(LIVE_WEEKLY_PROFIT, batch)
+    # There is one row per day and category, so publishing all weeks anew is the cheapest way to revise them.
+    def publish(all_days: DataFrame, _: int) -> None:
+        weeks = all_days.groupBy(F.window("day", "7 days", "1 day").start.alias("window_start"), "category")
+        totals = weeks.agg(F.sum("n_lines").alias("n_lines"), total("profit").alias("total_profit"))
+        warehouse.replace(LIVE_WEEKLY_PROFIT, totals)
 
-    return start_applying(weeks, publish, warehouse, LIVE_WEEKLY_PROFIT, trigger, output_mode="complete")
-
-
-def match_quick_corrections(
-    lines: DataFrame,
-    corrections: DataFrame,
-    warehouse: Warehouse,
-    salts: int = 4,
-    max_lateness: str | None = None,
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Append to ``quick_corrections`` each line and correction of its order made within a week of the line.
-
-    Either may arrive first. The join's key holds the calendar week and one of ``salts`` parts besides the
-    order, so a huge order is spread over tasks and a correction is tried against two weeks of it only.
-    """
-    entered = _once(lines, "row_id", "entered_at", max_lateness).select(
-        "row_id", "order_id", "entered_at", _week("entered_at").alias("week"), F.pmod(F.hash("row_id"), salts).alias("salt")
-    )
-    changed = (
-        _once(corrections, "change_id", "changed_at", max_lateness)
-        .select("change_id", "order_id", "changed_at", "is_cancelled")
-        .withColumn("week", F.explode(F.array(_week("changed_at") - 1, _week("changed_at"))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    deadline = F.col("entered_at") + F.make_interval(secs=F.lit(_WEEK_SECONDS))
-    matches = (
-        entered.join(changed, ["order_id", "week", "salt"])
-        .where(F.col("changed_at").between(F.col("entered_at"), deadline))
-        .select(
-            "row_id",
-            "change_id",
-            "order_id",
-            F.coalesce("is_cancelled", F.lit(False)).alias("cancelled"),
-            F.floor((F.unix_micros("changed_at") - F.unix_micros("entered_at")) / _MICROS).alias("seconds_after"),
-        )
-    )
-    return start_appending(matches, warehouse, QUICK_CORRECTIONS, trigger)
+    return start_applying(days, publish, warehouse, LIVE_WEEKLY_PROFIT, trigger, output_mode="complete")
 
 
 def stream_weekly_profit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw order lines into sliding seven-day totals per category, and return all windows."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
     products = materialize(shop.products.select("product_id", "category"))
-    stored = shop.raw_orders.select("row_id", "order_id", "product_id", "profit", "entered_at")
+    stored = shop.raw_orders.select(*_INPUT)
     replay(lambda lines: maintain_weekly_profit(lines, products, warehouse, past_lines=stored), stored)
     return warehouse.reload(LIVE_WEEKLY_PROFIT)
 
 
-def stream_quick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream order lines and corrections side by side, and return the lines corrected or cancelled within a week."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
-    replay(
-        lambda lines, corrections: match_quick_corrections(lines, corrections, warehouse),
-        shop.raw_orders.select("row_id", "order_id", "entered_at"),
-        shop.raw("order_corrections").select("change_id", "order_id", "changed_at", "is_cancelled"),
-    )
-    return warehouse.reload(QUICK_CORRECTIONS)
+def _thinned(lines: DataFrame) -> DataFrame:
+    """Drop the copies of a line that are read together with it.
 
+    A stream's ``dropDuplicates`` has no step before its shuffle, so it would send all copies to one task.
+    """
 
-def _once(rows: DataFrame, identity: str, time: str, max_lateness: str | None) -> DataFrame:
-    """The rows that name an order, without copies. Copies agree in time, which lets their state expire."""
-    rows = drop_incomplete(rows, ["order_id"])
-    return (rows.withWatermark(time, max_lateness) if max_lateness else rows).dropDuplicates([identity, time])
-
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["row_id"].to_numpy(), return_index=True)[1])
 
-def _week(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / _WEEK_SECONDS)
+    return lines.mapInArrow(without_copies, lines.schema)
