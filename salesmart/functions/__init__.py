@@ -2,11 +2,12 @@
 
 from salesmart.functions.contacts import clean_name, normalize_phone, valid_email
 from salesmart.functions.dates import parse_day_first, utc_date
-from salesmart.functions.money import MONEY, finite, round_to_cents, to_money, total, total_or_zero
+from salesmart.functions.money import MONEY, exact_sum, finite, round_to_cents, to_money, total, total_or_zero
 
 __all__ = [
     "MONEY",
     "clean_name",
+    "exact_sum",
     "finite",
     "normalize_phone",
     "parse_day_first",

@@ -32,9 +32,14 @@ def round_to_cents(amount: ColumnOrName) -> Column:
     return to_money(amount).cast("double")
 
 
+def exact_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of the rounded amounts as a decimal, fit to be added up further. Null if there is none."""
+    return F.sum(to_money(amount))
+
+
 def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of the rounded amounts as a double, null if there is none."""
-    return F.sum(to_money(amount)).cast("double")
+    """Aggregate: :func:`exact_sum` as a double."""
+    return exact_sum(amount).cast("double")
 
 
 def total_or_zero(amount: ColumnOrName) -> Column:

@@ -5,13 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.changes import customers as customer_changes
-from salesmart.changes import history
+from salesmart.changes import history, impact
 from salesmart.changes import orders as order_changes
 from salesmart.changes import summary as summary_changes
 from salesmart.models import categories, forecast, margins, recommendations
 from salesmart.models import customers as customer_models
 from salesmart.plans import dimensions, fact, landing, refresh, steps, summary
-from salesmart.quality import contacts, deliveries, identity, name_repair, profile, quarantine, reconciliation
+from salesmart.quality import (
+    contacts,
+    dates,
+    deliveries,
+    identity,
+    keys,
+    name_repair,
+    profile,
+    quarantine,
+    reconciliation,
+)
 from salesmart.quality import orders as order_checks
 from salesmart.reports import breakdowns, customers, estimates, export, products, profit, shipping
 from salesmart.streaming import landing as live_landing
@@ -50,6 +60,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         customers.customer_profit_concentration,
         customers.customer_rfm_scores,
         customers.cohort_retention,
+        customers.customer_profit_bridge,
         products.loss_making_products,
         products.products_bought_together,
         products.product_copurchase_rank,
@@ -64,6 +75,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     ),
     "Data quality": (
         deliveries.check_input_files,
+        deliveries.duplicate_input_files,
         deliveries.normalize_headers,
         profile.raw_column_profile,
         profile.conflicting_duplicates,
@@ -76,13 +88,16 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         name_repair.repair_customer_names,
         identity.similar_customer_names,
         identity.customer_identity_groups,
-        order_checks.parse_order_dates,
+        dates.parse_order_dates,
+        dates.repair_order_dates,
+        keys.unmatched_order_keys,
+        keys.repair_order_keys,
         order_checks.order_value_checks,
         order_checks.late_order_report,
-        order_checks.unmatched_order_keys,
         order_checks.profit_outliers,
     ),
     "Corrections and late data": (
+        impact.correction_impact,
         order_changes.merge_order_corrections,
         summary_changes.update_profit_summary,
         customer_changes.upsert_customers,

@@ -13,6 +13,7 @@ from salesmart.plans.shop import Shop
 from salesmart.storage.scratch import materialize
 
 _PAIR = ("category", "sub_category")
+_SUGGESTED_PAIR = ("suggested_category", "suggested_sub_category")
 
 
 def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     The model is naive Bayes, which trains in one pass. Without any labelled product the suggestions are null.
     """
     if labelled.isEmpty():
-        return products.withColumns({f"suggested_{name}": F.lit(None).cast("string") for name in _PAIR})
+        return products.withColumns(dict.fromkeys(_SUGGESTED_PAIR, F.lit(None).cast("string")))
     stages = [
         StringIndexer(inputCol="pair", outputCol="label"),
         HashingTF(inputCol="clues", outputCol="features", numFeatures=2**14),
@@ -30,7 +31,7 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     model = Pipeline(stages=stages).fit(labelled.select(as_category(*_PAIR).alias("pair"), _clues()))
     to_pair = IndexToString(inputCol="prediction", outputCol="suggestion", labels=model.stages[0].labels)
     suggested = to_pair.transform(model.transform(products.select("*", _clues())))
-    return suggested.select(*products.columns, F.json_tuple("suggestion", *_PAIR).alias(*[f"suggested_{n}" for n in _PAIR]))
+    return suggested.select(*products.columns, F.json_tuple("suggestion", *_PAIR).alias(*_SUGGESTED_PAIR))
 
 
 def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(dropped.withColumn("row_kind", F.lit("missing")), allowMissingColumns=True)
     )
     suggested = suggest_categories(complete.where(~is_held_out), wanted)
-    return suggested.select("product_id", "row_kind", *_PAIR, "suggested_category", "suggested_sub_category")
+    return suggested.select("product_id", "row_kind", *_PAIR, *_SUGGESTED_PAIR)
 
 
 def _clues() -> Column:

@@ -49,28 +49,34 @@ def with_clusters(rows: DataFrame, coordinates: dict[str, Column], k: int) -> Da
     return best.transform(to_vector.transform(points)).select(*rows.columns, F.col("prediction").alias("cluster_id"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Cluster customers by how recently, how often and how profitably they order, each on a logarithmic scale."""
-    customers = customer_activity(Shop(spark, data_dir)).withColumn("total_profit", F.col("total_profit").cast("double"))
-    coordinates = {"recency": F.log1p("recency_days"), "frequency": F.ln("n_orders"), "value": F.asinh("total_profit")}
-    return with_clusters(customers, coordinates, k)
-
-
-def predict_customer_lapse(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """For each earlier customer, the probability of no order in ``year``, and whether it came true.
+def lapse_risks(orders: DataFrame, year: int) -> DataFrame:
+    """For each customer with an earlier order, the probability of none in ``year``, and whether it came true.
 
     The model learns the same question one year back, so nothing from ``year`` on has a part in any score.
     """
     customers = materialize(
-        dated_customer_orders(Shop(spark, data_dir))
+        dated_customer_orders(orders)
         .groupBy("customer_id")
         .agg(_outlook(year - 1).alias("past"), _outlook(year).alias("present"))
     )
-    past, present = (customers.select("customer_id", f"{at}.*").where("n_prior_orders > 0") for at in ("past", "present"))
+    is_known = F.col("n_prior_orders") > 0
+    past, present = (customers.select("customer_id", f"{time}.*").where(is_known) for time in ("past", "present"))
     scored = with_probability(past, present, "lapsed", _HABITS, "lapse_probability")
     return scored.select("customer_id", "n_prior_orders", "lapsed", "lapse_probability")
 
 
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cluster customers by how recently, how often and how profitably they order, each on a logarithmic scale."""
+    customers = customer_activity(Shop(spark, data_dir).orders())
+    coordinates = {"recency": F.log1p("recency_days"), "frequency": F.ln("n_orders"), "value": F.asinh("total_profit")}
+    return with_clusters(customers.withColumn("total_profit", F.col("total_profit").cast("double")), coordinates, k)
+
+
+def predict_customer_lapse(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Predict from earlier years which customers will place no order in the coming one."""
+    return lapse_risks(Shop(spark, data_dir).orders(), year)
+
+
 def _outlook(year: int) -> Column:
     """Aggregate: a customer's habits as seen on the first day of ``year``, and whether they lapsed in it."""
     first_day = F.make_date(F.lit(year), F.lit(1), F.lit(1))

@@ -40,7 +40,7 @@ def forecast_year(months: DataFrame, year: int) -> DataFrame:
 
 def forecast_monthly_profit(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast each category's monthly profit in ``year`` from earlier years, next to what really happened."""
-    months = materialize(monthly_profit(Shop(spark, data_dir)).dropna(subset=["category"]))
+    months = materialize(monthly_profit(Shop(spark, data_dir).orders("category")).dropna(subset=["category"]))
     actual = F.coalesce(F.col("profit").cast("double"), F.lit(0.0)).alias("actual_profit")
     compared = forecast_year(months, year).join(months, ["category", "order_month"], "left")
     return compared.select("category", "order_month", actual, "forecast_profit")

@@ -1,6 +1,6 @@
 """How an order line's profit depends on its discount and its kind of product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import finite, round_to_cents
@@ -28,23 +28,22 @@ def line_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def predict_loss_lines(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
-    """Learn from earlier years which order lines lose money, and score the lines from ``from_year`` on."""
-    lines = Shop(spark, data_dir).lines("sub_category", "list_price").dropna(subset=["year", "profit"])
-    lines = materialize(line_features(lines)).withColumns(
+def loss_risks(lines: DataFrame, from_year: int) -> DataFrame:
+    """For each dated line with a profit from ``from_year`` on, its probability of a loss as earlier lines suggest."""
+    known = materialize(line_features(lines)).dropna(subset=["year", "profit"])
+    known = known.withColumns(
         {"is_loss": F.col("profit") < 0, "direction": F.signum("gross"), "has_value": F.col("gross") != 0}
     )
     # A return loses money exactly if its sale made some, so the direction flips every other effect.
     terms = ["has_value", "direction", "direction:discount", "direction:kind"]
     is_past = F.col("year") < from_year
-    scored = with_probability(lines.where(is_past), lines.where(~is_past), "is_loss", terms, "loss_probability")
+    scored = with_probability(known.where(is_past), known.where(~is_past), "is_loss", terms, "loss_probability")
     return scored.select("row_id", "is_loss", "loss_probability")
 
 
-def impute_missing_profit(spark: SparkSession, data_dir: str, hold_out_one_in: int = 10) -> DataFrame:
-    """Estimate profit for the order lines that lack it, and for held-out lines that show the estimate's quality."""
-    row_kind = F.when(F.col("profit").isNull(), "missing").when(F.col("row_id") % hold_out_one_in == 0, "holdout")
-    lines = Shop(spark, data_dir).lines("sub_category", "list_price")
+def estimate_profit(lines: DataFrame, is_held_out: Column) -> DataFrame:
+    """An ``estimated_profit`` for the lines of ``row_kind`` ``missing`` or ``holdout``, learnt from all others."""
+    row_kind = F.when(F.col("profit").isNull(), "missing").when(is_held_out, "holdout")
     lines = materialize(line_features(lines).withColumn("row_kind", row_kind))
 
     # Profit per unit of value, unlike profit itself, scatters alike on small and on large lines.
@@ -55,18 +54,33 @@ def impute_missing_profit(spark: SparkSession, data_dir: str, hold_out_one_in: i
     return rated.select("row_id", "row_kind", F.col("profit").cast("double"), estimate.alias("estimated_profit"))
 
 
-def discount_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sub-category, the least-squares line of margin on discount, and the discount at which it reaches zero."""
+def fit_margins(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the least-squares line of margin on discount, and the discount at which it falls to zero."""
     usable = F.col("profit").isNotNull() & (finite("price") > 0) & F.col("discount").between(0, 1)
-    lines = Shop(spark, data_dir).lines("sub_category").where(usable)
-    lines = lines.withColumn("margin", F.col("profit").cast("double") / F.col("price"))
+    margins = lines.where(usable).withColumn("margin", F.col("profit").cast("double") / F.col("price"))
     # Constant columns are recognized by their extremes, as rounding may leave a variance just off zero.
     gradient = F.when(F.min("margin") < F.max("margin"), F.regr_slope("margin", "discount")).otherwise(0.0)
     slope = F.when(F.min("discount") < F.max("discount"), gradient)
     intercept = F.avg("margin") - slope * F.avg("discount")
-    return lines.groupBy("sub_category").agg(
+    return margins.groupBy(*keys).agg(
         F.count("*").alias("n_lines"),
         intercept.alias("intercept"),
         slope.alias("slope"),
         F.when(slope < 0, -intercept / slope).alias("break_even_discount"),
     )
+
+
+def predict_loss_lines(spark: SparkSession, data_dir: str, from_year: int = 2024) -> DataFrame:
+    """Learn from earlier years which order lines lose money, and score the newer ones."""
+    return loss_risks(Shop(spark, data_dir).lines("sub_category", "list_price"), from_year)
+
+
+def impute_missing_profit(spark: SparkSession, data_dir: str, hold_out_one_in: int = 10) -> DataFrame:
+    """Estimate profit for the order lines that lack it, and for held-out lines that show the estimate's quality."""
+    lines = Shop(spark, data_dir).lines("sub_category", "list_price")
+    return estimate_profit(lines, is_held_out=F.col("row_id") % hold_out_one_in == 0)
+
+
+def discount_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, per sub-category, how margin falls with discount, and find the discount at which profit ends."""
+    return fit_margins(Shop(spark, data_dir).lines("sub_category"), "sub_category")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.sizing import fits_broadcast
 from salesmart.session import shuffle_partitions
 
 # These affect the balance of a join, never its result: the share of rows read to find the frequent keys,
@@ -39,7 +40,7 @@ def balanced_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     usage = rows if usage is None else usage
-    if usage.isStreaming or _fits_broadcast(table) or _fits_broadcast(usage):
+    if usage.isStreaming or fits_broadcast(table) or fits_broadcast(usage):
         return rows.join(table, keys, how)
     fanouts = _fanouts_of_frequent_keys(usage, keys)
     if not fanouts:
@@ -48,12 +49,6 @@ def balanced_join(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt", "_fanout")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """The size check that Spark itself makes before it broadcasts a side of a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _fanouts_of_frequent_keys(usage: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """By its hash, the number of salts for each key that would fill more than half of an average task.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
+from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -19,8 +20,8 @@ SLICE = "_slice"
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Add the column ``SLICE``, which numbers evenly sized stretches of the sorted rows.
 
-    The borders come from a sample, so the result is written down to give every reader the same ones.
-    Callers that can compute a number which never falls along the order may set ``SLICE`` themselves.
+    There is at most one slice per shuffle partition. The borders come from a sample, so the result is written
+    down to give every reader the same ones.
     """
     return materialize(rows.repartitionByRange(*keys, *order_by).withColumn(SLICE, F.spark_partition_id()))
 
@@ -30,7 +31,7 @@ def with_running_sums(
 ) -> DataFrame:
     """For each amount ``x``, add ``running_x``, its sum through this row, and ``overall_x``, its group's sum.
 
-    Amounts must not be null.
+    Amounts must not be null. ``SLICE`` may be any value that never falls along the order within a group.
     """
     group = Window.partitionBy(*keys)
     subtotals = sliced.groupBy(*keys, SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
@@ -45,12 +46,12 @@ def with_running_sums(
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the last non-null ``value`` among the group's earlier rows."""
+    """Add to rows from :func:`slice_in_order`, as ``name``, the group's last non-null ``value`` before each."""
     return _with_nearest(sliced, keys, order_by, value, name, backwards=True)
 
 
 def with_next(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the first non-null ``value`` among the group's later rows."""
+    """Add to rows from :func:`slice_in_order`, as ``name``, the group's first non-null ``value`` after each."""
     return _with_nearest(sliced, keys, order_by, value, name, backwards=False)
 
 
@@ -81,18 +82,21 @@ def _piece(keys: Sequence[str]) -> Column:
 def _with_nearest(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str, backwards: bool
 ) -> DataFrame:
-    direction, outermost = (F.asc, F.max_by) if backwards else (F.desc, F.min_by)
+    """Only the group at a slice's edge can go on in the next one, so each slice hands on a single value."""
+    direction, outermost = (F.asc, F.max) if backwards else (F.desc, F.min)
 
-    def nearest(partition: Sequence[str], order: Sequence[str]) -> Column:
+    def nearest(column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    position = F.when(F.col(value).isNotNull(), F.struct(*order_by))
-    ends = sliced.groupBy(*keys, SLICE).agg(outermost(value, position).alias(value))
-    carried = ends.select(_piece(keys), nearest(keys, [SLICE]).alias(name)).where(F.col(name).isNotNull())
+    group, edge = F.struct(*keys), F.col("_edge")
+    placed = F.struct(group.alias("group"), F.struct(*order_by).alias("position"), F.col(value).alias("value"))
+    edges = sliced.groupBy(SLICE).agg(outermost(F.when(F.col(value).isNotNull(), placed)).alias("_edge"))
+    handed_on = F.broadcast(edges.select(SLICE, nearest("_edge", [], [SLICE]).alias("_edge")))
     return (
-        sliced.select("*", _piece(keys))
-        .join(carried, "_piece", "left")
-        .withColumn(name, F.coalesce(nearest(["_piece"], order_by), name))
-        .drop("_piece")
+        sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+        .withColumn(name, nearest(value, [*keys, SLICE], order_by))
+        .join(handed_on, SLICE)
+        .withColumn(name, F.coalesce(name, F.when(edge["group"] == group, edge["value"])))
+        .drop("_edge")
     )

@@ -1,7 +1,7 @@
-"""Dropping incomplete rows and choosing among rows that share a key."""
+"""Dropping incomplete rows, choosing among rows that share a key, and stacking tables."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -49,3 +49,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
 def sortable_columns(rows: DataFrame) -> list[str]:
     """The columns by which Spark can sort: all that hold no map or variant, however deeply nested."""
     return [name for name, data_type in rows.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", data_type)]
+
+
+def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Several tables as one, each row led by its table's name in ``label``. Columns that a table lacks are null."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

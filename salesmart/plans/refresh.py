@@ -35,7 +35,7 @@ def refresh(
     """
 
     def store(name: str, build: Callable[[], DataFrame], **layout: bool) -> DataFrame:
-        if run_id is not None and warehouse.run_id(name) == run_id:
+        if run_id is not None and warehouse.written_by(name, run_id):
             log.info("Keeping %s, which run %s has already written", name, run_id)
             return warehouse.table(name)
         return warehouse.replace(name, build(), run_id=run_id, **layout)

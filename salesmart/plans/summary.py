@@ -1,5 +1,7 @@
 """The stored aggregate of profit by year, category, sub-category and customer."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions import total
@@ -23,6 +25,11 @@ def store_profit_summary(warehouse: Warehouse) -> DataFrame:
     return stored.select(summary.columns)
 
 
+def rebuild_summary_years(warehouse: Warehouse, years: Collection[int | None]) -> None:
+    """Sum some years of the aggregate afresh after the fact has changed in them. No other year is read."""
+    warehouse.replace_years(PROFIT_SUMMARY, summarize_profit(warehouse.table(ORDER_FACT)), years)
+
+
 def profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order fact and its profit aggregate, and return the aggregate."""
     return store_profit_summary(warehouse_with_fact(Shop(spark, data_dir)))

@@ -1,12 +1,14 @@
 """Checks on delivered files, before anything is loaded."""
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.headers import clean_header
-from salesmart.plans.landing import FEEDS
+from salesmart.operators.lookup import balanced_join
+from salesmart.operators.records import stack_labelled
+from salesmart.plans.landing import FEEDS, Feed
 from salesmart.sources.archives import read_archive
 from salesmart.sources.files import UNREADABLE
 from salesmart.storage import Warehouse
@@ -14,25 +16,22 @@ from salesmart.storage.scratch import materialize
 
 QUARANTINED_FILES = "quarantined_files"
 
+Deliveries = Mapping[Feed, DataFrame]
 
-def check_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """Each parsed file's status and number of records. Unreadable ones are stored whole in ``quarantined_files``."""
-    counted = parsed.withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)).cast("long"))
+
+def check_files(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+    """Each file's status and number of records. Unreadable ones are stored whole in ``quarantined_files``."""
+    counted = _parsed(deliveries).withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)).cast("long"))
     checked = materialize(counted.drop("headers", "records"))
     unreadable = checked.where(F.col("status").isin(*UNREADABLE)).withColumnRenamed("rejected", "content")
     warehouse.replace(QUARANTINED_FILES, unreadable.drop("n_records"))
     return checked.drop("rejected")
 
 
-def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file, and set aside those that are empty, malformed or lack the customer sheet."""
-    return check_files(Warehouse.scratch(spark), _parsed_archives(spark, data_dir))
-
-
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a header, with its column name and the number of files that use it, to show drift."""
-    headers = F.explode(F.array_distinct("headers")).alias("raw_header")
-    spellings = _parsed_archives(spark, data_dir).select("source_table", headers).dropna()
+def header_spellings(deliveries: Deliveries) -> DataFrame:
+    """Every spelling of a header in the readable files, with its column name and the number of files that use it."""
+    headers = F.explode_outer(F.array_distinct("headers")).alias("raw_header")
+    spellings = _parsed(deliveries).select("source_table", headers).dropna()
     return spellings.groupBy("source_table", "raw_header").agg(
         clean_header("raw_header").alias("clean_header"),
         F.lower(clean_header("raw_header")).alias("lower_header"),
@@ -40,9 +39,41 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parsed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = [
-        feed.parse(read_archive(spark, data_dir, feed.archive)).select(F.lit(feed.archive).alias("source_table"), "*")
-        for feed in FEEDS
-    ]
-    return reduce(DataFrame.unionByName, parsed)
+def copied_files(deliveries: Deliveries) -> DataFrame:
+    """The files that equal, byte for byte, one of their feed with a lesser name. Empty files are not copies.
+
+    ``copy_of`` is the least such name. Files are compared by their SHA-256 digests, so no content is shuffled.
+    """
+    files = stack_labelled({feed.archive: files for feed, files in deliveries.items()}, "source_table")
+    measures = {"digest": F.sha2("content", 256), "n_bytes": F.length("content").cast("long")}
+    digests = materialize(files.withColumns(measures).drop("content")).where(F.col("n_bytes") > 0)
+    content = ["source_table", "digest"]
+    originals = digests.groupBy(content).agg(F.min("file_name").alias("copy_of"), F.count("*").alias("n_files"))
+    return (
+        balanced_join(digests, originals.where(F.col("n_files") > 1), content)
+        .where(F.col("file_name") != F.col("copy_of"))
+        .select("source_table", "file_name", "copy_of", "n_bytes")
+    )
+
+
+def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every delivered file, and set aside those that are empty, malformed or lack the customer sheet."""
+    return check_files(Warehouse.scratch(spark), _archived(spark, data_dir))
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a header across the delivered files, with its column name, to show how schemas drift."""
+    return header_spellings(_archived(spark, data_dir))
+
+
+def duplicate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered again under another name, and whose records would therefore land twice."""
+    return copied_files(_archived(spark, data_dir))
+
+
+def _archived(spark: SparkSession, data_dir: str) -> Deliveries:
+    return {feed: read_archive(spark, data_dir, feed.archive) for feed in FEEDS}
+
+
+def _parsed(deliveries: Deliveries) -> DataFrame:
+    return stack_labelled({feed.archive: feed.parse(files) for feed, files in deliveries.items()}, "source_table")

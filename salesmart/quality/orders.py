@@ -1,31 +1,18 @@
-"""Checks on the values, timing and keys of order lines."""
+"""Checks on the values and the timing of order lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import finite, parse_day_first, total, total_or_zero, utc_date
+from salesmart.functions import finite, parse_day_first, to_money, total_or_zero, utc_date
 from salesmart.operators.lookup import lookup
 from salesmart.operators.ordered import cumulative_counts, percentiles
-from salesmart.operators.records import is_complete
-from salesmart.plans.dimensions import REQUIRED_OF_CUSTOMERS, REQUIRED_OF_PRODUCTS
 from salesmart.plans.shop import Shop
 from salesmart.storage.scratch import materialize
 
 
-def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct order and ship date text with its number of rows and its date, null where it isn't one."""
-    texts = Shop(spark, data_dir).raw_orders.unpivot([], ["order_date", "ship_date"], "column_name", "date_text")
-    date = parse_day_first("date_text")
-    return texts.groupBy("column_name", "date_text").agg(
-        date.alias("parsed_date"), F.year(date).alias("year"), F.count("*").alias("n_rows")
-    )
-
-
-def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order line and failed check on its dates, quantity, discount or profit."""
-    lines = Shop(spark, data_dir).raw_orders.withColumns(
-        {"ordered": parse_day_first("order_date"), "shipped": parse_day_first("ship_date")}
-    )
+def failed_checks(raw_orders: DataFrame) -> DataFrame:
+    """One row per distinct line and ``check_name`` that it fails. A null quantity or discount fails nothing."""
+    lines = raw_orders.withColumns({"ordered": parse_day_first("order_date"), "shipped": parse_day_first("ship_date")})
     checks = {
         "bad_order_date": F.col("ordered").isNull(),
         "bad_ship_date": F.col("ship_date").isNotNull() & F.col("shipped").isNull(),
@@ -39,61 +26,51 @@ def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("row_id", failed.alias("check_name"), "order_id").dropna(subset=["check_name"]).distinct()
 
 
-def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order month, the lines and the profit that were entered only after the month had closed, in UTC."""
-    lines = Shop(spark, data_dir).lines().dropna(subset=["order_date"])
+def late_entries(lines: DataFrame) -> DataFrame:
+    """Per order month, the lines and the profit whose ``entered_at`` falls in a later month, in UTC."""
     entered = utc_date("entered_at")
     is_late = entered > F.last_day("order_date")
-    return lines.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(is_late).alias("n_late"),
-        total_or_zero(F.when(is_late, F.col("profit"))).alias("late_profit"),
-        F.max(F.datediff(entered, "order_date")).alias("max_delay_days"),
+    return (
+        lines.dropna(subset=["order_date"])
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_late).alias("n_late"),
+            total_or_zero(F.when(is_late, F.col("profit"))).alias("late_profit"),
+            F.max(F.datediff(entered, "order_date")).alias("max_delay_days"),
+        )
     )
 
 
-def unmatched_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer and product ids that orders use but the dimensions lack, why, and the profit at stake."""
-    shop = Shop(spark, data_dir)
-
-    def listed(dimension: str, raw: DataFrame, required: tuple[str, ...]) -> DataFrame:
-        return raw.select(F.lit(dimension), f"{dimension}_id", is_complete(raw, required))
-
-    keys = ["dimension", "record_key"]
-    known = (
-        listed("customer", shop.raw("raw_customers"), REQUIRED_OF_CUSTOMERS)
-        .union(listed("product", shop.raw("raw_products"), REQUIRED_OF_PRODUCTS))
-        .toDF(*keys, "complete")
-        .groupBy(keys)
-        .agg(F.bool_or("complete").alias("complete"))
-    )
-    used = (
-        shop.orders()
-        .withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
-        .unpivot("profit", ["customer", "product"], *keys)
-        .groupBy(keys)
-        .agg(F.count("*").alias("n_orders"), total("profit").alias("total_profit"))
-    )
-    reason = (
-        F.when(F.col("record_key").isNull(), "null_key")
-        .when(F.col("complete").isNull(), "unknown")
-        .when(~F.col("complete"), "incomplete")
-    )
-    judged = used.join(known, keys, "left").select(*keys, reason.alias("reason"), "n_orders", "total_profit")
-    return judged.dropna(subset=["reason"])
-
+def outlying_lines(lines: DataFrame, spreads: int) -> DataFrame:
+    """The lines whose profit lies more than ``spreads`` interquartile ranges outside their sub-category's quartiles.
 
-def profit_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:
-    """The order lines whose profit lies more than three spreads outside their sub-category's exact quartiles."""
-    lines = Shop(spark, data_dir).lines("sub_category").dropna(subset=["profit"])
-    lines = materialize(lines.select("row_id", "order_id", "sub_category", "profit"))
+    The quartiles are exact, and a line right on the limit is no outlier.
+    """
+    amounts = lines.select("row_id", "order_id", "sub_category", to_money("profit").alias("profit"))
+    amounts = materialize(amounts).dropna(subset=["profit"])
     # As a struct, the null sub-category finds its quartiles like any other.
     group = F.struct("sub_category").alias("group")
-    counts = cumulative_counts(lines, ["sub_category"], "profit")
+    counts = cumulative_counts(amounts, ["sub_category"], "profit")
     quartiles = materialize(counts.groupBy(group).agg(*percentiles("profit", {"q1": 25, "q3": 75})))
 
     profit, q1, q3 = F.col("profit"), F.col("q1"), F.col("q3")
     side = F.when(profit < q1 - spreads * (q3 - q1), "low").when(profit > q3 + spreads * (q3 - q1), "high")
-    outliers = lookup(lines.select("*", group), quartiles, "group").where(side.isNotNull())
-    amounts = [amount.cast("double") for amount in (profit, q1, q3)]
-    return outliers.select("row_id", "order_id", "sub_category", *amounts, side.alias("side"))
+    outliers = lookup(amounts.select("*", group), quartiles, "group").where(side.isNotNull())
+    shown = [amount.cast("double") for amount in (profit, q1, q3)]
+    return outliers.select("row_id", "order_id", "sub_category", *shown, side.alias("side"))
+
+
+def order_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines whose dates, quantity, discount or profit are missing or implausible."""
+    return failed_checks(Shop(spark, data_dir).raw_orders)
+
+
+def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and how much profit reach each month only after it has closed."""
+    return late_entries(Shop(spark, data_dir).lines())
+
+
+def profit_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:
+    """The order lines whose profit is far outside what is usual for their sub-category."""
+    return outlying_lines(Shop(spark, data_dir).lines("sub_category"), spreads)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import quoted
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import balanced_join
+from salesmart.operators.records import stack_labelled
 from salesmart.sources import read_table
 
 
@@ -35,22 +36,24 @@ def conflicts(table: DataFrame, key: str) -> DataFrame:
     """Each key and column in which the key's rows hold several values, null being one, with the number of both."""
     # Most keys come once. Leaving them out first spares taking their rows apart.
     sizes = table.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    repeated = lookup(table, sizes, key).dropna(subset=["n_rows"])
+    repeated = balanced_join(table, sizes, key)
     cells, _ = _cells(repeated, table.drop(key).columns, key, "n_rows")
     values = cells.distinct().groupBy(key, "column_name", "n_rows").agg(F.count("*").alias("n_values"))
-    return values.where(F.col("n_values") > 1).select(F.col(key).alias("record_key"), "column_name", "n_values", "n_rows")
+    disputed = values.where(F.col("n_values") > 1)
+    return disputed.select(F.col(key).alias("record_key"), "column_name", "n_values", "n_rows")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw orders, customers and products, reading each table once."""
     names = ("raw_orders", "raw_customers", "raw_products")
-    return _stacked({name: profile_columns(read_table(spark, data_dir, name)) for name in names})
+    return stack_labelled({name: profile_columns(read_table(spark, data_dir, name)) for name in names}, "source_table")
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids whose repeated rows disagree, so that it matters which row survives."""
     keys = {"raw_customers": "customer_id", "raw_products": "product_id"}
-    return _stacked({name: conflicts(read_table(spark, data_dir, name), key) for name, key in keys.items()})
+    found = {name: conflicts(read_table(spark, data_dir, name), key) for name, key in keys.items()}
+    return stack_labelled(found, "source_table")
 
 
 def _cells(table: DataFrame, columns: Sequence[str], *keep: str) -> tuple[DataFrame, list[str]]:
@@ -71,8 +74,3 @@ def _cells(table: DataFrame, columns: Sequence[str], *keep: str) -> tuple[DataFr
         for name in columns
     ]
     return table.select(*keep, F.inline(F.array(*cells))), list(slots.values())
-
-
-def _stacked(results: dict[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias("source_table"), "*") for name, rows in results.items()]
-    return reduce(DataFrame.unionByName, labelled)

@@ -11,18 +11,17 @@ from salesmart.sources import read_table
 _MEASURES = ("n_rows", "n_profits", "unrounded_profit", "total_profit")
 
 
-def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(raw_orders: DataFrame) -> DataFrame:
     """Per year, the rows and profit of each fate of a raw row: ``no_order_id``, ``repeat``, ``extra_line``, ``kept``.
 
     The rows pass three sieves. What a sieve removes is the difference between the exact totals before and
     after it, so no row has to be joined back to the one that displaced it.
     """
-    raw = read_table(spark, data_dir, "raw_orders")
     on_arrival = F.when(F.col("order_id").isNull(), "no_order_id").otherwise("repeat")
     entries = [
-        _totals(raw, on_arrival),
-        _taken_from("repeat", _totals(distinct_lines(raw), F.lit("extra_line"))),
-        _taken_from("extra_line", _totals(first_lines(raw), F.lit("kept"))),
+        _totals(raw_orders, on_arrival),
+        _taken_from("repeat", _totals(distinct_lines(raw_orders), F.lit("extra_line"))),
+        _taken_from("extra_line", _totals(first_lines(raw_orders), F.lit("kept"))),
     ]
     balances = reduce(DataFrame.unionByName, entries).groupBy("year", "fate")
     balances = balances.agg(*[F.sum(name).alias(name) for name in _MEASURES]).where(F.col("n_rows") > 0)
@@ -30,6 +29,11 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.withColumns(amounts).drop("n_profits")
 
 
+def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, per year, the gap between the profit in the raw orders and the profit in the reports."""
+    return reconcile(read_table(spark, data_dir, "raw_orders"))
+
+
 def _totals(rows: DataFrame, fate: Column) -> DataFrame:
     # Decimals, unlike doubles, leave no noise when one large total is taken from another.
     lines = typed(rows.withColumn("as_given", F.col("profit").try_cast("decimal(38,14)")))

@@ -1 +1,5 @@
-"""Reports on profit, customers, products and shipping."""
+"""Reports on profit, customers, products and shipping.
+
+Each report is a function of ``orders`` or ``lines``: rows with a parsed ``order_date``, its ``year`` and rounded
+``profit``. The stored facts are such rows, and so are the views of :class:`salesmart.plans.shop.Shop`.
+"""

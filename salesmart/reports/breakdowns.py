@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import to_money, total
+from salesmart.functions import exact_sum, to_money, total
 from salesmart.plans.shop import Shop
 
 MISSING_LABEL = "NaN"
 
 
-def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit by year, category and sub-category, with subtotals and a grand total.
+def with_subtotals(orders: DataFrame, *keys: str) -> DataFrame:
+    """Orders and profit by all ``keys``, by all but the last, and so on down to a grand total.
 
     ``depth`` counts the keys that a row is grouped by, which tells a subtotal from a group whose key is null.
     """
-    keys = ("year", "category", "sub_category")
-    finest = _orders_and_profit(Shop(spark, data_dir).orders("category", "sub_category"), *keys)
     depth = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
-    # Rolling up the finest groups rather than the orders saves making four copies of every order.
-    totals = finest.rollup(*keys).agg(depth, F.sum("n_orders").alias("n_orders"), total("profit").alias("total_profit"))
-    return totals.select("depth", *keys, "n_orders", "total_profit")
+    # Rolling up the finest groups rather than the orders saves copying every order once per depth.
+    return (
+        _orders_and_profit(orders, *keys)
+        .rollup(*keys)
+        .agg(depth, F.sum("n_orders").alias("n_orders"), total("profit").alias("total_profit"))
+        .select("depth", *keys, "n_orders", "total_profit")
+    )
 
 
-def profit_missing_value_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit under two treatments of orders that lack a customer name, category or sub-category.
+def compare_gap_policies(orders: DataFrame) -> DataFrame:
+    """Orders and profit under two treatments of a missing customer name, category or sub-category.
 
-    The policy ``label`` keeps them under the text ``NaN``; the policy ``remove`` drops them.
+    The policy ``label`` keeps such orders under the text ``NaN``; the policy ``remove`` drops them.
     """
-    orders = Shop(spark, data_dir).orders("category", "sub_category", "customer_name")
     flagged = orders.withColumn("unnamed", F.col("customer_name").isNull())
     groups = _orders_and_profit(flagged, "year", "category", "sub_category", "unnamed")
     has_gap = F.col("unnamed") | F.col("category").isNull() | F.col("sub_category").isNull()
@@ -44,21 +45,16 @@ def profit_missing_value_policies(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def profit_by_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers, losses and profit per year, country and customer segment."""
-    shop = Shop(spark, data_dir)
+def market_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, buyers, losses and profit per year and the ``country`` and ``segment`` found in ``customers``."""
     # With one row per year and customer, buyers need no distinct count and no key is frequent in the join.
-    buyers = (
-        shop.orders()
-        .groupBy("year", "customer_id")
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.count_if(F.col("profit") < 0).alias("n_losses"),
-            F.sum("profit").alias("profit"),
-        )
+    buyers = orders.groupBy("year", "customer_id").agg(
+        F.count("*").alias("n_orders"),
+        F.count_if(F.col("profit") < 0).alias("n_losses"),
+        exact_sum("profit").alias("profit"),
     )
     return (
-        buyers.join(shop.customers.select("customer_id", "country", "segment"), "customer_id", "left")
+        buyers.join(customers.select("customer_id", "country", "segment"), "customer_id", "left")
         .groupBy("year", "country", "segment")
         .agg(
             F.sum("n_orders").alias("n_orders"),
@@ -69,16 +65,15 @@ def profit_by_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_profit(shop: Shop) -> DataFrame:
+def monthly_profit(orders: DataFrame) -> DataFrame:
     """Per ``category`` and ``order_month`` of the dated orders, ``n_orders`` and exact ``profit``, zero if none."""
-    months = shop.orders("category").withColumn("order_month", F.trunc("order_date", "month"))
+    months = orders.withColumn("order_month", F.trunc("order_date", "month"))
     totals = _orders_and_profit(months, "category", "order_month").where(F.col("order_month").isNotNull())
     return totals.withColumn("profit", F.coalesce("profit", F.lit(0)))
 
 
-def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly profit per category, with the year to date and the same month a year earlier."""
-    months = monthly_profit(Shop(spark, data_dir))
+def with_trend(months: DataFrame) -> DataFrame:
+    """Set each month of :func:`monthly_profit` beside its year to date and the same month a year earlier."""
     this_year = Window.partitionBy("category", F.year("order_month")).orderBy("order_month")
     month_number = F.year("order_month") * 12 + F.month("order_month")
     a_year_earlier = Window.partitionBy("category").orderBy(month_number).rangeBetween(-12, -12)
@@ -92,12 +87,12 @@ def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit and margin of the order lines per category and whole percent of discount."""
-    lines = Shop(spark, data_dir).lines("category").withColumn("price", to_money("price"))
+def discount_levels(lines: DataFrame) -> DataFrame:
+    """Revenue, profit and margin per ``category`` and whole percent of discount, which is null if implausible."""
     percent = F.when(F.col("discount").between(0, 1), (F.col("discount").cast("decimal(3,2)") * 100).cast("int"))
-    totals = (
-        lines.dropna(subset=["price", "profit"])
+    return (
+        lines.withColumn("price", to_money("price"))
+        .dropna(subset=["price", "profit"])
         .groupBy("category", percent.alias("discount_pct"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -105,9 +100,36 @@ def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
             total("price").alias("revenue"),
             total("profit").alias("total_profit"),
         )
+        .withColumn("margin", F.try_divide("total_profit", "revenue"))
     )
-    return totals.withColumn("margin", F.try_divide("total_profit", "revenue"))
+
+
+def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit by year, category and sub-category, with subtotals and a grand total."""
+    orders = Shop(spark, data_dir).orders("category", "sub_category")
+    return with_subtotals(orders, "year", "category", "sub_category")
+
+
+def profit_missing_value_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit with incomplete orders labelled and with them removed, to show what either policy would cost."""
+    return compare_gap_policies(Shop(spark, data_dir).orders("category", "sub_category", "customer_name"))
+
+
+def profit_by_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, losses and profit per year, country and customer segment."""
+    shop = Shop(spark, data_dir)
+    return market_totals(shop.orders(), shop.customers)
+
+
+def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly profit per category, with the year to date and the same month a year earlier."""
+    return with_trend(monthly_profit(Shop(spark, data_dir).orders("category")))
+
+
+def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit and margin of the order lines at each level of discount, per category."""
+    return discount_levels(Shop(spark, data_dir).lines("category"))
 
 
 def _orders_and_profit(orders: DataFrame, *keys: str) -> DataFrame:
-    return orders.groupBy(*keys).agg(F.count("*").alias("n_orders"), F.sum("profit").alias("profit"))
+    return orders.groupBy(*keys).agg(F.count("*").alias("n_orders"), exact_sum("profit").alias("profit"))

@@ -3,94 +3,88 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import to_money, total
+from salesmart.functions import exact_sum, to_money, total, total_or_zero
 from salesmart.operators.ordered import cumulative_counts, percentiles, slice_in_order, with_running_sums
 from salesmart.operators.records import top_per_key
 from salesmart.plans.shop import Shop
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize_and_measure
 
 
-def dated_customer_orders(shop: Shop) -> DataFrame:
+def dated_customer_orders(orders: DataFrame) -> DataFrame:
     """The orders that have both a customer id and a valid date."""
-    return shop.orders().dropna(subset=["customer_id", "order_date"])
+    return orders.dropna(subset=["customer_id", "order_date"])
 
 
-def customer_activity(shop: Shop) -> DataFrame:
+def customer_activity(orders: DataFrame) -> DataFrame:
     """Per customer: the days from their last order to the shop's last, their orders, and their exact profit."""
-    customers = materialize(
-        dated_customer_orders(shop)
+    customers, overall = materialize_and_measure(
+        dated_customer_orders(orders)
         .groupBy("customer_id")
         .agg(
-            F.max("order_date").alias("last_order"),
+            F.max(F.unix_date("order_date")).alias("last_day"),
             F.count("*").alias("n_orders"),
-            F.coalesce(F.sum("profit"), F.lit(0)).alias("total_profit"),
-        )
+            F.coalesce(exact_sum("profit"), F.lit(0)).alias("total_profit"),
+        ),
+        last_day=F.max("last_day"),
     )
-    latest = customers.agg(F.max(F.unix_date("last_order"))).first()[0]
-    recency = (F.lit(latest) - F.unix_date("last_order")).alias("recency_days")
+    recency = (F.lit(overall["last_day"]) - F.col("last_day")).alias("recency_days")
     return customers.select("customer_id", recency, "n_orders", "total_profit")
 
 
-def top_customers_per_year(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The most profitable customers of each year and category. Ties go to the lesser id."""
-    shop = Shop(spark, data_dir)
-    orders = shop.orders("category").dropna(subset=["customer_id", "profit"])
-    totals = orders.groupBy("year", "category", "customer_id").agg(F.sum("profit").alias("profit"))
-    best = top_per_key(totals, ["year", "category"], [F.desc("profit"), "customer_id"], places)
-    return best.join(shop.customers.select("customer_id", "customer_name"), "customer_id", "left").select(
-        "year",
-        "category",
-        "place",
-        "customer_id",
-        "customer_name",
-        F.col("profit").cast("double").alias("total_profit"),
+def best_customers(orders: DataFrame, customers: DataFrame, places: int) -> DataFrame:
+    """The ``places`` most profitable customers of each year and category. Ties go to the lesser id."""
+    keys = ["year", "category"]
+    known = orders.dropna(subset=["customer_id", "profit"])
+    totals = known.groupBy(*keys, "customer_id").agg(exact_sum("profit").alias("total_profit"))
+    return (
+        top_per_key(totals, keys, [F.desc("total_profit"), "customer_id"], places)
+        .join(customers.select("customer_id", "customer_name"), "customer_id", "left")
+        .select(*keys, "place", "customer_id", "customer_name", F.col("total_profit").cast("double"))
     )
 
 
-def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All profitable customers in rank order, each with the share of profit earned up to their place."""
-    orders = Shop(spark, data_dir).orders().dropna(subset=["customer_id"])
-    totals = orders.groupBy("customer_id").agg(F.sum("profit").alias("profit"), F.lit(1).alias("customers"))
-    best_first = [F.desc("profit"), "customer_id"]
+def concentration(orders: DataFrame, key: str) -> DataFrame:
+    """Every profitable value of ``key`` in rank order, with the profit earned up to its place and that as a share."""
+    totals = orders.dropna(subset=[key]).groupBy(key).agg(exact_sum("profit").alias("profit"), F.lit(1).alias("keys"))
+    best_first = [F.desc("profit"), key]
     sliced = slice_in_order(totals.where(F.col("profit") > 0), [], best_first)
     running = F.col("running_profit").cast("double")
-    return with_running_sums(sliced, [], best_first, ["customers", "profit"]).select(
-        "customer_id",
-        F.col("running_customers").alias("place"),
+    return with_running_sums(sliced, [], best_first, ["keys", "profit"]).select(
+        key,
+        F.col("running_keys").alias("place"),
         F.col("profit").cast("double").alias("total_profit"),
         running.alias("running_profit"),
         (running / F.col("overall_profit").cast("double")).alias("running_share"),
     )
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each customer from 1 to 5 on recency, order count and profit.
+def with_rfm_scores(activity: DataFrame) -> DataFrame:
+    """Add to :func:`customer_activity` a score from 1 to 5 on each of its three measures.
 
     A score is 1 plus the number of full fifths of all customers who do strictly worse, so equal values score
     alike. That takes only four exact thresholds per measure, and no ranking of the customers themselves.
     """
-    customers = customer_activity(Shop(spark, data_dir))
     merits = {
         "recency_score": to_money(-F.col("recency_days")),
         "frequency_score": to_money("n_orders"),
         "profit_score": to_money("total_profit"),
     }
-    values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    values = activity.withColumns(merits).unpivot([], list(merits), "score", "merit")
     fifths = percentiles("merit", {f"p{percent}": percent for percent in (20, 40, 60, 80)})
     thresholds = dict(cumulative_counts(values, ["score"], "merit").groupBy("score").agg(F.array(*fifths)).collect())
     scores = {
         name: sum(((merit > limit).cast("int") for limit in thresholds.get(name, ())), F.lit(1))
         for name, merit in merits.items()
     }
-    return customers.withColumns({**scores, "total_profit": F.col("total_profit").cast("double")})
+    return activity.withColumns({**scores, "total_profit": F.col("total_profit").cast("double")})
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By the month of their first order: how many customers order again in each later month, at what profit."""
+def cohorts(orders: DataFrame) -> DataFrame:
+    """Per month of the first order and months since then: the customers who ordered, their share and profit."""
     months = (
-        dated_customer_orders(Shop(spark, data_dir))
+        dated_customer_orders(orders)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("profit").alias("profit"))
+        .agg(exact_sum("profit").alias("profit"))
     )
     # Both windows see one row per month at most, however much a customer or a cohort buys.
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -107,3 +101,61 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_customers") / F.col("cohort_size")).alias("retention"),
         "total_profit",
     )
+
+
+def customer_movements(orders: DataFrame) -> DataFrame:
+    """Per year and ``movement`` of customers, their number and their profit in that year and the one before.
+
+    A customer is ``new`` in the year of their first order, ``retained`` if they order in both years,
+    ``returned`` after a pause, and ``lost`` in a year without orders that follows one with them. Only years
+    in which somebody ordered are listed.
+    """
+    year, earlier, later = F.col("year"), F.col("earlier"), F.col("later_year")
+    years = dated_customer_orders(orders).groupBy("customer_id", "year").agg(exact_sum("profit").alias("profit"))
+    # A customer has one row per year by now, so the calendar bounds this window.
+    by_year = Window.partitionBy("customer_id").orderBy(year)
+    years = years.withColumns(
+        {"earlier": F.lag(F.struct(year, "profit")).over(by_year), "later_year": F.lead(year).over(by_year)}
+    )
+    is_retained = earlier["year"] == year - 1
+    movement = F.when(earlier.isNull(), "new").when(is_retained, "retained").otherwise("returned")
+    own_year = (year, movement, F.when(is_retained, earlier["profit"]), "profit")
+    next_year = (year + 1, F.when(~later.eqNullSafe(year + 1), "lost"), "profit", F.lit(None))
+    totals = (
+        years.select(F.stack(F.lit(2), *own_year, *next_year).alias("year", "movement", "before", "profit"))
+        .dropna(subset=["movement"])
+        .groupBy("year", "movement")
+        .agg(
+            F.count("*").alias("n_customers"),
+            total_or_zero("before").alias("prior_year_profit"),
+            total_or_zero("profit").alias("total_profit"),
+        )
+    )
+    has_orders = F.bool_or(F.col("movement") != "lost").over(Window.partitionBy(year))
+    return totals.withColumn("has_orders", has_orders).where("has_orders").drop("has_orders")
+
+
+def top_customers_per_year(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The ten most profitable customers of each year and category."""
+    shop = Shop(spark, data_dir)
+    return best_customers(shop.orders("category"), shop.customers, places)
+
+
+def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All profitable customers in rank order, to show how few of them bring most of the profit."""
+    return concentration(Shop(spark, data_dir).orders(), "customer_id")
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each customer from 1 to 5 on recency, order count and profit."""
+    return with_rfm_scores(customer_activity(Shop(spark, data_dir).orders()))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By the month of their first order: how many customers order again in each later month, at what profit."""
+    return cohorts(Shop(spark, data_dir).orders())
+
+
+def customer_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each year's change in profit by new, retained, returned and lost customers."""
+    return customer_movements(Shop(spark, data_dir).orders())

@@ -43,29 +43,25 @@ def buyers_at_every_grain(sketches: DataFrame) -> DataFrame:
     return estimates.select("grain", "year", "category", "n_orders", "approx_customers")
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the buyers per year and category, and estimate distinct buyers from the sketches alone."""
-    sketches = buyer_sketches(Shop(spark, data_dir).orders("category"))
-    return buyers_at_every_grain(Warehouse.scratch(spark).replace(BUYER_SKETCHES, sketches))
-
-
-def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of line profit per year and sub-category, from deep losses to top earners."""
-    lines = Shop(spark, data_dir).lines("sub_category").dropna(subset=["profit"])
+def profit_quantiles(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per group of the lines with a profit, one row for each of the ``QUANTILE_PERCENTS``."""
     shares = [percent / 100 for percent in QUANTILE_PERCENTS]
-    groups = lines.groupBy("year", "sub_category").agg(
-        F.lit(list(QUANTILE_PERCENTS)).alias("pct"),
-        F.count("*").alias("n_lines"),
-        F.percentile_approx(F.col("profit").cast("double"), shares, _QUANTILE_ACCURACY).alias("approx_profit"),
+    groups = (
+        lines.dropna(subset=["profit"])
+        .groupBy(*keys)
+        .agg(
+            F.lit(list(QUANTILE_PERCENTS)).alias("pct"),
+            F.count("*").alias("n_lines"),
+            F.percentile_approx(F.col("profit").cast("double"), shares, _QUANTILE_ACCURACY).alias("approx_profit"),
+        )
     )
-    quantiles = groups.select("year", "sub_category", "n_lines", F.inline(F.arrays_zip("pct", "approx_profit")))
-    return quantiles.select(groups.columns)
+    return groups.select(*keys, "n_lines", F.inline(F.arrays_zip("pct", "approx_profit"))).select(groups.columns)
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that appear on about 0.5% of the order lines or more, with estimated counts."""
-    lines = Shop(spark, data_dir).lines().withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
-    keys = lines.unpivot([], ["customer", "product"], "dimension", "record_key").dropna()
+def heavy_keys(lines: DataFrame) -> DataFrame:
+    """The customer and product ids on about 0.5% of the lines or more, found by a frequent-items sketch."""
+    renamed = lines.withColumnsRenamed({"customer_id": "customer", "product_id": "product"})
+    keys = renamed.unpivot([], ["customer", "product"], "dimension", "record_key").dropna()
     frequent = F.call_function("approx_top_k", F.col("record_key"), F.lit(_MOST_HEAVY_KEYS), F.lit(_TRACKED_KEYS))
     return (
         keys.groupBy("dimension")
@@ -75,6 +71,22 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the buyers per year and category, and estimate distinct buyers from the sketches alone."""
+    sketches = buyer_sketches(Shop(spark, data_dir).orders("category"))
+    return buyers_at_every_grain(Warehouse.scratch(spark).replace(BUYER_SKETCHES, sketches))
+
+
+def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate five quantiles of line profit per year and sub-category, from deep losses to top earners."""
+    return profit_quantiles(Shop(spark, data_dir).lines("sub_category"), "year", "sub_category")
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-selling products and the dominant customer accounts, with estimated numbers of lines."""
+    return heavy_keys(Shop(spark, data_dir).lines())
+
+
 def stratified_order_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable tenth of the orders of every year and category, weighted to estimate total profit."""
     orders = Shop(spark, data_dir).orders("category")

@@ -10,17 +10,16 @@ from salesmart.functions import finite, total, total_or_zero
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.centrality import page_rank
 from salesmart.operators.lookup import lookup
+from salesmart.operators.records import drop_incomplete
 from salesmart.plans.shop import Shop
 from salesmart.session import side_by_side
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
 
-def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products whose order lines add up to a loss, and how much of their result comes from discounted lines."""
-    shop = Shop(spark, data_dir)
+def losing_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The products whose lines add up to a loss, with the part of their result that discounted lines bring."""
     totals = (
-        shop.lines()
-        .dropna(subset=["product_id", "profit"])
+        lines.dropna(subset=["product_id", "profit"])
         .groupBy("product_id")
         .agg(
             F.count("*").alias("n_lines"),
@@ -29,14 +28,14 @@ def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
             total_or_zero(F.when(finite("discount") > 0, F.col("profit"))).alias("discounted_profit"),
         )
     )
-    products = shop.products.select("product_id", "product_name", "category", "sub_category")
-    losing = totals.where(F.col("total_profit") < 0).join(products, "product_id", "left")
-    return losing.select(*products.columns, *totals.drop("product_id").columns)
+    details = products.select("product_id", "product_name", "category", "sub_category")
+    losing = totals.where(F.col("total_profit") < 0).join(details, "product_id", "left")
+    return losing.select(*details.columns, *totals.drop("product_id").columns)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` orders, and their lift over chance."""
-    baskets = Baskets(Shop(spark, data_dir).raw_orders, "order_id", "product_id")
+def product_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
+    """The pairs of products that share at least ``min_orders`` orders, with each one's own orders and their lift."""
+    baskets = Baskets(lines, "order_id", "product_id")
     pairs = materialize(baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "n_orders"))
     counted = lookup(pairs, baskets.item_counts.toDF("product_a", "n_a"), "product_a")
     counted = lookup(counted, baskets.item_counts.toDF("product_b", "n_b"), "product_b", pairs)
@@ -44,19 +43,20 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     return counted.select(*pairs.columns, "n_a", "n_b", lift.alias("lift"))
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's PageRank, to within 0.1%, in the network of products that share orders."""
-    baskets = Baskets(Shop(spark, data_dir).raw_orders, "order_id", "product_id")
-    neighbours, scores = side_by_side(spark, lambda: materialize(baskets.neighbour_counts()), lambda: page_rank(baskets))
+def product_centrality(lines: DataFrame) -> DataFrame:
+    """Each product that shares an order, with its number of neighbours, its strength and its PageRank score."""
+    baskets = Baskets(lines, "order_id", "product_id")
+    neighbours, scores = side_by_side(
+        lines.sparkSession, lambda: materialize(baskets.neighbour_counts()), lambda: page_rank(baskets)
+    )
     return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str, one_in: int = 500, min_orders: int = 3) -> DataFrame:
+def frequent_sub_category_sets(lines: DataFrame, one_in: int, min_orders: int) -> DataFrame:
     """Every set of sub-categories found in at least one in ``one_in`` orders, and in at least ``min_orders``."""
-    shop = Shop(spark, data_dir)
-    lines = shop.with_attributes(shop.raw_orders, "sub_category").dropna(subset=["order_id", "sub_category"])
+    classified = drop_incomplete(lines, ["order_id", "sub_category"])
     # However many lines an order has, its set can't outgrow the list of sub-categories.
-    sets = lines.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items")
+    sets = classified.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items")
     baskets, measured = materialize_and_measure(sets, n=F.count("*"))
     needed = max(min_orders, math.ceil(measured["n"] / one_in))
     # FP-growth takes a share and rounds the count up. Half an order less lands on the wanted count for certain.
@@ -67,3 +67,25 @@ def frequent_baskets(spark: SparkSession, data_dir: str, one_in: int = 500, min_
         F.col("freq").alias("n_orders"),
         F.try_divide("freq", F.lit(measured["n"])).alias("support"),
     )
+
+
+def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that lose money overall, and how much of that comes from discounted lines."""
+    shop = Shop(spark, data_dir)
+    return losing_products(shop.lines(), shop.products)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """The pairs of products that share three orders or more, and how much more often than by chance."""
+    return product_pairs(Shop(spark, data_dir).raw_orders, min_orders)
+
+
+def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's PageRank, to within 0.1%, in the network of products that share orders."""
+    return product_centrality(Shop(spark, data_dir).raw_orders)
+
+
+def frequent_baskets(spark: SparkSession, data_dir: str, one_in: int = 500, min_orders: int = 3) -> DataFrame:
+    """Every combination of sub-categories, of any size, that is often ordered together."""
+    shop = Shop(spark, data_dir)
+    return frequent_sub_category_sets(shop.with_attributes(shop.raw_orders, "sub_category"), one_in, min_orders)

@@ -6,12 +6,12 @@ share one grand total.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import MONEY, total
+from salesmart.operators.records import stack_labelled
 from salesmart.plans.shop import Shop
 
 _STACKED_COLUMNS = ("report", "year", "category", "customer_id", "customer_name", "total_profit")
@@ -57,8 +57,7 @@ def profit_by(orders: DataFrame, *keys: str) -> DataFrame:
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Several reports as one table, told apart by ``report``. Columns that a report lacks are null."""
-    labelled = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+    stacked = stack_labelled(reports, "report")
     return stacked.select(*_STACKED_COLUMNS, *stacked.drop(*_STACKED_COLUMNS).columns)
 
 

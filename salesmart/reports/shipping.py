@@ -8,15 +8,14 @@ from salesmart.operators.ordered import percentiles
 from salesmart.plans.shop import Shop
 
 
-def shipping_days_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, exact median, 95th percentile and longest wait for shipping, per year and ship mode.
+def shipping_times(orders: DataFrame, *keys: str) -> DataFrame:
+    """Per group of orders, the mean, exact median, 95th percentile and longest wait for shipping.
 
     An order is timed only if both its dates are valid and it was not shipped before it was placed.
     """
-    keys = ("year", "ship_mode")
-    orders = Shop(spark, data_dir).orders().withColumn("days", F.datediff(parse_day_first("ship_date"), "order_date"))
+    timed = orders.withColumn("days", F.datediff(parse_day_first("ship_date"), "order_date"))
     wait = F.when(F.col("days") >= 0, F.col("days")).alias("wait")
-    counts = orders.groupBy(*keys, wait).agg(F.count("*").alias("n_orders"))
+    counts = timed.groupBy(*keys, wait).agg(F.count("*").alias("n_orders"))
     counts = counts.withColumn("n", F.when(F.col("wait").isNotNull(), F.col("n_orders")).otherwise(0))
     # A group now has one row per length of wait, so the calendar bounds these windows.
     group = Window.partitionBy(*keys)
@@ -29,3 +28,8 @@ def shipping_days_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum(F.col("wait") * F.col("n")), F.sum("n")).alias("mean_days"),
         *percentiles("wait", {"median_days": 50, "p95_days": 95, "max_days": 100}),
     )
+
+
+def shipping_days_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days orders take to ship, per year and ship mode."""
+    return shipping_times(Shop(spark, data_dir).orders(), "year", "ship_mode")

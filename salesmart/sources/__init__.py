@@ -1,6 +1,6 @@
 """Where data comes from: raw Parquet tables, and delivered JSON, CSV and workbook files."""
 
 from salesmart.sources.readers import read_bulk_csv, read_bulk_json, read_csv, read_json, read_workbooks
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import read_table, stream_table
 
-__all__ = ["read_bulk_csv", "read_bulk_json", "read_csv", "read_json", "read_table", "read_workbooks"]
+__all__ = ["read_bulk_csv", "read_bulk_json", "read_csv", "read_json", "read_table", "read_workbooks", "stream_table"]

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.sizing import spread_if_few
 from salesmart.sources.tables import read_table
 from salesmart.storage.folders import make_folder
 from salesmart.storage.scratch import scratch_path
@@ -27,7 +28,7 @@ _PREFIX = "file-"
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files in one of the shop's archives, as ``file_name`` and binary ``content``."""
     archive = read_table(spark, data_dir, name)
-    return archive.select("file_name", archive[1].cast("binary").alias("content"))
+    return spread_if_few(archive.select("file_name", archive[1].cast("binary").alias("content")))
 
 
 def unpack(files: DataFrame, folder: str | None = None, subfolder: Column | None = None) -> str:

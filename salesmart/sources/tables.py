@@ -32,3 +32,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the raw tables, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A raw table that is a folder, as a stream of the files added to it. ``options`` go to Spark's file source."""
+    return spark.readStream.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS[name], **options)

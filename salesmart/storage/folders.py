@@ -21,6 +21,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    system, path = _resolve(spark, name)
+    return system.exists(path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, none if it doesn't exist."""
     system, path = _resolve(spark, folder)

@@ -5,21 +5,24 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import quoted
-from salesmart.storage.folders import any_match, make_folder, modification_times
+from salesmart.storage.folders import any_match, exists, make_folder, modification_times
 from salesmart.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 YEAR = "year"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-RUN_PROPERTY = "salesmart.run_id"
 SIDES = ("blue", "green")
 
+# What a finished write, or a stream that appends, leaves in a table's folder.
+_SIGNS_OF_A_TABLE = "*/{blue,green}/{_SUCCESS,_spark_metadata}"
+
 
 class SchemaChangeError(ValueError):
     """A write was refused because it would change the columns of a table."""
@@ -74,11 +77,9 @@ class Warehouse:
         side = self._live_side(name) if self.has(name) else SIDES[0]
         return f"{self.location}/{name}/{side}"
 
-    def run_id(self, name: str) -> str | None:
-        """The ``run_id`` with which the table was last replaced, if any."""
-        if not self.has(name):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect()).get(RUN_PROPERTY)
+    def written_by(self, name: str, run_id: str) -> bool:
+        """Whether the table was last replaced with this ``run_id``."""
+        return self.has(name) and exists(self.spark, _run_marker(self.folder(name), run_id))
 
     @contextmanager
     def cached(self, name: str) -> Iterator[None]:
@@ -98,18 +99,17 @@ class Warehouse:
         that, so all tasks share the writing of a large year. With ``keep_schema``, other columns than the
         stored ones raise :class:`SchemaChangeError` before anything is written.
         """
-        exists = self.has(name)
-        if exists and keep_schema:
+        is_stored = self.has(name)
+        if is_stored and keep_schema:
             self._require_stored_schema(name, rows)
-        side = SIDES[1] if exists and self._live_side(name) == SIDES[0] else SIDES[0]
-        live, written = self.sql_name(name), self.sql_name(f"{name}__next" if exists else name)
-        log.info("Writing %s to %s/%s/%s", name, self.location, name, side)
-        self._writer(rows, by_year).saveAsTable(
-            written, mode="overwrite", path=f"{self.location}/{name}/{side}", partitionOverwriteMode="static"
-        )
+        side = SIDES[1] if is_stored and self._live_side(name) == SIDES[0] else SIDES[0]
+        folder = f"{self.location}/{name}/{side}"
+        live, written = self.sql_name(name), self.sql_name(f"{name}__next" if is_stored else name)
+        log.info("Writing %s to %s", name, folder)
+        self._writer(rows, by_year).saveAsTable(written, mode="overwrite", path=folder, partitionOverwriteMode="static")
         if run_id is not None:
-            self.spark.sql(f"ALTER TABLE {written} SET TBLPROPERTIES ('{RUN_PROPERTY}' = ?)", [run_id])
-        if exists:
+            make_folder(self.spark, _run_marker(folder, run_id))
+        if is_stored:
             self.spark.sql(f"DROP TABLE {live}")
             self.spark.sql(f"ALTER TABLE {written} RENAME TO {live}")
         return self.table(name)
@@ -129,7 +129,7 @@ class Warehouse:
         writer.save(folder, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over the years for which it got no row. Those are emptied here.
         for partition, old_file in old_files.items():
-            if old_file and any_match(self.spark, old_file):
+            if old_file and exists(self.spark, old_file):
                 self._writer(rows.drop(YEAR).limit(0), by_year=False).save(partition, mode="overwrite")
         self.spark.catalog.recoverPartitions(self.sql_name(name))
 
@@ -156,7 +156,7 @@ class Warehouse:
 
     def _register_stored_tables(self) -> None:
         """Make tables known again to a catalog that forgets them between sessions, such as Spark's default."""
-        finished = modification_times(self.spark, f"{self.location}/*/{{{','.join(SIDES)}}}/_SUCCESS")
+        finished = modification_times(self.spark, f"{self.location}/{_SIGNS_OF_A_TABLE}")
         folders = [marker.rsplit("/", 1)[0] for marker in sorted(finished, key=finished.get)]
         newest = {folder.split("/")[-2]: folder for folder in folders}
         for name, folder in newest.items():
@@ -171,3 +171,8 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.sql_name(name)} ({schema.toDDL()}) {layout} LOCATION ?", [folder])
             if by_year:
                 self.spark.catalog.recoverPartitions(self.sql_name(name))
+
+
+def _run_marker(folder: str, run_id: str) -> str:
+    """The marker lies with the files, so it outlasts the catalog. Readers skip it for its leading underscore."""
+    return f"{folder}/_run-{quote(run_id, safe='')}"

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.sources.archives import archived_name, unpack
 from salesmart.sources.files import stream_files
-from salesmart.storage.folders import make_folder, modification_times, move
+from salesmart.storage.folders import exists, make_folder, move
 from salesmart.storage.scratch import scratch_path
 from salesmart.streaming.sinks import run_stream
 
@@ -48,6 +48,7 @@ def _delivery(deliveries: int) -> Column:
 def _deliver(spark: SparkSession, folders: Sequence[str], deliveries: int, start: Callable[[], StreamingQuery]) -> None:
     for number in range(deliveries):
         for folder in folders:
-            for waiting in modification_times(spark, f"{folder}/waiting/delivery={number}"):
+            waiting = f"{folder}/waiting/delivery={number}"
+            if exists(spark, waiting):
                 move(spark, waiting, f"{folder}/inbox/{number}")
         run_stream(spark, start)
