@@ -1,37 +1,47 @@
-"""Suggesting a category and a sub-category from a product's name and price."""
+"""Suggesting a category and a sub-category from a product's name and price.
+
+The model is naive Bayes over *clues*: the words of the name and the band of the price. Most words, such as
+brands and colours, say nothing about the category, and their chance imbalances would drown the few that do.
+Each clue's counts are therefore smoothed by how much more often than chance its products share a category.
+The model is a table like any other, so the vocabulary may be of any size.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import finite
-from salesmart.models.training import as_category
+from salesmart.operators.lookup import balanced_join, lookup
 from salesmart.operators.records import drop_incomplete, first_per_key
 from salesmart.plans.shop import Shop
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize, materialize_and_measure
 
 _PAIR = ("category", "sub_category")
-_SUGGESTED_PAIR = ("suggested_category", "suggested_sub_category")
+# How telling a clue is taken to be before it has been seen twice.
+_PRESUMED_AGREEMENT = 0.05
 
 
 def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` a ``suggested_category`` and ``suggested_sub_category`` that occur together in ``labelled``.
 
-    The model is naive Bayes, which trains in one pass. Without any labelled product the suggestions are null.
+    A product without a known clue gets the commonest pair. Without any labelled product the suggestions are null.
     """
-    if labelled.isEmpty():
-        return products.withColumns(dict.fromkeys(_SUGGESTED_PAIR, F.lit(None).cast("string")))
-    stages = [
-        StringIndexer(inputCol="pair", outputCol="label"),
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=2**14),
-        NaiveBayes(smoothing=0.3),
-    ]
-    model = Pipeline(stages=stages).fit(labelled.select(as_category(*_PAIR).alias("pair"), _clues()))
-    to_pair = IndexToString(inputCol="prediction", outputCol="suggestion", labels=model.stages[0].labels)
-    suggested = to_pair.transform(model.transform(products.select("*", _clues())))
-    return suggested.select(*products.columns, F.json_tuple("suggestion", *_PAIR).alias(*_SUGGESTED_PAIR))
+    pair, size = F.struct(*_PAIR).alias("pair"), F.col("size")
+    pairs, overall = materialize_and_measure(
+        labelled.groupBy(pair).agg(F.count("*").cast("double").alias("size")),
+        n=F.sum(size),
+        chance=F.sum(size * size) / F.pow(F.sum(size), 2),
+        **{name: F.max_by(f"pair.{name}", F.struct(size, "pair")) for name in _PAIR},
+    )
+    counts = materialize(labelled.select(pair, _clues()).groupBy("clue", "pair").agg(F.count("*").alias("n")))
+    shares = pairs.select("pair", (size / overall["n"]).alias("share"))
+    weights = lookup(counts, shares, "pair").join(_strengths(counts, overall["chance"]), "clue")
+
+    score = F.log(F.max("share")) + F.sum(F.log1p(F.col("n") * F.col("strength") / F.col("share")))
+    candidates = balanced_join(products.select("product_id", _clues()), materialize(weights), "clue")
+    scores = candidates.groupBy("product_id", "pair").agg(F.round(score, 9).alias("score"))
+    best = first_per_key(scores, ["product_id"], [F.desc("score"), "pair"])
+    suggestions = [F.coalesce(f"pair.{name}", F.lit(overall[name])).alias(f"suggested_{name}") for name in _PAIR]
+    return products.join(best, "product_id", "left").select(*products.columns, *suggestions)
 
 
 def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +50,30 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Complete products whose id ends in 0 are held out from training and get suggestions too, as a check.
     """
     shop = Shop(spark, data_dir)
-    complete = materialize(shop.products)
-    is_held_out = F.col("product_id").endswith("0")
     dropped = drop_incomplete(shop.raw("raw_products"), ["product_id"]).drop(*_PAIR)
-    dropped = first_per_key(dropped, ["product_id"]).join(complete, "product_id", "left_anti")
-    wanted = (
-        complete.where(is_held_out)
-        .withColumn("row_kind", F.lit("holdout"))
-        .unionByName(dropped.withColumn("row_kind", F.lit("missing")), allowMissingColumns=True)
+    dropped = first_per_key(dropped, ["product_id"]).join(shop.products, "product_id", "left_anti")
+    row_kind = F.when(F.col("category").isNull(), "missing").when(F.col("product_id").endswith("0"), "holdout")
+    products = materialize(shop.products.unionByName(dropped, allowMissingColumns=True))
+    suggested = suggest_categories(products.where(row_kind.isNull()), products.where(row_kind.isNotNull()))
+    return suggested.select(
+        "product_id", row_kind.alias("row_kind"), *_PAIR, "suggested_category", "suggested_sub_category"
     )
-    suggested = suggest_categories(complete.where(~is_held_out), wanted)
-    return suggested.select("product_id", "row_kind", *_PAIR, *_SUGGESTED_PAIR)
 
 
 def _clues() -> Column:
-    """The words of the name, and the price's place in two overlapping sets of bands."""
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(\p{L}{2,})"))
-    level = F.log(finite("list_price"))
-    bands = [F.concat(F.lit(f"band {shift} "), F.floor(level + shift)) for shift in (0.0, 0.5)]
-    return F.array_union(words, F.array_compact(F.array(*bands))).alias("clues")
+    band = F.concat(F.lit("price band "), F.floor(F.log2(finite("list_price"))))
+    return F.explode(F.array_union(words, F.array_compact(F.array(band)))).alias("clue")
+
+
+def _strengths(counts: DataFrame, chance: float | None) -> DataFrame:
+    """The telling clues, each with the weight of one of its products against the shop's overall shares.
+
+    ``chance`` is the probability that any two products share a pair. How far a clue's products exceed it is the
+    moment estimate for a Dirichlet prior on its pairs.
+    """
+    n, chance = F.col("n").cast("double"), F.lit(chance)
+    couples, agreeing = F.sum(n) * (F.sum(n) - 1) / 2, F.sum(n * (n - 1)) / 2
+    agreement = (F.try_divide(agreeing - chance * couples, 1 - chance) + _PRESUMED_AGREEMENT) / (couples + 1)
+    odds = agreement / F.greatest(1 - agreement, F.lit(1e-6))
+    return counts.groupBy("clue").agg(odds.alias("strength")).where(F.col("strength") > 0)

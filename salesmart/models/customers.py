@@ -43,6 +43,7 @@ def with_clusters(rows: DataFrame, coordinates: dict[str, Column], k: int) -> Da
         return rows.withColumn("cluster_id", F.lit(0))
 
     to_vector = VectorAssembler(inputCols=list(coordinates), outputCol="features")
+    k = min(k, n_cells)
     starts = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.01) for seed in range(_STARTS)]
     models = side_by_side(rows.sparkSession, *[partial(start.fit, to_vector.transform(cells)) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import clean_name
 from salesmart.operators.lookup import lookup
+from salesmart.operators.near_match import one_edit_apart
 from salesmart.operators.records import first_per_key
 from salesmart.quality.contacts import before_and_after_cleaning
 from salesmart.sources import read_table
@@ -14,6 +15,10 @@ from salesmart.storage.scratch import materialize
 
 # Longer runs of letters are not taken for a given name or a family name.
 LONGEST_WORD = 40
+# Without an address to go by, a word that only one customer bears gives way to a similar one only if that has
+# this many bearers and starts with the same letters, which are seldom mistyped.
+_CONVINCING_BEARERS = 2
+_SAFE_LETTERS = 4
 
 _WORD = r"[A-Z][a-z]*+(?:[A-Z][a-z]++)*+"
 _PARTICLE = r"(?:de|del|della|der|den|di|da|du|la|le|van|von|bin|al) "
@@ -40,6 +45,8 @@ def repair_names(customers: DataFrame) -> DataFrame:
     * ``vocabulary``: the letters divide into a known given name and a known family name.
     * ``spelling``: dropping accents rather than letters, and fixing spaces and case, changes the name.
     * ``none``: nothing speaks for a change.
+
+    ``email_name`` is the part of the address that looks like a name, if any.
     """
     plain = F.translate("raw_name", "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     n_lost = F.regexp_count("raw_name", F.lit(_LOST_LETTER))
@@ -59,19 +66,63 @@ def repair_names(customers: DataFrame) -> DataFrame:
     best = first_per_key(readings, ["customer_id"], ["evidence", "n_restored", F.desc("support"), "reading"])
 
     respelled = F.when(~F.col("is_sound"), _with_usual_case(F.col("plain_name")))
-    fallback = F.when(F.col("is_sound"), "sound").when(respelled != F.col("customer_name"), "spelling").otherwise("none")
+    is_respelled = respelled != F.col("customer_name")
+    fallback = F.when(F.col("is_sound"), "sound").when(is_respelled, "spelling").otherwise("none")
     return names.join(best.select("customer_id", "reading", "evidence"), "customer_id", "left").select(
         "customer_id",
         "raw_name",
         "customer_name",
         F.coalesce("reading", respelled, "customer_name").alias("repaired_name"),
         F.coalesce("evidence", fallback).alias("evidence"),
+        "email_name",
     )
 
 
+def correct_typing_errors(names: DataFrame) -> DataFrame:
+    """In the result of :func:`repair_names`, replace a family name by a commoner one that is one edit away.
+
+    That happens only if nobody's address spells the name as it stands, and either the customer's own address
+    spells the commoner one or nobody else bears the name. ``evidence`` then becomes ``typing_error``.
+    """
+    last_word = F.substring_index("repaired_name", " ", -1)
+    names = materialize(
+        names.withColumns({"word": F.lower(last_word), "addressed": F.regexp_extract("email_name", "[._-](.*)", 1)})
+    )
+    words = materialize(
+        names.where(F.length("word").between(2, LONGEST_WORD))
+        .groupBy("word")
+        .agg(
+            F.min(last_word).alias("spelling"),
+            F.count("*").alias("bearers"),
+            F.bool_or(F.col("word").eqNullSafe(F.col("addressed"))).alias("attested"),
+        )
+    )
+    rivals = (
+        one_edit_apart(words, "spelling", "word", [])
+        .join(words.where(~F.col("attested")), "spelling")
+        .join(words.select(F.col("spelling").alias("other"), F.col("bearers").alias("support")), "other")
+        .where(F.col("support") > F.col("bearers"))
+    )
+    starts_alike = F.lower("other").startswith(F.col("word").substr(1, _SAFE_LETTERS))
+    convinces = (F.col("bearers") == 1) & (F.col("support") >= _CONVINCING_BEARERS) & starts_alike
+    # The alphabet bounds how many words lie one edit from any one.
+    options = rivals.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.lower("other"), "other"))).alias("by_address"),
+        F.when(F.count_if(convinces) == 1, F.max(F.when(convinces, F.col("other")))).alias("likely"),
+    )
+    better = F.coalesce(F.col("by_address")[F.col("addressed")], "likely")
+    corrected = F.concat(F.left("repaired_name", F.length("repaired_name") - F.length("word")), better)
+    changes = {
+        "repaired_name": F.coalesce(corrected, "repaired_name"),
+        "evidence": F.when(better.isNull(), F.col("evidence")).otherwise("typing_error"),
+    }
+    return lookup(names, options, "word").withColumns(changes).drop("word", "addressed", "by_address", "likely")
+
+
 def repair_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's raw, cleaned and repaired name, with the evidence on which a repair rests."""
-    return repair_names(before_and_after_cleaning(read_table(spark, data_dir, "raw_customers")))
+    customers = before_and_after_cleaning(read_table(spark, data_dir, "raw_customers"))
+    return correct_typing_errors(repair_names(customers)).drop("email_name")
 
 
 def _vocabulary(sound: DataFrame) -> DataFrame:
@@ -105,9 +156,16 @@ def _readings(damaged: DataFrame) -> DataFrame:
         damaged.withColumn("letters", F.explode(F.array_distinct(F.array(own, _letters(F.col("customer_name"))))))
         .where(F.length(letters).between(2, 2 * LONGEST_WORD))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(letters) - 1)))
-        .select("customer_id", F.lit("vocabulary"), F.left(letters, cut), F.substr(letters, cut + 1), F.lit(False), "n_lost")
+        .select(
+            "customer_id",
+            F.lit("vocabulary").alias("evidence"),
+            F.left(letters, cut).alias("given"),
+            F.substr(letters, cut + 1).alias("family"),
+            F.lit(False).alias("confirmed"),
+            "n_lost",
+        )
     )
-    return by_email.union(by_cutting)
+    return by_email.unionByName(by_cutting)
 
 
 def _with_known_words(readings: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from salesmart.sources import read_table
 from salesmart.storage import Warehouse
 
 
-def dropped_rows(table: DataFrame, key: str, required: Sequence[str], compare: Sequence[str] | None = None) -> DataFrame:
+def dropped_rows(
+    table: DataFrame, key: str, required: Sequence[str], compare: Sequence[str] | None = None
+) -> DataFrame:
     """The rows of a Parquet table that are not the first complete row of their key, whole, with a ``reason``.
 
     The reason is ``missing_key``, ``missing_value``, ``repeat`` for a copy of the kept row, or ``superseded``.

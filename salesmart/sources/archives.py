@@ -21,7 +21,7 @@ from salesmart.storage.scratch import scratch_path
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark overlooks files whose names begin with a dot or an underscore.
+# Spark overlooks files whose names begin with a dot or an underscore, or end in "._COPYING_".
 _PREFIX = "file-"
 
 
@@ -49,6 +49,10 @@ def archived_name(unpacked_name: str) -> Column:
     return F.url_decode(F.substr(unpacked_name, F.lit(len(_PREFIX) + 1)))
 
 
+def _unpacked_name(name: str) -> str:
+    return _PREFIX + quote(name, safe="").replace("._", ".%5F")
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Hadoop's s3a is s3 to Arrow.
     system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
@@ -61,5 +65,5 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             create_once(parent)
             with system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_py() or b"")
-            system.move(unfinished, posixpath.join(parent, _PREFIX + quote(name.as_py(), safe="")))
+            system.move(unfinished, posixpath.join(parent, _unpacked_name(name.as_py())))
         yield batch.select(["file_name"])

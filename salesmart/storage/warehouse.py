@@ -5,7 +5,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ class Warehouse:
         self.location = make_folder(spark, location)
         self.database = database
         self.file_format = file_format
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [self.location])
+        self._open_database()
         self._register_stored_tables()
 
     @classmethod
@@ -154,6 +154,14 @@ class Warehouse:
                 f"The table {name} would gain {sorted(offered - stored)} and lose {sorted(stored - offered)}"
             )
 
+    def _open_database(self) -> None:
+        """The database gets an empty folder of its own, so that dropping it from the catalog deletes no table."""
+        home = f"{self.location}/_database"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION ?", [home])
+        found = unquote(self.spark.catalog.getDatabase(quoted(self.database)).locationUri)
+        if found != unquote(home):
+            raise ValueError(f"The database {self.database} is already at {found}; choose another name")
+
     def _register_stored_tables(self) -> None:
         """Make tables known again to a catalog that forgets them between sessions, such as Spark's default."""
         finished = modification_times(self.spark, f"{self.location}/{_SIGNS_OF_A_TABLE}")

@@ -1,10 +1,12 @@
 """Comparing a job's result with the SQL that states it."""
 
 import math
+from collections import defaultdict
 from datetime import datetime
 
 import duckdb
 
+from salesmart.definitions import with_dependencies
 from salesmart.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
@@ -20,6 +22,18 @@ def run_sql(statement, data_dir):
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_rows(statement, data_dir):
+    """The rows of a statement that may select from the raw tables and from any of the library's definitions."""
+    return run_sql(with_dependencies(statement), data_dir)[1]
+
+
+def files_by_year(table):
+    files = defaultdict(set)
+    for name in table.inputFiles():
+        files[name.split("/year=")[1].partition("/")[0]].add(name)
+    return files
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 

@@ -61,3 +61,10 @@ def without_broadcasts(spark):
     """Makes joins take the path that they take on tables of any size."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keeps even a few rows spread over all shuffle partitions, as many rows are."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
