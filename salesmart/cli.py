@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,7 @@ _OPTIONS = {
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "year": {"type": int, "help": "year of the order date"},
     "infer": {"action": "store_true", "help": "keep every column of the files, with inferred types"},
+    "cache": {"action": "store_true", "help": "hold the fact in memory while the reports are made"},
     "run_id": {"help": "repeat this after a stop to skip the tables that were finished"},
 }
 
@@ -88,9 +90,10 @@ def refresh_tables(warehouse: Warehouse, data: str, run_id: str | None = None) -
     _show(control_totals(warehouse))
 
 
-def export(warehouse: Warehouse, output: str) -> None:
+def export(warehouse: Warehouse, output: str, cache: bool = False) -> None:
     """Write the four profit reports as ordered CSV, replacing an earlier export."""
-    export_reports(warehouse.table(ORDER_FACT), output)
+    with warehouse.cached(ORDER_FACT) if cache else nullcontext():
+        export_reports(warehouse.table(ORDER_FACT), output)
 
 
 def correct_orders(warehouse: Warehouse, data: str) -> None:

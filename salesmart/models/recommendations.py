@@ -1,89 +1,119 @@
-"""Recommending what other fans of a customer's favourite products buy.
+"""Recommending what customers of the same taste buy.
 
-A customer's taste is described by their few favourites. Each purchase is counted once per favourite of its
-buyer, so the work is linear in the purchases even for an account that has bought everything.
+Tastes are found by label propagation. Every product starts as a taste of its own. Customers then adopt the
+taste that prevails among their purchases, and products the one that prevails among their buyers, in turns.
+All purchases count in every pass and none are paired, so the work stays linear even for an account that has
+bought everything.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import balanced_join, lookup
 from salesmart.operators.ordered import slice_in_order, with_running_sums
-from salesmart.operators.records import top_per_key
-from salesmart.plans.orders import typed
-from salesmart.sources import read_table
-from salesmart.storage.scratch import materialize, materialize_and_measure
-
-# The size of the model: favourites per customer, and related products per favourite.
-FAVOURITES = 5
-RELATED = 20
-# Imagined fans who bought nothing else. They damp the evidence of products with very few real ones.
-_PRIOR_FANS = 5
+from salesmart.operators.records import drop_incomplete, top_per_key
+from salesmart.plans.shop import Shop
+from salesmart.session import shuffle_partitions
+from salesmart.storage.scratch import materialize
+
+# Imagined buyers without any taste. They damp the evidence of products with very few real ones.
+_PRIOR_BUYERS = 5
+# Votes are whole numbers, so that their sums don't depend on the order of rows.
+_ONE_VOTE = 1_000_000
 _RANKS_PER_ROW = 4_096
 
 
-def recommend(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """For each ``customer_id`` in ``purchases``, the best products that others bought and they didn't.
+def customer_tastes(owned: DataFrame, passes: int = 2) -> DataFrame:
+    """From how many ``times`` each customer bought each product, the customer's ``taste`` and ``n_owned``."""
 
-    Every customer gets all ``places`` unless fewer such products exist: best sellers fill what taste leaves open.
+    def customers_from(products: DataFrame) -> DataFrame:
+        elected = _elect(lookup(owned, materialize(products), "product_id"), "customer_id", F.col("loyalty"))
+        return materialize(elected.select("customer_id", "taste", F.col("n_voters").alias("n_owned")))
+
+    # What everybody buys says little about one buyer, so a product's vote counts by the loyalty of its buyers.
+    first_guess = (1 / F.log(F.count("*") + _PRIOR_BUYERS)).alias("loyalty")
+    customers = customers_from(owned.groupBy("product_id").agg(F.xxhash64("product_id").alias("taste"), first_guess))
+    for _ in range(passes):
+        products = _elect(lookup(owned, customers, "customer_id"), "product_id", 1 / F.sqrt("n_owned"))
+        customers = customers_from(products)
+    return customers
+
+
+def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
+    """For each customer in distinct order ``lines``, the best products that others bought and they didn't.
+
+    These are the favourites of their taste, and where those run out, the shop's best sellers. Every customer
+    gets all ``places`` unless fewer such products exist.
     """
-    owned = materialize(purchases.groupBy("customer_id", "product_id").agg(F.count_distinct("row_id").alias("times")))
-    customers, counted = materialize_and_measure(
-        owned.groupBy("customer_id").agg(F.count("*").alias("n_owned")), n=F.count("*")
-    )
-    best_sellers = _best_sellers(owned)
-    candidates = (
-        _by_taste(owned, best_sellers)
-        .unionByName(_by_popularity(customers, max(counted["n"], 1), best_sellers, places))
-        .unionByName(owned.select("customer_id", "product_id", "times"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.max("times").alias("times"))
+    purchase = ["customer_id", "product_id"]
+    owned = materialize(drop_incomplete(lines, purchase).groupBy(purchase).agg(F.count("*").alias("times")))
+    customers = customer_tastes(owned)
+    charts = _charts(lookup(owned, customers, "customer_id"))
+
+    offers = balanced_join(_chart_entries_to_offer(customers, charts, places), charts, ["chart", "rank"])
+    preference = F.min(F.col("rank") + F.col("ranks_ahead")).alias("preference")
+    novel = (
+        offers.unionByName(owned, allowMissingColumns=True)
+        .groupBy(purchase)
+        .agg(preference, F.max("times").alias("times"))
         .where(F.col("times").isNull())
     )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], places)
-    return best.select("customer_id", "place", "product_id")
+    return top_per_key(novel, ["customer_id"], ["preference"], places).select("customer_id", "place", "product_id")
 
 
 def recommend_products(spark: SparkSession, data_dir: str, before_year: int = 2024) -> DataFrame:
     """Recommend to each customer ten products they have not bought, learnt from the purchases of earlier years."""
-    lines = typed(read_table(spark, data_dir, "raw_orders")).dropna(subset=["order_id", "customer_id", "product_id"])
-    return recommend(lines.where(F.col("year") < before_year))
-
-
-def _best_sellers(owned: DataFrame) -> DataFrame:
-    """Every product with its ``buyers`` and its ``rank`` by them, from 1."""
-    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
-    order = [F.desc("buyers"), "product_id"]
-    ranked = with_running_sums(slice_in_order(products, [], order), [], order, ["products"])
-    return materialize(ranked.select("product_id", "buyers", F.col("running_products").alias("rank")))
-
-
-def _by_taste(owned: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """Score a product by the share of each favourite's fans who bought it."""
-    # What everybody buys says little about one buyer, so popular products need more purchases to be favourites.
-    telling = F.col("times") / F.log(F.col("buyers") + _PRIOR_FANS)
-    rated = lookup(owned, best_sellers.select("product_id", "buyers"), "product_id")
-    favourites = top_per_key(rated, ["customer_id"], [telling.desc(), "product_id"], FAVOURITES)
-    tastes = materialize(favourites.groupBy("customer_id").agg(F.collect_list("product_id").alias("favourites")))
-
-    favourite = F.explode("favourites").alias("favourite")
-    together = lookup(owned, tastes, "customer_id").select(favourite, "product_id").groupBy("favourite", "product_id")
-    leading = top_per_key(together.agg(F.count("*").alias("n")), ["favourite"], [F.desc("n"), "product_id"], RELATED + 1)
-    # All fans bought the favourite itself, so the greatest count is their number.
-    related = leading.groupBy("favourite").agg(
-        F.collect_list(F.struct("product_id", "n")).alias("related"), F.max("n").alias("fans")
+    return recommend(Shop(spark, data_dir).lines().where(F.col("year") < before_year))
+
+
+def _elect(purchases: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Per ``key``: the ``taste`` with the most votes, its share of them as ``loyalty``, and ``n_voters``."""
+    votes = F.sum((F.col("times") * weight * _ONE_VOTE).cast("long")).alias("votes")
+    return (
+        purchases.groupBy(key, "taste")
+        .agg(votes, F.count("*").alias("n_voters"))
+        .groupBy(key)
+        .agg(
+            F.max_by("taste", F.struct("votes", "taste")).alias("taste"),
+            (F.max("votes") / (F.sum("votes") + _ONE_VOTE)).alias("loyalty"),
+            F.sum("n_voters").alias("n_voters"),
+        )
+    )
+
+
+def _chart(of_taste: bool) -> Column:
+    """Names the chart of a row's taste, or that of the whole shop."""
+    return F.struct(F.when(F.lit(of_taste), F.col("taste")).alias("taste"))
+
+
+def _charts(purchases: DataFrame) -> DataFrame:
+    """The products of each ``chart``, with their ``rank`` by number of buyers and the chart's ``length``."""
+    entries = (
+        purchases.withColumn("chart", F.explode(F.array(_chart(True), _chart(False))))
+        .groupBy("chart", "product_id")
+        .agg(F.count("*").alias("buyers"), F.sum("times").alias("sales"), F.lit(1).alias("products"))
     )
-    offers = lookup(tastes.select("customer_id", favourite), related, "favourite")
-    score = F.col("n") / (F.col("fans") + _PRIOR_FANS) / FAVOURITES
-    return offers.select("customer_id", "fans", F.inline("related")).select("customer_id", "product_id", score.alias("score"))
+    order = [F.desc("buyers"), F.desc("sales"), "product_id"]
+    ranked = with_running_sums(slice_in_order(entries, ["chart"], order), ["chart"], order, ["products"])
+    ranked = ranked.withColumnsRenamed({"running_products": "rank", "overall_products": "length"})
+    return materialize(ranked.select("chart", "rank", "product_id", "length"))
+
 
+def _chart_entries_to_offer(customers: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Per customer, each ``chart`` and ``rank`` down to where enough products must be new to them.
 
-def _by_popularity(customers: DataFrame, n_customers: int, best_sellers: DataFrame, places: int) -> DataFrame:
-    """Score best sellers by their share of all customers, going far enough down the list to pass all owned ones."""
+    The shop's chart follows only on a taste's chart that is too short, with the length of that as ``ranks_ahead``.
+    """
+    lengths = charts.where(F.col("rank") == 1).select("chart", "length")
+    own = lookup(customers.withColumn("chart", _chart(True)), lengths, "chart")
     last, first = F.col("n_owned") + places, F.col("first")
-    stretches = customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-    ranks = stretches.repartition("customer_id", "first").select(
-        "customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("rank")
+    shop = own.where(F.col("length") < last).withColumns({"chart": _chart(False), "ranks_ahead": F.col("length")})
+    # A customer who owns very much is first cut into stretches of ranks, which different tasks then list.
+    return (
+        own.withColumn("ranks_ahead", F.lit(0))
+        .unionByName(shop)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+        .select("customer_id", "chart", "rank", "ranks_ahead")
     )
-    offers = lookup(ranks, best_sellers, "rank").dropna(subset=["product_id"])
-    return offers.select("customer_id", "product_id", (F.col("buyers") / n_customers).alias("score"))

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once and then shared by all jobs, batches and iterations.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Shuffled order rows compress well, so even a fraction of a megabyte is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -6,7 +6,7 @@ when it has caught up, so each later run resumes from the checkpoint of the one
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,8 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     folders, streams = [], []
     for table in tables:
         folder = scratch_path(spark, "replay")
-        table.withColumn("delivery", _delivery(deliveries)).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        assigned = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        assigned.write.partitionBy("delivery").parquet(f"{folder}/waiting")
         inbox = make_folder(spark, f"{folder}/inbox")
         folders.append(folder)
         streams.append(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
@@ -36,15 +37,13 @@ def replay_files(start: Callable[[DataFrame], StreamingQuery], files: DataFrame,
     """Run the job that ``start`` makes of a stream of files, until it has seen all files of an archive."""
     spark = files.sparkSession
     folder = scratch_path(spark, "replay")
-    unpack(files, f"{folder}/waiting", subfolder=F.concat(F.lit("delivery="), _delivery(deliveries)))
+    # A file's name settles its delivery, so a task that runs twice can't put it into two.
+    delivery = F.pmod(F.xxhash64("file_name"), deliveries)
+    unpack(files, f"{folder}/waiting", subfolder=F.concat(F.lit("delivery="), delivery))
     stream = stream_files(spark, make_folder(spark, f"{folder}/inbox"))
     _deliver(spark, [folder], deliveries, lambda: start(stream.withColumn("file_name", archived_name("file_name"))))
 
 
-def _delivery(deliveries: int) -> Column:
-    return F.floor(F.rand(seed=0) * deliveries)
-
-
 def _deliver(spark: SparkSession, folders: Sequence[str], deliveries: int, start: Callable[[], StreamingQuery]) -> None:
     for number in range(deliveries):
         for folder in folders:

@@ -110,7 +110,8 @@ def stream_profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFr
     """Stream the raw order lines into live totals per year and category, and return the last ones published."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
     products = materialize(shop.products.select("product_id", "category"))
-    replay(lambda lines: maintain_profit_by_year_category(lines, products, warehouse), shop.raw_orders)
+    stored = shop.raw_orders.select("row_id", "order_id", "order_date", "product_id", "profit")
+    replay(lambda lines: maintain_profit_by_year_category(lines, products, warehouse), stored)
     return warehouse.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).select("year", "category", "n_orders", "total_profit")
 
 
