@@ -26,11 +26,14 @@ def replace_orders(warehouse: Warehouse, table: str, order_ids: DataFrame, new_r
     """
     stored = warehouse.table(table)
     new_rows = new_rows.select(stored.columns)
-    stale_years = years_of(stored.join(order_ids, "order_id", "left_semi"))
+    leaving = stored.join(order_ids, "order_id", "left_semi").select("year", F.lit(True).alias("is_stale"))
+    touched = leaving.union(new_rows.select("year", F.lit(False))).groupBy("year").agg(F.bool_or("is_stale")).collect()
+    stale_years = [year for year, is_stale in touched if is_stale]
     if stale_years:
         merged = stored.join(order_ids, "order_id", "left_anti").unionByName(new_rows)
         warehouse.replace_years(table, merged.select(stored.columns), stale_years)
-    warehouse.append(table, new_rows.where(~in_years(stale_years)))
+    if len(touched) > len(stale_years):
+        warehouse.append(table, new_rows.where(~in_years(stale_years)))
 
 
 def corrected_orders(warehouse: Warehouse, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -129,8 +129,8 @@ def follow(warehouse: Warehouse, stream: str, data: str, every: str | None = Non
         case "customers":
             start = partial(maintain_customer_dimension, arriving("customer_updates"))
         case "category-profit":
-            products = warehouse.table(PRODUCT_DIMENSION)
-            start = partial(maintain_profit_by_year_category, arriving("raw_orders"), products)
+            products, past_lines = warehouse.table(PRODUCT_DIMENSION), read_table(spark, data, "raw_orders")
+            start = partial(maintain_profit_by_year_category, arriving("raw_orders"), products, past_lines=past_lines)
         case "customer-profit":
             orders = warehouse.table(ORDER_FACT)
             start = partial(maintain_corrected_customer_profit, arriving("order_corrections"), orders)

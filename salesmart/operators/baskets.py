@@ -6,32 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup
-from salesmart.operators.tiles import Tiles, entries_of
+from salesmart.operators.records import drop_incomplete
 from salesmart.session import shuffle_partitions
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize, materialize_and_measure
+
+# Each giant takes one bit of a number.
+_MOST_GIANTS = 62
 
 
 class Baskets:
-    """The sets of distinct items that rows form, held in tiles of about ``tile_size`` items at most.
+    """The sets of distinct items that rows form.
 
-    Items are paired one tile or two tiles at a time, and the very largest baskets are never paired at all.
+    ``tiles`` holds the ``items`` of each numbered ``basket`` in one row per ``tile`` of its ``n_tiles``. An
+    ordinary basket is one tile. A *bulky* one is cut by a hash of the item into tiles of about ``tile_size``
+    at most, so that no task holds it whole. Items are paired one or two tiles at a time, and the very largest
+    baskets, the *giants*, are never paired at all.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile_size: int = 512):
+        entries = drop_incomplete(rows.select(basket, item).toDF("id", "item"), ["id", "item"])
+        sizes = entries.groupBy("id").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+        # Numbers are drawn by the very tasks that write them down, so a task that runs twice does no harm.
+        serial = F.monotonically_increasing_id()
+        bulky = sizes.where(F.col("n_tiles") > 1).withColumn("basket", -1 - serial)
+        bulky, measured = materialize_and_measure(bulky, n=F.count("*"))
+        self.tiles = materialize(
+            lookup(entries, bulky, "id")
+            .fillna({"n_tiles": 1})
+            .groupBy("id", "basket", "n_tiles", F.pmod(F.xxhash64("item"), "n_tiles").alias("tile"))
+            .agg(F.collect_set("item").alias("items"))
+            .select(F.coalesce("basket", serial).alias("basket"), "n_tiles", "tile", "items")
+        )
         self.tile_size = tile_size
-        self.tiles = Tiles.of(rows, basket, item, tile_size, renumber=True)
-        self._ordinary = self.tiles.rows.where(F.col("n_tiles") == 1)
-        self._bulky = self.tiles.rows.where(F.col("n_tiles") > 1)
+        self._n_bulky = measured["n"]
+        self._ordinary = self.tiles.where(F.col("n_tiles") == 1)
+        self._bulky = self.tiles.where(F.col("n_tiles") > 1)
 
     @cached_property
     def count(self) -> int:
         """The number of baskets."""
-        return self._ordinary.count() + self.tiles.n_bulky
+        return self._ordinary.count() + self._n_bulky
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each ``item`` with ``n``, the number of baskets that hold it."""
-        return materialize(entries_of(self.tiles.rows).groupBy("member").count().toDF("item", "n"))
+        return materialize(_entries(self.tiles).groupBy("item").agg(F.count("*").alias("n")))
+
+    def split(self, largest_paired: int) -> tuple[DataFrame, DataFrame]:
+        """The pairs ``a`` < ``b`` of each basket up to a size, and each ``basket`` and ``item`` of the others."""
+        is_small = (F.col("n_tiles") == 1) & (F.size("items") <= largest_paired)
+        others = _entries(self.tiles.where(~is_small)).select("basket", "item")
+        return _pairs_within_tiles(self.tiles.where(is_small)), others
 
     def frequent_pairs(self, at_least: int) -> DataFrame:
         """The items ``a`` < ``b`` that share ``n`` >= ``at_least`` baskets.
@@ -43,7 +68,7 @@ class Baskets:
         pairs = self._pairs_outside(giants, at_least).groupBy("a", "b").agg(F.count("*").alias("n"))
         if giants:
             hopeful = pairs.where(F.col("n") + len(giants) >= at_least)
-            pairs = self._with_shared_giants(hopeful, self._members(giants))
+            pairs = _with_shared_giants(hopeful, self._members(giants))
             pairs = pairs.withColumn("n", F.col("n") + F.col("shared_giants"))
         return pairs.where(F.col("n") >= at_least).select("a", "b", "n")
 
@@ -59,58 +84,67 @@ class Baskets:
             return _ends_of(pairs).groupBy("item").agg(F.count("*").alias("n_neighbours"))
         members = self._members(giants)
         class_sizes = members.groupBy("giants").count().collect()
-        reach = [F.when(F.arrays_overlap("giants", F.lit(held)), size).otherwise(0) for held, size in class_sizes]
-        others = F.aggregate(F.array(*reach), F.lit(-1).cast("long"), lambda so_far, size: so_far + size)
-        inside = members.select("item", others.alias("n")).where(F.col("n") > 0)
-        outside = _ends_of(self._with_shared_giants(pairs, members).where(F.col("shared_giants") == 0))
+        reach = [sum(size for held, size in class_sizes if held & bits) - 1 for bits in range(2 ** len(giants))]
+        inside = members.select("item", F.lit(reach)[F.col("giants")].alias("n")).where(F.col("n") > 0)
+        outside = _ends_of(_with_shared_giants(pairs, members).where(F.col("shared_giants") == 0))
         met = outside.withColumn("n", F.lit(1)).unionByName(inside)
         return met.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
 
     def _largest(self, how_many: int) -> list[int]:
         """The numbers of the largest among the bulky baskets."""
-        if not self.tiles.n_bulky:
+        if not self._n_bulky:
             return []
-        sizes = self._bulky.groupBy("group").agg(F.sum(F.size("members")).alias("size"))
-        return [row.group for row in sizes.orderBy(F.desc("size"), "group").take(how_many)]
+        sizes = self._bulky.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
+        return [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(min(how_many, _MOST_GIANTS))]
 
     def _members(self, giants: list[int]) -> DataFrame:
-        """Each ``item`` of the given baskets, with the ``giants`` that hold it."""
-        entries = entries_of(self._bulky.where(F.col("group").isin(giants)))
-        return materialize(entries.groupBy("member").agg(F.sort_array(F.collect_set("group"))).toDF("item", "giants"))
-
-    @staticmethod
-    def _with_shared_giants(pairs: DataFrame, members: DataFrame) -> DataFrame:
-        stored = materialize(pairs)
-        pairs = lookup(lookup(stored, members.toDF("a", "of_a"), "a"), members.toDF("b", "of_b"), "b", stored)
-        return pairs.withColumn("shared_giants", F.coalesce(F.array_size(F.array_intersect("of_a", "of_b")), F.lit(0)))
+        """Each ``item`` of the given baskets, with ``giants``, in which one bit stands for each that holds it."""
+        bits = [F.when(F.col("basket") == number, 2**place) for place, number in enumerate(giants)]
+        entries = _entries(self._bulky.where(F.col("basket").isin(giants)))
+        return materialize(entries.groupBy("item").agg(F.bit_or(F.coalesce(*bits)).alias("giants")))
 
     def _pairs_outside(self, giants: list[int], at_least: int = 1) -> DataFrame:
         """One row per pair and basket, for all baskets but the given ones."""
         pairs = _pairs_within_tiles(self._ordinary)
-        if self.tiles.n_bulky > len(giants):
-            bulky = self._bulky.where(~F.col("group").isin(giants))
-            if at_least > 1:
-                counted = lookup(entries_of(bulky), self.item_counts.toDF("member", "n"), "member")
-                common = counted.where(F.col("n") >= at_least).groupBy("group", "n_tiles", "tile")
-                bulky = common.agg(F.collect_set("member").alias("members"))
-            pairs = pairs.unionByName(_pairs_within_tiles(bulky)).unionByName(_pairs_across_tiles(bulky))
-        return pairs.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
+        if self._n_bulky == len(giants):
+            return pairs
+        bulky = self._bulky.where(~F.col("basket").isin(giants))
+        if at_least > 1:
+            common = lookup(_entries(bulky), self.item_counts, "item").where(F.col("n") >= at_least)
+            bulky = common.groupBy("basket", "n_tiles", "tile").agg(F.collect_set("item").alias("items"))
+        return pairs.unionByName(_pairs_within_tiles(bulky)).unionByName(_pairs_across_tiles(bulky))
+
+
+def _entries(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("item", F.explode("items")).drop("items")
 
 
 def _ends_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("item"))
 
 
+def _with_shared_giants(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    stored = materialize(pairs)
+    pairs = lookup(lookup(stored, members.toDF("a", "of_a"), "a"), members.toDF("b", "of_b"), "b", stored)
+    shared = F.bit_count(F.col("of_a").bitwiseAND(F.col("of_b")))
+    return pairs.withColumn("shared_giants", F.coalesce(shared, F.lit(0)))
+
+
 def _pairs_within_tiles(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("members", F.posexplode("members").alias("position", "member"))
-    return firsts.select("member", F.explode(F.slice("members", 1, "position")).alias("other"))
+    placed = tiles.select("items", F.posexplode("items").alias("position", "item"))
+    return _paired(placed.select("item", F.slice("items", 1, "position").alias("others")))
 
 
 def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
     """Any two tiles of a basket meet under a key of their own, which spreads the basket over all tasks."""
     numbers = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    copies = tiles.select("group", "members", "tile", numbers.alias("partner"))
-    meeting = ["group", "tile", "partner"]
+    copies = tiles.select("basket", "items", "tile", numbers.alias("partner"))
+    meeting = ["basket", "tile", "partner"]
     lower = copies.where(F.col("tile") < F.col("partner")).repartition(shuffle_partitions(tiles.sparkSession), *meeting)
-    met = lower.join(copies.toDF("group", "others", "partner", "tile"), meeting)
-    return entries_of(met).select("member", F.explode("others").alias("other"))
+    return _paired(_entries(lower.join(copies.toDF("basket", "others", "partner", "tile"), meeting)))
+
+
+def _paired(rows: DataFrame) -> DataFrame:
+    """Each ``item`` with each of its ``others``, the lesser one first."""
+    pairs = rows.select("item", F.explode("others").alias("other"))
+    return pairs.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))

@@ -4,35 +4,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.tiles import Tiles, entries_of
-from salesmart.storage.scratch import materialize_and_measure
+from salesmart.operators.lookup import lookup
+from salesmart.session import side_by_side
+from salesmart.storage.scratch import materialize, materialize_and_measure
 
 _MAX_STEPS = 200
+_LARGEST_PAIRED_BASKET = 8
 
 
-def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """Each ``item`` that shares a basket, with its ``strength`` and its ``score``.
-
-    Two items are linked once per shared basket, and ``strength`` counts an item's links. The links are mutual,
-    so the PageRank equation is symmetric and conjugate gradients solve it in far fewer passes than power
-    iteration. The variant of Chronopoulos and Gear (1989) needs one pass per step. A pass sends values from
-    items to baskets and back, so it forms no pairs and its work is linear in the size of the baskets.
+class Links:
+    """The links between items: one for each basket that two of them share.
 
-    It stops once the residual proves every score to be within the relative ``tolerance`` of the exact one.
+    Those of small baskets are listed. A larger basket is a *pool* instead, to which its items send their values
+    and from which they get the sum back. Either way the rows are linear in the size of the baskets.
     """
-    strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
-    by_basket = baskets.tiles.without_singles()
-    by_item = Tiles.of(entries_of(by_basket.rows), "member", "group", baskets.tile_size)
 
-    def with_inflow(items: DataFrame, value: Column) -> DataFrame:
-        """Add the sum of ``value`` over each item's links: that over all its baskets, less its own part in them."""
-        pooled = by_basket.sum_per_member(by_item.sum_per_member(items.select("item", value)))
-        joined = items.join(pooled.toDF("item", "pooled"), "item")
-        return joined.withColumn("inflow", F.col("pooled") - F.col("n_baskets") * value).drop("pooled")
+    def __init__(self, baskets: Baskets):
+        pairs, entries = baskets.split(_LARGEST_PAIRED_BASKET)
+        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other")
+        self._listed, self._pooled = side_by_side(
+            pairs.sparkSession,
+            lambda: materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).select(both_ways, "n")),
+            lambda: materialize(entries),
+        )
+
+    def items(self) -> DataFrame:
+        """Each ``item`` that may have a link, with ``n_pools``, the number of pools that it lies in."""
+        ends = self._listed.unionByName(self._pooled, allowMissingColumns=True)
+        return ends.groupBy("item").agg(F.count("basket").alias("n_pools"))
+
+    def with_inflow(self, items: DataFrame, value: Column) -> DataFrame:
+        """Add to :meth:`items` their ``inflow``, the sum of ``value`` at the other ends of their links."""
+        values = items.select("item", value.alias("value"))
+        direct = lookup(self._listed, values, "item").select("other", F.col("n") * F.col("value"))
+        pools = lookup(self._pooled, values, "item").groupBy("basket").agg(F.sum("value").alias("value"))
+        shared = lookup(self._pooled, pools, "basket").select("item", "value")
+        received = shared.union(direct).groupBy("item").agg(F.sum("value").alias("inflow"))
+        return items.join(received, "item").withColumn("inflow", F.col("inflow") - F.col("n_pools") * value)
 
-    items = by_item.rows.groupBy("group").agg(F.sum(F.size("members"))).toDF("item", "n_baskets")
-    linked = with_inflow(items, F.lit(1)).withColumnRenamed("inflow", "strength").where(strength > 0)
-    nodes, graph = materialize_and_measure(linked, size=F.count("*"), strength=F.sum(strength))
+
+def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
+    """Each ``item`` that shares a basket, with its ``strength``, the number of its links, and its ``score``.
+
+    The links are mutual, so the PageRank equation is symmetric and conjugate gradients solve it in far fewer
+    passes than power iteration. The variant of Chronopoulos and Gear (1989) needs one pass per step. It stops
+    once the residual proves every score to be within the relative ``tolerance`` of the exact one.
+    """
+    strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
+    links = Links(baskets)
+    linked = links.with_inflow(materialize(links.items()), F.lit(1)).withColumnRenamed("inflow", "strength")
+    nodes, graph = materialize_and_measure(linked.where(strength > 0), size=F.count("*"), strength=F.sum(strength))
     if not graph["size"]:
         return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
@@ -44,8 +65,9 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
     )
     last_norm = step = float("inf")
     for _ in range(_MAX_STEPS):
+        passed = links.with_inflow(state, residual / strength)
         state, now = materialize_and_measure(
-            with_inflow(state, residual / strength).withColumn("image", residual - damping * F.col("inflow")),
+            passed.withColumn("image", residual - damping * F.col("inflow")).drop("inflow"),
             norm=F.sum(residual * residual / strength),
             curvature=F.sum(residual * image / strength),
             residual=F.max(F.abs(residual)),

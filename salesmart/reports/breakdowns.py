@@ -15,11 +15,15 @@ def with_subtotals(orders: DataFrame, *keys: str) -> DataFrame:
     ``depth`` counts the keys that a row is grouped by, which tells a subtotal from a group whose key is null.
     """
     depth = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
+    # An empty group makes for a grand total even where there are no orders.
+    nothing = orders.sparkSession.range(0, 1, numPartitions=1).toDF("n_orders")
     # Rolling up the finest groups rather than the orders saves copying every order once per depth.
     return (
         _orders_and_profit(orders, *keys)
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup(*keys)
         .agg(depth, F.sum("n_orders").alias("n_orders"), total("profit").alias("total_profit"))
+        .where((F.col("n_orders") > 0) | (F.col("depth") == 0))
         .select("depth", *keys, "n_orders", "total_profit")
     )
 

@@ -18,6 +18,8 @@ A frame of *files* has ``file_name`` and binary ``content``. A frame of *parsed
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.sizing import spread_if_few
+
 OK = "ok"
 NO_RECORDS = "no_records"
 EMPTY = "empty"
@@ -31,8 +33,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path``: a file, a folder or a glob pattern."""
-    return _named(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    """The files at ``path``: a file, a folder or a glob pattern. Spark passes over those of zero length."""
+    return spread_if_few(_named(spark.read.load(path, "binaryFile", recursiveFileLookup=True)))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:

@@ -12,6 +12,7 @@ from salesmart.sources.files import computed_once
 from salesmart.storage.scratch import materialize
 
 MAX_COLUMNS = 10_000
+_RECORDS_PER_PORTION = 100
 
 _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
@@ -33,7 +34,7 @@ def records_by_header(parsed: DataFrame, schema: StructType | str | None = None,
     once. ``keep`` names columns of ``parsed`` to repeat on each record, such as ``file_name``.
     """
     if schema is None:
-        parsed = materialize(parsed.select(*keep, "headers", "records").hint("rebalance"))
+        parsed = materialize(_in_portions(parsed.select(*keep, "headers", "records")).hint("rebalance"))
         schema = infer_schema(parsed)
     fields = {f"_position_{i}": field for i, field in enumerate(_as_struct(schema))}
     positions = {at: F.array_position("names", field.name.lower()).cast("int") - 1 for at, field in fields.items()}
@@ -78,6 +79,13 @@ def _as_struct(schema: StructType | str) -> StructType:
     return DataType.fromDDL(schema) if schema else StructType()
 
 
+def _in_portions(parsed: DataFrame) -> DataFrame:
+    """Cut each file into rows of few records, so that all tasks share the further work on a large one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(_RECORDS_PER_PORTION))
+    portions = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PORTION))
+    return parsed.withColumn("records", F.explode_outer(portions))
+
+
 def _column_names() -> Column:
     """A file's normalized headers. One of which nothing is left is named after its position."""
 

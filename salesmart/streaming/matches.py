@@ -40,7 +40,7 @@ def match_quick_corrections(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         # Sorted by time, the parts of the journal that a later batch can't reach are skipped unread.
-        new = journal.record(batch.sortWithinPartitions("at"), batch_id)
+        new = journal.record(batch.distinct().sortWithinPartitions("at"), batch_id)
         first, last = new.agg(F.min("at") - _WEEK, F.max("at") + _WEEK).first()
         earlier = journal.before(batch_id, new.schema).where(F.col("at").between(first, last)).drop("batch_id")
         found = _matches(new, new.unionByName(earlier)).unionByName(_matches(earlier, new))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.sources.archives import archived_name, unpack
 from salesmart.sources.files import stream_files
-from salesmart.storage.folders import exists, make_folder, move
+from salesmart.storage.folders import any_match, exists, make_folder, move
 from salesmart.storage.scratch import scratch_path
 from salesmart.streaming.sinks import run_stream
 
@@ -28,6 +28,9 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
         assigned = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         assigned.write.partitionBy("delivery").parquet(f"{folder}/waiting")
         inbox = make_folder(spark, f"{folder}/inbox")
+        if not any_match(spark, f"{folder}/waiting/delivery=*"):
+            # An empty table still makes one batch, in which the job creates its tables.
+            table.write.parquet(inbox, mode="append")
         folders.append(folder)
         streams.append(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
     _deliver(spark, folders, deliveries, lambda: start(*streams))

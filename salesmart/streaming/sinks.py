@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import session_settings
 from salesmart.storage import Warehouse
+from salesmart.storage.folders import exists, make_folder, names_in
 from salesmart.storage.scratch import short_lived_scratch
 
 Trigger = Mapping[str, object] | None
@@ -34,6 +35,24 @@ def state_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.location}/{table}/stream"
 
 
+def fixed_at_first_start(warehouse: Warehouse, table: str, setting: str, value: int) -> int:
+    """A setting on which a stream's state depends: ``value`` at its first start, and the same ever after."""
+    folder = f"{state_folder(warehouse, table)}/{setting}"
+    if earlier := names_in(warehouse.spark, folder):
+        return int(earlier[0])
+    make_folder(warehouse.spark, f"{folder}/{value}")
+    return value
+
+
+def opening_stream(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """Static rows, as they were at the first start of a table's stream, as part of its first batch."""
+    folder = f"{state_folder(warehouse, table)}/opening"
+    if not exists(warehouse.spark, f"{folder}/_complete"):
+        rows.write.parquet(folder, mode="overwrite")
+        make_folder(warehouse.spark, f"{folder}/_complete")
+    return warehouse.spark.readStream.schema(rows.schema).parquet(folder)
+
+
 def start_appending(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger = None) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink shows each batch whole and exactly once."""
     with _unless_set(rows.sparkSession, _STATE_ON_DISK):

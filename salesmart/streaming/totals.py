@@ -1,8 +1,7 @@
 """Live profit totals over orders that a later row can replace or cancel.
 
-Spark's streaming aggregates can't take a contribution back. Each batch is therefore booked in an append-only
-ledger, with +1 for an order's new version and -1 for the one that it displaces, and the published totals
-move on by the new entries alone.
+Spark's streaming aggregates can't take a contribution back. The state store therefore remembers what each
+order contributes now, and the published totals move on by a batch's new and displaced versions alone.
 """
 
 from collections.abc import Sequence
@@ -11,125 +10,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.changes.log import latest_corrections, version
-from salesmart.functions import to_money
+from salesmart.functions import parse_day_first, to_money
 from salesmart.operators.lookup import lookup
-from salesmart.operators.records import first_per_key
-from salesmart.plans.orders import first_lines, typed
+from salesmart.operators.records import drop_incomplete
 from salesmart.plans.shop import Shop
+from salesmart.session import shuffle_partitions
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
-from salesmart.streaming.journal import Journal
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, start_applying
+from salesmart.streaming.sinks import Trigger, fixed_at_first_start, opening_stream, start_applying
+from salesmart.streaming.versions import version_changes
 
 LIVE_PROFIT_BY_YEAR_CATEGORY = "live_profit_by_year_category"
 LIVE_PROFIT_BY_CUSTOMER_YEAR = "live_profit_by_customer_year"
 
-_OPENING_BATCH = -1
+# Even a trillion orders leave only a few hundred in a bucket of the state. Empty buckets cost nothing.
+STATE_BUCKETS = 2**32
+# The batches of a replay reach all buckets anyway, so it is faster with few and full ones.
+_REPLAYED_LINES_PER_BUCKET = 4_096
+
+
+def maintain_profit_by_year_category(
+    lines: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    past_lines: DataFrame | None = None,
+    n_buckets: int = STATE_BUCKETS,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Keep ``live_profit_by_year_category`` current from a stream of raw lines and the product dimension.
+
+    ``past_lines``, a stored table, shows which products are frequent enough to be spread over several tasks.
+    """
+    categories = products.select("product_id", "category")
+    versions = _with_year(lookup(drop_incomplete(lines, ["order_id"]), categories, "product_id", past_lines))
+    versions = versions.withColumns({"earliness": F.bitwise_not("row_id"), "is_cancelled": F.lit(False)})
+    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_YEAR_CATEGORY, ["year", "category"])
+    return totals.follow(versions, ["earliness"], n_buckets, trigger)
+
+
+def maintain_corrected_customer_profit(
+    corrections: DataFrame,
+    orders: DataFrame,
+    warehouse: Warehouse,
+    n_buckets: int = STATE_BUCKETS,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Keep ``live_profit_by_customer_year`` current from a stream of corrections.
+
+    ``orders``, one row per order, is the opening state and is read on the first start only.
+    """
+    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_CUSTOMER_YEAR, ["customer_id", "year"])
+    opening = opening_stream(
+        orders.select("order_id", *totals.keys, F.col("profit").cast("double")), warehouse, totals.table
+    )
+    later = _with_year(drop_incomplete(corrections, ["order_id"]))
+    later = later.withColumns({"is_correction": F.lit(1), "changed_at": F.unix_micros("changed_at")})
+    rank_by = ["is_correction", "changed_at", "change_id"]
+    versions = later.unionByName(opening, allowMissingColumns=True).fillna(0, rank_by).fillna(False, "is_cancelled")
+    return totals.follow(versions, rank_by, n_buckets, trigger)
 
 
 class LiveTotals:
-    """A published table of ``n_orders`` and ``total_profit`` per ``keys``, and the ledger behind it."""
+    """A published table of ``n_orders`` and ``total_profit`` per ``keys``."""
 
     def __init__(self, warehouse: Warehouse, table: str, keys: Sequence[str]):
         self.warehouse, self.table, self.keys = warehouse, table, keys
-        self._ledger = Journal(warehouse, table, "ledger")
 
-    def book(self, versions: DataFrame, batch_id: int) -> None:
-        """Book one batch and publish the totals. Booking the latest batch again changes nothing.
+    def follow(self, versions: DataFrame, rank_by: Sequence[str], n_buckets: int, trigger: Trigger) -> StreamingQuery:
+        """Total the ``profit`` of the best version of each ``order_id``, unless that version ``is_cancelled``."""
+        n_buckets = fixed_at_first_start(self.warehouse, self.table, "buckets", n_buckets)
+        narrow = versions.select("order_id", *rank_by, *self.keys, "profit", "is_cancelled")
+        changes = version_changes(narrow, "order_id", rank_by, n_buckets).where(~F.col("is_cancelled"))
+        return start_applying(changes, self._publish, self.warehouse, self.table, trigger)
 
-        ``versions`` has one row per ``order_id``, with the keys, ``profit``, a ``version`` of which the greatest
-        counts, and a ``weight`` of 1, or 0 for a cancellation.
-        """
-        entries = versions.select("order_id", "version", *self.keys, to_money("profit").alias("profit"), "weight")
-        if self.warehouse.has(self.table):
-            entries = _changes(materialize(entries), self._ledger.before(batch_id, entries.schema))
-        self._ledger.record(entries, batch_id)
-        self._publish(self._ledger.before(batch_id + 1, entries.schema), batch_id)
-
-    def _publish(self, ledger: DataFrame, batch_id: int) -> None:
-        weight = F.col("weight")
-        amounts = ledger.select(
+    def _publish(self, changes: DataFrame, batch_id: int) -> None:
+        weight, profit = F.col("weight"), F.col("profit")
+        amounts = changes.withColumn("profit", to_money(profit)).select(
             *self.keys,
             weight.alias("n_orders"),
-            F.when(F.col("profit").isNull(), 0).otherwise(weight).alias("n_profits"),
-            (weight * F.col("profit")).alias("profit"),
-            "batch_id",
+            F.when(profit.isNull(), 0).otherwise(weight).alias("n_profits"),
+            F.when(weight < 0, -profit).otherwise(profit).alias("profit"),
         )
         if self.warehouse.has(self.table):
-            # Each published row names the last batch that it includes. Without any, all entries are summed.
-            published = self.warehouse.table(self.table).select(amounts.columns)
-            for last in published.take(1):
-                amounts = published.unionByName(amounts.where(F.col("batch_id") > last.batch_id))
+            published = self.warehouse.table(self.table)
+            # Every published row names the last batch that it includes, which after a stop may come again.
+            # It then changes no total, but must still be read for the state store to move on.
+            if any(row.batch_id == batch_id for row in published.take(1)):
+                changes.write.save(format="noop", mode="append")
+                return
+            amounts = amounts.unionByName(published.select(amounts.columns))
         totals = amounts.groupBy(*self.keys).agg(
             F.sum("n_orders").alias("n_orders"),
-            F.when(F.sum("n_profits") > 0, F.sum("profit").cast("double")).alias("total_profit"),
+            F.when(F.sum("n_profits") > 0, F.sum(profit).cast("double")).alias("total_profit"),
             F.sum("n_profits").alias("n_profits"),
-            F.sum("profit").alias("profit"),
+            F.sum(profit).alias("profit"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         self.warehouse.replace(self.table, totals.where(F.col("n_orders") > 0))
 
 
-def maintain_profit_by_year_category(
-    lines: DataFrame, products: DataFrame, warehouse: Warehouse, trigger: Trigger = None
-) -> StreamingQuery:
-    """Keep ``live_profit_by_year_category`` current from a stream of raw lines and the product dimension."""
-    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_YEAR_CATEGORY, ["year", "category"])
-
-    def book(batch: DataFrame, batch_id: int) -> None:
-        orders = lookup(typed(first_lines(batch)), products.select("product_id", "category"), "product_id", batch)
-        lowest_first = F.bitwise_not("row_id")
-        totals.book(orders.withColumns({"version": lowest_first, "weight": F.lit(1)}), batch_id)
-
-    return start_applying(lines, book, warehouse, totals.table, trigger)
-
-
-def maintain_corrected_customer_profit(
-    corrections: DataFrame, orders: DataFrame, warehouse: Warehouse, trigger: Trigger = None
-) -> StreamingQuery:
-    """Keep ``live_profit_by_customer_year`` current from a stream of corrections.
-
-    ``orders``, one row per order, is the opening state and is read on the first start only.
-    """
-    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_CUSTOMER_YEAR, ["customer_id", "year"])
-    if not warehouse.has(totals.table):
-        never = F.lit(None)
-        unchanged = orders.withColumns({"changed_at": never.cast("timestamp"), "change_id": never.cast("long")})
-        totals.book(unchanged.withColumns({"version": version(), "weight": F.lit(1)}), _OPENING_BATCH)
-
-    def book(batch: DataFrame, batch_id: int) -> None:
-        weight = F.when(F.col("is_cancelled"), 0).otherwise(1)
-        totals.book(typed(latest_corrections(batch)).withColumns({"version": version(), "weight": weight}), batch_id)
-
-    return start_applying(corrections, book, warehouse, totals.table, trigger)
-
-
 def stream_profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw order lines into live totals per year and category, and return the last ones published."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
-    products = materialize(shop.products.select("product_id", "category"))
+    products, n_buckets = materialize(shop.products.select("product_id", "category")), _buckets_for_replay(shop)
     stored = shop.raw_orders.select("row_id", "order_id", "order_date", "product_id", "profit")
-    replay(lambda lines: maintain_profit_by_year_category(lines, products, warehouse), stored)
+    replay(lambda lines: maintain_profit_by_year_category(lines, products, warehouse, stored, n_buckets), stored)
     return warehouse.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).select("year", "category", "n_orders", "total_profit")
 
 
 def stream_corrected_customer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections into live totals per customer and year, and return the last ones published."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
-    orders = shop.orders()
-    replay(lambda log: maintain_corrected_customer_profit(log, orders, warehouse), shop.raw("order_corrections"))
+    orders, stored, n_buckets = shop.orders(), shop.raw("order_corrections"), _buckets_for_replay(shop)
+    replay(lambda corrections: maintain_corrected_customer_profit(corrections, orders, warehouse, n_buckets), stored)
     return warehouse.reload(LIVE_PROFIT_BY_CUSTOMER_YEAR).select("customer_id", "year", "n_orders", "total_profit")
 
 
-def _changes(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offered versions that outrank the booked ones, and the reversals of those."""
-    booked = ledger.where(F.col("weight") >= 0).join(offered, "order_id", "left_semi")
-    current = first_per_key(booked, ["order_id"], [F.desc("version")]).withColumn("weight", -F.col("weight"))
-    reversal = F.col("reversal")
-    return (
-        offered.join(current.select("order_id", F.struct(*offered.columns).alias("reversal")), "order_id", "left")
-        .where(reversal.isNull() | (F.col("version") > reversal["version"]))
-        .select(F.inline(F.array_compact(F.array(F.struct(*offered.columns), reversal))))
-    )
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.year(parse_day_first("order_date")))
+
+
+def _buckets_for_replay(shop: Shop) -> int:
+    return max(shop.raw_orders.count() // _REPLAYED_LINES_PER_BUCKET, 8 * shuffle_partitions(shop.spark))

@@ -1,0 +1,75 @@
+"""Following the best version of each key through a stream, in Spark's state store.
+
+The best version is the one with the greatest values in the columns ``rank_by``. Neither they nor the key may
+be null.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Tasks get this module's code with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def thin_out(versions: DataFrame, key: str, rank_by: Sequence[str] = ()) -> DataFrame:
+    """Of the rows of one key that are read together, keep only the best.
+
+    Stateful operators have no step before their shuffle, so they would send a frequent key to one task whole.
+    """
+
+    def best_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _best(batch, key, rank_by)
+
+    return versions.mapInArrow(best_of_each, versions.schema)
+
+
+def version_changes(versions: DataFrame, key: str, rank_by: Sequence[str], n_buckets: int) -> DataFrame:
+    """Each version that becomes its key's best, with a ``weight`` of 1, and the one that it displaces, with -1.
+
+    The key and ``rank_by`` are left out of the result.
+
+    Keys are hashed into ``n_buckets`` entries of the state store, which spares a call into Python per key. A
+    batch reads and writes only the buckets of its own keys. Their number can't change once a stream has run.
+    """
+    weighted = thin_out(versions, key, rank_by).withColumn("weight", F.lit(1))
+    schema, result = to_arrow_schema(weighted.schema), weighted.drop(key, *rank_by).schema
+
+    def advance(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Known versions are kept with the weight that takes them back. They come first, so they win a tie.
+        best = known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else schema.empty_table()
+        for chunk in chunks:
+            best = _best(pa.concat_tables([best, pa.Table.from_pandas(chunk, schema, nthreads=1)]), key, rank_by)
+        arrived = best.filter(pc.equal(best["weight"], 1))
+        if arrived.num_rows:
+            reversals = pa.table([*best.columns[:-1], pc.negate(pc.abs(best["weight"]))], schema=schema)
+            state.update((_as_bytes(reversals),))
+            displaced = known.filter(pc.is_in(known[key], arrived[key]))
+            yield pa.concat_tables([arrived, displaced]).select(result.names).to_pandas(use_threads=False)
+
+    return (
+        weighted.withColumn("bucket", F.pmod(F.xxhash64(key), n_buckets))
+        .groupBy("bucket")
+        .applyInPandasWithState(advance, result, "known binary", "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def _best(rows: pa.Table | pa.RecordBatch, key: str, rank_by: Sequence[str]) -> pa.Table | pa.RecordBatch:
+    ranked = rows.sort_by([(name, "descending") for name in rank_by]) if rank_by else rows
+    return ranked.take(pc.index_in(pc.unique(ranked[key]), ranked[key]))
+
+
+def _as_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()

@@ -1,9 +1,5 @@
 """Live profit over a sliding week of entry time."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +12,7 @@ from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 from salesmart.streaming.replay import replay
 from salesmart.streaming.sinks import Trigger, start_applying
+from salesmart.streaming.versions import thin_out
 
 LIVE_WEEKLY_PROFIT = "live_weekly_profit"
 
@@ -37,7 +34,7 @@ def maintain_weekly_profit(
 
     ``past_lines``, a stored table, shows which products are frequent enough to be spread over several tasks.
     """
-    lines = _thinned(drop_incomplete(lines.select(*_INPUT), ["order_id"]).drop("order_id"))
+    lines = thin_out(drop_incomplete(lines.select(*_INPUT), ["order_id"]).drop("order_id"), "row_id")
     if max_lateness:
         lines = lines.withWatermark("entered_at", max_lateness)
     # Copies agree in time too, and only state that has the time in its key can expire.
@@ -65,16 +62,3 @@ def stream_weekly_profit_windows(spark: SparkSession, data_dir: str) -> DataFram
     stored = shop.raw_orders.select(*_INPUT)
     replay(lambda lines: maintain_weekly_profit(lines, products, warehouse, past_lines=stored), stored)
     return warehouse.reload(LIVE_WEEKLY_PROFIT)
-
-
-def _thinned(lines: DataFrame) -> DataFrame:
-    """Drop the copies of a line that are read together with it.
-
-    A stream's ``dropDuplicates`` has no step before its shuffle, so it would send all copies to one task.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["row_id"].to_numpy(), return_index=True)[1])
-
-    return lines.mapInArrow(without_copies, lines.schema)

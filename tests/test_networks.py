@@ -55,7 +55,7 @@ def baskets(spark):
 
 
 def test_no_tile_holds_a_large_basket_whole(baskets):
-    assert max(len(tile.members) for tile in baskets.tiles.rows.collect()) <= 2 * baskets.tile_size
+    assert max(len(tile["items"]) for tile in baskets.tiles.collect()) <= 2 * baskets.tile_size
     assert baskets.count == 158
 
 

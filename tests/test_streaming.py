@@ -121,7 +121,7 @@ def test_an_older_correction_does_not_revive_a_cancelled_order(spark, warehouse,
     assert_same_rows(catch_up(), [("C2", 2, 3.0)])
 
 
-def test_the_latest_customer_update_wins_whether_streamed_or_applied_as_a_batch(spark, warehouse, tmp_path):
+def test_the_latest_accepted_customer_update_wins(spark, warehouse, tmp_path):
     updates = Inbox(spark, tmp_path, "customer_updates")
     warehouse.replace(CUSTOMER_DIMENSION, frame(spark, "raw_customers", [customer("C1"), customer("C2")]))
     catch_up = catching_up(
