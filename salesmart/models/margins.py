@@ -18,13 +18,15 @@ def line_features(lines: DataFrame) -> DataFrame:
     * ``kind``: the product's sub-category
     * ``discount``: in whole percent; if not plausible, what the price and the list price imply
     * ``gross``: the line's value before discount, negative for a return
+    * ``level``: the binary order of magnitude of the value of one unit
     """
     listed = finite(F.col("quantity") * F.col("list_price"))
     candidates = [F.col("discount"), F.round(1 - F.try_divide("price", listed), 2)]
     discount = F.coalesce(*[F.when(share.between(0, 1), share) for share in candidates], F.lit(0.0))
     gross = F.coalesce(finite(F.try_divide("price", 1 - F.col("discount"))), listed, F.lit(0.0))
-    return lines.withColumn("discount", F.rint(discount * 100) / 100).select(
-        "row_id", "year", "profit", as_category("sub_category").alias("kind"), "discount", gross.alias("gross")
+    level = F.coalesce(F.rint(F.log2(F.abs(F.try_divide("gross", "quantity")))), F.lit(0.0))
+    return lines.withColumns({"discount": F.rint(discount * 100) / 100, "gross": gross}).select(
+        "row_id", "year", "profit", as_category("sub_category").alias("kind"), "discount", "gross", level.alias("level")
     )
 
 
@@ -49,7 +51,8 @@ def estimate_profit(lines: DataFrame, is_held_out: Column) -> DataFrame:
     # Profit per unit of value, unlike profit itself, scatters alike on small and on large lines.
     rate = F.greatest(F.lit(-_LARGEST_RATE), F.least(F.lit(_LARGEST_RATE), F.try_divide("profit", "gross")))
     training = lines.where(F.col("row_kind").isNull() & (F.col("gross") != 0)).withColumn("rate", rate)
-    rated = with_estimate(training, lines.dropna(subset=["row_kind"]), "rate", ["discount", "kind"], "rate")
+    terms = ["discount", "kind", "kind:level"]
+    rated = with_estimate(training, lines.dropna(subset=["row_kind"]), "rate", terms, "rate")
     estimate = F.coalesce(round_to_cents(F.col("rate") * F.col("gross")), F.lit(0.0))
     return rated.select("row_id", "row_kind", F.col("profit").cast("double"), estimate.alias("estimated_profit"))
 

@@ -37,14 +37,16 @@ _BASE_LETTERS = {
 def repair_names(customers: DataFrame) -> DataFrame:
     """From ``customer_id``, ``raw_name``, cleaned ``customer_name`` and ``raw_email``, a ``repaired_name`` for each.
 
-    Sound names stay as they are and form the vocabulary. For the others ``evidence`` names the first of
-    these that applies:
+    Well-formed names make up the vocabulary, and keep their letters. ``evidence`` is the first of these that
+    applies:
 
     * ``email``: the address spells the same letters, up to those that were lost. A name of which nothing is
       left is taken from an address that consists of a known given name and a known family name.
     * ``vocabulary``: the letters divide into a known given name and a known family name.
-    * ``spelling``: dropping accents rather than letters, and fixing spaces and case, changes the name.
-    * ``none``: nothing speaks for a change.
+    * ``spelling``: dropping accents rather than letters, keeping the apostrophe of ``O'Neil``, or fixing
+      spaces and case changes the name.
+    * ``sound``: the name is well formed as it is.
+    * ``none``: it is not, but nothing speaks for a change.
 
     ``email_name`` is the part of the address that looks like a name, if any.
     """
@@ -65,15 +67,15 @@ def repair_names(customers: DataFrame) -> DataFrame:
     readings = _with_known_words(_readings(names.where(~F.col("is_sound"))), vocabulary)
     best = first_per_key(readings, ["customer_id"], ["evidence", "n_restored", F.desc("support"), "reading"])
 
-    respelled = F.when(~F.col("is_sound"), _with_usual_case(F.col("plain_name")))
-    is_respelled = respelled != F.col("customer_name")
-    fallback = F.when(F.col("is_sound"), "sound").when(is_respelled, "spelling").otherwise("none")
+    cased = F.when(F.col("is_sound"), F.col("customer_name")).otherwise(_with_usual_case(F.col("plain_name")))
+    respelled = _with_apostrophe(cased)
+    fallback = F.when(respelled != F.col("customer_name"), "spelling").when(F.col("is_sound"), "sound")
     return names.join(best.select("customer_id", "reading", "evidence"), "customer_id", "left").select(
         "customer_id",
         "raw_name",
         "customer_name",
-        F.coalesce("reading", respelled, "customer_name").alias("repaired_name"),
-        F.coalesce("evidence", fallback).alias("evidence"),
+        F.coalesce("reading", respelled).alias("repaired_name"),
+        F.coalesce("evidence", fallback, F.lit("none")).alias("evidence"),
         "email_name",
     )
 
@@ -194,3 +196,8 @@ def _with_usual_case(name: Column) -> Column:
     """Capitalize each word, unless the name is already cased like a name, as ``Ann McKay`` is."""
     capitalized = F.array_join(F.transform(F.split(name, "-"), lambda part: F.initcap(part)), "-")
     return F.when(name.rlike(_SOUND_NAME) | name.rlike(rf"^{_WORD}\z"), name).otherwise(capitalized)
+
+
+def _with_apostrophe(name: Column) -> Column:
+    restored = F.regexp_replace(name, r"\b([A-Z])(?=[A-Z][a-z])", "$1'")
+    return F.when(F.col("raw_name").rlike(r"\b[A-Z]['’][A-Z][a-z]"), restored).otherwise(name)

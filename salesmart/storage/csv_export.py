@@ -19,7 +19,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # What a finished or an interrupted export leaves in its folder.
-_PART_OF_EXPORT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|_started_.*|_committed_.*|\..*\.crc")
+_PART_OF_EXPORT = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def write_report(report: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """The command line, through the life of a warehouse. The shop and its people are made up."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,6 +33,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in entries] == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_job_writes_its_result(shop_of, tmp_path):
     main(["run", "--job=profit_by_year", f"--data={shop_of(raw_orders=[line(1, 'A')])}", f"--output={tmp_path}/result"])

@@ -123,6 +123,7 @@ def test_names_are_repaired_on_the_best_evidence(spark, shop_of):
         ("T0ve Lindqv1st", "tove.lindqvist7@example.com", "Tove Lindqvist", "email"),
         ("123", "anders.stone@example.com", "Anders Stone", "email"),
         ("zoë brontë", None, "Zoe Bronte", "spelling"),
+        ("Maria O'Stone", "maria.stone@example.com", "Maria O'Stone", "spelling"),
         ("Ivo Sone", "ivo.stone@example.com", "Ivo Stone", "typing_error"),
         ("Ivo Stonne", None, "Ivo Stone", "typing_error"),
         ("Ivo Stoner", "ivo.stoner@example.com", "Ivo Stoner", "sound"),

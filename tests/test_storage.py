@@ -23,7 +23,7 @@ def dated(spark, rows=ROWS):
 
 def reopened(warehouse):
     """The warehouse as a later session finds it, whose catalog has forgotten the tables."""
-    return Warehouse(warehouse.spark, warehouse.location, f"{warehouse.database}_later")
+    return Warehouse(warehouse.spark, warehouse.location, f"{warehouse.database}_later", warehouse.file_format)
 
 
 def test_a_table_is_replaced_with_its_schema_even_from_itself(spark, warehouse):
@@ -67,6 +67,15 @@ def test_appended_rows_are_matched_by_column_name(spark, warehouse):
     assert_same_rows(warehouse.table("t").collect(), [*ROWS, ("x", 2030)])
 
 
+def test_tables_may_be_of_another_format_and_lie_in_an_oddly_named_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "Ann's 100% shop"), "oddly_placed", file_format="orc")
+    warehouse.replace("t", dated(spark), by_year=True)
+    warehouse.replace_years("t", dated(spark, [("x", 2023)]), [2023, 2024])
+    stored = reopened(warehouse).table("t")
+    assert_same_rows(stored.collect(), [("a", 2022), ("x", 2023), ("d", None)])
+    assert all(name.endswith(".orc") for name in stored.inputFiles())
+
+
 def test_one_database_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already"):
         Warehouse(spark, str(tmp_path), warehouse.database)
