@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.sizing import fits_broadcast
+from salesmart.operators.sizing import fits_broadcast, fits_hash_join
 from salesmart.session import shuffle_partitions
 
 # These affect the balance of a join, never its result: the share of rows read to find the frequent keys,
@@ -18,35 +17,43 @@ PIECES_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None = None) -> DataFrame:
-    """Add to ``rows`` the columns of ``table``, which has at most one row per key, by a :func:`balanced_join`."""
-    return balanced_join(rows, table, on, "left", usage)
+    """Add to ``rows`` the columns of ``table``, which has at most one row per key, or nulls where it has none.
+
+    The join is balanced as in :func:`balanced_join`. A table that is too large to broadcast is hashed if each
+    task's part of it is small enough, which spares sorting ``rows``.
+    """
+    is_hashed = not fits_broadcast(table) and fits_hash_join(table)
+    rows, table, keys = _balanced(rows, table, on, usage)
+    return rows.join(table.hint("shuffle_hash") if is_hashed else table, keys, "left").drop("_salt")
 
 
 def balanced_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-    usage: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows``, among which a few keys may be very frequent, to ``table``.
+    """The inner join of ``rows``, among which a few keys may be very frequent, with ``table``.
 
     If either side is within ``spark.sql.autoBroadcastJoinThreshold`` this is a plain join: Spark
     broadcasts a small table, and few rows can't overload a task. Beyond that both sides are shuffled,
     and every frequent key, null included, is salted over as many tasks as its share calls for.
 
-    Frequent keys are learnt from ``usage``, by default ``rows``. Pass the table that ``rows`` derives
-    from if that is cheaper to scan, or a stored table if ``rows`` is a stream.
+    Frequent keys are learnt at once, by a job that samples ``usage``, by default ``rows``. Pass the table that
+    ``rows`` derives from if that is cheaper to scan, or a stored table if ``rows`` is a stream.
     """
+    rows, table, keys = _balanced(rows, table, on, usage)
+    return rows.join(table, keys).drop("_salt")
+
+
+def _balanced(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a ``_salt`` if that is needed."""
     keys = [on] if isinstance(on, str) else list(on)
     usage = rows if usage is None else usage
     if usage.isStreaming or fits_broadcast(table) or fits_broadcast(usage):
-        return rows.join(table, keys, how)
-    fanouts = _fanouts_of_frequent_keys(usage, keys)
-    if not fanouts:
-        return rows.join(table, keys, how)
-    spread, copies = _salted(rows, table, keys, fanouts)
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt", "_fanout")
+        return rows, table, keys
+    if fanouts := _fanouts_of_frequent_keys(usage, keys):
+        return *_salted(rows, table, keys, fanouts), [*keys, "_salt"]
+    return rows, table, keys
 
 
 def _fanouts_of_frequent_keys(usage: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -77,4 +84,4 @@ def _salted(
     # Equal keys hash alike only if they have the same type.
     alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     copies = with_fanout(alike).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1)))
-    return spread, copies
+    return spread.drop("_fanout"), copies.drop("_fanout")

@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+from salesmart.session import shuffle_partitions
+
+# Estimates are of compressed bytes, which take ten to twenty times the room in a hash table.
+_HASHED_BYTES_PER_TASK = 8 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows in a join."""
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold an even share of these rows in memory."""
+    return _estimated_bytes(rows) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def spread_if_few(rows: DataFrame) -> DataFrame:
     """Deal stored rows that are costly to process out to all cores, unless there are enough to keep these busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

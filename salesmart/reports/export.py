@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions import to_money
 from salesmart.plans.shop import Shop
-from salesmart.reports.profit import REPORTS, ProfitReport, stack_reports
+from salesmart.reports.profit import REPORTS, ProfitReport, named_totals, stack_reports
 from salesmart.session import side_by_side
 from salesmart.storage.csv_export import read_report, with_line_numbers, write_report
 from salesmart.storage.scratch import materialize, scratch_path
@@ -23,7 +23,10 @@ def export_report(fact: DataFrame, folder: str, report: ProfitReport) -> DataFra
 
 
 def export_reports(fact: DataFrame, folder: str) -> DataFrame:
-    """Export all four reports over a stored or cached fact, and return a stacked view of the files."""
+    """Export all four reports, and return a stacked view of the files.
+
+    ``fact`` is read once per report. It may be the order fact or any aggregate of it that has the reports' keys.
+    """
     exported = side_by_side(fact.sparkSession, *[partial(export_report, fact, folder, report) for report in REPORTS])
     numbered = with_line_numbers(stack_reports({r.name: rows for r, rows in zip(REPORTS, exported)}), "report")
     return numbered.select("report", *numbered.drop("report").columns)
@@ -31,6 +34,6 @@ def export_reports(fact: DataFrame, folder: str) -> DataFrame:
 
 def export_profit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the four profit reports as ordered CSV, and return the records read back with their line numbers."""
-    orders = Shop(spark, data_dir).orders("category", "customer_name")
-    fact = materialize(orders.select("year", "category", "customer_id", "customer_name", "profit"))
-    return export_reports(fact, scratch_path(spark, "reports"))
+    shop = Shop(spark, data_dir)
+    totals = named_totals(shop.orders("category"), shop.customers, "year", "category")
+    return export_reports(materialize(totals), scratch_path(spark, "reports"))

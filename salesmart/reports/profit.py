@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import MONEY, total
+from salesmart.functions import MONEY, exact_sum
 from salesmart.operators.records import stack_labelled
 from salesmart.plans.shop import Shop
 
@@ -27,7 +27,7 @@ class ProfitReport:
 
     def of(self, orders: DataFrame) -> DataFrame:
         """The sorted report over orders that have its keys and ``profit``."""
-        return self.sort(profit_by(orders, *self.keys))
+        return self.present(profit_by(orders, *self.keys))
 
     def sql(self, table: str) -> str:
         """The report, unsorted, as a query on a stored fact table."""
@@ -35,10 +35,10 @@ class ProfitReport:
         amount = f"CAST(SUM(TRY_CAST(profit AS {MONEY.simpleString()})) AS DOUBLE)"
         return f"SELECT {keys}, {amount} AS total_profit FROM {table} GROUP BY {keys}"
 
-    def sort(self, totals: DataFrame) -> DataFrame:
-        """Put totals at the report's grain into its order of rows and columns."""
+    def present(self, totals: DataFrame) -> DataFrame:
+        """Put the ``profit`` of each of the report's groups into its order of rows and columns."""
         order = [F.desc(name) if name == "total_profit" else F.asc(name) for name in self.order]
-        return totals.select(*self.keys, "total_profit").orderBy(*order)
+        return totals.select(*self.keys, F.col("profit").cast("double").alias("total_profit")).orderBy(*order)
 
 
 BY_YEAR = ProfitReport("year", ("year",), ("year",))
@@ -51,8 +51,14 @@ REPORTS = (BY_YEAR, BY_YEAR_CATEGORY, BY_CUSTOMER, BY_CUSTOMER_YEAR)
 
 
 def profit_by(orders: DataFrame, *keys: str) -> DataFrame:
-    """Exact total profit per group, null for a group in which no order has any."""
-    return orders.groupBy(*keys).agg(total("profit").alias("total_profit"))
+    """The exact ``profit`` of each group, null for a group in which no order has any."""
+    return orders.groupBy(*keys).agg(exact_sum("profit").alias("profit"))
+
+
+def named_totals(orders: DataFrame, customers: DataFrame, *further_keys: str) -> DataFrame:
+    """:func:`profit_by` customer. Names are joined after summing, when even the busiest account has few rows."""
+    totals = profit_by(orders, "customer_id", *further_keys)
+    return totals.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,15 +79,11 @@ def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit per customer, most profitable first. Two ids that share a name stay apart."""
-    return BY_CUSTOMER.sort(_named_totals(Shop(spark, data_dir)))
+    shop = Shop(spark, data_dir)
+    return BY_CUSTOMER.present(named_totals(shop.orders(), shop.customers))
 
 
 def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit per customer and year, largest first over all customers and years."""
-    return BY_CUSTOMER_YEAR.sort(_named_totals(Shop(spark, data_dir), "year"))
-
-
-def _named_totals(shop: Shop, *further_keys: str) -> DataFrame:
-    """Names are joined after summing, when even the busiest account is down to a few rows."""
-    totals = profit_by(shop.orders(), "customer_id", *further_keys)
-    return totals.join(shop.customers.select("customer_id", "customer_name"), "customer_id", "left")
+    shop = Shop(spark, data_dir)
+    return BY_CUSTOMER_YEAR.present(named_totals(shop.orders(), shop.customers, "year"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from salesmart.jobs import JOBS
+from salesmart.operators.lookup import lookup
 from salesmart.plans.fact import fact_year_slice
 from salesmart.plans.steps import project_fact
 from salesmart.reports.profit import profit_by_year
@@ -35,13 +36,18 @@ def test_one_year_is_read_without_opening_the_others(spark, small_shop, plan_of)
 
 
 def test_small_dimensions_are_broadcast(spark, small_shop, plan_of):
-    assert "SortMergeJoin" not in plan_of(project_fact(spark, small_shop))
+    assert set(re.findall(r"\w+Join\b", plan_of(project_fact(spark, small_shop)))) == {"BroadcastHashJoin"}
+
+
+def test_a_huge_dimension_is_neither_broadcast_nor_hashed(spark, plan_of):
+    plan = plan_of(lookup(spark.range(10), spark.range(10**12), "id"))
+    assert set(re.findall(r"\w+Join\b", plan)) == {"SortMergeJoin"}
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_large_dimensions_are_shuffled_with_the_guest_account_salted(spark, large_shop, plan_of):
     plan = plan_of(project_fact(spark, large_shop))
-    assert re.search(r"SortMergeJoin\nLeft keys \[2\]: \[customer_id#\d+, _salt", plan)
+    assert re.search(r"ShuffledHashJoin\nLeft keys \[2\]: \[customer_id#\d+, _salt", plan)
 
 
 @pytest.mark.parametrize("job", ["project_fact", "clean_names", "profit_rollup", "repair_order_keys", "scan_json"])
