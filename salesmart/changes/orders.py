@@ -21,8 +21,8 @@ def years_of(rows: DataFrame) -> set[int | None]:
 def replace_orders(warehouse: Warehouse, table: str, order_ids: DataFrame, new_rows: DataFrame) -> None:
     """Take the orders in ``order_ids`` out of a fact table, wherever they lie, and put ``new_rows`` in.
 
-    Years that only gain orders are appended to. The ids of ``new_rows`` must be among ``order_ids``; doing
-    it again, also after a stop halfway, then gives the same table. Neither frame may read the table itself.
+    Years that only gain orders are appended to. If the ids of ``new_rows`` are among ``order_ids``, doing it
+    again, also after a stop halfway, gives the same table. Neither frame may read the table itself.
     """
     stored = warehouse.table(table)
     new_rows = new_rows.select(stored.columns)
@@ -44,7 +44,10 @@ def corrected_orders(warehouse: Warehouse, corrections: DataFrame) -> tuple[Data
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Let each order's latest correction cancel, replace or add it in the stored fact."""
+    """Let each order's latest correction cancel, replace or add it in the stored fact.
+
+    A correction always beats the stored row, so apply batches in the order of their times, or pass the whole log.
+    """
     replace_orders(warehouse, ORDER_FACT, *corrected_orders(warehouse, corrections))
 
 

@@ -25,6 +25,12 @@ def spread_if_few(rows: DataFrame) -> DataFrame:
     return rows if fills_cluster else rows.repartition(cores)
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, but no more than one per core unless each gets a megabyte of these rows."""
+    spark = rows.sparkSession
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // 2**20))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import sys
+import textwrap
 import uuid
 from collections.abc import Iterator
 from functools import cache, partial
@@ -21,8 +22,8 @@ from salesmart.storage.scratch import scratch_path
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark overlooks files whose names begin with a dot or an underscore, or end in "._COPYING_".
-_PREFIX = "file-"
+# File systems limit the length of a name, so the beginning of a longer one goes into the names of folders.
+_LONGEST_NAME = 200
 
 
 def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,13 +45,15 @@ def unpack(files: DataFrame, folder: str | None = None, subfolder: Column | None
     return folder
 
 
-def archived_name(unpacked_name: str) -> Column:
-    """The name that an unpacked file had in its archive."""
-    return F.url_decode(F.substr(unpacked_name, F.lit(len(_PREFIX) + 1)))
+def archived_name(unpacked_path: str) -> Column:
+    """The name that an unpacked file had in its archive, from its path within the folder."""
+    return F.url_decode(F.array_join(F.regexp_extract_all(unpacked_path, F.lit("(?:^|/)(?:name|file)-([^/]*)")), ""))
 
 
-def _unpacked_name(name: str) -> str:
-    return _PREFIX + quote(name, safe="").replace("._", ".%5F")
+def _unpacked_path(name: str) -> str:
+    # Spark overlooks files whose names begin with a dot or an underscore, or end in "._COPYING_".
+    *beginning, end = textwrap.wrap(quote(name, safe="").replace("._", ".%5F"), _LONGEST_NAME) or [""]
+    return posixpath.join(*[f"name-{part}" for part in beginning], f"file-{end}")
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +64,9 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     unfinished = f"{root}/.{uuid.uuid4().hex}"
     for batch in batches:
         for subfolder, name, content in zip(*batch.columns):
-            parent = posixpath.join(root, subfolder.as_py())
-            create_once(parent)
+            path = posixpath.join(root, subfolder.as_py(), _unpacked_path(name.as_py()))
+            create_once(posixpath.dirname(path))
             with system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_py() or b"")
-            system.move(unfinished, posixpath.join(parent, _unpacked_name(name.as_py())))
+            system.move(unfinished, path)
         yield batch.select(["file_name"])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.sizing import spread_if_few
+from salesmart.storage.folders import make_folder
 
 OK = "ok"
 NO_RECORDS = "no_records"
@@ -34,12 +35,18 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path``: a file, a folder or a glob pattern. Spark passes over those of zero length."""
-    return spread_if_few(_named(spark.read.load(path, "binaryFile", recursiveFileLookup=True)))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return spread_if_few(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream. ``options`` such as ``maxBytesPerTrigger`` go to Spark."""
-    return _named(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options))
+    """The files that arrive in ``folder``, as a stream, each named by its path within the folder.
+
+    ``options`` such as ``maxBytesPerTrigger`` go to Spark.
+    """
+    folder = make_folder(spark, folder)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
+    return files.select(F.substr("path", F.lit(len(folder) + 2)).alias("file_name"), "content")
 
 
 def text_of(content: str) -> Column:
@@ -68,7 +75,3 @@ def fault_unless(well_formed: Column) -> Column:
     """The fault of a text file: it is empty, or else not ``well_formed``."""
     is_empty = F.coalesce(F.length("content"), F.lit(0)) == 0
     return F.when(is_empty, EMPTY).when(well_formed, None).otherwise(MALFORMED)
-
-
-def _named(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")

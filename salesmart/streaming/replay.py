@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.sizing import useful_partitions
+from salesmart.session import session_settings
 from salesmart.sources.archives import archived_name, unpack
 from salesmart.sources.files import stream_files
 from salesmart.storage.folders import any_match, exists, make_folder, move
@@ -33,7 +35,9 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
             table.write.parquet(inbox, mode="append")
         folders.append(folder)
         streams.append(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
-    _deliver(spark, folders, deliveries, lambda: start(*streams))
+    # Spark never merges the partitions of a stream's state, and each has a price even when it is empty.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(max(map(useful_partitions, tables)))}):
+        _deliver(spark, folders, deliveries, lambda: start(*streams))
 
 
 def replay_files(start: Callable[[DataFrame], StreamingQuery], files: DataFrame, deliveries: int = DELIVERIES) -> None:

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions import parse_day_first, to_money
 from salesmart.operators.lookup import lookup
 from salesmart.operators.records import drop_incomplete
+from salesmart.operators.sizing import useful_partitions
 from salesmart.plans.shop import Shop
-from salesmart.session import shuffle_partitions
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 from salesmart.streaming.replay import replay
@@ -132,4 +132,4 @@ def _with_year(rows: DataFrame) -> DataFrame:
 
 
 def _buckets_for_replay(shop: Shop) -> int:
-    return max(shop.raw_orders.count() // _REPLAYED_LINES_PER_BUCKET, 8 * shuffle_partitions(shop.spark))
+    return max(shop.raw_orders.count() // _REPLAYED_LINES_PER_BUCKET, 8 * useful_partitions(shop.raw_orders))

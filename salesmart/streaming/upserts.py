@@ -35,7 +35,9 @@ def upsert_order_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     rivals = stored.join(offered, "order_id", "left_semi")
     wins = F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id"))
     winners = materialize(offered.join(rivals, "order_id", "left").where(wins))
-    replace_orders(warehouse, LIVE_ORDER_FACT, winners.select("order_id"), winners)
+    # Few winners displace a stored order. Stored apart, they are known to be few, and their years need no shuffle.
+    displaced = materialize(winners.where(F.col("stored_row_id").isNotNull()).select("order_id"))
+    replace_orders(warehouse, LIVE_ORDER_FACT, displaced, winners)
 
 
 def upsert_customer_updates(warehouse: Warehouse, updates: DataFrame) -> None:

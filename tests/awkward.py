@@ -116,6 +116,7 @@ def _order_files(lines):
         ("_copy of usual.json", usual),
         ("../drift 100%+.json", document(lines[300:500], lambda key: f" ({key.replace('_', '-').upper()})")),
         ("one object.json", document(lines[500:501], str, ensure_ascii=False)[1:-1]),
+        ("注文 file-" * 40 + ".json", document(lines[501:503], str)),
         ("cut off.json", usual[:5000]),
         ("trailing text.json", usual + " x"),
         ("no objects.json", "[]"),

@@ -90,7 +90,7 @@ def test_a_cached_table_is_released(spark, warehouse):
 
 @pytest.mark.usefixtures("without_coalescing")
 def test_an_export_of_several_files_keeps_order_and_text(spark, tmp_path):
-    texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "two\r\nlines", "#", "é😀"] * 25
+    texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "two\r\nlines", "\r", "a\0b\t", '""', "#", "é😀"] * 25
     rows, folder = list(enumerate(texts, 1)), str(tmp_path / "report")
     write_report(spark.range(3), folder)
     write_report(frame(spark, "number int, text string", rows[::-1]).orderBy("number"), folder)

@@ -19,6 +19,8 @@ from salesmart.streaming.totals import (
     LIVE_PROFIT_BY_YEAR_CATEGORY,
     maintain_corrected_customer_profit,
     maintain_profit_by_year_category,
+    stream_corrected_customer_profit,
+    stream_profit_by_year_category,
 )
 from salesmart.streaming.upserts import LIVE_ORDER_FACT, maintain_customer_dimension, maintain_order_fact
 from salesmart.streaming.windows import LIVE_WEEKLY_PROFIT, maintain_weekly_profit
@@ -35,7 +37,9 @@ class Inbox:
         self.stream = stream_table(spark, str(data_dir), table)
 
     def add(self, *rows):
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{next(self._numbers)}.parquet")
+        unfinished = self._folder / ".unfinished"
+        pq.write_table(arrow_table(self._table, rows), unfinished)
+        unfinished.rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 @pytest.fixture
@@ -92,11 +96,12 @@ def test_a_late_first_line_moves_its_order_to_another_year(spark, warehouse, lin
     assert_same_rows(catch_up(), [("A", None, 2.0), ("B", 2023, 1.0)])
 
 
-def test_a_displaced_order_is_taken_back_from_the_totals(warehouse, lines, products):
+def test_a_displaced_order_is_taken_back_even_if_a_restart_asks_for_other_buckets(warehouse, lines, products):
+    buckets = count(1, 1000)
     catch_up = catching_up(
         warehouse,
         LIVE_PROFIT_BY_YEAR_CATEGORY,
-        lambda: maintain_profit_by_year_category(lines.stream, products, warehouse),
+        lambda: maintain_profit_by_year_category(lines.stream, products, warehouse, n_buckets=next(buckets)),
         *("year", "category", "n_orders", "total_profit"),
     )
     lines.add(line(5, "A", order_date="1/1/2022"), line(6, "B"))
@@ -151,6 +156,39 @@ def test_a_very_late_line_revises_its_seven_windows(warehouse, lines, products):
     assert_same_rows(catch_up(), recent + [(at(days=-back), 2) for back in range(7)])
 
 
+def test_a_watermark_drops_only_lines_later_than_it_allows(spark, warehouse, lines, products):
+    for arriving in ([line(1, "A")], [line(2, "B")], [line(3, "C", entered_at=at(days=-9)), line(2, "B")]):
+        lines.add(*arriving)
+        run_stream(spark, lambda: maintain_weekly_profit(lines.stream, products, warehouse, max_lateness="10 days"))
+    lines.add(line(4, "D", entered_at=at(days=-11)))
+    run_stream(spark, lambda: maintain_weekly_profit(lines.stream, products, warehouse, max_lateness="10 days"))
+    assert sum(row.n_lines for row in warehouse.reload(LIVE_WEEKLY_PROFIT).collect()) == 7 * 3
+
+
+def test_versions_are_ranked_exactly_even_where_doubles_could_not_tell_them_apart(spark, shop_of):
+    numbers = range(2**62, 2**62 + 30)
+    data_dir = shop_of(
+        raw_orders=[line(n, "A", profit=float(n - numbers[0])) for n in reversed(numbers)],
+        order_corrections=[correction(0, "A", profit=float(n - numbers[0])) | {"change_id": n} for n in numbers],
+    )
+    assert stream_profit_by_year_category(spark, data_dir).first().total_profit == 0.0
+    assert stream_corrected_customer_profit(spark, data_dir).first().total_profit == 29.0
+
+
+def test_a_running_stream_publishes_after_every_batch(warehouse, lines, products):
+    trigger = {"processingTime": "100 milliseconds"}
+    query = maintain_profit_by_year_category(lines.stream, products, warehouse, trigger=trigger)
+    try:
+        for number in range(1, 4):
+            lines.add(line(number, f"O{number}"))
+            # The first wait can end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).first().n_orders == number
+    finally:
+        query.stop()
+
+
 def test_a_match_is_stored_once_whichever_side_comes_first(warehouse, lines, corrections):
     catch_up = catching_up(
         warehouse,
