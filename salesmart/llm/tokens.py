@@ -68,7 +68,7 @@ class Encoder:
         is_cut[offsets] = True
         if self._can_cut:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[blanks[_BEGINS_WORD[data[blanks + 1]]]] = True
+            is_cut[blanks[_BEGINS_WORD[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
