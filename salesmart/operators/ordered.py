@@ -35,14 +35,29 @@ def with_running_sums(
     """
     group = Window.partitionBy(*keys)
     subtotals = sliced.groupBy(*keys, SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
-    summary = subtotals.select(
-        _piece(keys),
+    # Each part of a group is led by one more row, which brings the sums of the other slices.
+    openings = subtotals.select(
+        *keys,
+        SLICE,
+        F.lit(True).alias("_opens"),
         *[(F.sum(name).over(group.orderBy(SLICE)) - F.col(name)).alias(f"running_{name}") for name in amounts],
         *[F.sum(name).over(group).alias(f"overall_{name}") for name in amounts],
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
-    return sliced.select("*", _piece(keys)).join(summary, "_piece").withColumns(running).drop("_piece")
+    # A group's slices go to consecutive tasks. Hashed, several of a large group would meet in one.
+    tasks = shuffle_partitions(sliced.sparkSession)
+    task = F.pmod(F.hash(F.lit(0), *keys).cast("long") + F.col(SLICE), F.lit(tasks)).cast("int")
+    in_order = Window.partitionBy("_task", *keys, SLICE).orderBy(F.desc_nulls_last("_opens"), *order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.sum(F.coalesce(name, f"running_{name}")).over(so_far) for name in amounts}
+    overall = {f"overall_{name}": F.first(f"overall_{name}").over(so_far) for name in amounts}
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .withColumns(running | overall)
+        .where(F.col("_opens").isNull())
+        .drop("_opens", "_task")
+    )
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str) -> DataFrame:
@@ -74,11 +89,6 @@ def percentiles(value: str, percents: Mapping[str, int]) -> list[Column]:
     ]
 
 
-def _piece(keys: Sequence[str]) -> Column:
-    """The part of a group that lies in one slice. As a struct it also matches on null keys."""
-    return F.struct(*keys, SLICE).alias("_piece")
-
-
 def _with_nearest(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str, backwards: bool
 ) -> DataFrame:

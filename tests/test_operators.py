@@ -109,6 +109,9 @@ def test_running_sums_carry_over_slices(spark):
     ]
     summed = with_running_sums(sliced, ["key"], ["at"], ["amount"])
     assert_same_rows(summed.select("key", "at", "running_amount", "overall_amount").collect(), expected)
+    placed = summed.select("key", SLICE, F.spark_partition_id(), "running_amount").collect()
+    slices, tasks = zip(*[row[1:3] for row in placed if row.key == "hot"])
+    assert len(set(tasks)) == len(set(slices))
 
 
 @pytest.mark.usefixtures("without_coalescing")
