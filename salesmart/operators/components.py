@@ -7,8 +7,8 @@ lookup, so no task ever holds a component or a node's neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import lookup
-from salesmart.storage.scratch import materialize, materialize_and_measure
+from salesmart.operators.lookup import KeyUsage, lookup
+from salesmart.storage.scratch import iterate, materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,28 +18,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(downward.where(F.col("high") != F.col("low")))
-    while True:
-        edges, outcome = materialize_and_measure(_small_star(_large_star(edges), edges), moved=F.count_if("moved"))
-        if not outcome["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges = iterate(_contract, materialize(downward.where(F.col("high") != F.col("low"))))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _contract(edges: DataFrame) -> tuple[DataFrame, bool]:
+    usage = KeyUsage(edges, "low", "high")
+    edges, outcome = materialize_and_measure(_small_star(_large_star(edges, usage), usage), moved=F.count_if("moved"))
+    return edges, not outcome["moved"]
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, usage: KeyUsage) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    onward = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low")
+    onward = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", usage)
     return onward.select("high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved"))
 
 
-def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, usage: KeyUsage) -> DataFrame:
     """Leave each node the edge to its lowest neighbour, and tie its other lower neighbours to that one."""
     is_other = F.col("low") != F.col("lowest")
     return (
-        lookup(edges, _lowest_neighbours(edges), "high", stored)
+        lookup(edges, _lowest_neighbours(edges), "high", usage)
         .groupBy(F.when(is_other, F.col("low")).otherwise(F.col("high")), "lowest")
         .agg(F.bool_or(F.col("moved") | is_other))
         .toDF("high", "low", "moved")

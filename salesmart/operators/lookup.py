@@ -1,7 +1,9 @@
 """Joins that stay balanced when a few keys, such as a guest account, hold most rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +17,39 @@ from salesmart.session import shuffle_partitions
 SAMPLE_SHARE = 0.01
 PIECES_PER_TASK = 8
 
+Key = str | Sequence[str]
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None = None) -> DataFrame:
+
+class KeyUsage:
+    """How frequent the keys of stored rows are. One sample, taken when first needed, serves any number of joins."""
+
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self.rows, self._keys = rows, [_columns(key) for key in keys]
+
+    def fanouts(self, key: Key) -> dict[int, int]:
+        """By its hash, the number of salts for each value of a key that would fill over half of an average task."""
+        return self._fanouts.get(self._keys.index(_columns(key)), {})
+
+    @cached_property
+    def _fanouts(self) -> dict[int, dict[int, int]]:
+        """A key can't have more such values than twice the number of shuffle partitions, which bounds the result."""
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in self._keys])).alias("key", "key_hash")
+        sample = self.rows.sample(SAMPLE_SHARE, seed=0).select(hashes)
+        counts = sample.groupingSets([["key", "key_hash"], []], "key", "key_hash").count()
+        largest = counts.orderBy(F.desc("count"), "key").take(2 * tasks * len(self._keys) + 1)
+        fanouts = defaultdict(dict)
+        for key, key_hash, n in largest[1:]:
+            rows_per_task = largest[0]["count"] / len(self._keys) / tasks
+            if 2 * n > rows_per_task:
+                fanouts[key][key_hash] = math.ceil(PIECES_PER_TASK * n / rows_per_task)
+        return fanouts
+
+
+Usage = DataFrame | KeyUsage | None
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Key, usage: Usage = None) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has at most one row per key, or nulls where it has none.
 
     The join is balanced as in :func:`balanced_join`. A table that is too large to broadcast is hashed if each
@@ -27,9 +60,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: Da
     return rows.join(table.hint("shuffle_hash") if is_hashed else table, keys, "left").drop("_salt")
 
 
-def balanced_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None = None
-) -> DataFrame:
+def balanced_join(rows: DataFrame, table: DataFrame, on: Key, usage: Usage = None) -> DataFrame:
     """The inner join of ``rows``, among which a few keys may be very frequent, with ``table``.
 
     If either side is within ``spark.sql.autoBroadcastJoinThreshold`` this is a plain join: Spark
@@ -37,37 +68,31 @@ def balanced_join(
     and every frequent key, null included, is salted over as many tasks as its share calls for.
 
     Frequent keys are learnt at once, by a job that samples ``usage``, by default ``rows``. Pass the table that
-    ``rows`` derives from if that is cheaper to scan, or a stored table if ``rows`` is a stream.
+    ``rows`` derives from if that is cheaper to scan, a stored table if ``rows`` is a stream, or a
+    :class:`KeyUsage` that several joins share.
     """
     rows, table, keys = _balanced(rows, table, on, usage)
     return rows.join(table, keys).drop("_salt")
 
 
-def _balanced(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], usage: DataFrame | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _balanced(rows: DataFrame, table: DataFrame, on: Key, usage: Usage) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a ``_salt`` if that is needed."""
-    keys = [on] if isinstance(on, str) else list(on)
-    usage = rows if usage is None else usage
-    if usage.isStreaming or fits_broadcast(table) or fits_broadcast(usage):
+    keys = _columns(on)
+    if not isinstance(usage, KeyUsage):
+        usage = KeyUsage(rows if usage is None else usage, keys)
+    if usage.rows.isStreaming:
+        raise ValueError("A stream can't be sampled; pass stored rows that use the keys as it does")
+    if fits_broadcast(table) or fits_broadcast(usage.rows):
         return rows, table, keys
-    if fanouts := _fanouts_of_frequent_keys(usage, keys):
+    if fanouts := usage.fanouts(keys):
         return *_salted(rows, table, keys, fanouts), [*keys, "_salt"]
     return rows, table, keys
 
 
-def _fanouts_of_frequent_keys(usage: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By its hash, the number of salts for each key that would fill more than half of an average task.
-
-    There can't be more such keys than twice the number of shuffle partitions, which bounds the result.
-    """
-    tasks = shuffle_partitions(usage.sparkSession)
-    sample = usage.sample(SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * tasks + 1))
-    rows_per_task = counts.pop(None, 0) / tasks
-    return {key: math.ceil(PIECES_PER_TASK * n / rows_per_task) for key, n in counts.items() if 2 * n > rows_per_task}
-
-
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -29,12 +29,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that this thread takes within a block, as a long-running application must."""
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        token = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(token)
+    with temporary_folder(spark, shared_folder(spark)) as folder, _scratch_in(folder):
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,3 +58,28 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     """:func:`materialize`, and by name the values of some aggregates over the stored rows."""
     stored = materialize(rows)
     return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).collect()[0]))
+
+
+def iterate(step: Callable[[DataFrame], tuple[DataFrame, bool]], state: DataFrame) -> DataFrame:
+    """Apply ``step``, which stores the next state and says whether it is the last, and store that last one for good.
+
+    A step's scratch space is freed once the next step has ended, so that of at most two steps is ever in use.
+    """
+    spark = state.sparkSession
+    with ExitStack() as earlier, ExitStack() as latest:
+        is_last = False
+        while not is_last:
+            with _scratch_in(latest.enter_context(temporary_folder(spark, shared_folder(spark)))):
+                state, is_last = step(state)
+            earlier.close()
+            earlier.push(latest.pop_all())
+        return materialize(state)
+
+
+@contextmanager
+def _scratch_in(folder: str) -> Iterator[None]:
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)

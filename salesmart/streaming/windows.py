@@ -12,7 +12,6 @@ from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 from salesmart.streaming.replay import replay
 from salesmart.streaming.sinks import Trigger, start_applying
-from salesmart.streaming.versions import thin_out
 
 LIVE_WEEKLY_PROFIT = "live_weekly_profit"
 
@@ -22,8 +21,8 @@ _INPUT = ("row_id", "order_id", "product_id", "profit", "entered_at")
 def maintain_weekly_profit(
     lines: DataFrame,
     products: DataFrame,
+    past_lines: DataFrame,
     warehouse: Warehouse,
-    past_lines: DataFrame | None = None,
     max_lateness: str | None = None,
     trigger: Trigger = None,
 ) -> StreamingQuery:
@@ -34,7 +33,7 @@ def maintain_weekly_profit(
 
     ``past_lines``, a stored table, shows which products are frequent enough to be spread over several tasks.
     """
-    lines = thin_out(drop_incomplete(lines.select(*_INPUT), ["order_id"]).drop("order_id"), "row_id")
+    lines = drop_incomplete(lines.select(*_INPUT), ["order_id"]).drop("order_id")
     if max_lateness:
         lines = lines.withWatermark("entered_at", max_lateness)
     # Copies agree in time too, and only state that has the time in its key can expire.
@@ -60,5 +59,5 @@ def stream_weekly_profit_windows(spark: SparkSession, data_dir: str) -> DataFram
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
     products = materialize(shop.products.select("product_id", "category"))
     stored = shop.raw_orders.select(*_INPUT)
-    replay(lambda lines: maintain_weekly_profit(lines, products, warehouse, past_lines=stored), stored)
+    replay(lambda lines: maintain_weekly_profit(lines, products, stored, warehouse), stored)
     return warehouse.reload(LIVE_WEEKLY_PROFIT)
