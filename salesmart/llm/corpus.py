@@ -1,10 +1,10 @@
 """The tables of a text corpus, and what all operators on documents have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.records import first_per_key, sortable_columns
@@ -41,6 +41,12 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def unwrapped(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """The columns that were set aside in the struct ``row`` so that none could clash, with some replaced or added."""
+    kept = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(kept | {name.lower(): value.alias(name) for name, value in changes.items()}).values())
+
+
 def stored_result(operator: Operator[Options]) -> Operator[Options]:
     """Make an operator of several steps run at once, and keep nothing but its result in the shared folder.
 

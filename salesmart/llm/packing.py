@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.corpus import unwrapped
 from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
@@ -136,11 +137,8 @@ def _with_places(pieces: DataFrame, placed: DataFrame) -> DataFrame:
         "partition_sequences": F.col("bins"),
         "partition_bound": F.col("bound"),
     }
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
     rows = pieces.select("doc_id", "piece", F.struct("*").alias("row")).join(placed, ["doc_id", "piece"])
-    return rows.select(row.alias("row")).select("row.*")
+    return unwrapped(rows, added)
 
 
 def _in_order(rows: pa.Table) -> pa.Table:

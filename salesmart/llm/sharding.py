@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column, quoted
+from salesmart.llm.corpus import unwrapped
 from salesmart.operators.ordered import SLICE, with_running_sums
 from salesmart.operators.records import sortable_columns
 from salesmart.session import shuffle_partitions
@@ -53,8 +54,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFr
     )
     order = ["position", *[F.col("row")[name] for name in sortable_columns(rows)]]
     counted = with_running_sums(placed, ["shard"], order, ["rows"])
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("running_rows") - 1)
-    return counted.select(row.alias("row")).select("row.*")
+    return unwrapped(counted, {"shard": F.col("shard"), "slot": F.col("running_rows") - 1})
 
 
 def write_shards(rows: DataFrame, key: str, weights: Sequence[float], folder: str) -> None:
