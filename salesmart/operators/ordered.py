@@ -43,9 +43,10 @@ def with_running_sums(
         *[(F.sum(name).over(group.orderBy(SLICE)) - F.col(name)).alias(f"running_{name}") for name in amounts],
         *[F.sum(name).over(group).alias(f"overall_{name}") for name in amounts],
     )
-    # A group's slices go to consecutive tasks. Hashed, several of a large group would meet in one.
+    # A group's numbered slices go to consecutive tasks. Hashed, several of a large group would meet in one.
     tasks = shuffle_partitions(sliced.sparkSession)
-    task = F.pmod(F.hash(F.lit(0), *keys).cast("long") + F.col(SLICE), F.lit(tasks)).cast("int")
+    number = F.coalesce(F.col(SLICE).try_cast("long"), F.hash(SLICE))
+    task = F.pmod(F.hash(F.lit(0), *keys) + number, F.lit(tasks)).cast("int")
     in_order = Window.partitionBy("_task", *keys, SLICE).orderBy(F.desc_nulls_last("_opens"), *order_by)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{name}": F.sum(F.coalesce(name, f"running_{name}")).over(so_far) for name in amounts}
