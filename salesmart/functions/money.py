@@ -22,9 +22,13 @@ def finite(number: ColumnOrName) -> Column:
 def to_money(amount: ColumnOrName) -> Column:
     """The amount as a decimal, rounded to cents as written, halves away from zero: 1.005 gives 1.01.
 
-    NaN, the infinities and numbers of more than 36 digits are not amounts and give null.
+    NaN and the infinities are not amounts and give null. A number of more than 36 digits can't be held, and fails
+    the job rather than vanish from its totals.
     """
-    return as_column(amount).try_cast(MONEY)
+    amount = as_column(amount)
+    complaint = F.concat(F.lit("The amount "), amount.cast("string"), F.lit(" is too large to be held exactly"))
+    is_number = F.abs(amount.try_cast("double")) < math.inf
+    return F.coalesce(amount.try_cast(MONEY), F.when(is_number, F.raise_error(complaint)))
 
 
 def round_to_cents(amount: ColumnOrName) -> Column:

@@ -13,10 +13,6 @@ from salesmart.reports.customers import customer_activity, dated_customer_orders
 from salesmart.session import side_by_side
 from salesmart.storage.scratch import materialize
 
-# Centres are fitted on a grid of this many cells per standard deviation. Points that crowd into too few
-# cells of the coarse grid get the fine one.
-_GRID_CELLS = (20, 10**9)
-_FEWEST_CELLS = 100
 _STARTS = 3
 
 _HABITS = ("idle", "tenure", "orders", "recent_orders")
@@ -34,11 +30,8 @@ def with_clusters(rows: DataFrame, coordinates: dict[str, Column], k: int) -> Da
             for name, (mean, deviation, varies) in zip(coordinates, moments)
         }
     )
-    for fineness in _GRID_CELLS:
-        snapped = points.withColumns({name: F.rint(F.col(name) * fineness) / fineness for name in coordinates})
-        cells, n_cells = counted_cells(snapped, list(coordinates))
-        if n_cells >= _FEWEST_CELLS:
-            break
+    # Equal points are fitted once, with their number as the weight.
+    cells, n_cells = counted_cells(points, list(coordinates))
     if n_cells < 2:
         return rows.withColumn("cluster_id", F.lit(0))
 

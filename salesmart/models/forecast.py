@@ -13,8 +13,8 @@ from salesmart.plans.shop import Shop
 from salesmart.reports.breakdowns import monthly_profit
 from salesmart.storage.scratch import materialize
 
-# How much each of the past years counts, the latest first, and how much of its growth is expected to go on.
-YEAR_WEIGHTS = (1.0, 0.7, 0.5)
+# How much a year counts beside the one after it, and how much of the latest growth is expected to go on.
+YEARLY_DECAY = 0.7
 TREND_DAMPING = 0.5
 
 _MONTHS = range(1, 13)
@@ -24,11 +24,12 @@ def forecast_year(months: DataFrame, year: int) -> DataFrame:
     """From :func:`monthly_profit` before ``year``, each category's ``forecast_profit`` for every month of it."""
     history = months.withColumns({"age": year - 1 - F.year("order_month"), "month": F.month("order_month")})
     history = history.where(F.col("age") >= 0)
-    recent = history.where(F.col("age") < len(YEAR_WEIGHTS)).groupBy("age", "month").sum("n_orders")
-    volumes = {(age, month): n for age, month, n in recent.collect()}
-    weighted_orders = sum(YEAR_WEIGHTS[age] * n for (age, _), n in volumes.items())
+    # Years have four digits, which bounds the number of months.
+    volumes = {(age, month): n for age, month, n in history.groupBy("age", "month").sum("n_orders").collect()}
+    latest = min((age for age, _ in volumes), default=0)
+    weighted_orders = sum(YEARLY_DECAY ** (age - latest) * n for (age, _), n in volumes.items())
 
-    weighted_profit = F.sum(F.get(F.lit(list(YEAR_WEIGHTS)), "age") * F.col("profit"))
+    weighted_profit = F.sum(F.pow(YEARLY_DECAY, F.col("age") - latest) * F.col("profit"))
     per_order = F.coalesce(F.try_divide(weighted_profit, F.lit(weighted_orders)), F.lit(0.0))
     rates = history.groupBy("category").agg(per_order.alias("per_order"))
     return rates.select("*", F.posexplode(F.lit(_expected_orders(volumes))).alias("index", "orders")).select(
@@ -40,7 +41,8 @@ def forecast_year(months: DataFrame, year: int) -> DataFrame:
 
 def forecast_monthly_profit(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast each category's monthly profit in ``year`` from earlier years, next to what really happened."""
-    months = materialize(monthly_profit(Shop(spark, data_dir).orders("category")).dropna(subset=["category"]))
+    totals = Shop(spark, data_dir).product_totals(F.trunc("order_date", "month").alias("order_date"), ["category"])
+    months = materialize(monthly_profit(totals).dropna(subset=["category"]))
     actual = F.coalesce(F.col("profit").cast("double"), F.lit(0.0)).alias("actual_profit")
     compared = forecast_year(months, year).join(months, ["category", "order_month"], "left")
     return compared.select("category", "order_month", actual, "forecast_profit")
@@ -55,9 +57,10 @@ def _expected_orders(volumes: Mapping[tuple[int, int], int]) -> list[float]:
         return sum(volumes[0, m] for m in months) / sum(volumes[age, m] for m in months) if months else 1.0
 
     def at_latest_level(month: int) -> float:
-        ages = [age for age in range(len(YEAR_WEIGHTS)) if (age, month) in volumes]
-        orders = sum(YEAR_WEIGHTS[age] * volumes[age, month] for age in ages)
-        return orders / sum(YEAR_WEIGHTS[age] / growth_since(age) for age in ages) if ages else 0.0
+        ages = sorted(age for age, other in volumes if other == month)
+        weights = {age: YEARLY_DECAY ** (age - ages[0]) for age in ages}
+        orders = sum(weights[age] * volumes[age, month] for age in ages)
+        return orders / sum(weights[age] / growth_since(age) for age in ages) if ages else 0.0
 
-    trend = min(max(growth_since(1), 0.5), 2.0) ** TREND_DAMPING
+    trend = growth_since(1) ** TREND_DAMPING
     return [trend * at_latest_level(month) for month in _MONTHS]

@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import finite, round_to_cents
+from salesmart.functions import finite
 from salesmart.models.training import as_category, with_estimate, with_probability
 from salesmart.plans.shop import Shop
 from salesmart.storage.scratch import materialize
 
-# A line that gains or loses many times its own value is a typing error, and may not dominate a fit.
-_LARGEST_RATE = 5.0
-
 
 def line_features(lines: DataFrame) -> DataFrame:
     """What the models know of a line. None of it derives from profit, and none of it is null.
@@ -49,11 +46,11 @@ def estimate_profit(lines: DataFrame, is_held_out: Column) -> DataFrame:
     lines = materialize(line_features(lines).withColumn("row_kind", row_kind))
 
     # Profit per unit of value, unlike profit itself, scatters alike on small and on large lines.
-    rate = F.greatest(F.lit(-_LARGEST_RATE), F.least(F.lit(_LARGEST_RATE), F.try_divide("profit", "gross")))
+    rate = F.try_divide("profit", "gross")
     training = lines.where(F.col("row_kind").isNull() & (F.col("gross") != 0)).withColumn("rate", rate)
     terms = ["discount", "kind", "kind:level"]
     rated = with_estimate(training, lines.dropna(subset=["row_kind"]), "rate", terms, "rate")
-    estimate = F.coalesce(round_to_cents(F.col("rate") * F.col("gross")), F.lit(0.0))
+    estimate = F.coalesce(F.round(finite(F.col("rate") * F.col("gross")), 2), F.lit(0.0))
     return rated.select("row_id", "row_kind", F.col("profit").cast("double"), estimate.alias("estimated_profit"))
 
 

@@ -4,6 +4,7 @@ Features here take few values. Spark reduces all rows to one weighted cell per c
 and the solver's many passes read only the cells. The fit is the same as on the rows, and repeatable.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -18,6 +19,7 @@ from salesmart.storage.scratch import materialize_and_measure
 
 # A light penalty keeps the fit unique where features overlap, and rare categories near the average.
 _PENALTY = 1e-4
+_TOLERANCE, _MAX_PASSES = 0.02, 50
 
 
 def as_category(*columns: str) -> Column:
@@ -45,14 +47,28 @@ def with_probability(training: DataFrame, rows: DataFrame, outcome: str, terms:
     return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 8).alias(name))
 
 
-def with_estimate(training: DataFrame, rows: DataFrame, outcome: str, terms: Sequence[str], name: str) -> DataFrame:
-    """Add to ``rows`` a least-squares estimate of a numeric outcome, or zero if untrained."""
-    mean = F.avg(F.col(outcome).cast("decimal(14,6)")).cast("double").alias(outcome)
-    cells, n_cells = counted_cells(training, _columns_of(terms), mean)
-    if not n_cells:
-        return rows.withColumn(name, F.lit(0.0))
-    scored = _fit(LinearRegression(weightCol="weight", regParam=_PENALTY), cells, outcome, terms).transform(rows)
-    return scored.select(*rows.columns, F.round("prediction", 8).alias(name))
+def with_estimate(
+    training: DataFrame, rows: DataFrame, outcome: str, terms: Sequence[str], name: str, bend: float = 1.0
+) -> DataFrame:
+    """Add to ``rows`` a linear estimate of a numeric outcome, or zero if untrained.
+
+    The fit minimizes Huber's loss, which is quadratic for errors up to ``bend`` and only linear beyond, so that a
+    typing error can't dominate it. Each pass is a least-squares fit to the last estimate plus the loss's slope.
+    """
+    columns, guess = _columns_of(terms), F.col("prediction")
+    slope = F.greatest(F.lit(-bend), F.least(F.lit(bend), F.col(outcome) - guess))
+    target = F.avg((guess + slope).cast("decimal(24,6)")).cast("double").alias("target")
+    guessed, before = training.withColumn("prediction", F.lit(0.0)), None
+    for _ in range(_MAX_PASSES):
+        cells, n_cells = counted_cells(guessed, columns, target)
+        if not n_cells:
+            return rows.withColumn(name, F.lit(0.0))
+        model = _fit(LinearRegression(weightCol="weight", regParam=_PENALTY), cells, "target", terms)
+        coefficients = [model.stages[-1].intercept, *model.stages[-1].coefficients]
+        if before and math.dist(before, coefficients) < _TOLERANCE * bend:
+            break
+        guessed, before = model.transform(training), coefficients
+    return model.transform(rows).select(*rows.columns, F.round("prediction", 8).alias(name))
 
 
 def _columns_of(terms: Sequence[str]) -> list[str]:

@@ -1,10 +1,14 @@
 """The cleaned views of a data folder, from which reports start."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import lookup
+from salesmart.functions import exact_sum
+from salesmart.functions.columns import ColumnOrName
+from salesmart.operators.lookup import KeyUsage, lookup
 from salesmart.plans.dimensions import customer_dimension, product_dimension
 from salesmart.plans.orders import distinct_lines, first_lines, typed
 from salesmart.sources import read_table
@@ -49,12 +53,25 @@ class Shop:
         """Like :meth:`orders`, but with every distinct line of each order."""
         return self.with_attributes(typed(distinct_lines(self.raw_orders)), *attributes)
 
+    def product_totals(self, period: ColumnOrName, attributes: Sequence[str]) -> DataFrame:
+        """The ``n_orders`` and exact ``profit`` of each product and period, with attributes of the product.
+
+        These are joined after summing, when even a best seller has just one row per period.
+        """
+        per_product = self.orders().groupBy(period, "product_id")
+        totals = per_product.agg(F.count("*").alias("n_orders"), exact_sum("profit").alias("profit"))
+        return totals.join(self.products.select("product_id", *attributes), "product_id", "left")
+
     def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Look up columns of the two dimensions for rows that derive from the raw orders."""
         of_product = [name for name in attributes if name in _PRODUCT_ATTRIBUTES]
         of_customer = [name for name in attributes if name not in _PRODUCT_ATTRIBUTES]
         if of_product:
-            rows = lookup(rows, self.products.select("product_id", *of_product), "product_id", self.raw_orders)
+            rows = lookup(rows, self.products.select("product_id", *of_product), "product_id", self._key_usage)
         if of_customer:
-            rows = lookup(rows, self.customers.select("customer_id", *of_customer), "customer_id", self.raw_orders)
+            rows = lookup(rows, self.customers.select("customer_id", *of_customer), "customer_id", self._key_usage)
         return rows
+
+    @cached_property
+    def _key_usage(self) -> KeyUsage:
+        return KeyUsage(self.raw_orders, "product_id", "customer_id")

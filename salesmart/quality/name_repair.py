@@ -13,12 +13,9 @@ from salesmart.quality.contacts import before_and_after_cleaning
 from salesmart.sources import read_table
 from salesmart.storage.scratch import materialize
 
-# Longer runs of letters are not taken for a given name or a family name.
-LONGEST_WORD = 40
-# Without an address to go by, a word that only one customer bears gives way to a similar one only if that has
-# this many bearers and starts with the same letters, which are seldom mistyped.
+# Without an address to go by, a word that only one customer bears gives way to one that is an edit away only if
+# that has this many bearers and no other word is as close.
 _CONVINCING_BEARERS = 2
-_SAFE_LETTERS = 4
 
 _WORD = r"[A-Z][a-z]*+(?:[A-Z][a-z]++)*+"
 _PARTICLE = r"(?:de|del|della|der|den|di|da|du|la|le|van|von|bin|al) "
@@ -48,23 +45,24 @@ def repair_names(customers: DataFrame) -> DataFrame:
     * ``sound``: the name is well formed as it is.
     * ``none``: it is not, but nothing speaks for a change.
 
-    ``email_name`` is the part of the address that looks like a name, if any.
+    ``addressed`` lists the words of the address before its ``@``.
     """
     plain = F.translate("raw_name", "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     n_lost = F.regexp_count("raw_name", F.lit(_LOST_LETTER))
+    mailbox = F.substring_index(F.lower(F.coalesce("raw_email", F.lit(""))), "@", 1)
     names = materialize(
         customers.select(
             "customer_id",
             "raw_name",
             "customer_name",
             clean_name(F.regexp_replace(plain, r"\p{Z}", " ")).alias("plain_name"),
-            F.regexp_extract(F.lower("raw_email"), r"^\s*([a-z]{2,}[._-][a-z]{2,})", 1).alias("email_name"),
+            F.regexp_extract_all(mailbox, F.lit("([a-z]{2,})")).alias("addressed"),
             n_lost.alias("n_lost"),
             ((n_lost == 0) & F.col("customer_name").rlike(_SOUND_NAME)).alias("is_sound"),
         )
     )
     vocabulary = materialize(_vocabulary(names.where("is_sound")))
-    readings = _with_known_words(_readings(names.where(~F.col("is_sound"))), vocabulary)
+    readings = _with_known_words(_readings(names.where(~F.col("is_sound")), vocabulary), vocabulary)
     best = first_per_key(readings, ["customer_id"], ["evidence", "n_restored", F.desc("support"), "reading"])
 
     cased = F.when(F.col("is_sound"), F.col("customer_name")).otherwise(_with_usual_case(F.col("plain_name")))
@@ -76,88 +74,103 @@ def repair_names(customers: DataFrame) -> DataFrame:
         "customer_name",
         F.coalesce("reading", respelled).alias("repaired_name"),
         F.coalesce("evidence", fallback, F.lit("none")).alias("evidence"),
-        "email_name",
+        "addressed",
     )
 
 
 def correct_typing_errors(names: DataFrame) -> DataFrame:
-    """In the result of :func:`repair_names`, replace a family name by a commoner one that is one edit away.
+    """In the result of :func:`repair_names`, replace any word of a name by a commoner one that is one edit away.
 
-    That happens only if nobody's address spells the name as it stands, and either the customer's own address
-    spells the commoner one or nobody else bears the name. ``evidence`` then becomes ``typing_error``.
+    That happens only if nobody's address spells the word as it stands, and either the customer's own address
+    spells the commoner one, or nobody else bears the word and only one other is that close. ``evidence`` then
+    becomes ``typing_error``.
     """
-    last_word = F.substring_index("repaired_name", " ", -1)
-    names = materialize(
-        names.withColumns({"word": F.lower(last_word), "addressed": F.regexp_extract("email_name", "[._-](.*)", 1)})
-    )
+    parts = F.split("repaired_name", " ")
+    names = materialize(names)
+    borne = names.select("*", F.posexplode(parts).alias("position", "spelling")).withColumn("word", F.lower("spelling"))
     words = materialize(
-        names.where(F.length("word").between(2, LONGEST_WORD))
+        borne.where(F.length("word") > 1)
         .groupBy("word")
         .agg(
-            F.min(last_word).alias("spelling"),
+            F.min("spelling").alias("spelling"),
             F.count("*").alias("bearers"),
-            F.bool_or(F.col("word").eqNullSafe(F.col("addressed"))).alias("attested"),
+            F.bool_or(F.array_contains("addressed", F.col("word"))).alias("attested"),
         )
     )
     rivals = (
         one_edit_apart(words, "spelling", "word", [])
         .join(words.where(~F.col("attested")), "spelling")
         .join(words.select(F.col("spelling").alias("other"), F.col("bearers").alias("support")), "other")
-        .where(F.col("support") > F.col("bearers"))
     )
-    starts_alike = F.lower("other").startswith(F.col("word").substr(1, _SAFE_LETTERS))
-    convinces = (F.col("bearers") == 1) & (F.col("support") >= _CONVINCING_BEARERS) & starts_alike
+    convinces = (F.count("*") == 1) & (F.max("bearers") == 1) & (F.max("support") >= _CONVINCING_BEARERS)
     # The alphabet bounds how many words lie one edit from any one.
     options = rivals.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.lower("other"), "other"))).alias("by_address"),
-        F.when(F.count_if(convinces) == 1, F.max(F.when(convinces, F.col("other")))).alias("likely"),
+        F.collect_list(F.when(F.col("support") > F.col("bearers"), F.col("other"))).alias("commoner"),
+        F.when(convinces, F.max("other")).alias("likely"),
     )
-    better = F.coalesce(F.col("by_address")[F.col("addressed")], "likely")
-    corrected = F.concat(F.left("repaired_name", F.length("repaired_name") - F.length("word")), better)
+    unused = F.array_except("addressed", F.split(F.lower("repaired_name"), " "))
+    in_address = F.filter("commoner", lambda word: F.array_contains(unused, F.lower(word)))
+    better = F.coalesce(F.array_min(in_address), "likely")
+    fixes = lookup(borne, options, "word").withColumn("better", better).dropna(subset="better").groupBy("customer_id")
+    fixes = fixes.agg(F.map_from_entries(F.collect_list(F.struct("position", "better"))).alias("fixes"))
     changes = {
-        "repaired_name": F.coalesce(corrected, "repaired_name"),
-        "evidence": F.when(better.isNull(), F.col("evidence")).otherwise("typing_error"),
+        "repaired_name": F.array_join(F.transform(parts, lambda word, at: F.coalesce(F.col("fixes")[at], word)), " "),
+        "evidence": F.when(F.col("fixes").isNull(), F.col("evidence")).otherwise("typing_error"),
     }
-    return lookup(names, options, "word").withColumns(changes).drop("word", "addressed", "by_address", "likely")
+    return names.join(fixes, "customer_id", "left").withColumns(changes).drop("fixes")
 
 
 def repair_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's raw, cleaned and repaired name, with the evidence on which a repair rests."""
     customers = before_and_after_cleaning(read_table(spark, data_dir, "raw_customers"))
-    return correct_typing_errors(repair_names(customers)).drop("email_name")
+    return correct_typing_errors(repair_names(customers)).drop("addressed")
 
 
 def _vocabulary(sound: DataFrame) -> DataFrame:
-    """For each ``role`` and lower-case ``form``, the most likely word: one of that form, or one letter longer."""
+    """By ``role`` and the hash of a lower-case ``form``, the most likely word: that form, or one a letter longer.
+
+    Every word of a name but its last may be a given name, and every word but its first a family name.
+    """
     parts = F.split("customer_name", " ")
-    words = sound.select(F.element_at(parts, 1).alias("given"), F.element_at(parts, -1).alias("family"))
-    words = words.unpivot([], ["given", "family"], "role", "word").where(F.length("word").between(2, LONGEST_WORD))
+    roles = [F.slice(parts, start, F.size(parts) - 1).alias(role) for start, role in enumerate(("given", "family"), 1)]
+    words = sound.select(*roles).unpivot([], ["given", "family"], "role", "words")
+    words = words.select("role", F.explode("words").alias("word")).where(F.col("word").rlike("^[A-Z]."))
     counts = words.groupBy("role", "word").agg(F.count("*").alias("bearers"))
     # Omitting the letter at position 0 omits none.
     forms = counts.withColumn("omitted", F.explode(F.sequence(F.lit(0), F.length("word"))))
     restored = F.least("omitted", F.lit(1))
     form = _letters(F.overlay("word", F.lit(""), F.greatest("omitted", F.lit(1)), restored))
-    forms = forms.select("role", form.alias("form"), "word", "bearers", restored.alias("restored"))
+    forms = forms.withColumns({"form": F.xxhash64(form), "length": F.length(form), "restored": restored})
     return first_per_key(forms, ["role", "form"], ["restored", F.desc("bearers"), "word"])
 
 
-def _readings(damaged: DataFrame) -> DataFrame:
-    """The ways to read each name as ``given`` and ``family``: its address's, and every cut through its letters."""
-    own, addressed = _letters(F.col("plain_name")), F.split("email_name", "[._-]")
-    agrees = (own != "") & (F.levenshtein(own, _letters(F.col("email_name"))) <= F.col("n_lost"))
-    by_email = damaged.where((F.col("email_name") != "") & (agrees | (own == ""))).select(
-        "customer_id",
-        F.lit("email").alias("evidence"),
-        F.get(addressed, 0).alias("given"),
-        F.get(addressed, 1).alias("family"),
-        agrees.alias("confirmed"),
-        F.lit(0).alias("n_lost"),
+def _readings(damaged: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ways to read each name as ``given``, ``middle`` and ``family``.
+
+    These are its address's words, all of them or any two neighbours, and every cut through its letters that leaves
+    two lengths which the vocabulary has. Different lengths are few, even among very many words.
+    """
+    own, spelled = _letters(F.col("plain_name")), F.col("spelled")
+    neighbours = F.transform("addressed", lambda _, at: F.slice("addressed", at + 1, 2))
+    agrees = (own != "") & (F.levenshtein(own, F.array_join(spelled, "")) <= F.col("n_lost"))
+    by_email = (
+        damaged.withColumn("spelled", F.explode(F.array_union(neighbours, F.array("addressed"))))
+        .where((F.size(spelled) > 1) & (agrees | (own == "")))
+        .select(
+            "customer_id",
+            F.lit("email").alias("evidence"),
+            F.get(spelled, 0).alias("given"),
+            F.transform(F.slice(spelled, 2, F.size(spelled) - 2), lambda word: F.initcap(word)).alias("middle"),
+            F.element_at(spelled, -1).alias("family"),
+            agrees.alias("confirmed"),
+            F.lit(0).alias("n_lost"),
+        )
     )
+    lengths = F.lit(vocabulary.agg(F.collect_set("length")).first()[0]).cast("array<int>")
     letters, cut = F.col("letters"), F.col("cut")
     by_cutting = (
         damaged.withColumn("letters", F.explode(F.array_distinct(F.array(own, _letters(F.col("customer_name"))))))
-        .where(F.length(letters).between(2, 2 * LONGEST_WORD))
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(letters) - 1)))
+        .withColumn("cut", F.explode(F.filter(lengths, lambda n: F.array_contains(lengths, F.length(letters) - n))))
         .select(
             "customer_id",
             F.lit("vocabulary").alias("evidence"),
@@ -167,20 +180,21 @@ def _readings(damaged: DataFrame) -> DataFrame:
             "n_lost",
         )
     )
-    return by_email.unionByName(by_cutting)
+    return by_email.unionByName(by_cutting, allowMissingColumns=True)
 
 
 def _with_known_words(readings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep the readings that are confirmed or made of known words, spelled as other customers spell them."""
+    readings = readings.withColumns({f"{role}_form": F.xxhash64(role) for role in ("given", "family")})
     matched, words = readings, []
     for role in ("given", "family"):
         known = vocabulary.where(F.col("role") == role).select("form", F.struct("word", "bearers", "restored"))
-        matched = lookup(matched, known.toDF(role, f"known_{role}"), role, readings)
+        matched = lookup(matched, known.toDF(f"{role}_form", f"known_{role}"), f"{role}_form", readings)
         fits = F.col(f"known_{role}.restored") <= F.col("n_lost")
         words.append(F.when(fits, F.col(f"known_{role}.word")).otherwise(F.initcap(role)))
     scored = matched.withColumns(
         {
-            "reading": F.concat_ws(" ", *words),
+            "reading": F.concat_ws(" ", words[0], "middle", words[1]),
             "n_restored": F.col("known_given.restored") + F.col("known_family.restored"),
             "support": F.least("known_given.bearers", "known_family.bearers"),
         }

@@ -1,32 +1,39 @@
 """Why the reports show less profit than the raw orders hold."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.orders import distinct_lines, first_lines, typed
+from salesmart.functions import finite, parse_day_first, total
 from salesmart.sources import read_table
+from salesmart.storage.scratch import materialize
 
-_MEASURES = ("n_rows", "n_profits", "unrounded_profit", "total_profit")
+# Sums of amounts below this, with up to fourteen decimals, are exact as decimals.
+_USUAL_AMOUNTS = 1e12
 
 
 def reconcile(raw_orders: DataFrame) -> DataFrame:
     """Per year, the rows and profit of each fate of a raw row: ``no_order_id``, ``repeat``, ``extra_line``, ``kept``.
 
-    The rows pass three sieves. What a sieve removes is the difference between the exact totals before and
-    after it, so no row has to be joined back to the one that displaced it.
+    The raw orders are read once. Copies of a row are only counted, so no task gathers them or an order's lines.
     """
-    on_arrival = F.when(F.col("order_id").isNull(), "no_order_id").otherwise("repeat")
-    entries = [
-        _totals(raw_orders, on_arrival),
-        _taken_from("repeat", _totals(distinct_lines(raw_orders), F.lit("extra_line"))),
-        _taken_from("extra_line", _totals(first_lines(raw_orders), F.lit("kept"))),
-    ]
-    balances = reduce(DataFrame.unionByName, entries).groupBy("year", "fate")
-    balances = balances.agg(*[F.sum(name).alias(name) for name in _MEASURES]).where(F.col("n_rows") > 0)
-    amounts = {name: F.when(F.col("n_profits") > 0, F.col(name).cast("double")) for name in _MEASURES[2:]}
-    return balances.withColumns(amounts).drop("n_profits")
+    year = F.year(parse_day_first("order_date")).alias("year")
+    lines = materialize(raw_orders.groupBy("row_id", "order_id", year, "profit").agg(F.count("*").alias("copies")))
+    firsts = lines.groupBy("order_id").agg(F.min("row_id").alias("row_id")).select("row_id", F.lit(True).alias("kept"))
+    fate = (
+        F.when(F.col("order_id").isNull(), "no_order_id")
+        .when(F.col("copy") > 1, "repeat")
+        .when(F.col("kept"), "kept")
+        .otherwise("extra_line")
+    )
+    return (
+        _each_copy(lines.join(firsts, "row_id", "left"))
+        .groupBy("year", fate.alias("fate"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            _sum_as_given(finite("profit")).alias("unrounded_profit"),
+            total("profit").alias("total_profit"),
+        )
+    )
 
 
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +41,16 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_table(spark, data_dir, "raw_orders"))
 
 
-def _totals(rows: DataFrame, fate: Column) -> DataFrame:
-    # Decimals, unlike doubles, leave no noise when one large total is taken from another.
-    lines = typed(rows.withColumn("as_given", F.col("profit").try_cast("decimal(38,14)")))
-    return lines.groupBy("year", fate.alias("fate")).agg(
-        F.count("*").alias("n_rows"),
-        F.count("profit").alias("n_profits"),
-        F.sum("as_given").alias("unrounded_profit"),
-        F.sum("profit").alias("total_profit"),
-    )
+def _each_copy(lines: DataFrame) -> DataFrame:
+    """Each row once per ``copy``, numbered from 1. They are made a thousand at a time, so no array grows large."""
+    first, last = F.col("first_copy"), F.least(F.col("first_copy") + 999, "copies")
+    thousands = lines.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(1000))))
+    return thousands.withColumn("copy", F.explode(F.sequence(first, last)))
 
 
-def _taken_from(earlier_fate: str, totals: DataFrame) -> DataFrame:
-    """Credit the totals to their own fate, and debit them from the fate that their rows escaped."""
-    debit = F.struct(F.lit(earlier_fate).alias("fate"), *[(-F.col(name)).alias(name) for name in _MEASURES])
-    return totals.select("year", F.inline(F.array(F.struct("fate", *_MEASURES), debit)))
+def _sum_as_given(amount: Column) -> Column:
+    """Decimals add up the same in any order. What one can't hold exactly is added as the double that it is."""
+    as_decimal = amount.try_cast("decimal(38,14)")
+    is_usual = (F.abs(amount) < _USUAL_AMOUNTS) & (as_decimal.cast("double") == amount)
+    usual, unusual = F.sum(F.when(is_usual, as_decimal)).cast("double"), F.sum(F.when(~is_usual, amount))
+    return F.coalesce(usual + unusual, usual, unusual)

@@ -110,8 +110,8 @@ def discount_levels(lines: DataFrame) -> DataFrame:
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit by year, category and sub-category, with subtotals and a grand total."""
-    orders = Shop(spark, data_dir).orders("category", "sub_category")
-    return with_subtotals(orders, "year", "category", "sub_category")
+    totals = Shop(spark, data_dir).product_totals("year", ["category", "sub_category"])
+    return with_subtotals(totals, "year", "category", "sub_category")
 
 
 def profit_missing_value_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,8 @@ def profit_by_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly profit per category, with the year to date and the same month a year earlier."""
-    return with_trend(monthly_profit(Shop(spark, data_dir).orders("category")))
+    month = F.trunc("order_date", "month").alias("order_date")
+    return with_trend(monthly_profit(Shop(spark, data_dir).product_totals(month, ["category"])))
 
 
 def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +137,6 @@ def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders_and_profit(orders: DataFrame, *keys: str) -> DataFrame:
-    return orders.groupBy(*keys).agg(F.count("*").alias("n_orders"), exact_sum("profit").alias("profit"))
+    """Rows that have ``n_orders`` stand for that many orders."""
+    n_orders = F.sum("n_orders") if "n_orders" in orders.columns else F.count("*")
+    return orders.groupBy(*keys).agg(n_orders.alias("n_orders"), exact_sum("profit").alias("profit"))

@@ -74,7 +74,7 @@ def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit per year and product category, each year's best category first."""
-    return BY_YEAR_CATEGORY.of(Shop(spark, data_dir).orders("category"))
+    return BY_YEAR_CATEGORY.of(Shop(spark, data_dir).product_totals("year", ["category"]))
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:

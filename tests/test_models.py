@@ -13,7 +13,7 @@ from salesmart.models.forecast import forecast_monthly_profit
 from salesmart.models.margins import impute_missing_profit, predict_loss_lines
 from salesmart.models.recommendations import recommend_products
 from tests.awkward import awkward_tables
-from tests.building import line
+from tests.building import line, product
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -184,3 +184,16 @@ def test_odd_rows_get_answers_that_withheld_data_does_not_affect(
 def test_later_purchases_do_not_affect_recommendations(spark, shop_of, awkward_shop):
     earlier = [row for row in awkward_tables()["raw_orders"] if not is_from_2024_on(row)]
     assert recommended(spark, shop_of(raw_orders=earlier[::-1])) == recommended(spark, awkward_shop)
+
+
+def test_a_category_that_sold_only_long_ago_still_has_a_forecast(spark, shop_of):
+    lines = [line(1, "A", order_date="1/3/2020", product_id="P2", profit=100.0), line(2, "B")]
+    data_dir = shop_of(raw_orders=lines, raw_products=[product("P1"), product("P2", "Garden")])
+    months = forecast_monthly_profit(spark, data_dir).where("category = 'Garden'").collect()
+    assert sum(row.forecast_profit for row in months) == pytest.approx(100 * 0.7**3 / (1 + 0.7**3), abs=0.01)
+
+
+def test_rates_of_any_size_are_learnt_but_a_typing_error_is_not(spark, shop_of):
+    lines = [line(n, f"O{n}", profit=1e25 if n == 1 else 70.0) for n in range(300)]
+    estimates = impute_missing_profit(spark, shop_of(raw_orders=lines)).collect()
+    assert [row.estimated_profit for row in estimates] == pytest.approx([70] * 30, abs=0.5)
