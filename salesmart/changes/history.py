@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from salesmart.changes.log import accepted_updates
 from salesmart.functions import clean_name, total
+from salesmart.operators.lookup import Usage, lookup
 from salesmart.operators.ordered import slice_in_order, with_next, with_previous
 from salesmart.operators.records import first_per_key
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
+from salesmart.storage.scratch import materialize
 
 CUSTOMER_HISTORY = "customer_history"
 TRACKED = ("customer_name", "country", "segment")
@@ -31,24 +33,30 @@ def dated_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return closed.select(*keys, *order, "valid_to", "state.*", F.col("valid_to").isNull().alias("is_current"))
 
 
-def with_country_at_entry(orders: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+def with_country_at_entry(
+    orders: DataFrame, customers: DataFrame, updates: DataFrame, usage: Usage = None
+) -> DataFrame:
     """Give orders the ``country`` that their customer had at ``entered_at``.
 
-    Orders and updates are laid on one timeline, along which the last country is carried forward. An order
-    thus never meets its customer's other versions, however many there are of both.
+    Most customers have no update and are simply looked up. The others' orders and updates are laid on one timeline,
+    along which the last country is carried forward. An order thus never meets its customer's other versions,
+    however many there are of both.
     """
     # The struct is never null, so a move to an unknown country is carried forward like any other.
     home = F.struct("country").alias("home")
-    origins = customers.select("customer_id", home)
     moves = accepted_updates(updates).select(
         "customer_id", home, F.col("changed_at").alias("entered_at"), F.col("change_id").alias("row_id")
     )
-    events = orders.unionByName(moves, allowMissingColumns=True).unionByName(origins, allowMissingColumns=True)
+    movers = moves.select("customer_id", F.lit(True).alias("has_moved")).distinct()
+    origins = materialize(customers.select("customer_id", "country").join(movers, "customer_id", "full"))
+    located = lookup(orders, origins, "customer_id", usage)
+    events = located.where("has_moved").unionByName(moves, allowMissingColumns=True)
 
     keys, order = ["customer_id"], ["entered_at", "is_order", "row_id"]
     timeline = slice_in_order(events.withColumn("is_order", F.col("home").isNull()), keys, order)
-    placed = with_previous(timeline, keys, order, "home", "then")
-    return placed.where("is_order").select(*orders.columns, "then.country")
+    placed = with_previous(timeline, keys, order, "home", "then").where("is_order")
+    settled = located.where(F.col("has_moved").isNull()).select(*orders.columns, "country")
+    return settled.union(placed.select(*orders.columns, F.coalesce("then", home)["country"]))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +70,5 @@ def profit_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and profit per year and the country that the customer had when the order was entered."""
     shop = Shop(spark, data_dir)
     orders = shop.orders().select("row_id", "customer_id", "entered_at", "year", "profit")
-    placed = with_country_at_entry(orders, shop.customers, shop.raw("customer_updates"))
+    placed = with_country_at_entry(orders, shop.customers, shop.raw("customer_updates"), shop.raw_orders)
     return placed.groupBy("year", "country").agg(F.count("*").alias("n_orders"), total("profit").alias("total_profit"))

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import KeyUsage, lookup
 from salesmart.operators.records import drop_incomplete
 from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize, materialize_and_measure
@@ -19,8 +19,8 @@ class Baskets:
 
     ``tiles`` holds the ``items`` of each numbered ``basket`` in one row per ``tile`` of its ``n_tiles``. An
     ordinary basket is one tile. A *bulky* one is cut by a hash of the item into tiles of about ``tile_size``
-    at most, so that no task holds it whole. Items are paired one or two tiles at a time, and the very largest
-    baskets, the *giants*, are never paired at all.
+    at most, so that no task holds it whole. Items are paired one or two tiles at a time, and only where the pairs
+    themselves are asked for or the basket is ordinary.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, tile_size: int = 512):
@@ -61,7 +61,7 @@ class Baskets:
     def frequent_pairs(self, at_least: int) -> DataFrame:
         """The items ``a`` < ``b`` that share ``n`` >= ``at_least`` baskets.
 
-        Such a pair must also meet outside the ``at_least - 1`` largest baskets. Those are therefore only
+        Such a pair must also meet outside the ``at_least - 1`` largest baskets. Those, the *giants*, are only
         consulted about pairs found elsewhere. Other bulky baskets first lose the items too rare to qualify.
         """
         giants = self._largest(at_least - 1)
@@ -72,23 +72,21 @@ class Baskets:
             pairs = pairs.withColumn("n", F.col("n") + F.col("shared_giants"))
         return pairs.where(F.col("n") >= at_least).select("a", "b", "n")
 
-    def neighbour_counts(self, n_giants: int = 8) -> DataFrame:
+    def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with ``n_neighbours``, the number of different items it meets.
 
-        Within the largest baskets neighbours are counted, not listed: items that lie in the same ones of
-        them all reach equally many. There are at most ``2 ** n_giants`` such classes of items.
+        Only the items of ordinary baskets are paired. In bulky ones neighbours are counted by :class:`ItemClasses`.
         """
-        giants = self._largest(n_giants)
-        pairs = self._pairs_outside(giants).distinct()
-        if not giants:
+        pairs = _pairs_within_tiles(self._ordinary).distinct()
+        if not self._n_bulky:
             return _ends_of(pairs).groupBy("item").agg(F.count("*").alias("n_neighbours"))
-        members = self._members(giants)
-        class_sizes = members.groupBy("giants").count().collect()
-        reach = [sum(size for held, size in class_sizes if held & bits) - 1 for bits in range(2 ** len(giants))]
-        inside = members.select("item", F.lit(reach)[F.col("giants")].alias("n")).where(F.col("n") > 0)
-        outside = _ends_of(_with_shared_giants(pairs, members).where(F.col("shared_giants") == 0))
-        met = outside.withColumn("n", F.lit(1)).unionByName(inside)
-        return met.groupBy("item").agg(F.sum("n").alias("n_neighbours"))
+        classes = self.item_classes()
+        met = _ends_of(classes.not_counted(pairs)).withColumn("n", F.lit(1)).unionByName(classes.neighbour_counts())
+        return met.where(F.col("n") > 0).groupBy("item").agg(F.sum("n").alias("n_neighbours"))
+
+    def item_classes(self) -> "ItemClasses":
+        """The items of the bulky baskets, grouped by which of these hold them."""
+        return ItemClasses(_entries(self._bulky), self.tile_size)
 
     def _largest(self, how_many: int) -> list[int]:
         """The numbers of the largest among the bulky baskets."""
@@ -115,6 +113,54 @@ class Baskets:
         return pairs.unionByName(_pairs_within_tiles(bulky)).unionByName(_pairs_across_tiles(bulky))
 
 
+class ItemClasses:
+    """Items that lie in exactly the same baskets. They have the same neighbours, so a class stands for all of them.
+
+    A class meets all of its largest basket, whose size is known. Only the classes that it meets ``beyond`` that
+    basket are listed, so equal baskets list nothing, however many and large they are.
+    """
+
+    def __init__(self, entries: DataFrame, tile_size: int):
+        sizes = materialize(entries.groupBy("basket").agg(F.count("*").alias("size")))
+        # A sum of hashes names a set of baskets without gathering it.
+        name = F.sum(F.xxhash64("basket").cast("decimal(28)")).alias("class")
+        largest = F.max(F.struct("size", "basket")).alias("largest")
+        self._items = materialize(lookup(entries, sizes, "basket").groupBy("item").agg(name, largest))
+        self._held = materialize(lookup(entries, self._items, "item").groupBy("basket", "class", "largest").count())
+
+        tiles = self._held.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+        held = lookup(self._held, tiles, "basket")
+        others = held.select("basket", F.pmod(F.xxhash64("class"), "n_tiles"), "class", "count")
+        met = (
+            held.where(F.col("basket") != F.col("largest.basket"))
+            .select("basket", "class", "largest", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"))
+            .join(others.toDF("basket", "tile", "other", "n"), ["basket", "tile"])
+            .select("class", "largest", "other", "n")
+        )
+        self.beyond = materialize(self._outside_largest(materialize(met.distinct())).drop("largest"))
+
+    def neighbour_counts(self) -> DataFrame:
+        """Each ``item`` with ``n``, the number of other items in its baskets."""
+        further = self.beyond.groupBy("class").agg(F.sum("n").alias("further"))
+        counted = lookup(self._items, further, "class").fillna({"further": 0})
+        return counted.select("item", (F.col("largest.size") - 1 + F.col("further")).alias("n"))
+
+    def not_counted(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a`` and ``b`` that share none of the baskets."""
+        pairs = materialize(pairs)
+        ends = KeyUsage(pairs, "a", "b")
+        classed = lookup(pairs, self._items.withColumnRenamed("item", "a"), "a", ends)
+        classed = materialize(lookup(classed, self._items.select("item", "class").toDF("b", "other"), "b", ends))
+        listed = lookup(self._outside_largest(classed), self.beyond, ["class", "other"], classed)
+        return listed.where(F.col("n").isNull()).select("a", "b")
+
+    def _outside_largest(self, meetings: DataFrame) -> DataFrame:
+        """The rows whose ``other`` class is not in their ``largest`` basket."""
+        held = self._held.select("basket", F.col("class").alias("other"), F.lit(True).alias("is_inside"))
+        marked = lookup(meetings.withColumn("basket", F.col("largest.basket")), held, ["basket", "other"])
+        return marked.where(F.col("is_inside").isNull()).select(meetings.columns)
+
+
 def _entries(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("item", F.explode("items")).drop("items")
 

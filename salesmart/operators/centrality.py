@@ -1,12 +1,14 @@
 """Weighted PageRank over the items of baskets."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import KeyUsage, lookup
 from salesmart.session import side_by_side
-from salesmart.storage.scratch import materialize, materialize_and_measure
+from salesmart.storage.scratch import iterate, materialize, materialize_and_measure
 
 _MAX_STEPS = 200
 _LARGEST_PAIRED_BASKET = 8
@@ -27,6 +29,7 @@ class Links:
             lambda: materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).select(both_ways, "n")),
             lambda: materialize(entries),
         )
+        self._listed_keys, self._pooled_keys = KeyUsage(self._listed, "item"), KeyUsage(self._pooled, "item", "basket")
 
     def items(self) -> DataFrame:
         """Each ``item`` that may have a link, with ``n_pools``, the number of pools that it lies in."""
@@ -36,9 +39,10 @@ class Links:
     def with_inflow(self, items: DataFrame, value: Column) -> DataFrame:
         """Add to :meth:`items` their ``inflow``, the sum of ``value`` at the other ends of their links."""
         values = items.select("item", value.alias("value"))
-        direct = lookup(self._listed, values, "item").select("other", F.col("n") * F.col("value"))
-        pools = lookup(self._pooled, values, "item").groupBy("basket").agg(F.sum("value").alias("value"))
-        shared = lookup(self._pooled, pools, "basket").select("item", "value")
+        direct = lookup(self._listed, values, "item", self._listed_keys).select("other", F.col("n") * F.col("value"))
+        sent = lookup(self._pooled, values, "item", self._pooled_keys)
+        pools = sent.groupBy("basket").agg(F.sum("value").alias("value"))
+        shared = lookup(self._pooled, pools, "basket", self._pooled_keys).select("item", "value")
         received = shared.union(direct).groupBy("item").agg(F.sum("value").alias("inflow"))
         return items.join(received, "item").withColumn("inflow", F.col("inflow") - F.col("n_pools") * value)
 
@@ -64,7 +68,12 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
         {"score": share, "residual": jump - (1 - damping) * share, "direction": zero, "direction_image": zero}
     )
     last_norm = step = float("inf")
-    for _ in range(_MAX_STEPS):
+    steps = count(1)
+
+    def advance(state: DataFrame) -> tuple[DataFrame, bool]:
+        nonlocal last_norm, step
+        if next(steps) > _MAX_STEPS:
+            raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
         passed = links.with_inflow(state, residual / strength)
         state, now = materialize_and_measure(
             passed.withColumn("image", residual - damping * F.col("inflow")).drop("inflow"),
@@ -79,18 +88,13 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
             now["residual"] <= tolerance * jump
             or now["residual_per_link"] <= tolerance * (1 - damping) * now["score_per_link"]
         ):
-            return state.select("item", "strength", "score")
+            return state.select("item", "strength", "score"), True
         momentum = now["norm"] / last_norm
         step = now["norm"] / (now["curvature"] - momentum * now["norm"] / step)
         last_norm = now["norm"]
         direction = residual + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "score": score + step * direction,
-                "residual": residual - step * direction_image,
-                "direction": direction,
-                "direction_image": direction_image,
-            }
-        )
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
+        moved = {"score": score + step * direction, "residual": residual - step * direction_image}
+        return state.withColumns({**moved, "direction": direction, "direction_image": direction_image}), False
+
+    return iterate(advance, state)

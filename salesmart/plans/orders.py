@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import parse_day_first, to_money
-from salesmart.operators.lookup import lookup
+from salesmart.operators.lookup import KeyUsage, lookup
 from salesmart.operators.records import drop_incomplete, first_per_key
 
 _ORDER_COLUMNS = ("order_id", "order_date", "ship_date", "ship_mode", "quantity", "price", "discount", "profit")
@@ -38,8 +38,9 @@ def enrich(rows: DataFrame, customers: DataFrame, products: DataFrame, usage: Da
 
     ``usage`` is the table that the rows come from; see :func:`salesmart.operators.lookup.lookup`.
     """
-    named = lookup(rows, customers.select(*CUSTOMER_COLUMNS), "customer_id", usage)
-    classified = lookup(named, products.select(*PRODUCT_COLUMNS), "product_id", usage)
+    keys = KeyUsage(rows if usage is None else usage, "customer_id", "product_id")
+    named = lookup(rows, customers.select(*CUSTOMER_COLUMNS), "customer_id", keys)
+    classified = lookup(named, products.select(*PRODUCT_COLUMNS), "product_id", keys)
     return classified.withColumn("profit", F.col("profit").cast("double"))
 
 

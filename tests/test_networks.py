@@ -65,10 +65,15 @@ def test_frequent_pairs_are_all_found_and_counted(baskets, at_least):
     assert_same_rows(baskets.frequent_pairs(at_least).collect(), expected)
 
 
-@pytest.mark.parametrize("n_giants", [2, 8])
-def test_neighbours_are_counted_once_each(baskets, n_giants):
+def test_neighbours_are_counted_once_each(baskets):
     expected = Counter(item for pair in shared_baskets(uneven_entries()) for item in pair)
-    assert dict(baskets.neighbour_counts(n_giants).collect()) == expected
+    assert dict(baskets.neighbour_counts().collect()) == expected
+
+
+def test_many_equal_bulky_baskets_list_no_pairs(spark):
+    baskets = Baskets(spark.range(80_000).selectExpr("id div 4000 AS basket", "id % 4000 AS item"), "basket", "item")
+    assert baskets.item_classes().beyond.isEmpty()
+    assert dict(baskets.neighbour_counts().collect()) == dict.fromkeys(range(4000), 3999)
 
 
 def test_page_rank_solves_its_equation(baskets):

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.jobs import JOBS
+from salesmart.operators.baskets import Baskets
+from salesmart.operators.centrality import Links
 from salesmart.operators.lookup import lookup
 from salesmart.plans.fact import fact_year_slice
 from salesmart.plans.steps import project_fact
@@ -53,3 +56,34 @@ def test_large_dimensions_are_shuffled_with_the_guest_account_salted(spark, larg
 @pytest.mark.parametrize("job", ["project_fact", "clean_names", "profit_rollup", "repair_order_keys", "scan_json"])
 def test_the_work_stays_in_the_jvm_and_joins_on_keys(spark, small_shop, plan_of, job):
     assert not re.search("Python|MapInArrow|Cartesian|NestedLoop", plan_of(JOBS[job](spark, small_shop)))
+
+
+@pytest.fixture
+def samples(spark, monkeypatch):
+    """The frames that are sampled while a test runs."""
+    taken, frame_type = [], type(spark.range(0))
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda rows, *a, **k: taken.append(rows) or sample(rows, *a, **k))
+    return taken
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_both_keys_of_the_fact_are_sampled_in_one_pass(spark, small_shop, samples):
+    project_fact(spark, small_shop)
+    assert len(samples) == 1
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_links_are_sampled_once_however_many_steps_follow_them(spark, samples):
+    links = Links(Baskets(spark.range(60).selectExpr("floor(sqrt(id)) AS basket", "id % 20 AS item"), "basket", "item"))
+    samples.clear()
+    for _ in range(3):
+        links.with_inflow(links.items(), F.lit(1))
+    assert len(samples) == 2
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("job", ["profit_by_year_category", "profit_rollup", "monthly_profit_trend"])
+def test_profit_is_summed_before_products_are_joined(spark, small_shop, plan_of, samples, job):
+    plan = plan_of(JOBS[job](spark, small_shop))
+    assert re.search(r"HashAggregate\nInput .*\nKeys \[2\]: \[[^,]+, product_id#\d+\]", plan) and not samples
