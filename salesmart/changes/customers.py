@@ -19,7 +19,7 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     Return the ids whose rows changed, with the ``outcome``: ``inserted`` or ``updated``.
     """
-    stored = warehouse.table(CUSTOMER_DIMENSION)
+    stored = warehouse.table(CUSTOMER_DIMENSION).drop(*warehouse.partition_columns(CUSTOMER_DIMENSION))
     row = F.struct(*stored.columns)
     outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != row, "updated")
     compared = latest_updates(updates).join(stored.select("customer_id", row.alias("before")), "customer_id", "left")

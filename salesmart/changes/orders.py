@@ -1,4 +1,4 @@
-"""Changing orders in the stored fact. Years that hold no changed order are never rewritten."""
+"""Changing orders in the stored fact. Partitions that hold no changed order are never rewritten."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from salesmart.plans.orders import FACT_COLUMNS, enrich, first_lines, typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
-from salesmart.storage.warehouse import in_years
+from salesmart.storage.warehouse import in_partitions
 
 
 def years_of(rows: DataFrame) -> set[int | None]:
@@ -21,19 +21,21 @@ def years_of(rows: DataFrame) -> set[int | None]:
 def replace_orders(warehouse: Warehouse, table: str, order_ids: DataFrame, new_rows: DataFrame) -> None:
     """Take the orders in ``order_ids`` out of a fact table, wherever they lie, and put ``new_rows`` in.
 
-    Years that only gain orders are appended to. If the ids of ``new_rows`` are among ``order_ids``, doing it
+    Partitions that only gain orders are appended to. If the ids of ``new_rows`` are among ``order_ids``, doing it
     again, also after a stop halfway, gives the same table. Neither frame may read the table itself.
     """
-    stored = warehouse.table(table)
+    stored, layout = warehouse.table(table), warehouse.partition_columns(table)
     new_rows = new_rows.select(stored.columns)
-    leaving = stored.join(order_ids, "order_id", "left_semi").select("year", F.lit(True).alias("is_stale"))
-    touched = leaving.union(new_rows.select("year", F.lit(False))).groupBy("year").agg(F.bool_or("is_stale")).collect()
-    stale_years = [year for year, is_stale in touched if is_stale]
-    if stale_years:
-        merged = stored.join(order_ids, "order_id", "left_anti").unionByName(new_rows)
-        warehouse.replace_years(table, merged.select(stored.columns), stale_years)
-    if len(touched) > len(stale_years):
-        warehouse.append(table, new_rows.where(~in_years(stale_years)))
+    leaving = stored.join(order_ids, "order_id", "left_semi").select(*layout, F.lit(True).alias("is_stale"))
+    moving = leaving.union(new_rows.select(*layout, F.lit(False)))
+    touched = moving.groupBy(*layout).agg(F.bool_or("is_stale")).collect()
+    stale = [tuple(partition) for *partition, is_stale in touched if is_stale]
+    in_stale = in_partitions(layout, stale)
+    if stale:
+        staying = stored.where(in_stale).join(order_ids, "order_id", "left_anti").select(stored.columns)
+        warehouse.replace_partitions(table, staying.union(new_rows.where(in_stale).hint("rebalance", *layout)), stale)
+    if len(touched) > len(stale):
+        warehouse.append(table, new_rows.where(~in_stale).hint("rebalance", *layout))
 
 
 def corrected_orders(warehouse: Warehouse, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,30 +5,34 @@ import inspect
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.changes.customers import apply_updates, fill_in_late_customers
+from salesmart.changes.erasure import TABLES_WITH_PERSONS, active_customers, erase_all_but
 from salesmart.changes.orders import backfill_year
 from salesmart.changes.summary import correct_fact_and_summary
 from salesmart.jobs import JOBS, JOBS_BY_TOPIC
 from salesmart.plans.dimensions import PRODUCT_DIMENSION
 from salesmart.plans.fact import ORDER_FACT
-from salesmart.plans.landing import CUSTOMER_FEED, ORDER_FEED, PRODUCT_FEED
+from salesmart.plans.landing import Feeds, feeds_with
 from salesmart.plans.refresh import control_totals, refresh, refresh_from_files
+from salesmart.plans.run_log import REFRESH_LOG
 from salesmart.plans.summary import rebuild_summary_years, store_profit_summary
 from salesmart.quality.deliveries import check_files
 from salesmart.reports.export import export_reports
 from salesmart.session import build_session
 from salesmart.sources import read_table, stream_table
-from salesmart.sources.files import read_files, stream_files
+from salesmart.sources.files import UNREADABLE, list_all_files, stream_files
+from salesmart.sources.workbooks import DEFAULT_SHEETS
 from salesmart.storage import Warehouse
 from salesmart.streaming.landing import land_arriving_orders
 from salesmart.streaming.matches import match_quick_corrections
 from salesmart.streaming.sinks import run_stream
 from salesmart.streaming.totals import maintain_corrected_customer_profit, maintain_profit_by_year_category
-from salesmart.streaming.upserts import maintain_customer_dimension, maintain_order_fact
+from salesmart.streaming.upserts import LIVE_ORDER_FACT, maintain_customer_dimension, maintain_order_fact
 from salesmart.streaming.windows import maintain_weekly_profit
 
 STREAMS = ("order-files", "fact", "customers", "category-profit", "customer-profit", "weekly-profit", "quick-changes")
@@ -48,6 +52,19 @@ _OPTIONS = {
     "infer": {"action": "store_true", "help": "keep every column of the files, with inferred types"},
     "cache": {"action": "store_true", "help": "hold the fact in memory while the reports are made"},
     "run_id": {"help": "repeat this after a stop to skip the tables that were finished"},
+    "since": {"type": date.fromisoformat, "help": "customers without a line entered from this day on (UTC) are erased"},
+}
+# These parameters bring options of their own.
+_FURTHER_OPTIONS = {
+    "warehouse": {
+        "database": {"default": "salesmart", "help": "name of the warehouse in the catalog"},
+        "table_format": {"default": "parquet", "help": "format of the tables' files, such as parquet or orc"},
+    },
+    "feeds": {
+        "json_lines": {"action": "store_true", "help": "the order files have one object on each line"},
+        "csv_escape": {"default": "\\", "help": "what escapes a quote in the product files; a quote if they double it"},
+        "sheets": {"nargs": "+", "default": DEFAULT_SHEETS, "help": "the customers' sheet, and others to fall back on"},
+    },
 }
 
 
@@ -68,28 +85,40 @@ def run_job(spark: SparkSession, job: str, data: str, output: str | None = None)
         _show(result)
 
 
-def check(warehouse: Warehouse, orders: str, products: str, customers: str) -> None:
+def check(warehouse: Warehouse, orders: str, products: str, customers: str, feeds: Feeds) -> None:
     """Count the delivered files by status, and copy the unreadable ones to the table quarantined_files."""
-    paths = {ORDER_FEED: orders, PRODUCT_FEED: products, CUSTOMER_FEED: customers}
-    checked = check_files(warehouse, {feed: read_files(warehouse.spark, path) for feed, path in paths.items()})
+    listed = [list_all_files(warehouse.spark, path) for path in (orders, products, customers)]
+    checked = check_files(warehouse, dict(zip(feeds, listed)))
     _show(checked.groupBy("source_table", "status").count().orderBy("source_table", "status"))
+    _show(checked.where(checked["status"].isin(*UNREADABLE)).drop("n_records").orderBy("source_table", "file_name"))
 
 
 def refresh_files(
-    warehouse: Warehouse, orders: str, products: str, customers: str, infer: bool = False, run_id: str | None = None
+    warehouse: Warehouse,
+    orders: str,
+    products: str,
+    customers: str,
+    feeds: Feeds,
+    infer: bool = False,
+    run_id: str | None = None,
 ) -> None:
     """Rebuild all seven tables from delivered files."""
-    refresh_from_files(warehouse, orders, products, customers, infer, run_id)
+    refresh_from_files(warehouse, orders, products, customers, feeds, infer, run_id, logged=True)
     _show(control_totals(warehouse))
 
 
 def refresh_tables(warehouse: Warehouse, data: str, run_id: str | None = None) -> None:
     """Rebuild all seven tables from raw Parquet tables."""
     inputs = [read_table(warehouse.spark, data, name) for name in ("raw_orders", "raw_products", "raw_customers")]
-    refresh(warehouse, *inputs, run_id=run_id)
+    refresh(warehouse, *inputs, run_id=run_id, logged=True)
     _show(control_totals(warehouse))
 
 
+def show_log(warehouse: Warehouse) -> None:
+    """Show the latest steps of past refreshes."""
+    _show(warehouse.table(REFRESH_LOG).orderBy("started_at", ascending=False))
+
+
 def export(warehouse: Warehouse, output: str, cache: bool = False) -> None:
     """Write the four profit reports as ordered CSV, replacing an earlier export."""
     with warehouse.cached(ORDER_FACT) if cache else nullcontext():
@@ -118,6 +147,13 @@ def backfill(warehouse: Warehouse, data: str, year: int) -> None:
     _show(figures.orderBy("year"))
 
 
+def erase(warehouse: Warehouse, data: str, since: date) -> None:
+    """Erase the names and contact details of customers without recent orders. This can't be undone."""
+    active = active_customers(read_table(warehouse.spark, data, "raw_orders"), datetime.combine(since, time(), UTC))
+    erase_all_but(warehouse, active, [*TABLES_WITH_PERSONS, *filter(warehouse.has, [LIVE_ORDER_FACT])])
+    _show(control_totals(warehouse))
+
+
 def follow(warehouse: Warehouse, stream: str, data: str, every: str | None = None) -> None:
     """Bring a live table up to date with the files that have arrived since its stream last ran."""
     spark, arriving = warehouse.spark, partial(stream_table, warehouse.spark, data)
@@ -129,14 +165,13 @@ def follow(warehouse: Warehouse, stream: str, data: str, every: str | None = Non
         case "customers":
             start = partial(maintain_customer_dimension, arriving("customer_updates"))
         case "category-profit":
-            products, past_lines = warehouse.table(PRODUCT_DIMENSION), read_table(spark, data, "raw_orders")
-            start = partial(maintain_profit_by_year_category, arriving("raw_orders"), products, past_lines=past_lines)
+            start = partial(maintain_profit_by_year_category, arriving("raw_orders"))
         case "customer-profit":
             orders = warehouse.table(ORDER_FACT)
             start = partial(maintain_corrected_customer_profit, arriving("order_corrections"), orders)
         case "weekly-profit":
             products, past_lines = warehouse.table(PRODUCT_DIMENSION), read_table(spark, data, "raw_orders")
-            start = partial(maintain_weekly_profit, arriving("raw_orders"), products, past_lines=past_lines)
+            start = partial(maintain_weekly_profit, arriving("raw_orders"), products, past_lines)
         case "quick-changes":
             start = partial(match_quick_corrections, arriving("raw_orders"), arriving("order_corrections"))
         case _:
@@ -150,10 +185,12 @@ COMMANDS = {
     "check": check,
     "refresh": refresh_files,
     "refresh-from-tables": refresh_tables,
+    "log": show_log,
     "export": export,
     "correct-orders": correct_orders,
     "update-customers": update_customers,
     "backfill": backfill,
+    "erase-customers": erase,
     "follow": follow,
 }
 
@@ -165,7 +202,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("salesmart").setLevel(logging.INFO)
     command = COMMANDS[options.pop("command")]
     if "warehouse" in options:
-        options["warehouse"] = Warehouse(build_session(), options["warehouse"], options.pop("database"))
+        settings = map(options.pop, _FURTHER_OPTIONS["warehouse"])
+        options["warehouse"] = Warehouse(build_session(), options["warehouse"], *settings)
+    if "sheets" in options:
+        options["feeds"] = feeds_with(**{name: options.pop(name) for name in _FURTHER_OPTIONS["feeds"]})
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = build_session()
     command(**options)
@@ -180,8 +220,8 @@ def _parser() -> argparse.ArgumentParser:
             if option in _OPTIONS:
                 required = parameter.default is parameter.empty
                 command.add_argument(f"--{option.replace('_', '-')}", required=required, **_OPTIONS[option])
-            if option == "warehouse":
-                command.add_argument("--database", default="salesmart", help="name of the warehouse in the catalog")
+            for further, settings in _FURTHER_OPTIONS.get(option, {}).items():
+                command.add_argument(f"--{further.replace('_', '-')}", **settings)
     return parser
 
 

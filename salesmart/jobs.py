@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.changes import customers as customer_changes
-from salesmart.changes import history, impact
+from salesmart.changes import erasure, history, impact
 from salesmart.changes import orders as order_changes
 from salesmart.changes import summary as summary_changes
 from salesmart.models import categories, forecast, margins, recommendations
@@ -102,6 +102,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         summary_changes.update_profit_summary,
         customer_changes.upsert_customers,
         customer_changes.repair_late_customers,
+        erasure.erase_inactive_customers,
         history.customer_history,
         history.profit_by_country_as_of,
     ),

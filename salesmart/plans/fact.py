@@ -32,7 +32,8 @@ def warehouse_with_dimensions(shop: Shop) -> Warehouse:
 def warehouse_with_fact(shop: Shop) -> Warehouse:
     """A scratch warehouse that holds the shop's dimensions, and the order fact built from them."""
     warehouse = warehouse_with_dimensions(shop)
-    warehouse.replace(ORDER_FACT, build_order_fact(shop.raw_orders, *stored_dimensions(warehouse)), by_year=True)
+    fact = build_order_fact(shop.raw_orders, *stored_dimensions(warehouse))
+    warehouse.replace(ORDER_FACT, fact, partition_by=["year"])
     return warehouse
 
 
@@ -50,4 +51,4 @@ def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact at line grain, so that orders with several products keep all their lines, and return it."""
     shop = Shop(spark, data_dir)
     lines = build_line_fact(shop.raw_orders, shop.customers, shop.products)
-    return Warehouse.scratch(spark).replace(LINE_FACT, lines, by_year=True)
+    return Warehouse.scratch(spark).replace(LINE_FACT, lines, partition_by=["year"])

@@ -1,21 +1,22 @@
 """Landing: delivered files become raw tables, with nothing changed but their headers."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from salesmart.functions.columns import quoted
 from salesmart.session import side_by_side
 from salesmart.sources.archives import read_archive, unpack
-from salesmart.sources.csv_files import parse_csv_files
-from salesmart.sources.files import read_files
-from salesmart.sources.json_files import parse_json_files
-from salesmart.sources.schemas import records_by_header, records_by_position
+from salesmart.sources.csv_files import CsvFormat
+from salesmart.sources.json_files import JsonFormat
+from salesmart.sources.schemas import FileFormat, as_struct
 from salesmart.sources.tables import CUSTOMER_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA
-from salesmart.sources.workbooks import parse_workbooks
+from salesmart.sources.workbooks import DEFAULT_SHEETS, WorkbookFormat
 from salesmart.storage import Warehouse
 
 _DESCRIPTION_SCHEMA = "table_name string, column_name string, data_type string, n_rows bigint, n_filled bigint"
@@ -28,26 +29,41 @@ class Feed:
     table: str
     archive: str
     schema: str
-    parse: Callable[[DataFrame], DataFrame]
-    apply_schema: Callable[[DataFrame, str], DataFrame]
+    file_format: FileFormat
 
     def read(self, spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-        """The records of all readable files: in the feed's columns, or with ``infer`` in all that they have."""
-        parsed = self.parse(read_files(spark, path))
-        if infer:
-            return records_by_header(parsed)
+        """The records of all readable files: in the feed's columns, or with ``infer`` in all that they have.
+
+        Ids, dates and the feed's other text columns stay text even then, so that ``2023.10`` is not ``2023.1``.
+        """
+        texts = {field.name for field in as_struct(self.schema) if field.dataType == StringType()}
         # Deliveries are small and uneven. Rebalanced, they are stored in files of a good size.
-        return self.apply_schema(parsed, self.schema).hint("rebalance")
+        return self.file_format.read(spark, path, None if infer else self.schema, texts).hint("rebalance")
 
     def unpack(self, spark: SparkSession, data_dir: str) -> str:
         """Restore the feed's archived files to a scratch folder, and return the folder."""
         return unpack(read_archive(spark, data_dir, self.archive))
 
 
-ORDER_FEED = Feed("orders", "order_files", ORDER_SCHEMA, parse_json_files, records_by_header)
-PRODUCT_FEED = Feed("products", "product_files", PRODUCT_SCHEMA, parse_csv_files, records_by_position)
-CUSTOMER_FEED = Feed("customers", "customer_workbooks", CUSTOMER_SCHEMA, parse_workbooks, records_by_header)
-FEEDS = (ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED)
+class Feeds(NamedTuple):
+    """The three feeds of a shop."""
+
+    orders: Feed
+    products: Feed
+    customers: Feed
+
+
+def feeds_with(json_lines: bool = False, csv_escape: str = "\\", sheets: Sequence[str] = DEFAULT_SHEETS) -> Feeds:
+    """The feeds of a shop whose senders put one object on each line, escape quotes or name sheets as given."""
+    return Feeds(
+        Feed("orders", "order_files", ORDER_SCHEMA, JsonFormat(json_lines)),
+        Feed("products", "product_files", PRODUCT_SCHEMA, CsvFormat(csv_escape, by_position=True)),
+        Feed("customers", "customer_workbooks", CUSTOMER_SCHEMA, WorkbookFormat(tuple(sheets))),
+    )
+
+
+FEEDS = feeds_with()
+ORDER_FEED, PRODUCT_FEED, CUSTOMER_FEED = FEEDS
 
 
 def land(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
@@ -57,17 +73,16 @@ def land(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
 
 def describe_columns(table_name: str, table: DataFrame) -> DataFrame:
     """One row per column: its type, the table's rows, and how many of them have a value in it."""
-    columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name.lower()).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(quoted(name)).alias("n_filled"),
-        )
-        for name, data_type in table.dtypes
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    names, types = zip(*table.dtypes)
+    filled = ", ".join(f"count({quoted(name)})" for name in names)
+    counts = table.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled")
+    return counts.select("n_rows", F.posexplode("filled").alias("position", "n_filled")).select(
+        F.lit(table_name).alias("table_name"),
+        F.lower(F.get(F.lit(list(names)), "position")).alias("column_name"),
+        F.get(F.lit(list(types)), "position").alias("data_type"),
+        "n_rows",
+        "n_filled",
+    )
 
 
 def land_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:

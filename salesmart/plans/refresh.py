@@ -1,7 +1,8 @@
 """The whole refresh: three inputs in, seven tables out."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,18 @@ from pyspark.sql import functions as F
 from salesmart.functions import total
 from salesmart.operators.headers import lowercase_column_names
 from salesmart.operators.records import sortable_columns
-from salesmart.plans.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, customer_dimension, product_dimension
+from salesmart.plans.dimensions import (
+    CUSTOMER_DIMENSION,
+    PRODUCT_DIMENSION,
+    REQUIRED_OF_CUSTOMERS,
+    REQUIRED_OF_PRODUCTS,
+    customer_dimension,
+    product_dimension,
+)
 from salesmart.plans.fact import ORDER_FACT, stored_dimensions
-from salesmart.plans.landing import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED
+from salesmart.plans.landing import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feeds
 from salesmart.plans.orders import build_order_fact
+from salesmart.plans.run_log import RunLog
 from salesmart.plans.summary import PROFIT_SUMMARY, summarize_profit
 from salesmart.reports.profit import REPORTS, stack_reports
 from salesmart.session import side_by_side
@@ -22,36 +31,32 @@ from salesmart.storage import Warehouse
 log = logging.getLogger(__name__)
 
 TABLES = (*(feed.table for feed in FEEDS), CUSTOMER_DIMENSION, PRODUCT_DIMENSION, ORDER_FACT, PROFIT_SUMMARY)
-_PROFIT_COLUMNS = {ORDER_FACT: "profit", PROFIT_SUMMARY: "total_profit"}
+PROFIT_COLUMNS = {ORDER_FACT: "profit", PROFIT_SUMMARY: "total_profit"}
+
+# The table that each derived one is made of, and the columns without which a row of it is dropped.
+_SOURCES = {
+    CUSTOMER_DIMENSION: (CUSTOMER_FEED.table, REQUIRED_OF_CUSTOMERS),
+    PRODUCT_DIMENSION: (PRODUCT_FEED.table, REQUIRED_OF_PRODUCTS),
+    ORDER_FACT: (ORDER_FEED.table, ("order_id",)),
+    PROFIT_SUMMARY: (ORDER_FACT, ()),
+}
 
 
 def refresh(
-    warehouse: Warehouse, orders: DataFrame, products: DataFrame, customers: DataFrame, run_id: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    run_id: str | None = None,
+    logged: bool = False,
 ) -> None:
     """Replace the three raw tables, the two dimensions, the order fact and the profit aggregate.
 
     Each table is switched over only once it is complete, so a refresh that stopped can simply be started
     again. Give both attempts the same ``run_id``, and the second skips the tables that the first finished.
+    If ``logged``, every step that runs is entered in the warehouse's ``refresh_log``.
     """
-
-    def store(name: str, build: Callable[[], DataFrame], **layout: bool) -> DataFrame:
-        if run_id is not None and warehouse.written_by(name, run_id):
-            log.info("Keeping %s, which run %s has already written", name, run_id)
-            return warehouse.table(name)
-        return warehouse.replace(name, build(), run_id=run_id, **layout)
-
-    def land_and_refine(raw_name: str, rows: DataFrame, name: str, refine: Callable[[DataFrame], DataFrame]) -> None:
-        landed = store(raw_name, lambda: rows)
-        store(name, lambda: refine(landed))
-
-    side_by_side(
-        warehouse.spark,
-        lambda: store(ORDER_FEED.table, lambda: orders),
-        lambda: land_and_refine(PRODUCT_FEED.table, products, PRODUCT_DIMENSION, product_dimension),
-        lambda: land_and_refine(CUSTOMER_FEED.table, customers, CUSTOMER_DIMENSION, customer_dimension),
-    )
-    fact = store(ORDER_FACT, lambda: _fact_of_landed_orders(warehouse), by_year=True)
-    store(PROFIT_SUMMARY, lambda: summarize_profit(fact), by_year=True, keep_schema=True)
+    _refresh(warehouse, [lambda: orders, lambda: products, lambda: customers], run_id, logged)
 
 
 def refresh_from_files(
@@ -59,17 +64,19 @@ def refresh_from_files(
     orders_path: str,
     products_path: str,
     customers_path: str,
+    feeds: Feeds = FEEDS,
     infer: bool = False,
     run_id: str | None = None,
+    logged: bool = False,
 ) -> None:
-    """:func:`refresh` from JSON orders, CSV products and customer workbooks, each a file or a folder.
+    """:func:`refresh` from JSON orders, CSV products and customer workbooks, each a file of any size or a folder.
 
-    With ``infer``, the raw tables and the dimensions keep every column that the files have.
+    ``feeds`` says how they are read; see :func:`salesmart.plans.landing.feeds_with`. The tables get the warehouse's
+    format. With ``infer``, the raw tables and the dimensions keep every column that the files have.
     """
-    spark = warehouse.spark
-    paths = {ORDER_FEED: orders_path, PRODUCT_FEED: products_path, CUSTOMER_FEED: customers_path}
-    inputs = side_by_side(spark, *[partial(feed.read, spark, path, infer) for feed, path in paths.items()])
-    refresh(warehouse, *inputs, run_id=run_id)
+    paths = (orders_path, products_path, customers_path)
+    readers = [partial(feed.read, warehouse.spark, path, infer) for feed, path in zip(feeds, paths)]
+    _refresh(warehouse, readers, run_id, logged)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -78,7 +85,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         warehouse.table(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            total(_PROFIT_COLUMNS.get(name, F.lit(None))).alias("total_profit"),
+            total(PROFIT_COLUMNS.get(name, F.lit(None))).alias("total_profit"),
         )
         for name in TABLES
     ]
@@ -94,6 +101,31 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports({report.name: spark.sql(report.sql(fact)) for report in REPORTS})
 
 
+def _refresh(warehouse: Warehouse, inputs: Sequence[Callable[[], DataFrame]], run_id: str | None, logged: bool) -> None:
+    run_log = RunLog(warehouse) if logged else None
+
+    def store(name: str, build: Callable[[], DataFrame], **layout: object) -> DataFrame:
+        if run_id is not None and warehouse.written_by(name, run_id):
+            log.info("Keeping %s, which run %s has already written", name, run_id)
+            return warehouse.table(name)
+        with run_log.step(name, *_SOURCES.get(name, (name,))) if run_log else nullcontext():
+            return warehouse.replace(name, build(), run_id=run_id, **layout)
+
+    def land_and_refine(read: Callable[[], DataFrame], name: str, refine: Callable[[DataFrame], DataFrame]) -> None:
+        landed = store(_SOURCES[name][0], read)
+        store(name, lambda: refine(landed))
+
+    orders, products, customers = inputs
+    side_by_side(
+        warehouse.spark,
+        lambda: store(ORDER_FEED.table, orders),
+        lambda: land_and_refine(products, PRODUCT_DIMENSION, product_dimension),
+        lambda: land_and_refine(customers, CUSTOMER_DIMENSION, customer_dimension),
+    )
+    fact = store(ORDER_FACT, lambda: _fact_of_landed_orders(warehouse), partition_by=["year"])
+    store(PROFIT_SUMMARY, lambda: summarize_profit(fact), partition_by=["year"], keep_schema=True)
+
+
 def _fact_of_landed_orders(warehouse: Warehouse) -> DataFrame:
     """Files may lack or reuse a ``row_id``, so the other columns settle which line comes first."""
     orders = lowercase_column_names(warehouse.table(ORDER_FEED.table))

@@ -52,7 +52,7 @@ def sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order lines, stored as a table partitioned by the year of their order date."""
     lines = read_table(spark, data_dir, "raw_orders").withColumn("year", F.year(parse_day_first("order_date")))
-    return Warehouse.scratch(spark).replace(ORDER_FEED.table, lines, by_year=True)
+    return Warehouse.scratch(spark).replace(ORDER_FEED.table, lines, partition_by=["year"])
 
 
 def sink_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:

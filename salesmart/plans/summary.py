@@ -21,7 +21,7 @@ def summarize_profit(fact: DataFrame) -> DataFrame:
 def store_profit_summary(warehouse: Warehouse) -> DataFrame:
     """Rebuild the aggregate from the stored fact. Others build on its columns, so these may not change."""
     summary = summarize_profit(warehouse.table(ORDER_FACT))
-    stored = warehouse.replace(PROFIT_SUMMARY, summary, by_year=True, keep_schema=True)
+    stored = warehouse.replace(PROFIT_SUMMARY, summary, partition_by=["year"], keep_schema=True)
     return stored.select(summary.columns)
 
 

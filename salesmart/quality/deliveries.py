@@ -10,7 +10,7 @@ from salesmart.operators.lookup import balanced_join
 from salesmart.operators.records import stack_labelled
 from salesmart.plans.landing import FEEDS, Feed
 from salesmart.sources.archives import read_archive
-from salesmart.sources.files import UNREADABLE
+from salesmart.sources.files import UNREADABLE, in_pieces
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 
@@ -20,18 +20,17 @@ Deliveries = Mapping[Feed, DataFrame]
 
 
 def check_files(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
-    """Each file's status and number of records. Unreadable ones are stored whole in ``quarantined_files``."""
-    counted = _parsed(deliveries).withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)).cast("long"))
-    checked = materialize(counted.drop("headers", "records"))
-    unreadable = checked.where(F.col("status").isin(*UNREADABLE)).withColumnRenamed("rejected", "content")
-    warehouse.replace(QUARANTINED_FILES, unreadable.drop("n_records"))
-    return checked.drop("rejected")
+    """Each file's status and number of records. Unreadable ones are copied to ``quarantined_files``, in pieces."""
+    checked = materialize(_examined(deliveries).drop("headers", "kinds", "layout", "is_hidden"))
+    unreadable = checked.where(F.col("status").isin(*UNREADABLE))
+    warehouse.replace(QUARANTINED_FILES, in_pieces(unreadable.drop("n_records")))
+    return checked.select("source_table", "file_name", "status", "n_records")
 
 
 def header_spellings(deliveries: Deliveries) -> DataFrame:
     """Every spelling of a header in the readable files, with its column name and the number of files that use it."""
     headers = F.explode_outer(F.array_distinct("headers")).alias("raw_header")
-    spellings = _parsed(deliveries).select("source_table", headers).dropna()
+    spellings = _examined(deliveries).select("source_table", headers).dropna()
     return spellings.groupBy("source_table", "raw_header").agg(
         clean_header("raw_header").alias("clean_header"),
         F.lower(clean_header("raw_header")).alias("lower_header"),
@@ -75,5 +74,6 @@ def _archived(spark: SparkSession, data_dir: str) -> Deliveries:
     return {feed: read_archive(spark, data_dir, feed.archive) for feed in FEEDS}
 
 
-def _parsed(deliveries: Deliveries) -> DataFrame:
-    return stack_labelled({feed.archive: feed.parse(files) for feed, files in deliveries.items()}, "source_table")
+def _examined(deliveries: Deliveries) -> DataFrame:
+    examined = {feed.archive: feed.file_format.examine(files) for feed, files in deliveries.items()}
+    return stack_labelled(examined, "source_table")

@@ -1,6 +1,13 @@
 """Where data comes from: raw Parquet tables, and delivered JSON, CSV and workbook files."""
 
-from salesmart.sources.readers import read_bulk_csv, read_bulk_json, read_csv, read_json, read_workbooks
+import sys
+
+from pyspark import cloudpickle
+
+from salesmart.sources.readers import read_csv, read_json, read_workbooks
 from salesmart.sources.tables import read_table, stream_table
 
-__all__ = ["read_bulk_csv", "read_bulk_json", "read_csv", "read_json", "read_table", "read_workbooks", "stream_table"]
+__all__ = ["read_csv", "read_json", "read_table", "read_workbooks", "stream_table"]
+
+# Tasks are sent this package's code with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,6 @@
 """Archives: Parquet tables that keep many small delivered files, one per row."""
 
 import posixpath
-import sys
 import textwrap
 import uuid
 from collections.abc import Iterator
@@ -9,19 +8,15 @@ from functools import cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.sizing import spread_if_few
+from salesmart.sources.files import locate
 from salesmart.sources.tables import read_table
 from salesmart.storage.folders import make_folder
 from salesmart.storage.scratch import scratch_path
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # File systems limit the length of a name, so the beginning of a longer one goes into the names of folders.
 _LONGEST_NAME = 200
 
@@ -51,14 +46,13 @@ def archived_name(unpacked_path: str) -> Column:
 
 
 def _unpacked_path(name: str) -> str:
-    # Spark overlooks files whose names begin with a dot or an underscore, or end in "._COPYING_".
-    *beginning, end = textwrap.wrap(quote(name, safe="").replace("._", ".%5F"), _LONGEST_NAME) or [""]
+    # By how a name begins or by what follows a dot, Spark would overlook a file or take it to be compressed.
+    *beginning, end = textwrap.wrap(quote(name, safe="").replace(".", "%2E"), _LONGEST_NAME) or [""]
     return posixpath.join(*[f"name-{part}" for part in beginning], f"file-{end}")
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Hadoop's s3a is s3 to Arrow.
-    system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    system, root = locate(folder)
     create_once = cache(system.create_dir)
     # A file gets its name only once it is whole, so a task that is lost and run again leaves no fragment.
     unfinished = f"{root}/.{uuid.uuid4().hex}"

@@ -1,37 +1,157 @@
-"""CSV deliveries: a header, then records that end in LF or CRLF.
+"""CSV deliveries, read by Spark's CSV source."""
 
-A field in double quotes may hold commas and line breaks, and inside it a backslash escapes a quote or a
-backslash.
-"""
+import codecs
+import csv
+import io
+import re
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.sources.files import computed_once, fault_unless, parsed_files, text_of
+from salesmart.operators.lookup import lookup
+from salesmart.sources import schemas
+from salesmart.sources.files import (
+    CHUNK_BYTES,
+    MALFORMED,
+    UNREADABLE,
+    Contents,
+    Opener,
+    Paths,
+    UnreadableFile,
+    examine_files,
+    is_from,
+    list_files,
+    scan,
+)
+from salesmart.storage.scratch import materialize
 
-# All repetitions are possessive, so that matching takes linear time and no stack, however long a field is.
-_QUOTED = r'"(?:[^"\\]++|\\(?s:.))*+"'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:{_QUOTED}|(?!")){_BARE}'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_LINE_END = r"\r?\n"
+_RETURN_AT_FIELD_END = re.compile(b'\r[",\r]')
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Parse CSV files. Blank lines are skipped, empty fields are null, and a quote left open is a fault."""
-    text = text_of("content")
-    lines = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:{_LINE_END}|\z)"))
-    files = computed_once(files, "lines", F.array_remove(lines, ""))
+@dataclass(frozen=True)
+class CsvFormat:
+    """A header, then records that end in LF or CRLF. Blank lines are skipped, and empty fields are null.
 
-    well_formed = text.rlike(rf"^{_RECORD}(?:{_LINE_END}{_RECORD})*+\z")
-    body = F.filter("lines", lambda _, number: number > 0)
-    records = F.transform(body, lambda line: F.transform(_fields(line), lambda field: F.when(field != "", field)))
-    return parsed_files(files, fault_unless(well_formed), _fields(F.get("lines", 0)), records)
+    A field in double quotes may hold commas and line breaks. Inside it, ``escape`` goes before a quote or itself, so
+    give the quote as the escape for files that double their quotes. A file that leaves a quote open is malformed.
+    With ``by_position``, fields fill a given schema in order, whatever the header says.
+    """
 
+    escape: str = "\\"
+    by_position: bool = False
 
-def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquoted)
+    def examine(self, files: DataFrame) -> DataFrame:
+        """Each file with its status, its number of records and its headers."""
+        return examine_files(files, partial(_contents, self.escape))
 
+    def read(
+        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
+    ) -> DataFrame:
+        """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
+        examined = self.examine(list_files(spark, paths))
+        if schema is not None and self.by_position:
+            schema = schemas.as_struct(schema)
+            return schemas.columns_by_position(self._scan(paths, examined, len(schema)), schema)
+        examined = materialize(examined)
+        fields, named = self._scan(paths, examined, 1), schemas.with_names(examined.select("file_id", "headers"))
+        records = fields.selectExpr("file_id", "array(* EXCEPT (file_id)) AS record")
+        schema = _infer_schema(records, named, texts) if schema is None else schemas.as_struct(schema)
+        return schemas.columns_by_header(lookup(records, schemas.with_positions(named, schema), "file_id"), schema)
 
-def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\\(["\\])|^"|"\z', "$1")).otherwise(field)
+    def _scan(self, paths: Paths, examined: DataFrame, least_width: int) -> DataFrame:
+        """The readable files' fields as text, as many as the longest header has."""
+        is_readable, quirks = ~F.col("status").isin(*UNREADABLE), ["layout.line_end", "layout.starts_blank"]
+        is_usual = is_readable & F.col(quirks[0]).isNull() & ~F.col(quirks[1])
+        groups = examined.groupBy(is_readable.alias("is_readable"), *quirks).agg(
+            F.collect_list(F.when(~is_usual, F.col("file_id"))).alias("unusual"),
+            F.max(F.size("headers")).alias("width"),
+            F.max("layout.most_fields").alias("most_fields"),
+        )
+        groups = groups.collect()
+        width = max([least_width, *[group.width or 0 for group in groups]])
+        fields = StructType([StructField(f"_{i}", StringType()) for i in range(width)])
+        most_fields = max([width, *[group.most_fields or 0 for group in groups]])
+        options = {"header": True, "multiLine": True, "escape": self.escape, "maxColumns": most_fields}
+
+        def read(files: Column, line_end: str | None = None, starts_blank: bool = False) -> DataFrame:
+            records = scan(examined.sparkSession, paths, "csv", fields, lineSep=line_end or "\n", **options)
+            records = records.where(files) if line_end else _without_returns(records.where(files), fields.names)
+            return _without_first(records) if starts_blank else records
+
+        usual = read(~is_from([file for group in groups for file in group.unusual]))
+        others = [group for group in groups if group.is_readable and group.unusual]
+        return reduce(DataFrame.union, [read(is_from(g.unusual), g.line_end, g.starts_blank) for g in others], usual)
+
+
+def _without_returns(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Records that were cut at LF, without the CR that may have gone before it. A blank line is just that CR."""
+    trimmed = [f"nullif(trim(TRAILING '\\r' FROM {name}), '') AS {name}" for name in fields]
+    return records.where(~F.col(fields[0]).eqNullSafe("\r")).selectExpr(*trimmed, "file_id")
+
+
+def _without_first(records: DataFrame) -> DataFrame:
+    """Records without each file's first, which is the header where Spark took a blank line for that."""
+    numbered = materialize(records.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("file_id").agg(F.min("serial").alias("serial"))
+    return numbered.join(firsts, "serial", "left_anti").drop("serial")
+
+
+def _infer_schema(records: DataFrame, named: DataFrame, texts: Collection[str]) -> StructType:
+    """Every value is examined. A header counts even in a file without records."""
+    cells = records.select("file_id", F.posexplode_outer("record").alias("position", "text"))
+    kinds = cells.select("file_id", "position", schemas.kind_of_text(F.col("text")).alias("kind")).distinct()
+    headers = named.select("file_id", F.posexplode("names").alias("position", "name"))
+    return schemas.infer_schema(headers.join(kinds, ["file_id", "position"], "left"), texts)
+
+
+def _contents(escape: str, open_file: Opener) -> Contents:
+    """Count a file's records with its quoted fields blanked out, which shows whether the last of them is closed."""
+    inside = '[^"]++|""' if escape == '"' else f'[^"{re.escape(escape)}]++|{re.escape(escape)}.'
+    quoted_field = re.compile(rf'"(?<![^,\n]")(?:{inside})*+"?'.encode(), re.DOTALL)
+    n_lines, most_commas, is_open, line_ends, may_end_in_return = 0, 0, False, set(), False
+    with open_file() as stream:
+        for chunk in _whole_lines(stream):
+            unquoted = quoted_field.sub(b"-", b'"' + chunk if is_open else chunk)
+            *lines, unfinished = unquoted.split(b"\n")
+            n_lines += len(lines) - lines.count(b"") - lines.count(b"\r")
+            most_commas = max(most_commas, most_commas * is_open + unquoted.count(b","))
+            n_returns = unquoted.count(b"\r\n")
+            line_ends |= {end for end, n in (("\r\n", n_returns), ("\n", len(lines) - n_returns)) if n}
+            may_end_in_return = may_end_in_return or bool(_RETURN_AT_FIELD_END.search(chunk))
+            is_open = bool(unfinished)
+    if is_open:
+        raise UnreadableFile(MALFORMED)
+    # Spark cuts records at one kind of line end. Cutting at LF serves for both, unless a value ends in a CR.
+    line_end = line_ends.pop() if may_end_in_return and len(line_ends) == 1 else None
+    header, starts_blank = _header(escape, line_end or "\n", open_file)
+    return Contents(max(n_lines - 1, 0), header, layout=(most_commas + 1, line_end, starts_blank))
+
+
+def _whole_lines(stream: BinaryIO) -> Iterator[bytes]:
+    """A file in chunks that end with a line. An unended last line ends like the one before it."""
+    rest, line_end = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), b"\n"
+    while more := stream.read(max(CHUNK_BYTES, len(rest))):
+        lines, line_break, rest = (rest + more).rpartition(b"\n")
+        if line_break:
+            line_end = b"\r\n" if lines.endswith(b"\r") else b"\n"
+            yield lines + line_break
+    yield rest + line_end
+
+
+def _header(escape: str, line_end: str, open_file: Opener) -> tuple[list[str], bool]:
+    """A file's header, and whether a blank line goes before it that isn't empty when cut at ``line_end``."""
+    dialect = {} if escape == '"' else {"doublequote": False, "escapechar": escape}
+    with io.TextIOWrapper(open_file(), "utf-8", errors="replace", newline="") as text:
+        starts_blank = False
+        while (line := text.readline()).removeprefix("\ufeff") in ("\n", "\r\n"):
+            starts_blank |= line != line_end
+        try:
+            return next(csv.reader(chain([line.removeprefix("\ufeff")], text), **dialect), []), starts_blank
+        except csv.Error as error:
+            raise UnreadableFile(MALFORMED) from error

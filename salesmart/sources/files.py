@@ -1,77 +1,205 @@
-"""Delivered files as rows, and the one shape into which every format is parsed.
+"""Listing delivered files, and examining each before its records are read.
 
-Senders spell and order their headers as they like, and now and then a file is broken. Spark's JSON and
-CSV readers assume one layout per folder and can't reject a file as a whole, so deliveries are parsed
-file by file. None of the formats can be split within a file, so this costs no parallelism.
+Senders spell and order their headers as they like, and now and then a file is broken. Spark's JSON and CSV sources
+assume one layout and can't reject a file as a whole. So tasks first stream through the files and report one small
+row for each, and Spark's sources are then told which headers there are and which files to pass over.
 
-A frame of *files* has ``file_name`` and binary ``content``. A frame of *parsed files* has:
+A frame of *files* has ``file_name``, and a ``path`` or, in an archive, the binary ``content``. Examining adds:
 
-* ``file_name``
 * ``status``: one of the constants below
-* ``headers``: the file's headers as written
-* ``records``: its records, each an array of texts in the order of ``headers``
-* ``rejected``: the content of a file that could not be read, else null
-
-``headers`` and ``records`` are null for a file that could not be read.
+* ``n_records``: 0 unless the status is ``ok``
+* ``headers``: the headers of a readable file, as written
+* ``kinds``: for JSON, each ``path`` of keys at which a value lies, if asked for with the value's ``kind``
+* ``layout``: for CSV, what Spark's source must be told about the file
 """
 
+import posixpath
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import partial
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from salesmart.operators.sizing import spread_if_few
-from salesmart.storage.folders import make_folder
+from salesmart.storage.folders import make_folder, modification_times
 
 OK = "ok"
 NO_RECORDS = "no_records"
 EMPTY = "empty"
 MALFORMED = "malformed"
 NO_SHEET = "no_sheet"
-UNREADABLE = (EMPTY, MALFORMED, NO_SHEET)
+# Spark reads no file whose name, or whose folder's, begins with a dot or an underscore, or that is being copied.
+HIDDEN = "hidden"
+UNREADABLE = (EMPTY, MALFORMED, NO_SHEET, HIDDEN)
+
+CHUNK_BYTES = 2**20
 
-BYTE_ORDER_MARK = "\ufeff"
+# A file, a folder or a glob pattern, or several.
+Paths = str | list[str]
+# Opens a file anew at each call.
+Opener = Callable[[], BinaryIO]
 
+_HIDDEN_NAME = re.compile(r"/\.|/_[^/=]*(/|$)|\._COPYING_(/|$)")
+_COMPRESSED = (".gz", ".bz2", ".zst")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TEXTS = pa.list_(pa.string())
+_FINDINGS = pa.schema(
+    {
+        "status": pa.string(),
+        "n_records": pa.int64(),
+        "headers": _TEXTS,
+        "kinds": pa.list_(pa.struct({"path": _TEXTS, "kind": pa.string()})),
+        "layout": pa.struct({"most_fields": pa.int64(), "line_end": pa.string(), "starts_blank": pa.bool_()}),
+    }
+)
+
+
+class Contents(NamedTuple):
+    """What a readable file was found to hold."""
+
+    n_records: int
+    headers: Sequence[str | None]
+    kinds: Sequence[tuple[Sequence[str | None], str | None]] = ()
+    layout: tuple[int, str | None, bool] | None = None
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path``: a file, a folder or a glob pattern. Spark passes over those of zero length."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return spread_if_few(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"))
+class UnreadableFile(Exception):
+    """A file's content is at fault, in the way that the status in the first argument says."""
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The files that Spark's sources would read, which leaves out empty and hidden ones, each with a ``file_id``."""
+    files = spark.read.load(paths, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", file_id(files))
+
+
+def list_all_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file at ``path``, and whether it ``is_hidden`` from Spark's sources."""
+    roots = list(modification_times(spark, path))
+    if not roots:
+        raise FileNotFoundError(f"Nothing lies at {path}")
+    listed = spark.createDataFrame(pa.table({"root": roots})).mapInArrow(_walk, "path string, is_hidden boolean")
+    files = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "*")
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream, each named by its path within the folder.
+    """:func:`list_files` as a stream of those that arrive in ``folder``, each named by its path within the folder.
 
-    ``options`` such as ``maxBytesPerTrigger`` go to Spark.
+    ``options`` such as ``maxFilesPerTrigger`` go to Spark.
     """
     folder = make_folder(spark, folder)
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
-    return files.select(F.substr("path", F.lit(len(folder) + 2)).alias("file_name"), "content")
+    return files.select(F.substr("path", F.lit(len(folder) + 2)).alias("file_name"), "path", file_id(files))
+
 
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
-def text_of(content: str) -> Column:
-    """A file's UTF-8 content as text, without a byte-order mark."""
-    return F.ltrim(F.col(content).cast("string"), F.lit(BYTE_ORDER_MARK))
 
+def file_id(scanned: DataFrame) -> Column:
+    """A number for the file that a row was read from, the same in every source."""
+    return F.xxhash64(scanned.metadataColumn("_metadata")["file_path"]).alias("file_id")
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that Spark does not copy its expression into every later filter."""
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
+def scan(spark: SparkSession, paths: Paths, source: str, schema: StructType, **options: object) -> DataFrame:
+    """Read files with one of Spark's sources, into the columns of ``schema`` and, last, the ``file_id``."""
+    records = spark.read.load(paths, source, schema, recursiveFileLookup=True, **options)
+    return records.select("*", file_id(records))
 
-def parsed_files(files: DataFrame, fault: Column, headers: Column, records: Column) -> DataFrame:
-    """Assemble parsed files. ``fault`` is the status of an unreadable file and null for any other."""
-    readable = fault.isNull()
-    return files.select(
-        "file_name",
-        F.coalesce(fault, F.when(F.size(records) > 0, OK).otherwise(NO_RECORDS)).alias("status"),
-        F.when(readable, headers).alias("headers"),
-        F.when(readable, records).alias("records"),
-        F.when(~readable, F.col("content")).alias("rejected"),
-    )
 
+def is_from(file_ids: Collection[int]) -> Column:
+    """A filter on a :func:`scan` by the files that records come from.
 
-def fault_unless(well_formed: Column) -> Column:
-    """The fault of a text file: it is empty, or else not ``well_formed``."""
-    is_empty = F.coalesce(F.length("content"), F.lit(0)) == 0
-    return F.when(is_empty, EMPTY).when(well_formed, None).otherwise(MALFORMED)
+    The ids become part of the plan, beside Spark's own list of all files, from which it takes those that fail the
+    filter. So they aren't opened, and no record has to be joined to its file.
+    """
+    return F.expr(f"file_id IN ({', '.join(map(str, file_ids))})") if file_ids else F.lit(False)
+
+
+def examine_files(files: DataFrame, examine: Callable[[Opener], Contents]) -> DataFrame:
+    """Add what ``examine`` finds to each of the files. Only the unreadable ones of an archive keep their content."""
+    schema = StructType([*files.schema, *from_arrow_schema(_FINDINGS)])
+    return files.mapInArrow(partial(_examine_batches, examine), schema)
+
+
+def opener(file: dict) -> Opener:
+    """How to open one row of a frame of files. Like Spark, this decompresses a file whose name calls for it."""
+    if file.get("path") is None:
+        return partial(pa.BufferReader, file["content"] or b"")
+    system, path = locate(file["path"])
+    return partial(system.open_input_stream if path.endswith(_COMPRESSED) else system.open_input_file, path)
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """A path as Hadoop spells it, as one of Arrow's file systems and the path within that."""
+    # Hadoop's s3a is s3 to Arrow.
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch of files, converted one at a time."""
+    return (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
+
+
+def in_pieces(files: DataFrame, piece_bytes: int = 16 * CHUNK_BYTES) -> DataFrame:
+    """Each of the files with its ``content``, in one row per ``piece``, so that no row is as large as a file."""
+    schema = StructType([*files.drop("content").schema]).add("piece", "long").add("content", "binary")
+    return files.mapInArrow(partial(_read_pieces, piece_bytes), schema)
+
+
+def _examine_batches(
+    examine: Callable[[Opener], Contents], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        examined = [file | _findings(file, examine) for file in rows_of(batch)]
+        yield pa.RecordBatch.from_pylist(examined, pa.unify_schemas([batch.schema, _FINDINGS]))
+
+
+def _findings(file: dict, examine: Callable[[Opener], Contents]) -> dict:
+    open_file = opener(file)
+    try:
+        with open_file() as stream:
+            if not stream.read(1):
+                raise UnreadableFile(EMPTY)
+        if file.get("is_hidden"):
+            raise UnreadableFile(HIDDEN)
+        contents = examine(open_file)
+    except UnreadableFile as fault:
+        return {"status": fault.args[0], "n_records": 0}
+    except OSError as error:
+        # Arrow reports damaged compressed data like a failure of the storage, which must fail the task instead.
+        if not re.search("inflate|compress", str(error)):
+            raise
+        return {"status": MALFORMED, "n_records": 0}
+    return {"status": OK if contents.n_records else NO_RECORDS, "content": None, **contents._asdict()}
+
+
+def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for root in (root for batch in batches for root in batch["root"].to_pylist()):
+        system, top = locate(root)
+        entry = system.get_file_info(top)
+        entries = [entry] if entry.is_file else system.get_file_info(FileSelector(top, recursive=True))
+        endings = [found.path.removeprefix(top) for found in entries if found.is_file]
+        hidden = [bool(_HIDDEN_NAME.search(ending or f"/{posixpath.basename(top)}")) for ending in endings]
+        if endings:
+            yield pa.record_batch({"path": [root + ending for ending in endings], "is_hidden": hidden})
+
+
+def _read_pieces(piece_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        others = [field for field in batch.schema if field.name != "content"]
+        schema = pa.schema([*others, ("piece", pa.int64()), ("content", pa.binary())])
+        for file in rows_of(batch):
+            with opener(file)() as stream:
+                piece, content = 0, stream.read(piece_bytes) or file.get("content", b"")
+                while content or not piece:
+                    yield pa.RecordBatch.from_pylist([file | {"piece": piece, "content": content}], schema)
+                    piece, content = piece + 1, stream.read(piece_bytes)

@@ -1,33 +1,258 @@
-"""JSON deliveries: one document per file, either an object or an array of objects."""
+"""JSON deliveries, read by Spark's JSON source with JSON's own types."""
 
-from pyspark.sql import Column, DataFrame
+import io
+import json
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
+from typing import TextIO
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesmart.functions import finite
+from salesmart.operators.headers import header_to_name
+from salesmart.sources import schemas
+from salesmart.sources.files import (
+    CHUNK_BYTES,
+    MALFORMED,
+    UNREADABLE,
+    Contents,
+    Opener,
+    Paths,
+    UnreadableFile,
+    examine_files,
+    is_from,
+    list_files,
+    scan,
+)
+from salesmart.storage.scratch import scratch_path
+
+# The keys that lead to a value, among which None stands for an array's elements, and the value's kind.
+Field = tuple[tuple[str | None, ...], str | None]
+
+_OBJECT, _ARRAY = "object", "array"
+_BLANKS = " \t\r\n"
+_NEXT_SIGN = re.compile(f"[^{_BLANKS}]")
+# An error this close to the end of what has been read may only mean that a value goes on.
+_LONGEST_TOKEN = 16
+_STRICT = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "\0"}
+
+
+class _LongWhole(int):
+    """A whole number that a double might not hold."""
+
+
+_KINDS = {
+    str: schemas.TEXT,
+    bool: schemas.BOOLEAN,
+    int: schemas.WHOLE,
+    _LongWhole: schemas.LONG_WHOLE,
+    float: schemas.FRACTION,
+    dict: _OBJECT,
+    list: _ARRAY,
+    type(None): None,
+}
+
+
+@dataclass(frozen=True)
+class JsonFormat:
+    """Files of one object or one array of objects each, or if ``line_delimited`` of one object per line.
+
+    Under an inferred schema strings stay text, objects become structs and lists arrays. Values are kept as their
+    JSON text where kinds are mixed, or where a number has more digits than a double or a 64-bit integer holds.
+    """
+
+    line_delimited: bool = False
+
+    def examine(self, files: DataFrame) -> DataFrame:
+        """Each file with its status, its number of objects, and as headers the keys of all of them."""
+        return examine_files(files, partial(_contents, self.line_delimited, False))
+
+    def read(
+        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
+    ) -> DataFrame:
+        """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
+        records, columns = self._scan(spark, paths, schema, texts)
+        return records.select(*columns)
+
+    def read_with_file_ids(self, spark: SparkSession, paths: Paths, schema: T.StructType | str) -> DataFrame:
+        """:meth:`read`, with each record's ``file_id``."""
+        records, columns = self._scan(spark, paths, schema, ())
+        return records.select("file_id", *columns)
+
+    def _scan(
+        self, spark: SparkSession, paths: Paths, schema: schemas.Schema, texts: Collection[str]
+    ) -> tuple[DataFrame, list[Column]]:
+        """Read every spelling of a column's key as a field of its own. The column is the first that has a value."""
+        examined = examine_files(list_files(spark, paths), partial(_contents, self.line_delimited, schema is None))
+        fields, unreadable = _fields_by_column(examined)
+        schema = _infer_schema(fields, texts) if schema is None else schemas.as_struct(schema)
+        spelled, columns = T.StructType(), []
+        for column in schema:
+            values = []
+            for key in sorted({path[0] for path, _ in fields[column.name.lower()]}):
+                value = F.col(f"_{len(spelled)}")
+                values.append(finite(value) if isinstance(column.dataType, T.DoubleType) else value)
+                spelled.add(key, column.dataType)
+            columns.append(F.coalesce(*values, F.lit(None).cast(column.dataType)).alias(column.name))
+
+        def read(session: SparkSession) -> DataFrame:
+            records = scan(session, paths, "json", spelled, multiLine=not self.line_delimited, **_STRICT)
+            return records.toDF(*[f"_{i}" for i in range(len(spelled))], "file_id").where(~is_from(unreadable))
+
+        if len({key.lower() for key in spelled.names}) == len(spelled):
+            return read(spark), columns
+        # Keys that differ only in case take a session that tells them apart, which the caller's must not become.
+        exact, stored = spark.newSession(), scratch_path(spark, "records")
+        exact.conf.set("spark.sql.caseSensitive", "true")
+        read(exact).write.parquet(stored)
+        return spark.read.parquet(stored), columns
+
+
+def _fields_by_column(examined: DataFrame) -> tuple[dict[str, list[Field]], list[int]]:
+    """The files' fields by the lower-case name of their column, in the usual order, and the unreadable files."""
+    unreadable = F.when(F.col("status").isin(*UNREADABLE), F.col("file_id")).alias("unreadable")
+    listed = examined.select(unreadable, F.posexplode_outer("kinds").alias("position", "field"))
+    rows = listed.groupBy("unreadable", "field").agg(F.avg("position").alias("position")).collect()
+    fields = defaultdict(list)
+    for row in sorted((row for row in rows if row.field), key=lambda row: (row.position, str(row.field))):
+        fields[_column_name(row.field.path[0]).lower()].append((tuple(row.field.path), row.field.kind))
+    return fields, [row.unreadable for row in rows if row.unreadable is not None]
+
+
+def _column_name(key: str) -> str:
+    return header_to_name(key) or "_c0"
+
+
+def _infer_schema(fields: dict[str, list[Field]], texts: Collection[str]) -> T.StructType:
+    schema = T.StructType()
+    for name, of_column in fields.items():
+        data_type = T.StringType() if name in texts else _type_of([(path[1:], kind) for path, kind in of_column])
+        schema.add(min(_column_name(path[0]) for path, _ in of_column), data_type)
+    return schema
+
+
+def _type_of(fields: Iterable[Field]) -> T.DataType:
+    """The type of a value, from its own kinds and those within it. No table holds a struct without distinct names."""
+    kinds, inner = set(), defaultdict(list)
+    for path, kind in fields:
+        if path:
+            inner[path[0]].append((path[1:], kind))
+        elif kind:
+            kinds.add(kind)
+    if kinds == {_ARRAY}:
+        return T.ArrayType(_type_of(inner[None]))
+    if kinds == {_OBJECT} and 0 < len(inner) == len({key.lower() for key in inner}):
+        return T.StructType([T.StructField(key, _type_of(within)) for key, within in sorted(inner.items())])
+    return schemas.type_for(kinds)
+
+
+def _contents(line_delimited: bool, typed: bool, open_file: Opener) -> Contents:
+    """Check a file one object at a time, and find its keys and, if ``typed``, the kinds of all its values."""
+    exact_numbers = {"parse_int": _whole_number, "parse_float": _fraction} if typed else {}
+    decoder = json.JSONDecoder(parse_constant=_refuse, **exact_numbers)
+    n_records, keys, fields = 0, {}, _Fields()
+    with io.TextIOWrapper(open_file(), "utf-8-sig") as text:
+        try:
+            for record in _lines(text, decoder) if line_delimited else _Document(text, decoder).values():
+                if not isinstance(record, dict):
+                    _refuse(type(record).__name__)
+                n_records += 1
+                keys |= record
+                if typed:
+                    fields.add_within(record, ())
+        except (ValueError, ArithmeticError, RecursionError) as error:
+            raise UnreadableFile(MALFORMED) from error
+    return Contents(n_records, list(keys), list(fields.found) if typed else [([key], None) for key in keys])
+
+
+def _refuse(found: str) -> None:
+    raise ValueError(f"Unexpected {found}")
+
+
+def _whole_number(digits: str) -> int | str:
+    number = int(digits)
+    kind = schemas.kind_of_whole(number)
+    return number if kind == schemas.WHOLE else _LongWhole(number) if kind == schemas.LONG_WHOLE else digits
+
+
+def _fraction(digits: str) -> float | str:
+    number = float(digits)
+    return number if repr(number) == digits or Decimal(repr(number)) == Decimal(digits) else digits
+
+
+def _lines(text: TextIO, decoder: json.JSONDecoder) -> Iterator[object]:
+    return (decoder.decode(line) for line in text if line.strip(_BLANKS))
+
+
+class _Fields:
+    """The distinct fields of many values, in the order of their first appearance."""
+
+    def __init__(self):
+        self.found: dict[Field, None] = {}
+        self._layouts = set()
+
+    def add_within(self, value: dict | list, path: tuple) -> None:
+        is_object = isinstance(value, dict)
+        types = tuple(map(type, value.values())) if is_object else tuple(set(map(type, value)))
+        keys = tuple(value) if is_object else (None,) * len(types)
+        if (path, keys, types) not in self._layouts:
+            self._layouts.add((path, keys, types))
+            self.found |= {((*path, key), _KINDS[found]): None for key, found in zip(keys, types)}
+        if dict in types or list in types:
+            for key, inner in value.items() if is_object else ((None, element) for element in value):
+                if isinstance(inner, (dict, list)):
+                    self.add_within(inner, (*path, key))
+
 
-from salesmart.sources.files import computed_once, fault_unless, parsed_files, text_of
+class _Document:
+    """Hands a document to Python's decoder an element at a time. Unlike Spark, this notices text after its end."""
 
-_ENVELOPE = "documents array<array<map<string, string>>>, whole boolean"
+    def __init__(self, text: TextIO, decoder: json.JSONDecoder):
+        self._text, self._decoder, self._buffer, self._at = text, decoder, "", 0
 
+    def values(self) -> Iterator[object]:
+        if not self._skip("["):
+            yield self._value()
+        elif not self._skip("]"):
+            yield self._value()
+            while self._skip(","):
+                yield self._value()
+            if not self._skip("]"):
+                _refuse("end of the array")
+        if self._next_sign():
+            _refuse("text after the document")
 
-def parse_json_files(files: DataFrame) -> DataFrame:
-    """Parse JSON files. A file's headers are the keys of all its objects; nested values stay JSON text."""
-    text = text_of("content")
-    array = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    # Spark stops at the end of the first value. Inside an envelope, whatever follows it breaks the parse.
-    envelope = F.concat(F.lit('{"documents":['), array, F.lit('],"whole":true}'))
-    files = computed_once(files, "parsed", F.from_json(envelope, _ENVELOPE, {"allowSingleQuotes": "false"}))
+    def _value(self) -> object:
+        self._next_sign()
+        while True:
+            try:
+                value, self._at = self._decoder.raw_decode(self._buffer, self._at)
+                return value
+            except json.JSONDecodeError as error:
+                may_go_on = error.pos + _LONGEST_TOKEN > len(self._buffer) or error.msg.startswith("Unterminated")
+                if not may_go_on or not self._read_on():
+                    raise
 
-    objects = F.get("parsed.documents", 0)
-    well_formed = (
-        F.col("parsed.whole")
-        & (F.size("parsed.documents") == 1)
-        & F.forall(objects, lambda item: item.isNotNull())
-        & ((F.size(objects) == 1) | text.rlike(r"^\s*\["))
-    )
-    files = computed_once(files, "keys", F.array_distinct(F.flatten(F.transform(objects, F.map_keys))))
-    return parsed_files(files, fault_unless(well_formed), F.col("keys"), F.transform(objects, _in_key_order))
+    def _skip(self, sign: str) -> bool:
+        is_next = self._next_sign() == sign
+        self._at += is_next
+        return is_next
 
+    def _next_sign(self) -> str:
+        while not (found := _NEXT_SIGN.search(self._buffer, self._at)):
+            self._at = len(self._buffer)
+            if not self._read_on():
+                return ""
+        self._at = found.start()
+        return found[0]
 
-def _in_key_order(item: Column) -> Column:
-    """An object's values in the order of its file's keys, in which most objects already are."""
-    rearranged = F.transform("keys", lambda key: item[key])
-    return F.when(F.map_keys(item) == F.col("keys"), F.map_values(item)).otherwise(rearranged)
+    def _read_on(self) -> bool:
+        rest = self._buffer[self._at :]
+        self._buffer, self._at = rest + self._text.read(max(CHUNK_BYTES, len(rest))), 0
+        return len(self._buffer) > len(rest)

@@ -1,56 +1,31 @@
 """One call per format to read a file or a folder into rows with normalized column names.
 
-The first three readers are for deliveries: many files, whose headers drift and of which some are broken. A
-broken file gives no row. Their schema has normalized names, and is inferred from all values unless given.
-
-The ``bulk`` readers are Spark's own, for sound files that share one layout. They never hold a CSV file in
-memory, and with ``multiline=False`` they split even a single file among tasks.
+Headers may drift from file to file, and a broken file gives no row. A schema has normalized names, and is inferred
+from all values unless given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from salesmart.operators.headers import normalize_column_names
-from salesmart.sources.csv_files import parse_csv_files
-from salesmart.sources.files import read_files
-from salesmart.sources.json_files import parse_json_files
-from salesmart.sources.schemas import records_by_header
-from salesmart.sources.workbooks import DEFAULT_SHEET, parse_workbooks
-
-Schema = StructType | str | None
-
-
-def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """Read files that each hold one JSON document: an object or an array of objects."""
-    return records_by_header(parse_json_files(read_files(spark, path)), schema)
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 
-def read_csv(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """Read CSV files with a header, line breaks inside quotes, and a backslash as the escape."""
-    return records_by_header(parse_csv_files(read_files(spark, path)), schema)
+from salesmart.sources.csv_files import CsvFormat
+from salesmart.sources.json_files import JsonFormat
+from salesmart.sources.schemas import Schema
+from salesmart.sources.workbooks import DEFAULT_SHEETS, WorkbookFormat
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: Schema = None, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Read one sheet of every XLSX file."""
-    return records_by_header(parse_workbooks(read_files(spark, path), sheet), schema)
+def read_json(spark: SparkSession, path: str, schema: Schema = None, line_delimited: bool = False) -> DataFrame:
+    """Read files that each hold an object or an array of objects, or if ``line_delimited`` one object per line."""
+    return JsonFormat(line_delimited).read(spark, path, schema)
 
 
-def read_bulk_json(
-    spark: SparkSession, path: str, schema: Schema = None, multiline: bool = True, **options
-) -> DataFrame:
-    """Read JSON documents, or one object per line unless ``multiline``. Nested values become structs and arrays.
+def read_csv(spark: SparkSession, path: str, schema: Schema = None, escape: str = "\\") -> DataFrame:
+    """Read CSV files with a header and line breaks inside quotes. Pass ``escape='"'`` if they double their quotes."""
+    return CsvFormat(escape).read(spark, path, schema)
 
-    The schema, which names the keys as the files spell them, is inferred unless given.
-    """
-    return normalize_column_names(spark.read.json(path, schema, multiLine=multiline, **options))
 
-
-def read_bulk_csv(
-    spark: SparkSession, path: str, schema: Schema = None, multiline: bool = True, escape: str = "\\", **options
+def read_workbooks(
+    spark: SparkSession, path: str, schema: Schema = None, sheets: Sequence[str] = DEFAULT_SHEETS
 ) -> DataFrame:
-    """Read CSV files with a header, inferring types unless a schema is given.
-
-    ``multiline`` allows line breaks inside quotes. Pass ``escape='"'`` for files that double their quotes.
-    """
-    layout = {"header": True, "inferSchema": schema is None, "multiLine": multiline, "escape": escape}
-    return normalize_column_names(spark.read.csv(path, schema, **{**layout, **options}))
+    """Read of every XLSX file the first of ``sheets`` that it has."""
+    return WorkbookFormat(tuple(sheets)).read(spark, path, schema)

@@ -1,138 +1,139 @@
-"""From parsed files to typed rows, under a declared or an inferred schema."""
+"""Naming and typing the columns of delivered files.
 
-from collections.abc import Sequence
+CSV files and workbooks give a ``record`` of texts per row, in the order of the file's ``headers``. Columns are
+matched to the normalized headers, whatever their case. A column that a file lacks is null, and so is a value that
+doesn't fit its type.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, StructType
+from pyspark.sql import types as T
 
-from salesmart.functions.columns import quoted
+from salesmart.functions import finite
 from salesmart.operators.headers import clean_header
-from salesmart.sources.files import computed_once
-from salesmart.storage.scratch import materialize
+from salesmart.sources.files import Paths
 
-MAX_COLUMNS = 10_000
-_RECORDS_PER_PORTION = 100
+Schema = T.StructType | str | None
 
-_DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+# The kinds of value. A long whole number has more digits than a double is sure to hold.
+TEXT, BOOLEAN, WHOLE, LONG_WHOLE, FRACTION, DATE, TIME = "text boolean whole long_whole fraction date time".split()
 
 # The type that holds every value of a column, by the kinds of value found in it. Any other mixture is text.
 _TYPE_BY_KINDS = (
-    ({"whole", "long_whole"}, "bigint"),
-    ({"whole", "fraction"}, "double"),
-    ({"boolean"}, "boolean"),
-    ({"date"}, "date"),
-    ({"date", "time"}, "timestamp_ntz"),
+    ({WHOLE, LONG_WHOLE}, T.LongType()),
+    ({WHOLE, FRACTION}, T.DoubleType()),
+    ({BOOLEAN}, T.BooleanType()),
+    ({DATE}, T.DateType()),
+    ({DATE, TIME}, T.TimestampNTZType()),
 )
+_DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
-def records_by_header(parsed: DataFrame, schema: StructType | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record, with columns matched to each file's own headers once these are normalized.
-
-    Case is ignored. A column that a file lacks is null, and so is a value that doesn't fit its type.
-    Without a ``schema`` one is inferred. The parsed files are then stored first, so that each is opened only
-    once. ``keep`` names columns of ``parsed`` to repeat on each record, such as ``file_name``.
-    """
-    if schema is None:
-        parsed = materialize(_in_portions(parsed.select(*keep, "headers", "records")).hint("rebalance"))
-        schema = infer_schema(parsed)
-    fields = {f"_position_{i}": field for i, field in enumerate(_as_struct(schema))}
-    positions = {at: F.array_position("names", field.name.lower()).cast("int") - 1 for at, field in fields.items()}
-    named = computed_once(parsed, "names", F.transform(_column_names(), F.lower))
-    located = named.withColumns({**positions, "records": _with_spellings_merged()})
-    values = [_typed(F.get("record", at), field.dataType).alias(field.name) for at, field in fields.items()]
-    return _exploded(located, *keep, *positions).select(*keep, *values)
-
-
-def records_by_position(parsed: DataFrame, schema: StructType | str) -> DataFrame:
-    """One row per record, whose values fill the columns in order. Missing ones are null, surplus ones ignored."""
-    fields = _as_struct(schema).fields
-    return _exploded(parsed).select(
-        *[_typed(F.get("record", i), field.dataType).alias(field.name) for i, field in enumerate(fields)]
-    )
+class FileFormat(Protocol):
+    """A format of delivered files, with the settings by which it is read."""
 
+    def examine(self, files: DataFrame) -> DataFrame:
+        """Each file with its status, its number of records and its headers."""
 
-def infer_schema(parsed: DataFrame) -> StructType:
-    """A column for every header of any readable file, with the narrowest type that loses no value.
+    def read(self, spark: SparkSession, paths: Paths, schema: Schema = None, texts: Collection[str] = ()) -> DataFrame:
+        """The records of all readable files, under a schema of normalized names.
 
-    Headers that differ only in case are one column. All values are examined, not a sample.
-    """
-    records = parsed.select(_column_names().alias("names"), "records")
-    records = records.select("names", F.explode_outer("records").alias("record"))
-    cells = records.select("record", F.posexplode_outer("names").alias("position", "name"))
-    kinds = cells.select("name", "position", _kind(F.get("record", "position")).alias("kind")).distinct()
-    columns = (
-        kinds.where(F.col("name").isNotNull())
-        .groupBy(F.lower("name"))
-        .agg(F.min("name").alias("name"), F.avg("position").alias("position"), F.collect_set("kind").alias("kinds"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different headers; do they lack a header line?")
-    return _as_struct(", ".join(f"{quoted(column.name)} {_type_for(set(column.kinds))}" for column in columns))
+        Without one, every header of any readable file is a column, of the narrowest type that loses none of its
+        values. The columns named in ``texts``, in lower case, are then text whatever they hold.
+        """
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    if isinstance(schema, StructType):
-        return schema
-    return DataType.fromDDL(schema) if schema else StructType()
+def as_struct(schema: T.StructType | str) -> T.StructType:
+    """A schema that may be given as text."""
+    return T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _in_portions(parsed: DataFrame) -> DataFrame:
-    """Cut each file into rows of few records, so that all tasks share the further work on a large one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(_RECORDS_PER_PORTION))
-    portions = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_PORTION))
-    return parsed.withColumn("records", F.explode_outer(portions))
+def type_for(kinds: Collection[str]) -> T.DataType:
+    """The type for values of these kinds."""
+    return next((found for allowed, found in _TYPE_BY_KINDS if kinds and allowed.issuperset(kinds)), T.StringType())
 
 
-def _column_names() -> Column:
-    """A file's normalized headers. One of which nothing is left is named after its position."""
+def kind_of_whole(number: int) -> str:
+    """The kind of a whole number: text if not even 64 bits hold it."""
+    return WHOLE if abs(number) < 10**15 else LONG_WHOLE if -(2**63) <= number < 2**63 else TEXT
+
+
+def kind_of_text(text: Column) -> Column:
+    """What an untyped value looks like. Digits that a number would lose, such as a leading zero, make it text."""
+    is_moment = text.try_cast("timestamp_ntz").isNotNull()
+    fits_double = (F.length(text) <= 16) | (text.try_cast("double").cast("string") == text)
+    return (
+        F.when(text.isin("true", "false"), BOOLEAN)
+        .when(~text.substr(1, 1).between("-", "9"), TEXT)
+        .when(text.rlike(r"^(0|-?[1-9]\d{0,14})\z"), WHOLE)
+        .when(text.rlike(r"^-?(0|[1-9]\d*+)\.\d++([eE][+-]?\d{1,2})?\z") & fits_double, FRACTION)
+        .when(text.rlike(r"^-?[1-9]\d++\z") & text.try_cast("bigint").isNotNull(), LONG_WHOLE)
+        .when(text.rlike(r"^\d{4}-\d\d-\d\d\z") & is_moment, DATE)
+        .when(text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z") & is_moment, TIME)
+        .when(text.isNotNull(), TEXT)
+    )
+
+
+def infer_schema(cells: DataFrame, texts: Collection[str]) -> T.StructType:
+    """A column for each ``name`` among cells with a ``position`` and a ``kind``, however many there are."""
+    columns = (
+        cells.select("name", "position", "kind")
+        .dropna(subset="name")
+        .groupBy(F.lower("name"))
+        .agg(F.min("name").alias("name"), F.avg("position").alias("position"), F.collect_set("kind").alias("kinds"))
+        .collect()
+    )
+    return T.StructType(
+        [
+            T.StructField(column.name, type_for([TEXT] if column.name.lower() in texts else column.kinds))
+            for column in sorted(columns, key=lambda column: (column.position, column.name))
+        ]
+    )
+
+
+def with_names(files: DataFrame) -> DataFrame:
+    """Replace ``headers`` by normalized ``names``. A header of which nothing is left is named after its position."""
 
     def name_of(header: Column, position: Column) -> Column:
         name = clean_header(header)
         return F.when(name == "", F.concat(F.lit("_c"), position)).otherwise(name)
 
-    return F.transform("headers", name_of)
+    return files.withColumn("names", F.transform("headers", name_of)).drop("headers")
 
 
-def _with_spellings_merged() -> Column:
-    """A file's records. If it spells a column in several ways, each of them holds the first value of any."""
-    names = F.col("names")
+def with_positions(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add to files :func:`with_names` the ``positions`` of the columns, and ``twins`` if a file has a name twice."""
+    # As the one element of an exploded array, the names are worked out once and not for every column.
+    named = files.withColumn("names", F.explode_outer(F.array(F.transform("names", F.lower))))
+    names, wanted = F.col("names"), F.lit([name.lower() for name in schema.names]).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    twins = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    return named.withColumns({"positions": positions, "twins": twins}).drop("names")
 
-    def first_value(record: Column, name: Column) -> Column:
-        return F.get(F.filter(record, lambda value, position: value.isNotNull() & (F.get(names, position) == name)), 0)
 
-    merged = F.transform("records", lambda record: F.transform(names, lambda name: first_value(record, name)))
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), merged).otherwise(F.col("records"))
+def columns_by_header(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """From each ``record`` :func:`with_positions`, the columns. Of several under one name, the first value counts."""
 
+    def first_value(name: Column) -> Column:
+        return F.get(F.filter("record", lambda value, at: value.isNotNull() & (F.get("twins", at) == name)), 0)
 
-def _exploded(parsed: DataFrame, *columns: str) -> DataFrame:
-    # For a plain explode Spark would build the records twice, the first time to see if there are any.
-    return parsed.select(*columns, F.explode_outer("records").alias("record")).where(F.col("record").isNotNull())
+    merged = records.withColumn("record", F.coalesce(F.transform("twins", first_value), "record"))
+    texts = merged.selectExpr(*[f"get(record, positions[{i}]) AS _{i}" for i in range(len(schema))])
+    return columns_by_position(texts, schema)
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, FractionalType):
-        # A bare cast would also take words such as "NaN" or "12f" for numbers.
-        text = F.when(text.rlike(_DECIMAL_NUMBER), text)
-    return text.try_cast(data_type)
+def columns_by_position(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The texts ``_0``, ``_1`` and so on as the columns of a schema."""
+    return texts.select(*[_typed(F.col(f"_{i}"), field.dataType).alias(field.name) for i, field in enumerate(schema)])
 
 
-def _kind(text: Column) -> Column:
-    """What a value looks like. Digits with a leading zero or plus sign are a code, not a number."""
-    is_moment = text.try_cast("timestamp_ntz").isNotNull()
-    return (
-        F.when(text.isin("true", "false"), "boolean")
-        .when(~text.substr(1, 1).between("-", "9"), "text")
-        .when(text.rlike(r"^(0|-?[1-9]\d{0,14})\z"), "whole")
-        .when(text.rlike(r"^-?(0|[1-9]\d{0,14})\.\d++([eE][+-]?\d{1,2})?\z"), "fraction")
-        .when(text.rlike(r"^-?[1-9]\d++\z"), F.when(text.try_cast("bigint").isNull(), "text").otherwise("long_whole"))
-        .when(text.rlike(r"^\d{4}-\d\d-\d\d\z") & is_moment, "date")
-        .when(text.rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z") & is_moment, "time")
-        .when(text.isNotNull(), "text")
-    )
-
-
-def _type_for(kinds: set[str]) -> str:
-    return next((name for allowed, name in _TYPE_BY_KINDS if kinds and kinds <= allowed), "string")
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, T.FractionalType):
+        # A bare cast would also take "NaN" or "12f" for numbers, and make "1e999" infinite.
+        return finite(F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast(data_type))
+    return text.try_cast(data_type)

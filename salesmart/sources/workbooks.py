@@ -1,124 +1,167 @@
 """Workbook deliveries: one named sheet of each XLSX file.
 
-Spark has no reader for the format, so tasks unzip the files and list their cells as text. Matching
-headers and finding types is left to Spark, as for the other formats.
+Spark has no source for the format, so tasks unzip the files and list their cells as text, in portions of rows.
+Matching headers and finding types is left to Spark, as for the other formats.
 """
 
 import io
 import posixpath
 import re
-import sys
 import zipfile
-import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesmart.sources.files import EMPTY, MALFORMED, NO_SHEET, parsed_files
-
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from salesmart.sources import schemas
+from salesmart.sources.files import (
+    CHUNK_BYTES,
+    MALFORMED,
+    NO_SHEET,
+    Contents,
+    Opener,
+    Paths,
+    UnreadableFile,
+    examine_files,
+    list_files,
+    opener,
+    rows_of,
+)
+from salesmart.storage.scratch import materialize
 
 # The sheet on which customer lists are delivered.
-DEFAULT_SHEET = "WorkSheet"
+DEFAULT_SHEETS = ("WorkSheet",)
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_PORTION = 1000
 _TEXTS = pa.list_(pa.string())
-_DECODED = pa.schema(
-    {
-        "file_name": pa.string(),
-        "fault": pa.string(),
-        "headers": _TEXTS,
-        "records": pa.list_(_TEXTS),
-        "content": pa.binary(),
-    }
-)
-_SIGNS_OF_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    ArithmeticError,
-    RuntimeError,
-)
+_KINDS = pa.list_(pa.struct({"position": pa.int32(), "kind": pa.string()}))
+_PORTIONS = pa.schema({"headers": _TEXTS, "records": pa.list_(_TEXTS), "kinds": _KINDS})
 
 
-def parse_workbooks(files: DataFrame, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Parse the named sheet of each workbook. Blank rows are skipped, and the first row is the header.
+@dataclass(frozen=True)
+class WorkbookFormat:
+    """Of each workbook, the first of ``sheets`` that it has. The first row is the header; blank rows are skipped.
 
-    Whole numbers give their digits, dates their ISO form, booleans ``true`` or ``false`` and formulas
-    their stored value. Skipped, blank and error cells are null.
+    As text, whole numbers give their digits, booleans ``true`` or ``false`` and formulas their stored value.
+    Skipped, blank and error cells are null. An inferred schema follows the cells' own types, so text of digits stays
+    text, and only then do numbers that are shown as dates become dates.
     """
-    decode = partial(_decode_batches, sheet)
-    decoded = files.select("file_name", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
-    return parsed_files(decoded, F.col("fault"), F.col("headers"), F.col("records"))
+
+    sheets: tuple[str, ...] = DEFAULT_SHEETS
+
+    def examine(self, files: DataFrame) -> DataFrame:
+        """Each file with its status, its number of records and its headers."""
+        return examine_files(files, partial(_contents, self.sheets))
+
+    def read(
+        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
+    ) -> DataFrame:
+        """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
+        decode = partial(_decode_batches, self.sheets, schema is None)
+        portions = schemas.with_names(list_files(spark, paths).mapInArrow(decode, from_arrow_schema(_PORTIONS)))
+        if schema is None:
+            portions = materialize(portions)
+            cells = portions.select("names", F.inline("kinds")).withColumn("name", F.get("names", "position"))
+            schema = schemas.infer_schema(cells, texts)
+        schema = schemas.as_struct(schema)
+        records = schemas.with_positions(portions, schema).withColumn("record", F.explode("records"))
+        return schemas.columns_by_header(records, schema)
+
+
+def _contents(sheets: Sequence[str], open_file: Opener) -> Contents:
+    with _opened(open_file, sheets, with_dates=False) as sheet:
+        return Contents(sum(1 for _ in sheet.records), sheet.headers)
 
 
-def _decode_batches(sheet: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    sheets: Sequence[str], with_dates: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A file gives nothing until it has proved readable to its end. The format bounds the rows that must wait."""
     pending, size = [], 0
-    for batch in batches:
-        for name, content in zip(*batch.columns):
-            pending.append({"file_name": name.as_py(), **_decode(content.as_py(), sheet)})
-            size += 1 + len(pending[-1].get("records", ()))
-            if size >= _RECORDS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending, _DECODED)
+    for file in (file for batch in batches for file in rows_of(batch)):
+        decoded = []
+        with suppress(UnreadableFile), _opened(opener(file), sheets, with_dates) as sheet:
+            decoded = list(sheet.portions())
+        for portion in decoded:
+            pending.append(portion)
+            size += portion.nbytes
+            if size >= CHUNK_BYTES:
+                yield pa.concat_batches(pending)
                 pending, size = [], 0
-    yield pa.RecordBatch.from_pylist(pending, _DECODED)
+    if pending:
+        yield pa.concat_batches(pending)
 
 
-def _decode(content: bytes | None, sheet: str) -> dict:
-    if not content:
-        return {"fault": EMPTY, "content": content}
+@contextmanager
+def _opened(open_file: Opener, sheets: Sequence[str], with_dates: bool) -> Iterator["_Sheet"]:
+    """The zipped bytes are fetched first, so that any error afterwards is the file's fault and not the storage's."""
+    with open_file() as stream:
+        content = stream.read()
     try:
-        book = _Workbook(content)
-        if sheet not in book.sheets:
-            return {"fault": NO_SHEET, "content": content}
-        rows = book.rows(sheet)
-        return {"headers": next(rows, []), "records": list(rows)}
-    except _SIGNS_OF_DAMAGE:
-        return {"fault": MALFORMED, "content": content}
+        yield _Sheet(content, sheets, with_dates)
+    except (UnreadableFile, MemoryError):
+        raise
+    except Exception as error:
+        raise UnreadableFile(MALFORMED) from error
 
 
-class _Workbook:
-    """The parts of an XLSX file that give cells their values."""
+class _Sheet:
+    """One sheet of an XLSX file: its ``headers``, and its further ``records``, which are decoded as they are taken."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, names: Sequence[str], with_dates: bool):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
         book, links = self._part("workbook.xml"), self._part("_rels/workbook.xml.rels")
         by_id = {link.get("Id"): link.attrib["Target"] for link in links}
         by_type = {posixpath.basename(link.get("Type", "")): link.attrib["Target"] for link in links}
-        self.sheets = {
+        sheets = {
             sheet.get("name"): by_id[value]
             for sheet in book.iterfind("{*}sheets/{*}sheet")
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
+        target = next((sheets[name] for name in names if name in sheets), None)
+        if target is None:
+            raise UnreadableFile(NO_SHEET)
         strings = self._optional_part(by_type.get("sharedStrings", "sharedStrings.xml"))
         self.strings = [_text(item) for item in strings]
-        self.date_styles = _date_styles(self._optional_part(by_type.get("styles", "styles.xml")))
+        self.date_styles = _date_styles(self._optional_part(by_type.get("styles", "styles.xml"))) if with_dates else ()
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def rows(self, sheet: str) -> Iterator[list[str | None]]:
-        for _, element in ElementTree.iterparse(self.archive.open(_member(self.sheets[sheet]))):
+        self.kinds: set[tuple[int, str | None]] = set()
+        rows = self._rows(target)
+        self.headers, self.records = next(rows, []), filter(None, rows)
+        self.kinds = {(position, None) for position in range(len(self.headers))}
+
+    def portions(self) -> Iterator[pa.RecordBatch]:
+        while True:
+            records = list(islice(self.records, _RECORDS_PER_PORTION))
+            yield pa.record_batch([[self.headers], [records], [list(self.kinds)]], _PORTIONS)
+            if len(records) < _RECORDS_PER_PORTION:
+                return
+
+    def _rows(self, target: str) -> Iterator[list[str | None]]:
+        """The rows from the first on, which is blank if the file leaves it out."""
+        is_first = True
+        for _, element in ElementTree.iterparse(self.archive.open(_member(target))):
             if _kind(element) == "row":
-                if values := self._row(element):
-                    yield values
+                if is_first and element.get("r", "1") != "1":
+                    yield []
+                yield self._row(element)
                 element.clear()
+                is_first = False
 
     def _row(self, row: Element) -> list[str | None]:
         values, position = {}, -1
@@ -126,25 +169,32 @@ class _Workbook:
             position = _column_number(cell.get("r")) if cell.get("r") else position + 1
             for child in cell:
                 if _kind(child) == "is":
-                    values[position] = _text(child)
+                    values[position], kind = _text(child), schemas.TEXT
                 elif _kind(child) == "v" and (child.text or cell.get("t") == "str"):
-                    values[position] = self._value(cell, child.text or "")
+                    values[position], kind = self._value(cell, child.text or "")
+                else:
+                    continue
+                self.kinds.add((position, kind))
         return [values.get(position) for position in range(max(values, default=-1) + 1)]
 
-    def _value(self, cell: Element, stored: str) -> str | None:
+    def _value(self, cell: Element, stored: str) -> tuple[str | None, str | None]:
         match cell.get("t", "n"):
             case "s":
-                return self.strings[int(stored)]
+                return self.strings[int(stored)], schemas.TEXT
             case "b":
-                return "true" if stored in ("1", "true") else "false"
+                return "true" if stored in ("1", "true") else "false", schemas.BOOLEAN
             case "e":
-                return None
+                return None, None
             case "n" if cell.get("s") in self.date_styles and 0 <= float(stored) < (datetime.max - self.epoch).days:
-                moment = self.epoch + timedelta(seconds=round(float(stored) * 86_400))
-                return moment.isoformat(" ").removesuffix(" 00:00:00")
+                moment = (self.epoch + timedelta(seconds=round(float(stored) * 86_400))).isoformat(" ")
+                day = moment.removesuffix(" 00:00:00")
+                return day, schemas.TIME if day == moment else schemas.DATE
             case "n" if float(stored).is_integer():
-                return str(round(Decimal(stored)))
-        return stored
+                number = round(Decimal(stored))
+                return str(number), schemas.kind_of_whole(number)
+            case "n":
+                return stored, schemas.FRACTION
+        return stored, schemas.TEXT
 
     def _part(self, target: str) -> Element:
         return ElementTree.fromstring(self.archive.read(_member(target)))

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
@@ -20,8 +20,12 @@ YEAR = "year"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SIDES = ("blue", "green")
 
-# What a finished write, or a stream that appends, leaves in a table's folder.
-_SIGNS_OF_A_TABLE = "*/{blue,green}/{_SUCCESS,_spark_metadata}"
+# The values, whole numbers or null, of a table's partition columns.
+Partition = tuple[int | None, ...]
+
+# A partition is worth compacting if it has many files and they are smaller than this on average.
+_SMALL_FILE_BYTES = 16 * 2**20
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class SchemaChangeError(ValueError):
@@ -34,6 +38,18 @@ def in_years(years: Collection[int | None]) -> Column:
     return F.col(YEAR).isNull() | dated if None in years else F.col(YEAR).isNotNull() & dated
 
 
+def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """A filter for the given partitions, by which Spark skips the files of all others."""
+    values = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in columns]
+    folder = F.format_string("/".join(f"{name}=%s" for name in columns), *values)
+    return folder.isin([_partition_folder(columns, partition) for partition in partitions])
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """The partitions that rows belong to. These are folders, so there can't be very many."""
+    return [tuple(row) for row in rows.select(*columns).distinct().collect()]
+
+
 class Warehouse:
     """A database whose tables lie under one folder.
 
@@ -48,12 +64,15 @@ class Warehouse:
         self.database = database
         self.file_format = file_format
         self._open_database()
-        self._register_stored_tables()
+        self._last_writes = self._finished_writes("*")
+        for name, (folder, _) in self._last_writes.items():
+            if not self.has(name):
+                self._register(name, folder)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, file_format: str = "parquet") -> "Warehouse":
         """A new, empty warehouse in scratch space."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"salesmart_{uuid.uuid4().hex}")
+        return cls(spark, scratch_path(spark, "warehouse"), f"salesmart_{uuid.uuid4().hex}", file_format)
 
     def sql_name(self, name: str) -> str:
         """The name by which SQL finds a table."""
@@ -68,7 +87,13 @@ class Warehouse:
         return self.spark.table(self.sql_name(name))
 
     def reload(self, name: str) -> DataFrame:
-        """The table as it is now, if a stream or another session may have written to it."""
+        """The table as it is now, if another session may have changed, replaced or created it."""
+        last_write = self._finished_writes(name).get(name)
+        if last_write and (last_write != self._last_writes.get(name) or last_write[0] != self.folder(name)):
+            self._register(name, last_write[0])
+            self._last_writes[name] = last_write
+        elif self.partition_columns(name):
+            self.spark.catalog.recoverPartitions(self.sql_name(name))
         self.spark.catalog.refreshTable(self.sql_name(name))
         return self.table(name)
 
@@ -77,6 +102,14 @@ class Warehouse:
         side = self._live_side(name) if self.has(name) else SIDES[0]
         return f"{self.location}/{name}/{side}"
 
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which the table is partitioned."""
+        return self._details(name).get("partition_columns", [])
+
+    def stored_format(self, name: str) -> str:
+        """The format of the table's files."""
+        return self._details(name)["provider"]
+
     def written_by(self, name: str, run_id: str) -> bool:
         """Whether the table was last replaced with this ``run_id``."""
         return self.has(name) and exists(self.spark, _run_marker(self.folder(name), run_id))
@@ -91,61 +124,93 @@ class Warehouse:
             self.spark.catalog.uncacheTable(self.sql_name(name))
 
     def replace(
-        self, name: str, rows: DataFrame, by_year: bool = False, keep_schema: bool = False, run_id: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        keep_schema: bool = False,
+        run_id: str | None = None,
     ) -> DataFrame:
         """Create or replace a table, data and schema, and return it.
 
-        ``by_year`` partitions it by the column ``year``, which then comes last. Rows are not shuffled for
-        that, so all tasks share the writing of a large year. With ``keep_schema``, other columns than the
-        stored ones raise :class:`SchemaChangeError` before anything is written.
+        ``partition_by`` names integer columns, which then come last. Rows are not shuffled for that, so all tasks
+        share the writing of a large partition. With ``keep_schema``, other columns than the stored ones raise
+        :class:`SchemaChangeError` before anything is written.
         """
         is_stored = self.has(name)
         if is_stored and keep_schema:
             self._require_stored_schema(name, rows)
-        side = SIDES[1] if is_stored and self._live_side(name) == SIDES[0] else SIDES[0]
-        folder = f"{self.location}/{name}/{side}"
+        folder = self._idle_folder(name) if is_stored else f"{self.location}/{name}/{SIDES[0]}"
         live, written = self.sql_name(name), self.sql_name(f"{name}__next" if is_stored else name)
         log.info("Writing %s to %s", name, folder)
-        self._writer(rows, by_year).saveAsTable(written, mode="overwrite", path=folder, partitionOverwriteMode="static")
+        self._writer(rows, partition_by).saveAsTable(
+            written, mode="overwrite", path=folder, partitionOverwriteMode="static"
+        )
         if run_id is not None:
             make_folder(self.spark, _run_marker(folder, run_id))
         if is_stored:
             self.spark.sql(f"DROP TABLE {live}")
             self.spark.sql(f"ALTER TABLE {written} RENAME TO {live}")
+        self._last_writes |= self._finished_writes(name)
         return self.table(name)
 
-    def replace_years(self, name: str, rows: DataFrame, years: Collection[int | None]) -> None:
-        """Replace the given years of a partitioned table by those years of ``rows``.
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace the given partitions of a table by ``rows``, all of which must belong to these.
 
-        The files of other years stay untouched. ``rows`` may read the table: the old files give way only
+        The files of other partitions stay untouched. ``rows`` may read the table: the old files give way only
         after all tasks have succeeded.
         """
         self._require_stored_schema(name, rows)
-        folder = self.folder(name)
-        log.info("Rewriting the years %s of %s", list(years), name)
-        partitions = [f"{folder}/{YEAR}={NULL_PARTITION if year is None else year}" for year in years]
-        old_files = {partition: any_match(self.spark, f"{partition}/part-*") for partition in partitions}
-        writer = self._writer(rows.where(in_years(years)), by_year=True)
-        writer.save(folder, mode="overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over the years for which it got no row. Those are emptied here.
-        for partition, old_file in old_files.items():
+        folder, columns = self.folder(name), self.partition_columns(name)
+        log.info("Rewriting %d partitions of %s", len(partitions), name)
+        subfolders = [f"{folder}/{_partition_folder(columns, partition)}" for partition in partitions]
+        old_files = {subfolder: any_match(self.spark, f"{subfolder}/part-*") for subfolder in subfolders}
+        self._writer(rows, columns).save(folder, mode="overwrite", partitionOverwriteMode="dynamic")
+        # A dynamic overwrite passes over the partitions for which it got no row. Those are emptied here.
+        for subfolder, old_file in old_files.items():
             if old_file and exists(self.spark, old_file):
-                self._writer(rows.drop(YEAR).limit(0), by_year=False).save(partition, mode="overwrite")
+                self._writer(rows.drop(*columns).limit(0)).save(subfolder, mode="overwrite")
         self.spark.catalog.recoverPartitions(self.sql_name(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting any of its files."""
+    def replace_years(self, name: str, rows: DataFrame, years: Collection[int | None]) -> None:
+        """Replace the given years of a table that is partitioned by year by those years of ``rows``."""
+        self.replace_partitions(name, rows.where(in_years(years)), [(year,) for year in years])
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table without rewriting any of its files. A missing table is created with ``partition_by``."""
+        if not self.has(name):
+            self.replace(name, rows, partition_by)
+            return
         self._require_stored_schema(name, rows)
         rows.select(*map(quoted, self.table(name).columns)).write.insertInto(self.sql_name(name))
         self.spark.catalog.refreshTable(self.sql_name(name))
 
-    def _writer(self, rows: DataFrame, by_year: bool) -> DataFrameWriter:
+    def compact(self, name: str, most_files: int = 32) -> None:
+        """Rewrite the partitions in which appends have left more than ``most_files`` small files."""
+        columns = self.partition_columns(name)
+        files = self.table(name).select(*columns, "_metadata.file_name", "_metadata.file_size").distinct()
+        is_cluttered = (F.count("*") > most_files) & (F.avg("file_size") < _SMALL_FILE_BYTES)
+        judged = files.groupBy(*columns).agg(is_cluttered.alias("is_cluttered"))
+        if cluttered := partitions_of(judged.where("is_cluttered"), columns):
+            rows = self.table(name).where(in_partitions(columns, cluttered))
+            self.replace_partitions(name, rows.hint("rebalance", *columns), cluttered)
+
+    def forget_previous(self, name: str) -> None:
+        """Overwrite with nothing the version of a table that its last replacement left in the idle folder."""
+        self._writer(self.table(name).limit(0)).save(self._idle_folder(name), mode="overwrite", **_UNMARKED)
+
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         writer = rows.write.format(self.file_format)
-        return writer.partitionBy(YEAR) if by_year else writer
+        return writer.partitionBy(*partition_by) if partition_by else writer
+
+    def _details(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)} AS JSON").first()[0])
 
     def _live_side(self, name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)} AS JSON").first()[0]
-        return json.loads(details)["location"].rsplit("/", 1)[-1]
+        return self._details(name)["location"].rsplit("/", 1)[-1]
+
+    def _idle_folder(self, name: str) -> str:
+        return f"{self.location}/{name}/{SIDES[1] if self._live_side(name) == SIDES[0] else SIDES[0]}"
 
     def _require_stored_schema(self, name: str, rows: DataFrame) -> None:
         stored, offered = set(self.table(name).dtypes), set(rows.dtypes)
@@ -162,23 +227,35 @@ class Warehouse:
         if found != unquote(home):
             raise ValueError(f"The database {self.database} is already at {found}; choose another name")
 
-    def _register_stored_tables(self) -> None:
-        """Make tables known again to a catalog that forgets them between sessions, such as Spark's default."""
-        finished = modification_times(self.spark, f"{self.location}/{_SIGNS_OF_A_TABLE}")
-        folders = [marker.rsplit("/", 1)[0] for marker in sorted(finished, key=finished.get)]
-        newest = {folder.split("/")[-2]: folder for folder in folders}
-        for name, folder in newest.items():
-            if self.has(name):
-                continue
-            by_year = bool(any_match(self.spark, f"{folder}/{YEAR}=*"))
-            if not by_year and not any_match(self.spark, f"{folder}/part-*"):
-                continue
+    def _finished_writes(self, names: str) -> dict[str, tuple[str, int]]:
+        """For each table that matches a pattern, the folder whose write finished last, and when."""
+        markers = modification_times(self.spark, f"{self.location}/{names}/{{{','.join(SIDES)}}}/_SUCCESS")
+        in_order = sorted(markers.items(), key=lambda marker: marker[1])
+        return {marker.split("/")[-3]: (marker.rsplit("/", 1)[0], time) for marker, time in in_order}
+
+    def _register(self, name: str, folder: str) -> None:
+        """Enter stored files into a catalog that doesn't know them, as Spark's default doesn't in a new session."""
+        columns, inner = [], folder
+        while partition := any_match(self.spark, f"{inner}/*=*"):
+            columns.append(partition.rsplit("/", 1)[-1].partition("=")[0])
+            inner = partition
+        if any_match(self.spark, f"{inner}/part-*"):
             stored = self.spark.read.load(folder, self.file_format)
-            schema = (stored.withColumn(YEAR, F.col(YEAR).cast("int")) if by_year else stored).schema
-            layout = f"USING {self.file_format} " + (f"PARTITIONED BY ({YEAR})" if by_year else "")
-            self.spark.sql(f"CREATE TABLE {self.sql_name(name)} ({schema.toDDL()}) {layout} LOCATION ?", [folder])
-            if by_year:
-                self.spark.catalog.recoverPartitions(self.sql_name(name))
+            schema = stored.withColumns({column: F.col(column).cast("int") for column in columns}).schema
+        elif self.has(name):
+            # An empty partitioned table has no file to tell its columns.
+            schema, columns = self.table(name).schema, self.partition_columns(name)
+        else:
+            return
+        layout = f"USING {self.file_format} " + (f"PARTITIONED BY ({', '.join(columns)})" if columns else "")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.sql_name(name)} ({schema.toDDL()}) {layout} LOCATION ?", [folder])
+        if columns:
+            self.spark.catalog.recoverPartitions(self.sql_name(name))
+
+
+def _partition_folder(columns: Sequence[str], partition: Partition) -> str:
+    return "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in zip(columns, partition))
 
 
 def _run_marker(folder: str, run_id: str) -> str:

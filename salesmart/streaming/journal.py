@@ -1,28 +1,32 @@
-"""What a stream must remember for good, kept as Parquet beside its checkpoint rather than on the executors."""
+"""What a stream must remember for good, kept as a table of the warehouse rather than on the executors."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.storage import Warehouse
-from salesmart.storage.folders import make_folder
-from salesmart.streaming.sinks import state_folder
+from salesmart.streaming.sinks import append_batch
 
 
 class Journal:
-    """Rows by the batch that brought them. A batch that is run again replaces its own rows and no others."""
-
-    def __init__(self, warehouse: Warehouse, table: str, name: str):
-        self._spark = warehouse.spark
-        self._folder = make_folder(self._spark, f"{state_folder(warehouse, table)}/{name}")
-
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch, and return them as stored."""
-        folder = f"{self._folder}/batch_id={batch_id}"
-        rows.write.parquet(folder, mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(folder)
-
-    def before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of all earlier batches, each with its ``batch_id``."""
-        rows = self._spark.read.schema(f"{schema.toDDL()}, batch_id bigint").parquet(self._folder)
-        return rows.where(F.col("batch_id") < batch_id)
+    """Rows with the batch that brought them, partitioned by one column so that a batch reads only what it can reach.
+
+    Nothing is ever changed. A batch that is run again adds its rows again, so readers must not mind copies.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str, partition_by: str):
+        self._warehouse, self._partition_by = warehouse, partition_by
+        self.table = f"{table}_journal"
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch."""
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_batch(self._warehouse, self.table, stamped, self._partition_by, batch_id)
+
+    def before(self, batch_id: int, partitions: Collection[int], like: DataFrame) -> DataFrame:
+        """The rows that earlier batches left in some partitions, in the columns of ``like``."""
+        if not self._warehouse.has(self.table):
+            return like.limit(0)
+        is_wanted = F.col(self._partition_by).isin(list(partitions)) & (F.col("batch_id") < batch_id)
+        return self._warehouse.table(self.table).where(is_wanted).select(like.columns)

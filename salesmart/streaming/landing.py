@@ -5,20 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import total
+from salesmart.operators.lookup import lookup
 from salesmart.plans.landing import ORDER_FEED
 from salesmart.sources.archives import read_archive
-from salesmart.sources.schemas import records_by_header
+from salesmart.sources.files import literal_path
+from salesmart.sources.json_files import JsonFormat
 from salesmart.storage import Warehouse
+from salesmart.storage.scratch import materialize
 from salesmart.streaming.replay import replay_files
-from salesmart.streaming.sinks import Trigger, start_appending
+from salesmart.streaming.sinks import Trigger, start_applying
 
 LIVE_ORDERS = "live_orders"
 
 
 def land_arriving_orders(files: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> StreamingQuery:
-    """Append the records of each arriving file to ``live_orders``, once and with the file's name."""
-    records = records_by_header(ORDER_FEED.parse(files), ORDER_FEED.schema, keep=["file_name"])
-    return start_appending(records, warehouse, LIVE_ORDERS, trigger)
+    """Add the records of each arriving file to ``live_orders``, once and with the file's name.
+
+    Each batch has a partition of its own, which it replaces if it is run again.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # Spark's file source has listed the same paths here already, and its options bound their number.
+        paths = [literal_path(file.path) for file in batch.select("path").collect()]
+        records = JsonFormat().read_with_file_ids(warehouse.spark, paths, ORDER_FEED.schema)
+        named = lookup(records, materialize(batch.select("file_id", "file_name")), "file_id")
+        rows = named.withColumn("batch_id", F.lit(batch_id)).select(warehouse.table(LIVE_ORDERS).columns)
+        warehouse.replace_partitions(LIVE_ORDERS, rows, [(batch_id,)])
+
+    if not warehouse.has(LIVE_ORDERS):
+        nothing = warehouse.spark.createDataFrame([], f"file_name string, {ORDER_FEED.schema}, batch_id int")
+        warehouse.replace(LIVE_ORDERS, nothing.limit(0), ["batch_id"])
+    return start_applying(files, land, warehouse, LIVE_ORDERS, trigger)
 
 
 def stream_land_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

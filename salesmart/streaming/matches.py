@@ -2,7 +2,8 @@
 
 Either half of a match may be late by any amount, so nothing may ever be forgotten. Spark's own join of two
 streams would keep every line in the executors' state stores for that, and a huge order in one of them. Both
-streams are journalled instead, and each batch is joined to the stretch of history that it can reach.
+streams are journalled instead. The journal and the matches are partitioned by week, and a batch reads only the
+weeks that its own rows can reach.
 """
 
 from datetime import timedelta
@@ -13,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.lookup import balanced_join
 from salesmart.operators.records import drop_incomplete
+from salesmart.operators.sizing import spread_if_few
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize_and_measure
 from salesmart.streaming.journal import Journal
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, start_applying
+from salesmart.streaming.sinks import Trigger, append_batch, start_applying
 
 QUICK_CORRECTIONS = "quick_corrections"
 
@@ -36,15 +38,16 @@ def match_quick_corrections(
         corrections.select("order_id", "change_id", cancelled, F.unix_micros("changed_at").alias("at")),
         allowMissingColumns=True,
     )
-    journal = Journal(warehouse, QUICK_CORRECTIONS, "events")
+    journal = Journal(warehouse, QUICK_CORRECTIONS, "week")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        # Sorted by time, the parts of the journal that a later batch can't reach are skipped unread.
-        new = journal.record(batch.distinct().sortWithinPartitions("at"), batch_id)
-        first, last = new.agg(F.min("at") - _WEEK, F.max("at") + _WEEK).first()
-        earlier = journal.before(batch_id, new.schema).where(F.col("at").between(first, last)).drop("batch_id")
+        week = F.floor(F.col("at") / _WEEK).cast("int")
+        new, touched = materialize_and_measure(batch.distinct().withColumn("week", week), weeks=F.collect_set("week"))
+        in_reach = {week + step for week in touched["weeks"] for step in (-1, 0, 1)}
+        earlier = journal.before(batch_id, in_reach, new)
         found = _matches(new, new.unionByName(earlier)).unionByName(_matches(earlier, new))
-        _store_once(warehouse, found.distinct())
+        _store_once(warehouse, found.distinct(), batch_id)
+        journal.record(new, batch_id)
 
     return start_applying(drop_incomplete(events, ["order_id"]), match, warehouse, QUICK_CORRECTIONS, trigger)
 
@@ -57,7 +60,7 @@ def stream_quick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         shop.raw_orders.select("row_id", "order_id", "entered_at"),
         shop.raw("order_corrections").select("change_id", "order_id", "changed_at", "is_cancelled"),
     )
-    return warehouse.reload(QUICK_CORRECTIONS)
+    return warehouse.reload(QUICK_CORRECTIONS).drop("week")
 
 
 def _matches(with_lines: DataFrame, with_corrections: DataFrame) -> DataFrame:
@@ -65,24 +68,23 @@ def _matches(with_lines: DataFrame, with_corrections: DataFrame) -> DataFrame:
 
     The join's key holds the calendar week, so a correction is tried against two weeks of its order only.
     """
-    week = F.floor(F.col("at") / _WEEK)
-    lines = drop_incomplete(with_lines, ["row_id"]).select("order_id", "row_id", "at", week.alias("week"))
+    # Even few lines of one order can have very many matches, so they must not stay in one task.
+    lines = drop_incomplete(with_lines, ["row_id"]).select("order_id", "row_id", "at", "week")
     corrections = (
         drop_incomplete(with_corrections, ["change_id"])
         .distinct()
-        .withColumn("week", F.explode(F.array(week - 1, week)))
+        .withColumn("week", F.explode(F.array(F.col("week") - 1, "week")))
         .select("order_id", "change_id", "cancelled", F.col("at").alias("changed_at"), "week")
     )
     delay = F.col("changed_at") - F.col("at")
-    pairs = balanced_join(lines, corrections, ["order_id", "week"]).where(delay.between(0, _WEEK))
-    return pairs.select(*_MATCH, "order_id", "cancelled", F.floor(delay / _SECOND).alias("seconds_after"))
+    pairs = balanced_join(spread_if_few(lines), corrections, ["order_id", "week"], lines).where(delay.between(0, _WEEK))
+    return pairs.select(*_MATCH, "order_id", "cancelled", F.floor(delay / _SECOND).alias("seconds_after"), "week")
 
 
-def _store_once(warehouse: Warehouse, matches: DataFrame) -> None:
+def _store_once(warehouse: Warehouse, matches: DataFrame, batch_id: int) -> None:
     """A match is found again whenever its line, its correction or its whole batch is repeated."""
-    if not warehouse.has(QUICK_CORRECTIONS):
-        warehouse.replace(QUICK_CORRECTIONS, matches)
-        return
-    matches = materialize(matches)
-    known = warehouse.table(QUICK_CORRECTIONS).join(matches, _MATCH, "left_semi")
-    warehouse.append(QUICK_CORRECTIONS, matches.join(known, _MATCH, "left_anti"))
+    if warehouse.has(QUICK_CORRECTIONS):
+        matches, touched = materialize_and_measure(matches, weeks=F.collect_set("week"))
+        stored = warehouse.table(QUICK_CORRECTIONS).where(F.col("week").isin(touched["weeks"]))
+        matches = matches.join(stored.join(matches, _MATCH, "left_semi"), _MATCH, "left_anti")
+    append_batch(warehouse, QUICK_CORRECTIONS, matches, "week", batch_id)

@@ -8,16 +8,20 @@ By default it handles what has arrived and then stops. Any trigger of Spark's ma
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesmart.session import session_settings
+from salesmart.session import session_settings, shuffle_partitions
 from salesmart.storage import Warehouse
 from salesmart.storage.folders import exists, make_folder, names_in
 from salesmart.storage.scratch import short_lived_scratch
 
 Trigger = Mapping[str, object] | None
 
+BUCKET = "bucket"
+BATCHES_PER_COMPACTION = 100
+
 # State that must outlast any delay can't be held on the executors' heaps. A session's own choice prevails.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,13 +39,15 @@ def state_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.location}/{table}/stream"
 
 
-def fixed_at_first_start(warehouse: Warehouse, table: str, setting: str, value: int) -> int:
-    """A setting on which a stream's state depends: ``value`` at its first start, and the same ever after."""
-    folder = f"{state_folder(warehouse, table)}/{setting}"
-    if earlier := names_in(warehouse.spark, folder):
-        return int(earlier[0])
-    make_folder(warehouse.spark, f"{folder}/{value}")
-    return value
+def bucket_of(warehouse: Warehouse, table: str, *keys: str) -> Column:
+    """The partition of a live table in which a key lies, so that a batch need only touch those of its own keys.
+
+    There are as many as the session had shuffle partitions when the table's stream first started.
+    """
+    folder = f"{state_folder(warehouse, table)}/buckets"
+    if not names_in(warehouse.spark, folder):
+        make_folder(warehouse.spark, f"{folder}/{shuffle_partitions(warehouse.spark)}")
+    return F.pmod(F.hash(*keys), F.lit(int(names_in(warehouse.spark, folder)[0])))
 
 
 def opening_stream(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
@@ -53,11 +59,11 @@ def opening_stream(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFra
     return warehouse.spark.readStream.schema(rows.schema).parquet(folder)
 
 
-def start_appending(rows: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append a stream to a table. Spark's file sink shows each batch whole and exactly once."""
-    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
-        writer = _writer(rows, warehouse, table, trigger).format(warehouse.file_format)
-        return writer.toTable(warehouse.sql_name(table), path=warehouse.folder(table))
+def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str, batch_id: int) -> None:
+    """Add a batch's rows to a partitioned table, and now and then merge the small files that this leaves."""
+    warehouse.append(table, rows.hint("rebalance", partition_by), [partition_by])
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        warehouse.compact(table)
 
 
 def start_applying(

@@ -1,7 +1,7 @@
 """Live profit totals over orders that a later row can replace or cancel.
 
-Spark's streaming aggregates can't take a contribution back. The state store therefore remembers what each
-order contributes now, and the published totals move on by a batch's new and displaced versions alone.
+Spark's streaming aggregates can't take a contribution back. A journal therefore holds every version that has been
+its order's best, and the published totals move on by a batch's new and displaced versions alone.
 """
 
 from collections.abc import Sequence
@@ -10,126 +10,128 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions import parse_day_first, to_money
+from salesmart.changes.log import version
+from salesmart.functions import to_money
 from salesmart.operators.lookup import lookup
-from salesmart.operators.records import drop_incomplete
-from salesmart.operators.sizing import useful_partitions
+from salesmart.operators.records import drop_incomplete, first_per_key
+from salesmart.plans.dimensions import PRODUCT_DIMENSION
+from salesmart.plans.orders import typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize_and_measure
+from salesmart.streaming.journal import Journal
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, fixed_at_first_start, opening_stream, start_applying
-from salesmart.streaming.versions import version_changes
+from salesmart.streaming.sinks import BUCKET, Trigger, bucket_of, opening_stream, start_applying
 
 LIVE_PROFIT_BY_YEAR_CATEGORY = "live_profit_by_year_category"
 LIVE_PROFIT_BY_CUSTOMER_YEAR = "live_profit_by_customer_year"
 
-# Even a trillion orders leave only a few hundred in a bucket of the state. Empty buckets cost nothing.
-STATE_BUCKETS = 2**32
-# The batches of a replay reach all buckets anyway, so it is faster with few and full ones.
-_REPLAYED_LINES_PER_BUCKET = 4_096
 
+def maintain_profit_by_year_category(lines: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> StreamingQuery:
+    """Keep ``live_profit_by_year_category`` current from a stream of raw lines and the warehouse's products."""
+    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_YEAR_CATEGORY, ["year", "category"])
 
-def maintain_profit_by_year_category(
-    lines: DataFrame,
-    products: DataFrame,
-    warehouse: Warehouse,
-    past_lines: DataFrame | None = None,
-    n_buckets: int = STATE_BUCKETS,
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Keep ``live_profit_by_year_category`` current from a stream of raw lines and the product dimension.
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        categories = warehouse.reload(PRODUCT_DIMENSION).select("product_id", "category")
+        ranked = typed(batch).withColumns({"rank": F.bitwise_not("row_id"), "is_cancelled": F.lit(False)})
+        totals.apply(lookup(ranked, categories, "product_id"), batch_id)
 
-    ``past_lines``, a stored table, shows which products are frequent enough to be spread over several tasks.
-    """
-    categories = products.select("product_id", "category")
-    versions = _with_year(lookup(drop_incomplete(lines, ["order_id"]), categories, "product_id", past_lines))
-    versions = versions.withColumns({"earliness": F.bitwise_not("row_id"), "is_cancelled": F.lit(False)})
-    totals = LiveTotals(warehouse, LIVE_PROFIT_BY_YEAR_CATEGORY, ["year", "category"])
-    return totals.follow(versions, ["earliness"], n_buckets, trigger)
+    narrow = drop_incomplete(lines, ["order_id"]).select("row_id", "order_id", "order_date", "product_id", "profit")
+    return start_applying(narrow, apply, warehouse, totals.table, trigger)
 
 
 def maintain_corrected_customer_profit(
-    corrections: DataFrame,
-    orders: DataFrame,
-    warehouse: Warehouse,
-    n_buckets: int = STATE_BUCKETS,
-    trigger: Trigger = None,
+    corrections: DataFrame, orders: DataFrame, warehouse: Warehouse, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep ``live_profit_by_customer_year`` current from a stream of corrections.
 
     ``orders``, one row per order, is the opening state and is read on the first start only.
     """
     totals = LiveTotals(warehouse, LIVE_PROFIT_BY_CUSTOMER_YEAR, ["customer_id", "year"])
-    opening = opening_stream(
-        orders.select("order_id", *totals.keys, F.col("profit").cast("double")), warehouse, totals.table
+    opening = orders.select("order_id", *totals.keys, to_money("profit").alias("profit"))
+    versions = typed(drop_incomplete(corrections, ["order_id"])).unionByName(
+        opening_stream(opening, warehouse, totals.table), allowMissingColumns=True
     )
-    later = _with_year(drop_incomplete(corrections, ["order_id"]))
-    later = later.withColumns({"is_correction": F.lit(1), "changed_at": F.unix_micros("changed_at")})
-    rank_by = ["is_correction", "changed_at", "change_id"]
-    versions = later.unionByName(opening, allowMissingColumns=True).fillna(0, rank_by).fillna(False, "is_cancelled")
-    return totals.follow(versions, rank_by, n_buckets, trigger)
+    # An opening order has no time, which ranks it below every correction.
+    ranked = versions.select(*opening.columns, version().alias("rank"), "is_cancelled").fillna(False, "is_cancelled")
+    return start_applying(ranked, totals.apply, warehouse, totals.table, trigger)
 
 
 class LiveTotals:
-    """A published table of ``n_orders`` and ``total_profit`` per ``keys``."""
+    """A published table of ``n_orders`` and ``total_profit`` per ``keys``, partitioned by a hash of these."""
 
     def __init__(self, warehouse: Warehouse, table: str, keys: Sequence[str]):
         self.warehouse, self.table, self.keys = warehouse, table, keys
+        self._journal = Journal(warehouse, table, BUCKET)
+        self._bucket_of_order = bucket_of(warehouse, table, "order_id")
+        self._bucket_of_total = bucket_of(warehouse, table, *keys)
+
+    def apply(self, versions: DataFrame, batch_id: int) -> None:
+        """Count the ``profit`` of each ``order_id``'s version of the highest ``rank``, unless that ``is_cancelled``.
+
+        The changes follow from the batch and from earlier batches alone, so they are the same if it is run again.
+        """
+        rank, columns = F.col("rank"), ["rank", *self.keys, "profit", "is_cancelled"]
+        offered, touched = materialize_and_measure(
+            _best(versions.select("order_id", *columns)).withColumn(BUCKET, self._bucket_of_order),
+            buckets=F.collect_set(BUCKET),
+        )
+        # Narrowing the journal to the batch's orders first lets a small batch be broadcast and the journal stay put.
+        known = self._journal.before(batch_id, touched["buckets"], offered).join(offered, "order_id", "left_semi")
+        rivals = _best(known).select("order_id", F.struct(*columns).alias("rival"))
+        winners = offered.join(rivals, "order_id", "left").where(F.col("rival").isNull() | (rank > F.col("rival.rank")))
+        both = F.stack(F.lit(2), F.lit(1), F.struct(*columns), F.lit(-1), "rival").alias("weight", "version")
+        weighted = winners.select("order_id", BUCKET, both).dropna(subset="version")
+        changes, moved = materialize_and_measure(
+            weighted.select("order_id", BUCKET, "weight", "version.*"), buckets=F.collect_set(self._bucket_of_total)
+        )
+        self._journal.record(changes.where(F.col("weight") > 0).select(offered.columns), batch_id)
+        self._publish(changes.where(~F.col("is_cancelled")), set(moved["buckets"]), batch_id)
 
-    def follow(self, versions: DataFrame, rank_by: Sequence[str], n_buckets: int, trigger: Trigger) -> StreamingQuery:
-        """Total the ``profit`` of the best version of each ``order_id``, unless that version ``is_cancelled``."""
-        n_buckets = fixed_at_first_start(self.warehouse, self.table, "buckets", n_buckets)
-        narrow = versions.select("order_id", *rank_by, *self.keys, "profit", "is_cancelled")
-        changes = version_changes(narrow, "order_id", rank_by, n_buckets).where(~F.col("is_cancelled"))
-        return start_applying(changes, self._publish, self.warehouse, self.table, trigger)
-
-    def _publish(self, changes: DataFrame, batch_id: int) -> None:
+    def _publish(self, changes: DataFrame, buckets: set[int], batch_id: int) -> None:
         weight, profit = F.col("weight"), F.col("profit")
-        amounts = changes.withColumn("profit", to_money(profit)).select(
+        amounts = changes.select(
             *self.keys,
             weight.alias("n_orders"),
             F.when(profit.isNull(), 0).otherwise(weight).alias("n_profits"),
             F.when(weight < 0, -profit).otherwise(profit).alias("profit"),
+            self._bucket_of_total.alias(BUCKET),
         )
-        if self.warehouse.has(self.table):
-            published = self.warehouse.table(self.table)
-            # Every published row names the last batch that it includes, which after a stop may come again.
-            # It then changes no total, but must still be read for the state store to move on.
-            if any(row.batch_id == batch_id for row in published.take(1)):
-                changes.write.save(format="noop", mode="append")
-                return
-            amounts = amounts.unionByName(published.select(amounts.columns))
-        totals = amounts.groupBy(*self.keys).agg(
+        if not self.warehouse.has(self.table):
+            self.warehouse.replace(self.table, self._totals(amounts, batch_id), [BUCKET])
+            return
+        # Every published row names the last batch that its bucket includes, which after a stop may come again.
+        published = self.warehouse.table(self.table).where(F.col(BUCKET).isin(buckets))
+        due = buckets - set(published.where(F.col("batch_id") == batch_id).agg(F.collect_set(BUCKET)).collect()[0][0])
+        merged = amounts.unionByName(published.select(amounts.columns)).where(F.col(BUCKET).isin(due))
+        self.warehouse.replace_partitions(self.table, self._totals(merged, batch_id), [(bucket,) for bucket in due])
+
+    def _totals(self, amounts: DataFrame, batch_id: int) -> DataFrame:
+        totals = amounts.groupBy(*self.keys, BUCKET).agg(
             F.sum("n_orders").alias("n_orders"),
-            F.when(F.sum("n_profits") > 0, F.sum(profit).cast("double")).alias("total_profit"),
+            F.when(F.sum("n_profits") > 0, F.sum("profit").cast("double")).alias("total_profit"),
             F.sum("n_profits").alias("n_profits"),
-            F.sum(profit).alias("profit"),
+            F.sum("profit").alias("profit"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        self.warehouse.replace(self.table, totals.where(F.col("n_orders") > 0))
+        return totals.where(F.col("n_orders") > 0).hint("rebalance", BUCKET)
 
 
 def stream_profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw order lines into live totals per year and category, and return the last ones published."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
-    products, n_buckets = materialize(shop.products.select("product_id", "category")), _buckets_for_replay(shop)
-    stored = shop.raw_orders.select("row_id", "order_id", "order_date", "product_id", "profit")
-    replay(lambda lines: maintain_profit_by_year_category(lines, products, warehouse, stored, n_buckets), stored)
+    warehouse.replace(PRODUCT_DIMENSION, shop.products)
+    replay(lambda lines: maintain_profit_by_year_category(lines, warehouse), shop.raw_orders)
     return warehouse.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).select("year", "category", "n_orders", "total_profit")
 
 
 def stream_corrected_customer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections into live totals per customer and year, and return the last ones published."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.scratch(spark)
-    orders, stored, n_buckets = shop.orders(), shop.raw("order_corrections"), _buckets_for_replay(shop)
-    replay(lambda corrections: maintain_corrected_customer_profit(corrections, orders, warehouse, n_buckets), stored)
+    orders, stored = shop.orders(), shop.raw("order_corrections")
+    replay(lambda corrections: maintain_corrected_customer_profit(corrections, orders, warehouse), stored)
     return warehouse.reload(LIVE_PROFIT_BY_CUSTOMER_YEAR).select("customer_id", "year", "n_orders", "total_profit")
 
 
-def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("year", F.year(parse_day_first("order_date")))
-
-
-def _buckets_for_replay(shop: Shop) -> int:
-    return max(shop.raw_orders.count() // _REPLAYED_LINES_PER_BUCKET, 8 * useful_partitions(shop.raw_orders))
+def _best(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["order_id"], [F.desc("rank")])

@@ -11,23 +11,30 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.changes.log import latest_updates, version
 from salesmart.changes.orders import replace_orders
 from salesmart.operators.records import first_per_key
-from salesmart.plans.dimensions import CUSTOMER_DIMENSION
-from salesmart.plans.fact import stored_dimensions, warehouse_with_dimensions
+from salesmart.plans.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
+from salesmart.plans.fact import warehouse_with_dimensions
 from salesmart.plans.orders import FACT_COLUMNS, enrich, first_lines, typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize, materialize_and_measure
 from salesmart.streaming.replay import replay
-from salesmart.streaming.sinks import Trigger, start_applying
+from salesmart.streaming.sinks import BUCKET, Trigger, bucket_of, start_applying
 
 LIVE_ORDER_FACT = "live_detailed_orders"
 
+_BY_MONTH = ["year", "month"]
+
 
 def upsert_order_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge a batch of raw lines into ``live_detailed_orders``, the order fact with each order's ``row_id``."""
-    offered = enrich(typed(first_lines(lines)), *stored_dimensions(warehouse), lines).select("row_id", *FACT_COLUMNS)
+    """Merge a batch of raw lines into ``live_detailed_orders``, the order fact with each order's ``row_id``.
+
+    The table is partitioned by month within year, so a displaced order costs the rewriting of one month.
+    """
+    dimensions = [warehouse.reload(name) for name in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)]
+    orders = enrich(typed(first_lines(lines)), *dimensions, lines)
+    offered = orders.select("row_id", *FACT_COLUMNS, F.month("order_date").alias("month"))
     if not warehouse.has(LIVE_ORDER_FACT):
-        warehouse.replace(LIVE_ORDER_FACT, offered, by_year=True)
+        warehouse.replace(LIVE_ORDER_FACT, offered.hint("rebalance", *_BY_MONTH), _BY_MONTH)
         return
     offered = materialize(offered)
     stored = warehouse.table(LIVE_ORDER_FACT).select("order_id", F.col("row_id").alias("stored_row_id"))
@@ -41,12 +48,24 @@ def upsert_order_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def upsert_customer_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge a batch of updates into the customer dimension, noting ``changed_at`` and ``change_id`` on each row."""
-    stored, offered = warehouse.table(CUSTOMER_DIMENSION), materialize(latest_updates(updates))
+    """Merge a batch of updates into the customer dimension, noting ``changed_at`` and ``change_id`` on each row.
+
+    The first batch to find the dimension unpartitioned lays it out in buckets. Later ones rewrite only their own.
+    """
+    bucket, stored = bucket_of(warehouse, CUSTOMER_DIMENSION, "customer_id"), warehouse.reload(CUSTOMER_DIMENSION)
+    offered, touched = materialize_and_measure(
+        latest_updates(updates).withColumn(BUCKET, bucket), buckets=F.collect_set(BUCKET)
+    )
+    is_laid_out = warehouse.partition_columns(CUSTOMER_DIMENSION) == [BUCKET]
+    stored = stored.where(F.col(BUCKET).isin(touched["buckets"])) if is_laid_out else stored.withColumn(BUCKET, bucket)
     rivals = stored.join(offered, "customer_id", "left_semi").unionByName(offered, allowMissingColumns=True)
     winners = first_per_key(rivals, ["customer_id"], [version().desc()])
     untouched = stored.join(offered, "customer_id", "left_anti")
-    warehouse.replace(CUSTOMER_DIMENSION, untouched.unionByName(winners, allowMissingColumns=True))
+    merged = untouched.unionByName(winners, allowMissingColumns=True).hint("rebalance", BUCKET)
+    if is_laid_out:
+        warehouse.replace_partitions(CUSTOMER_DIMENSION, merged, [(number,) for number in touched["buckets"]])
+    else:
+        warehouse.replace(CUSTOMER_DIMENSION, merged, [BUCKET])
 
 
 def maintain_order_fact(lines: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> StreamingQuery:

@@ -95,7 +95,7 @@ def text_rows(*rows):
     return "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
 
 
-def workbook(sheets, shared="", styles="", options=""):
+def workbook(sheets, shared="", styles="", options="", compression=zipfile.ZIP_DEFLATED):
     """An XLSX file from the XML of each sheet's rows, of the shared strings and of the styles."""
     listed = "".join(f'<sheet name="{name}" sheetId="{i + 1}" r:id="r{i}"/>' for i, name in enumerate(sheets))
     links = "".join(
@@ -110,7 +110,7 @@ def workbook(sheets, shared="", styles="", options=""):
     for i, rows in enumerate(sheets.values()):
         parts[f"worksheets/s{i}.xml"] = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for name, text in parts.items():
             archive.writestr(f"xl/{name}", text)
     return content.getvalue()

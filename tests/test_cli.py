@@ -1,8 +1,10 @@
 """The command line, through the life of a warehouse. The shop and its people are made up."""
 
 import json
+import re
 from pathlib import Path
 
+import pyarrow.orc as orc
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,10 +17,10 @@ from tests.building import arrow_table, correction, customer, line, product, tex
 def command(spark, tmp_path):
     """Runs a command on one warehouse. As in a new process, the catalog starts out without its tables."""
 
-    def run(name, **options):
+    def run(name, *flags, **options):
         spark.sql("DROP DATABASE IF EXISTS command_line CASCADE")
         given = {"warehouse": tmp_path / "warehouse", "database": "command_line", **options}
-        main([name, *[f"--{option}={value}" for option, value in given.items()]])
+        main([name, *[f"--{option}={value}" for option, value in given.items()], *flags])
 
     return run
 
@@ -47,8 +49,9 @@ def test_a_job_writes_its_result(shop_of, tmp_path):
 def test_files_are_checked_refreshed_corrected_and_exported(command, shop_of, tmp_path, capsys):
     order = {"Row ID": 1, "Order ID": "A", "Order Date": "1/2/2022", "Customer ID": "C2", "Profit": 12345678.005}
     sheet = text_rows(["Customer ID", "Customer Name"], ["C1", "Ann Lee"])
+    unreadable = {"cut off.json": "[{", "nothing.json": "", "_x.json": json.dumps(order)}
     files = {
-        "orders": write_files(tmp_path / "orders", {"a.json": json.dumps(order), "cut off.json": "[{"}),
+        "orders": write_files(tmp_path / "orders", {"a.json": json.dumps(order), **unreadable}),
         "products": write_files(tmp_path / "products", {"a.csv": "Product ID,Category,Sub-Category\nP1,Office,Pens"}),
         "customers": write_files(tmp_path / "customers", {"a.xlsx": workbook({"WorkSheet": sheet})}),
     }
@@ -58,7 +61,8 @@ def test_files_are_checked_refreshed_corrected_and_exported(command, shop_of, tm
         customer_updates=[update(1, "C2", "Bo Ray")],
     )
     command("check", **files)
-    assert "malformed" in capsys.readouterr().out
+    statuses = re.findall(r"\| *([^|]+\.json)\| *(\w+)", capsys.readouterr().out)
+    assert dict(statuses) == {"cut off.json": "malformed", "nothing.json": "empty", "_x.json": "hidden"}
     command("refresh", **files)
     command("correct-orders", data=changes)
     command("update-customers", data=changes)
@@ -73,6 +77,27 @@ def test_files_are_checked_refreshed_corrected_and_exported(command, shop_of, tm
     assert "2022,null,12345678.01" in exported(tmp_path / "reports", "year_category")
 
 
+def test_a_refresh_takes_the_senders_settings_and_erasure_leaves_no_trace(spark, command, shop_of, tmp_path, capsys):
+    orders = [{"Order ID": key, "Customer ID": key, "Product ID": "P1", "Profit": 1.5} for key in ("C1", "C2")]
+    sheet = text_rows(["Customer ID", "Customer Name"], ["C1", "Ann Lee"], ["C2", "Bo Ray"])
+    files = {
+        "orders": write_files(tmp_path / "orders", {"a.json": "\n".join(map(json.dumps, orders))}),
+        "products": write_files(tmp_path / "products", {"a.csv": 'a,b,c\nP1,"5"", or \\",Pens'}),
+        "customers": write_files(tmp_path / "customers", {"a.xlsx": workbook({"Draft": sheet})}),
+    }
+    command("refresh", "--table-format=orc", "--json-lines", '--csv-escape="', "--sheets", "Final", "Draft", **files)
+    fact = spark.table("command_line.detailed_orders").select("customer_name", "category")
+    assert sorted(fact.collect()) == [("Ann Lee", '5", or \\'), ("Bo Ray", '5", or \\')]
+    command("log", "--table-format=orc")
+    assert capsys.readouterr().out.count("succeeded") == 7
+
+    command("erase-customers", "--table-format=orc", data=shop_of(raw_orders=[line(1, "C1")]), since="2023-03-06")
+    command("export", "--table-format=orc", output=tmp_path / "reports")
+    assert exported(tmp_path / "reports", "customer")[1:] == ["C1,Ann Lee,1.50", "C2,null,1.50"]
+    stored = str([orc.read_table(path).to_pylist() for path in (tmp_path / "warehouse").rglob("*.orc")])
+    assert stored.count("Ann Lee") == 4 and "Bo Ray" not in stored
+
+
 def test_every_stream_can_be_followed(spark, command, tmp_path):
     tables = {
         "raw_orders": [line(1, "A")],

@@ -22,6 +22,9 @@ def test_every_file_gets_its_status_and_unreadable_ones_are_kept(spark, warehous
             (b"[]", "no_records", 0),
             (b"[null]", "malformed", 0),
             (b'[{"a": 1}] []', "malformed", 0),
+            (b'[{"a": 1}]],"x":[1', "malformed", 0),
+            (b'[{"a": NaN}]', "malformed", 0),
+            (b'[{"a": 1},]', "malformed", 0),
             (b" ", "malformed", 0),
             (b"", "empty", 0),
             (None, "empty", 0),
@@ -128,6 +131,13 @@ def test_names_are_repaired_on_the_best_evidence(spark, shop_of):
         ("Ivo Stonne", None, "Ivo Stone", "typing_error"),
         ("Ivo Stoner", "ivo.stoner@example.com", "Ivo Stoner", "sound"),
         ("Ivo Scone", None, "Ivo Scone", "sound"),
+        (f"M{'u' * 40} L{'o' * 90}", None, f"M{'u' * 40} L{'o' * 90}", "sound"),
+        (f"m{'u' * 40}l{'o' * 90}", None, f"M{'u' * 40} L{'o' * 90}", "vocabulary"),
+        ("Una Beatrix Quill", None, "Una Beatrix Quill", "sound"),
+        ("beatrixstone", None, "Beatrix Stone", "vocabulary"),
+        ("piaroselund", "pia.rose.lund@example.com", "Pia Rose Lund", "email"),
+        ("ottoberg", "dr.otto.berg@example.com", "Otto Berg", "email"),
+        ("Naria Stone", None, "Maria Stone", "typing_error"),
         ("456", "no.reply@example.com", "", "none"),
     ]
     rows = [customer(f"C{n}", name, email=email) for n, (name, email, *_) in enumerate(cases)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from salesmart.plans.fact import ORDER_FACT
 from salesmart.plans.landing import FEEDS, land_customer_workbooks, land_products_csv
 from salesmart.plans.refresh import TABLES, control_totals, full_refresh, refresh, refresh_from_files
+from salesmart.plans.run_log import COUNTS, REFRESH_LOG
 from salesmart.plans.summary import PROFIT_SUMMARY
-from tests.building import customer, frame, line, product
+from tests.building import customer, frame, line, product, text_rows, workbook, write_files
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -61,3 +62,31 @@ def test_a_resumed_run_keeps_finished_tables_and_a_new_run_replaces_them(spark,
 
     refresh(warehouse, orders.withColumn("profit", F.lit(3.0)), products, customers, run_id="tuesday")
     assert warehouse.table(PROFIT_SUMMARY).first().total_profit == 3.0
+
+
+def test_inferred_ids_stay_text_however_much_they_look_like_numbers(warehouse, tmp_path):
+    orders = [line(1, "2023.10", customer_id="7", product_id="1.10"), line(2, "2023.1", customer_id="GC-1")]
+    sheet = text_rows(["Customer ID", "Customer Name", "email", "phone", "Country"])
+    files = {
+        "orders.json": json.dumps(orders, default=str),
+        "products.csv": "Product ID,Category,Sub-Category\n1.10,Office,Pens\n1.1,Garden,Pots",
+        "customers.xlsx": workbook({"WorkSheet": sheet + '<row><c><v>7</v></c><c t="str"><v>Ann</v></c></row>'}),
+    }
+    folder = write_files(tmp_path, files)
+    refresh_from_files(warehouse, *[f"{folder}/{name}" for name in files], infer=True)
+    stored = warehouse.table(ORDER_FACT).select("order_id", "customer_name", "category")
+    assert_same_rows(stored.collect(), [("2023.10", "Ann", "Office"), ("2023.1", None, None)])
+
+
+def test_the_log_keeps_every_run_and_the_error_of_a_failed_step(spark, warehouse):
+    orders = frame(spark, "raw_orders", [line(1, "A"), line(2, "A"), line(3, "A"), line(4, None)])
+    others = frame(spark, "raw_products", [product("P1")]), frame(spark, "raw_customers", [customer("C1")])
+    refresh(warehouse, orders, *others, logged=True)
+    with pytest.raises(AnalysisException):
+        refresh(warehouse, orders.drop("order_date").limit(2), *others, logged=True)
+    entries = {(row.run_no, row.table_name): row for row in warehouse.table(REFRESH_LOG).collect()}
+    assert len(entries) == 13 and all(row.seconds > 0 and row.started_at for row in entries.values())
+    assert [entries[1, ORDER_FACT][name] for name in COUNTS] == [4, 1, 2, 1, 0]
+    assert [entries[2, "orders"][name] for name in COUNTS] == [2, 0, 0, 2, 4]
+    assert [key for key, row in entries.items() if row.outcome == "failed"] == [(2, ORDER_FACT)]
+    assert "order_date" in entries[2, ORDER_FACT].error

@@ -1,18 +1,28 @@
 """Reading delivered files. All contents are made up, and some are deliberately corrupted."""
 
 import csv
+import gzip
 import io
 import json
 import random
+import zipfile
 from datetime import date
 
 import pytest
 
-from salesmart.plans.landing import land_customer_workbooks, land_products_csv, land_raw_tables
+from salesmart.plans.landing import (
+    CUSTOMER_FEED,
+    ORDER_FEED,
+    PRODUCT_FEED,
+    land_customer_workbooks,
+    land_products_csv,
+    land_raw_tables,
+)
 from salesmart.plans.steps import lowercase_headers, scan_json, scan_workbooks
-from salesmart.sources import read_bulk_csv, read_bulk_json, read_csv, read_json, read_workbooks
+from salesmart.sources import read_csv, read_json, read_workbooks
 from salesmart.sources.archives import archived_name, unpack
-from salesmart.sources.files import read_files
+from salesmart.sources.files import CHUNK_BYTES, in_pieces, list_files
+from salesmart.sources.schemas import infer_schema, with_names
 from tests.building import frame, text_rows, workbook, write_files
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -29,10 +39,14 @@ def test_json_keys_are_matched_by_name_and_broken_files_give_nothing(spark, tmp_
         "cut.json": '[{"Order ID": "lost"}, {"Order',
         "two documents.json": '{"Order ID": "lost"} {"Order ID": "lost"}',
         "not all objects.json": '[{"Order ID": "lost"}, 3]',
+        "closed twice.json": '[{"Order ID": "lost"}]],"x":[1',
+        "not a number.json": '[{"Order ID": "lost", "Profit": NaN}]',
+        "not zipped.json.gz": '{"Order ID": "lost"}',
+        "zipped.json.gz": gzip.compress('\ufeff{"ORDER ID": "Z", "Profit": "many"}'.encode()),
         "single quotes.json": "{'Order ID': 'lost'}",
     }
     rows = read_json(spark, write_files(tmp_path, files), "order_id string, profit double")
-    assert_same_rows(rows.collect(), [("A", 1.0), ("Bé\n", 2.5), (None, None), ("", None)])
+    assert_same_rows(rows.collect(), [("A", 1.0), ("Bé\n", 2.5), (None, None), ("", None), ("Z", None)])
 
 
 def test_inferred_types_lose_no_value(spark, tmp_path):
@@ -80,7 +94,7 @@ def test_workbook_cells_of_every_kind_give_their_text(spark, tmp_path):
         '<c r="C2" t="inlineStr"><is><t>a_x000D_\nb</t></is></c>': "a\r\nb",
         '<c r="C2"><v>2.125550147E9</v></c>': "2125550147",
         '<c r="C2"><v>1.5</v></c>': "1.5",
-        '<c r="C2" s="1"><v>44990</v></c>': "2023-03-05",
+        '<c r="C2" s="1"><v>44990</v></c>': "44990",
         '<c r="C2" t="b"><v>0</v></c>': "false",
         '<c r="C2" t="str"><f>UPPER("a")</f><v>A</v></c>': "A",
         '<c r="C2" t="e"><v>#N/A</v></c>': None,
@@ -127,17 +141,97 @@ def test_landing_under_inferred_schemas_keeps_every_header(spark, shop_of):
     assert set(lowercase_headers(spark, data_dir).columns) == {"product_id", "list_price", "only_here"}
 
 
-def test_bulk_readers_take_line_delimited_json_and_doubled_quotes(spark, tmp_path):
+def test_line_delimited_json_and_doubled_quotes_can_be_read(spark, tmp_path):
     lines = "\n".join(json.dumps({"Row ID": number, "Tags": ["a"]}) for number in range(3))
-    folder = write_files(tmp_path, {"a.json": lines, "a.csv": 'Sub-Category,List Price\n"5"", blue",2.5'})
-    assert rows_of(read_bulk_json(spark, f"{folder}/a.json", multiline=False).where("Row_ID = 2")) == [(2, ["a"])]
-    product = read_bulk_csv(spark, f"{folder}/a.csv", escape='"').first()
-    assert product.asDict() == {"Sub_Category": '5", blue', "List_Price": 2.5}
+    folder = write_files(tmp_path, {"a.json": lines, "a.csv": 'Sub-Category,List Price\n"5"", blue\\",2.5'})
+    assert rows_of(read_json(spark, f"{folder}/a.json", line_delimited=True).where("Row_ID = 2")) == [(2, ["a"])]
+    product = read_csv(spark, f"{folder}/a.csv", escape='"').first()
+    assert product.asDict() == {"Sub_Category": '5", blue\\', "List_Price": 2.5}
+
+
+def test_json_keeps_its_own_types_and_every_digit(spark, tmp_path):
+    files = {
+        "a.json": '[{"Id": "1.10", "Mixed": 1, "Fine": 0.12345678901234567890123, "Big": 9007199254740993, "Sum": 1,'
+        ' "Box": {"size": 1, "tags": []}, "Lines": [{"n": 1}, {"n": 2.5, "gift": true}]}]',
+        "b.json": '{"Id": "1.1", "Mixed": "2", "Big": 0.5, "Sum": 2.50, "box": {"tags": ["x"]}}',
+        "broken.json": '{"Lost": 1, "Sum": "text"} x',
+    }
+    rows = read_json(spark, write_files(tmp_path, files))
+    assert dict(rows.dtypes) == {
+        **dict.fromkeys(["Id", "Mixed", "Fine", "Big"], "string"),
+        "Sum": "double",
+        "Box": "struct<size:bigint,tags:array<string>>",
+        "Lines": "array<struct<gift:boolean,n:double>>",
+    }
+    assert sorted(rows_of(rows.select("Id", "Mixed", "Fine", "Big", "Sum", "Box.tags", "Lines.n"))) == [
+        ("1.1", "2", None, "0.5", 2.5, ["x"], None),
+        ("1.10", "1", "0.12345678901234567890123", "9007199254740993", 1.0, [], [1.0, 2.5]),
+    ]
+
+
+def test_a_price_is_a_finite_decimal_number_and_line_ends_may_be_mixed(spark, tmp_path):
+    text = '\ufeff\r\n\nheader\r\n1,,,a\\,1e999\n\r\n2,,,"b\r\n",NaN\r\n3,,,5" nail,-.5e1' + ",surplus" * 30_000
+    rows = PRODUCT_FEED.read(spark, write_files(tmp_path, {"a.csv": text})).select("product_name", "list_price")
+    assert_same_rows(rows.collect(), [("a\\", None), ("b\r\n", None), ('5" nail', -5.0)])
+
+
+def test_workbooks_keep_their_own_types_under_an_inferred_schema(spark, tmp_path):
+    cells = '<c t="inlineStr"><is><t>1.10</t></is></c><c><v>7</v></c><c s="1"><v>44990</v></c><c t="b"><v>1</v></c>'
+    sheet = text_rows(["Code", "Count", "Day", "Flag"]) + f"<row>{cells}</row>" * 2500
+    content = workbook({"Draft": sheet}, styles='<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>')
+    rows = read_workbooks(spark, write_files(tmp_path, {"a.xlsx": content}), sheets=["Final", "Draft"])
+    assert rows_of(rows) == [("1.10", 7, date(2023, 3, 5), True)] * 2500
+
+
+def test_a_blank_first_row_is_still_the_header(spark, tmp_path):
+    records = text_rows(["Customer ID"], ["C2"])
+    sheets = {"blank": text_rows([None]) + records, "left out": records.replace("<row>", '<row r="2">', 1)}
+    folder = write_files(tmp_path, {name: workbook({"WorkSheet": sheet}) for name, sheet in sheets.items()})
+    examined = CUSTOMER_FEED.file_format.examine(list_files(spark, folder))
+    assert rows_of(examined.select("headers", "n_records")) == [([], 2)] * 2
+    assert rows_of(CUSTOMER_FEED.read(spark, folder)) == [(None,) * 8] * 4
+
+
+def test_flipped_bytes_stop_no_job_and_only_readable_files_give_rows(spark, tmp_path):
+    sheet = {"WorkSheet": text_rows(["Customer ID"], *[[f"C{n}"] for n in range(9)])}
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    originals = {
+        ORDER_FEED: [json.dumps([{"Order ID": f"é{n}", "Profit": n / 8} for n in range(9)]).encode()],
+        PRODUCT_FEED: [b"a,b,c\r\n" + b"P1,Office,Pens and nibs\n" * 9],
+        CUSTOMER_FEED: [workbook(sheet, compression=method) for method in methods],
+    }
+    chance = random.Random(9)
+    for feed, contents in originals.items():
+        files = {str(n): bytearray(chance.choice(contents)) for n in range(150)}
+        for content in files.values():
+            content[chance.randrange(len(content))] ^= 1 << chance.randrange(8)
+        folder = write_files(tmp_path / feed.table, files)
+        examined = feed.file_format.examine(list_files(spark, folder)).collect()
+        assert len(examined) == 150
+        assert len(feed.read(spark, folder).collect()) == sum(file.n_records for file in examined) > 0
+
+
+def test_values_may_span_the_chunks_in_which_files_are_examined(spark, tmp_path):
+    texts = ["a,\n" * CHUNK_BYTES, *map(str, range(100_000))]
+    table = "\n".join(f'"{text}"' for text in ["Text", *texts])
+    files = {"a.json": json.dumps([{"Text": text} for text in texts], indent=1), "a.csv": table, "b.csv": table[:-1]}
+    folder = write_files(tmp_path, files)
+    assert read_json(spark, f"{folder}/*.json", "text string").toArrow()["text"].to_pylist() == texts
+    assert read_csv(spark, f"{folder}/*.csv", "text string").toArrow()["text"].to_pylist() == texts
+
+
+def test_there_is_no_limit_on_the_number_of_headers(spark, tmp_path):
+    headers = [f"h{n}" for n in range(10_001)]
+    files = list_files(spark, write_files(tmp_path, {"a.csv": ",".join(headers)}))
+    named = with_names(PRODUCT_FEED.file_format.examine(files))
+    cells = named.selectExpr("posexplode(names) AS (position, name)", "'text' AS kind")
+    assert infer_schema(cells, texts=()).names == headers
 
 
 def test_unpacked_files_keep_their_names_and_stay_in_their_folder(spark, tmp_path):
     names = ["../up.json", "/root.json", "_hidden", ".dot", "a b+c%20:*[é].gz", "year=1", "A", "a", "x._COPYING_", ""]
     files = [(name, f"content of {name}".encode()) for name in names]
     folder = unpack(frame(spark, "file_name string, content binary", files), str(tmp_path / "inbox"))
-    assert_same_rows(read_files(spark, folder).select(archived_name("file_name"), "content").collect(), files)
+    found = in_pieces(list_files(spark, folder)).select(archived_name("file_name"), "content")
+    assert_same_rows(found.collect(), files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["inbox"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.storage import SchemaChangeError, Warehouse
 from salesmart.storage.csv_export import read_report, with_line_numbers, write_report
 from salesmart.storage.folders import exists
-from salesmart.storage.scratch import materialize, shared_folder, short_lived_scratch
+from salesmart.storage.scratch import iterate, materialize, shared_folder, short_lived_scratch
 from tests.building import frame
 from tests.comparing import assert_same_rows, files_by_year, rows_of
 
@@ -27,33 +27,33 @@ def reopened(warehouse):
 
 
 def test_a_table_is_replaced_with_its_schema_even_from_itself(spark, warehouse):
-    warehouse.replace("t", dated(spark), by_year=True)
+    warehouse.replace("t", dated(spark), partition_by=["year"])
     for column in ("x", "y"):
-        warehouse.replace("t", warehouse.table("t").withColumn(column, F.lit(1)), by_year=True)
+        warehouse.replace("t", warehouse.table("t").withColumn(column, F.lit(1)), partition_by=["year"])
     assert_same_rows(warehouse.table("t").collect(), [(key, 1, 1, year) for key, year in ROWS])
 
 
 def test_a_kept_schema_refuses_other_columns_and_types(spark, warehouse):
-    warehouse.replace("t", dated(spark), by_year=True)
+    warehouse.replace("t", dated(spark), partition_by=["year"])
     for changed in (dated(spark).withColumn("x", F.lit(1)), dated(spark).withColumn("id", F.lit(1))):
         with pytest.raises(SchemaChangeError):
-            warehouse.replace("t", changed, by_year=True, keep_schema=True)
+            warehouse.replace("t", changed, partition_by=["year"], keep_schema=True)
     assert_same_rows(warehouse.table("t").collect(), ROWS)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was_also_for_later_sessions(spark, warehouse):
-    warehouse.replace("t", dated(spark, [("old", 2020)]), by_year=True)
-    warehouse.replace("t", dated(spark), by_year=True, run_id="run 1/2")
+    warehouse.replace("t", dated(spark, [("old", 2020)]), partition_by=["year"])
+    warehouse.replace("t", dated(spark), partition_by=["year"], run_id="run 1/2")
     doomed = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()).withColumn("year", F.lit(2023))
     with pytest.raises(PySparkException):
-        warehouse.replace("t", doomed, by_year=True, run_id="run 2/2")
+        warehouse.replace("t", doomed, partition_by=["year"], run_id="run 2/2")
     for view in (warehouse, reopened(warehouse)):
         assert_same_rows(view.table("t").collect(), ROWS)
         assert view.written_by("t", "run 1/2") and not view.written_by("t", "run 2/2")
 
 
 def test_replacing_years_touches_no_others_and_can_empty_one(spark, warehouse):
-    before = files_by_year(warehouse.replace("t", dated(spark), by_year=True))
+    before = files_by_year(warehouse.replace("t", dated(spark), partition_by=["year"]))
     warehouse.replace_years("t", dated(spark, [("x", 2023), ("y", 2025), ("ignored", 2022)]), [2023, 2025, None])
     for view in (warehouse, reopened(warehouse)):
         assert_same_rows(view.table("t").collect(), [("a", 2022), ("x", 2023), ("c", 2024), ("y", 2025)])
@@ -62,14 +62,14 @@ def test_replacing_years_touches_no_others_and_can_empty_one(spark, warehouse):
 
 
 def test_appended_rows_are_matched_by_column_name(spark, warehouse):
-    warehouse.replace("t", dated(spark), by_year=True)
+    warehouse.replace("t", dated(spark), partition_by=["year"])
     warehouse.append("t", dated(spark, [("x", 2030)]).select("year", "id"))
     assert_same_rows(warehouse.table("t").collect(), [*ROWS, ("x", 2030)])
 
 
 def test_tables_may_be_of_another_format_and_lie_in_an_oddly_named_folder(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "Ann's 100% shop"), "oddly_placed", file_format="orc")
-    warehouse.replace("t", dated(spark), by_year=True)
+    warehouse.replace("t", dated(spark), partition_by=["year"])
     warehouse.replace_years("t", dated(spark, [("x", 2023)]), [2023, 2024])
     stored = reopened(warehouse).table("t")
     assert_same_rows(stored.collect(), [("a", 2022), ("x", 2023), ("d", None)])
@@ -122,3 +122,38 @@ def test_short_lived_scratch_frees_only_what_was_written_within_it(spark):
         passing = materialize(spark.range(1)).inputFiles()
     assert not any(exists(spark, name) for name in passing)
     assert rows_of(lasting) == [(0,)]
+
+
+def test_an_iteration_keeps_the_tables_of_its_last_two_steps_only(spark):
+    files = []
+
+    def step(state):
+        stored = materialize(state.withColumn("id", F.col("id") + 1))
+        files.append(stored.inputFiles()[0])
+        assert [name for name in files if exists(spark, name)] == files[-2:]
+        return stored, len(files) == 4
+
+    assert rows_of(iterate(step, spark.range(1))) == [(4,)]
+    assert not any(exists(spark, name) for name in files)
+
+
+def test_reloading_shows_what_another_session_has_written(spark, warehouse):
+    warehouse.replace("t", dated(spark, ROWS[:1]))
+    other = reopened(warehouse)
+    other.replace("t", dated(spark), partition_by=["year"])
+    assert_same_rows(warehouse.reload("t").collect(), ROWS)
+    other.append("t", dated(spark, [("x", 2030)]))
+    assert warehouse.reload("t").count() == 5
+    for rows in (dated(spark), spark.range(3)):
+        other.replace("t", rows)
+    assert sorted(rows_of(warehouse.reload("t"))) == [(0,), (1,), (2,)]
+
+
+def test_compaction_merges_only_partitions_with_many_small_files(spark, warehouse):
+    for rows in (ROWS, [("x", None)], [("y", None)]):
+        warehouse.append("t", dated(spark, rows), partition_by=["year"])
+    before = files_by_year(warehouse.table("t"))
+    warehouse.compact("t", most_files=2)
+    after = files_by_year(warehouse.table("t"))
+    assert after["2022"] == before["2022"] and [len(files) for files in after.values()] == [1] * 4
+    assert_same_rows(warehouse.table("t").collect(), [*ROWS, ("x", None), ("y", None)])

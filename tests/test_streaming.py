@@ -1,5 +1,6 @@
 """Streams under the worst order of arrival, with a restart after every batch and a crash after every write."""
 
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -9,8 +10,10 @@ import pytest
 from salesmart.changes.customers import apply_updates
 from salesmart.plans.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
 from salesmart.plans.orders import typed
+from salesmart.session import session_settings
 from salesmart.sources import stream_table
 from salesmart.sources.files import stream_files
+from salesmart.storage import Warehouse
 from salesmart.streaming.landing import LIVE_ORDERS, land_arriving_orders
 from salesmart.streaming.matches import QUICK_CORRECTIONS, match_quick_corrections
 from salesmart.streaming.sinks import run_stream, state_folder
@@ -22,7 +25,13 @@ from salesmart.streaming.totals import (
     stream_corrected_customer_profit,
     stream_profit_by_year_category,
 )
-from salesmart.streaming.upserts import LIVE_ORDER_FACT, maintain_customer_dimension, maintain_order_fact
+from salesmart.streaming.upserts import (
+    LIVE_ORDER_FACT,
+    maintain_customer_dimension,
+    maintain_order_fact,
+    upsert_customer_updates,
+    upsert_order_lines,
+)
 from salesmart.streaming.windows import LIVE_WEEKLY_PROFIT, maintain_weekly_profit
 from tests.building import arrow_table, at, correction, customer, frame, line, product, update, write_files
 from tests.comparing import assert_same_rows
@@ -96,18 +105,19 @@ def test_a_late_first_line_moves_its_order_to_another_year(spark, warehouse, lin
     assert_same_rows(catch_up(), [("A", None, 2.0), ("B", 2023, 1.0)])
 
 
-def test_a_displaced_order_is_taken_back_even_if_a_restart_asks_for_other_buckets(warehouse, lines, products):
-    buckets = count(1, 1000)
+def test_a_displaced_order_is_taken_back_even_if_a_restart_asks_for_other_buckets(spark, warehouse, lines, products):
+    warehouse.replace(PRODUCT_DIMENSION, products)
     catch_up = catching_up(
         warehouse,
         LIVE_PROFIT_BY_YEAR_CATEGORY,
-        lambda: maintain_profit_by_year_category(lines.stream, products, warehouse, n_buckets=next(buckets)),
+        lambda: maintain_profit_by_year_category(lines.stream, warehouse),
         *("year", "category", "n_orders", "total_profit"),
     )
     lines.add(line(5, "A", order_date="1/1/2022"), line(6, "B"))
     assert_same_rows(catch_up(), [(2022, "Office", 1, 1.0), (2023, "Office", 1, 1.0)])
     lines.add(line(4, "A", product_id="P9", profit=2.0), line(3, "B", profit=None))
-    assert_same_rows(catch_up(), [(2023, None, 1, 2.0), (2023, "Office", 1, None)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(catch_up(), [(2023, None, 1, 2.0), (2023, "Office", 1, None)])
 
 
 def test_an_older_correction_does_not_revive_a_cancelled_order(spark, warehouse, corrections):
@@ -146,7 +156,7 @@ def test_a_very_late_line_revises_its_seven_windows(warehouse, lines, products):
     catch_up = catching_up(
         warehouse,
         LIVE_WEEKLY_PROFIT,
-        lambda: maintain_weekly_profit(lines.stream, products, warehouse),
+        lambda: maintain_weekly_profit(lines.stream, products, products, warehouse),
         *("window_start", "n_lines"),
     )
     lines.add(line(1, "A"), line(2, "B", entered_at=at(days=901, microseconds=-1)))
@@ -157,11 +167,12 @@ def test_a_very_late_line_revises_its_seven_windows(warehouse, lines, products):
 
 
 def test_a_watermark_drops_only_lines_later_than_it_allows(spark, warehouse, lines, products):
+    start = partial(maintain_weekly_profit, lines.stream, products, products, warehouse, max_lateness="10 days")
     for arriving in ([line(1, "A")], [line(2, "B")], [line(3, "C", entered_at=at(days=-9)), line(2, "B")]):
         lines.add(*arriving)
-        run_stream(spark, lambda: maintain_weekly_profit(lines.stream, products, warehouse, max_lateness="10 days"))
+        run_stream(spark, start)
     lines.add(line(4, "D", entered_at=at(days=-11)))
-    run_stream(spark, lambda: maintain_weekly_profit(lines.stream, products, warehouse, max_lateness="10 days"))
+    run_stream(spark, start)
     assert sum(row.n_lines for row in warehouse.reload(LIVE_WEEKLY_PROFIT).collect()) == 7 * 3
 
 
@@ -175,16 +186,19 @@ def test_versions_are_ranked_exactly_even_where_doubles_could_not_tell_them_apar
     assert stream_corrected_customer_profit(spark, data_dir).first().total_profit == 29.0
 
 
-def test_a_running_stream_publishes_after_every_batch(warehouse, lines, products):
+def test_a_running_stream_publishes_after_every_batch_and_sees_a_replaced_dimension(spark, warehouse, lines):
     trigger = {"processingTime": "100 milliseconds"}
-    query = maintain_profit_by_year_category(lines.stream, products, warehouse, trigger=trigger)
+    other_session = Warehouse(spark, warehouse.location, f"{warehouse.database}_other")
+    query = maintain_profit_by_year_category(lines.stream, warehouse, trigger=trigger)
     try:
         for number in range(1, 4):
+            other_session.replace(PRODUCT_DIMENSION, frame(spark, "raw_products", [product("P1", str(number))]))
             lines.add(line(number, f"O{number}"))
             # The first wait can end on a look at the folder that began before the file was there.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert warehouse.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).first().n_orders == number
+            published = other_session.reload(LIVE_PROFIT_BY_YEAR_CATEGORY).select("category", "n_orders")
+            assert_same_rows(published.collect(), [(str(n + 1), 1) for n in range(number)])
     finally:
         query.stop()
 
@@ -202,3 +216,48 @@ def test_a_match_is_stored_once_whichever_side_comes_first(warehouse, lines, cor
     lines.add(line(1, "A"), line(2, "B"))
     corrections.add(correction(1, "A"), correction(-1, "A"), correction(168, "B"))
     assert_same_rows(catch_up(), [(1, 0, 0), (1, 1, 3600), (2, 168, 168 * 3600)])
+
+
+def rewritten_partitions(warehouse, table, change):
+    before = set(warehouse.table(table).inputFiles())
+    change()
+    return {name.rsplit("/", 2)[1] for name in before ^ set(warehouse.reload(table).inputFiles())}
+
+
+def test_a_batch_of_one_row_rewrites_one_partition(spark, warehouse, corrections, products):
+    orders = [line(n, f"O{n}", customer_id=f"C{n}", order_date=f"1/{n % 12 + 1}/2023") for n in range(1, 60)]
+    orders = frame(spark, "raw_orders", orders)
+    warehouse.replace(CUSTOMER_DIMENSION, frame(spark, "raw_customers", [customer(f"C{n}") for n in range(60)]))
+    warehouse.replace(PRODUCT_DIMENSION, products)
+
+    upsert_order_lines(warehouse, orders)
+    earlier_line = frame(spark, "raw_orders", [line(0, "O2")])
+    changed = rewritten_partitions(warehouse, LIVE_ORDER_FACT, lambda: upsert_order_lines(warehouse, earlier_line))
+    assert changed == {"month=3"}
+
+    first, second = (frame(spark, "customer_updates", [update(n, "C1", "Bo Ray")]) for n in (1, 2))
+    upsert_customer_updates(warehouse, first)
+    changed = rewritten_partitions(warehouse, CUSTOMER_DIMENSION, lambda: upsert_customer_updates(warehouse, second))
+    assert len(changed) == 1 and warehouse.table(CUSTOMER_DIMENSION).count() == 60
+
+    start = partial(maintain_corrected_customer_profit, corrections.stream, typed(orders), warehouse)
+    run_stream(spark, start)
+    corrections.add(correction(1, "O1", profit=5.0))
+    assert len(rewritten_partitions(warehouse, LIVE_PROFIT_BY_CUSTOMER_YEAR, lambda: run_stream(spark, start))) == 1
+
+
+def test_a_batch_opens_no_week_that_it_cannot_reach(spark, warehouse, lines, corrections):
+    start = partial(match_quick_corrections, lines.stream, corrections.stream, warehouse)
+    lines.add(*[line(weeks, "A", entered_at=at(weeks=weeks)) for weeks in (0, 10, 20)])
+    corrections.add(correction(168 * 10, "A"))
+    run_stream(spark, start)
+    (middle_week,) = [row.week for row in warehouse.table(QUICK_CORRECTIONS).collect()]
+    # The files of the week in between are corrupted on purpose, so that reading them would fail the batch.
+    files = list(Path(warehouse.location.removeprefix("file:")).rglob(f"week={middle_week}/part-*"))
+    assert len(files) == 2
+    for path in files:
+        path.write_bytes(b"x" * path.stat().st_size)
+    corrections.add(correction(1, "A"), correction(168 * 20, "A"))
+    run_stream(spark, start)
+    found = warehouse.table(QUICK_CORRECTIONS).where(f"week <> {middle_week}").select("row_id", "change_id")
+    assert_same_rows(found.collect(), [(0, 1), (20, 168 * 20)])
