@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column
-from salesmart.llm.arrays import bounds_of, distinct, expand, list_array, mix, portions
+from salesmart.llm.arrays import distinct, expand, list_array, mix
 from salesmart.llm.corpus import texts_by_id
 from salesmart.llm.words import AS_WRITTEN, hash_words, in_portions, join_texts, text_portions, word_edges
 from salesmart.storage.scratch import materialize, short_lived_scratch
@@ -56,18 +56,14 @@ def fit_quality_model(
     """
     with short_lived_scratch(docs.sparkSession):
         sample = _training_sample(texts_by_id(docs), labels, max_rows, max_features)
-    is_good = sample["quality"].to_numpy() == 1
-    signs = np.where(is_good, 1.0, -1.0)
-    if is_good.all() or not is_good.any():
+    order = np.argsort(sample["doc_id"])
+    signs = 2 * sample["quality"].to_numpy()[order] - 1
+    if len(set(signs)) < 2:
         return QualityModel(*np.zeros((2, _FEATURES), np.float32), float(signs[:1].sum()))
-    listed = sample["features"].combine_chunks()
-    features, counts = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()
-    ratios, bounds = _log_count_ratios(features, np.repeat(is_good, counts)), bounds_of(counts)
-    values = np.zeros(len(features), np.float32)
-    for part in portions(counts, _FEATURES):
-        cells = slice(bounds[part.start], bounds[part.stop])
-        values[cells] = _scaled(expand(counts[part])[0], features[cells], ratios)
-    rows = list(zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1])))
+    listed = [features.values.to_numpy() for features in sample["features"]]
+    texts = [listed[row] for row in order]
+    ratios = _log_count_ratios(texts, signs)
+    rows = [(features, _scaled(0, features, ratios).astype(np.float32)) for features in texts]
     return QualityModel(ratios, *dual_coordinate_descent(rows, signs, cost, _FEATURES))
 
 
@@ -125,7 +121,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_fea
     examples = materialize(chosen.mapInArrow(_examples, "doc_id long, quality double, n long, features array<int>"))
     totals = examples.select("doc_id", F.sum("n").over(Window.orderBy(*shuffled)).alias("so_far"))
     fitting = F.broadcast(totals.where(F.col("so_far") <= max_features))
-    return examples.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    return examples.join(fitting, "doc_id", "left_semi").toArrow()
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +152,17 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return entries >> (HASH_BITS + 1), entries & (_FEATURES - 1)
 
 
-def _log_count_ratios(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+def _log_count_ratios(texts: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """Counts are smoothed by one, shared out by the size of the classes so that an unseen feature has the ratio 0."""
     good, bad = np.zeros((2, _FEATURES))
-    np.add.at(good, features[is_good], 1.0)
-    np.add.at(bad, features[~is_good], 1.0)
-    smoothing = 2 / max(len(features), 1)
+    for features, sign in zip(texts, signs):
+        (good if sign > 0 else bad)[features] += 1
+    smoothing = 2 / max(good.sum() + bad.sum(), 1)
     shares = [counts / max(counts.sum(), 1) + smoothing for counts in (good, bad)]
     return np.log(shares[0] / shares[1]).astype(np.float32)
 
 
-def _scaled(owners: np.ndarray, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+def _scaled(owners: np.ndarray | int, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """The features' ratios, with a text's words and its shapes each brought to length 1 so that both have a say."""
     values, groups = ratios[features], 2 * owners + (features >> HASH_BITS)
     return values / np.sqrt(np.maximum(np.bincount(groups, values**2), 1e-12))[groups]
