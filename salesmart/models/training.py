@@ -4,7 +4,6 @@ Features here take few values. Spark reduces all rows to one weighted cell per c
 and the solver's many passes read only the cells. The fit is the same as on the rows, and repeatable.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -19,7 +18,9 @@ from salesmart.storage.scratch import materialize_and_measure
 
 # A light penalty keeps the fit unique where features overlap, and rare categories near the average.
 _PENALTY = 1e-4
-_TOLERANCE, _MAX_PASSES = 0.02, 50
+# A robust fit ends once a pass moves the average estimate by less than this share of the loss's bend.
+_TOLERANCE = 0.05
+_MAX_PASSES = 50
 
 
 def as_category(*columns: str) -> Column:
@@ -58,16 +59,17 @@ def with_estimate(
     columns, guess = _columns_of(terms), F.col("prediction")
     slope = F.greatest(F.lit(-bend), F.least(F.lit(bend), F.col(outcome) - guess))
     target = F.avg((guess + slope).cast("decimal(24,6)")).cast("double").alias("target")
-    guessed, before = training.withColumn("prediction", F.lit(0.0)), None
+    last_guess = F.first(guess).alias("last_guess")
+    guessed = training.withColumn("prediction", F.lit(0.0))
     for _ in range(_MAX_PASSES):
-        cells, n_cells = counted_cells(guessed, columns, target)
+        cells, n_cells = counted_cells(guessed, columns, target, last_guess)
         if not n_cells:
             return rows.withColumn(name, F.lit(0.0))
         model = _fit(LinearRegression(weightCol="weight", regParam=_PENALTY), cells, "target", terms)
-        coefficients = [model.stages[-1].intercept, *model.stages[-1].coefficients]
-        if before and math.dist(before, coefficients) < _TOLERANCE * bend:
+        mean_move = F.sum(F.abs(guess - F.col("last_guess")) * F.col("weight")) / F.sum("weight")
+        if model.transform(cells).agg(mean_move).first()[0] < _TOLERANCE * bend:
             break
-        guessed, before = model.transform(training), coefficients
+        guessed = model.transform(training)
     return model.transform(rows).select(*rows.columns, F.round("prediction", 8).alias(name))
 
 
