@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -13,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from salesmart.llm.arrays import binary_array, expand, list_array
+from salesmart.llm.arrays import binary_array, bounds_of, expand, list_array
 from salesmart.llm.corpus import texts_by_id
 from salesmart.llm.words import in_portions, text_bytes
 from salesmart.operators.sizing import spread_if_few
@@ -24,7 +26,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # A task forgets the words that it has encoded once they and their ids take this many bytes.
 _REMEMBERED_BYTES = 2**25
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 # The first bytes in UTF-8 of ASCII letters and digits and of U+00C0 to U+07FF, none of which is white space.
 _BEGINS_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE0)])
 
@@ -50,28 +52,29 @@ def token_pieces(
 class Encoder:
     """Gives the ids that a tokenizer gives whole texts, but encodes each distinct word only once.
 
-    A plain byte-level tokenizer always starts a token at the space or line break before a word, so a text can be
-    cut there. Texts for any other tokenizer are left whole.
+    A plain byte-level tokenizer always starts a token at the space or line break before a word, and at a comma or
+    full stop after one, so a text can be cut there. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _bytes_per_token(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the offsets between the texts."""
+        if self._token_bytes is None:
+            ids = [self._tokenize([text or ""]) for text in texts.to_pylist()]
+            return np.concatenate(ids), bounds_of([len(of_text) for of_text in ids])
         data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _token_borders(data, offsets)
         is_cut[offsets] = True
-        if self._can_cut:
-            blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[blanks[_BEGINS_WORD[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
+        coded = _strings(data, cuts).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
@@ -85,31 +88,58 @@ class Encoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
-        learnt = [self._tokenize(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
+        learnt = [self._learn(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learnt])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(encoded.ids, np.uint32), counts)
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words are encoded in runs, and the tokens' bytes tell where each of them ends."""
+        data, offsets = text_bytes(words)
+        stays_apart = ~_token_borders(data, offsets)[offsets] | (offsets == 0)
+        ids = self._tokenize(_strings(data, offsets[stays_apart]).to_pylist())
+        return list_array(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), offsets)))
 
+    def _tokenize(self, parts: list[str]) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+
+def _token_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place in the bytes of some texts, whether a token starts there whatever else surrounds it."""
+    is_border = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    is_border[blanks] = _BEGINS_WORD[data[blanks + 1]]
+    is_border[offsets - 1] = False
+    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_border[before_stops + 1] = _BEGINS_WORD[data[before_stops]]
+    return is_border
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """By id, how many bytes of text a token stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(_stays_within_word(token) for token in definition.get("added_tokens") or [])
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(sign in model["vocab"] for sign in ByteLevel.alphabet())
+        and all(map(_stays_within_word, added))
     )
+    if not is_plain:
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _stays_within_word(token: dict) -> bool:
-    content = token["content"]
-    takes_blanks = token["lstrip"] or token["rstrip"] or content.split() != [content]
-    return not takes_blanks and not _BEGINS_WORD[content.encode()[0]]
+    takes_cut = token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
+    return not takes_cut and not _BEGINS_WORD[token["content"].encode()[0]]
 
 
 def _cut_into_pieces(
