@@ -7,6 +7,7 @@ from typing import Concatenate, ParamSpec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName, quoted
 from salesmart.operators.records import first_per_key, sortable_columns
 from salesmart.session import session_settings
 from salesmart.storage.scratch import scratch_path, short_lived_scratch
@@ -14,6 +15,7 @@ from salesmart.storage.scratch import scratch_path, short_lived_scratch
 Options = ParamSpec("Options")
 Operator = Callable[Concatenate[DataFrame, Options], DataFrame]
 
+_GIVEN = "_given_"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -31,9 +33,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
         return named
-    rows = named.select("doc_id", F.struct("*").alias("row"))
-    order = [F.col("row")[name].asc_nulls_last() for name in ["text", *sortable_columns(named)]]
-    return first_per_key(rows, ["doc_id"], order).select("row.*")
+    order = [given(name).asc_nulls_last() for name in ["text", *sortable_columns(named)]]
+    return restored(first_per_key(set_aside(named, "doc_id"), ["doc_id"], order), {})
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -41,10 +42,21 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
-def unwrapped(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
-    """The columns that were set aside in the struct ``row`` so that none could clash, with some replaced or added."""
-    kept = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(kept | {name.lower(): value.alias(name) for name, value in changes.items()}).values())
+def set_aside(rows: DataFrame, *working: ColumnOrName) -> DataFrame:
+    """The ``working`` columns, and all of ``rows``' own under names that can't clash with any of an operator's."""
+    return rows.select(*working, *[F.col(quoted(name)).alias(_GIVEN + name) for name in rows.columns])
+
+
+def given(name: str) -> Column:
+    """A column that was :func:`set_aside`."""
+    return F.col(quoted(_GIVEN + name))
+
+
+def restored(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """Just the columns that were :func:`set_aside`, under their own names, with some replaced or added."""
+    names = [name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN)]
+    columns = [*[(name, given(name)) for name in names], *changes.items()]
+    return rows.select(*{name.lower(): value.alias(name) for name, value in columns}.values())
 
 
 def stored_result(operator: Operator[Options]) -> Operator[Options]:

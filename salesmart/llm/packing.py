@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import unwrapped
+from salesmart.llm.corpus import restored, set_aside
 from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
@@ -137,8 +137,7 @@ def _with_places(pieces: DataFrame, placed: DataFrame) -> DataFrame:
         "partition_sequences": F.col("bins"),
         "partition_bound": F.col("bound"),
     }
-    rows = pieces.select("doc_id", "piece", F.struct("*").alias("row")).join(placed, ["doc_id", "piece"])
-    return unwrapped(rows, added)
+    return restored(set_aside(pieces, "doc_id", "piece").join(placed, ["doc_id", "piece"]), added)
 
 
 def _in_order(rows: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import one_row_per_id, stored_result, texts_by_id, unwrapped
+from salesmart.llm.corpus import given, one_row_per_id, restored, set_aside, stored_result, texts_by_id
 from salesmart.llm.suffixes import KEYS, SPANS, SUFFIXES, Sampling, compare_neighbours, suffix_keys, suffix_rows
 from salesmart.llm.words import AS_WRITTEN, word_edges
 from salesmart.operators.lookup import balanced_join
@@ -49,11 +49,11 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, passages: str |
     """
     found = repeated_passages(docs, min_words)
     listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(listed, "doc_id", "left")
-    text, spans = F.col("row.text"), F.col("passages")
+    rows = set_aside(one_row_per_id(docs), "doc_id").join(listed, "doc_id", "left")
+    text, spans = given("text"), F.col("passages")
     shortened = F.arrow_udf(_cut, "binary")(F.when(spans.isNotNull(), text.cast("binary")), spans).cast("string")
     listing = {passages: F.coalesce(spans, F.array())} if passages else {}
-    return unwrapped(rows, {"text": F.coalesce(shortened, text), **listing})
+    return restored(rows, {"text": F.coalesce(shortened, text), **listing})
 
 
 def _shared_keys(keys: DataFrame, piece_documents: int) -> DataFrame:

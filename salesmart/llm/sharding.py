@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column, quoted
-from salesmart.llm.corpus import unwrapped
+from salesmart.llm.corpus import given, restored, set_aside
 from salesmart.operators.ordered import SLICE, with_running_sums
 from salesmart.operators.records import sortable_columns
 from salesmart.session import shuffle_partitions
@@ -45,16 +45,16 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFr
     """
     slice_bits = (16 * shuffle_partitions(rows.sparkSession)).bit_length()
     position = F.xxhash64(F.col(quoted(key)).cast("string"))
-    placed = rows.select(
-        F.struct("*").alias("row"),
+    placed = set_aside(
+        rows,
         rendezvous_shard(quoted(key), weights).alias("shard"),
         position.alias("position"),
         F.shiftright(position, 64 - slice_bits).alias(SLICE),
         F.lit(1).alias("rows"),
     )
-    order = ["position", *[F.col("row")[name] for name in sortable_columns(rows)]]
+    order = ["position", *map(given, sortable_columns(rows))]
     counted = with_running_sums(placed, ["shard"], order, ["rows"])
-    return unwrapped(counted, {"shard": F.col("shard"), "slot": F.col("running_rows") - 1})
+    return restored(counted, {"shard": F.col("shard"), "slot": F.col("running_rows") - 1})
 
 
 def write_shards(rows: DataFrame, key: str, weights: Sequence[float], folder: str) -> None:

@@ -9,6 +9,7 @@ import pytest
 from salesmart.llm.jobs import document_shards
 from salesmart.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from salesmart.session import session_settings
+from salesmart.storage.scratch import materialize
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCS, documents, odd_rows
@@ -38,7 +39,7 @@ def test_senseless_weights_are_refused(weights):
 
 
 def test_every_row_is_written_to_the_same_slot_under_any_partitioning(spark, tmp_path):
-    docs = documents(spark, odd_rows() + [(n, "text") for n in range(300)])
+    docs = materialize(documents(spark, odd_rows() + [(n, "text") for n in range(300)]))
     placed = assign_shards(docs, "doc_id", [1, 3]).collect()
     assert_same_rows([row[:-2] for row in placed], docs.collect())
     assert_gapless(placed)
