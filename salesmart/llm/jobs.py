@@ -108,3 +108,20 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the third whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_quality,
+        language_model_scores,
+        url_verdicts,
+        near_duplicate_groups,
+        texts_without_repeats,
+        leaked_benchmark_items,
+        nearest_embeddings,
+        rendered_conversations,
+        packed_documents,
+        document_shards,
+    )
+}

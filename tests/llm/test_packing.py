@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from salesmart.llm.__main__ import main
 from salesmart.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_pieces
 from salesmart.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 from tests.building import frame
@@ -98,3 +100,15 @@ def test_documents_survive_the_round_trip_through_sequences(spark):
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(frame(spark, PIECES, [(1, 0, length)]), capacity=10)
+
+
+def test_the_command_line_writes_a_manifest_of_nearly_the_fewest_sequences(spark, small_shop, tmp_path):
+    main(["packed_documents", f"--data={small_shop}", f"--output={tmp_path}/packed"])
+    pieces, tokenizer = spark.read.parquet(f"{tmp_path}/packed").collect(), Tokenizer.from_str(definition())
+    docs = spark.read.parquet(f"{small_shop}/documents.parquet").collect()
+    ids = {doc.doc_id: np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4") for doc in docs}
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
+    n_tokens = sum(map(len, ids.values()))
+    assert sum(row.length for row in pieces) == n_tokens
+    assert len({row.sequence_id for row in pieces}) <= n_tokens / 2048 + 2
+    assert_well_packed(pieces, 2048)
