@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.operators.lookup import lookup
-from salesmart.sources import schemas
 from salesmart.sources.files import (
     CHUNK_BYTES,
     MALFORMED,
@@ -29,6 +28,16 @@ from salesmart.sources.files import (
     list_files,
     scan,
 )
+from salesmart.sources.schemas import (
+    Schema,
+    as_struct,
+    columns_by_header,
+    columns_by_position,
+    infer_schema,
+    kind_of_text,
+    with_names,
+    with_positions,
+)
 from salesmart.storage.scratch import materialize
 
 _RETURN_AT_FIELD_END = re.compile(b'\r[",\r]')
@@ -50,19 +59,17 @@ class CsvFormat:
         """Each file with its status, its number of records and its headers."""
         return examine_files(files, partial(_contents, self.escape))
 
-    def read(
-        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Paths, schema: Schema = None, texts: Collection[str] = ()) -> DataFrame:
         """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
         examined = self.examine(list_files(spark, paths))
         if schema is not None and self.by_position:
-            schema = schemas.as_struct(schema)
-            return schemas.columns_by_position(self._scan(paths, examined, len(schema)), schema)
+            schema = as_struct(schema)
+            return columns_by_position(self._scan(paths, examined, len(schema)), schema)
         examined = materialize(examined)
-        fields, named = self._scan(paths, examined, 1), schemas.with_names(examined.select("file_id", "headers"))
+        fields, named = self._scan(paths, examined, 1), with_names(examined.select("file_id", "headers"))
         records = fields.selectExpr("file_id", "array(* EXCEPT (file_id)) AS record")
-        schema = _infer_schema(records, named, texts) if schema is None else schemas.as_struct(schema)
-        return schemas.columns_by_header(lookup(records, schemas.with_positions(named, schema), "file_id"), schema)
+        schema = _infer_schema(records, named, texts) if schema is None else as_struct(schema)
+        return columns_by_header(lookup(records, with_positions(named, schema), "file_id"), schema)
 
     def _scan(self, paths: Paths, examined: DataFrame, least_width: int) -> DataFrame:
         """The readable files' fields as text, as many as the longest header has."""
@@ -105,9 +112,9 @@ def _without_first(records: DataFrame) -> DataFrame:
 def _infer_schema(records: DataFrame, named: DataFrame, texts: Collection[str]) -> StructType:
     """Every value is examined. A header counts even in a file without records."""
     cells = records.select("file_id", F.posexplode_outer("record").alias("position", "text"))
-    kinds = cells.select("file_id", "position", schemas.kind_of_text(F.col("text")).alias("kind")).distinct()
+    kinds = cells.select("file_id", "position", kind_of_text(F.col("text")).alias("kind")).distinct()
     headers = named.select("file_id", F.posexplode("names").alias("position", "name"))
-    return schemas.infer_schema(headers.join(kinds, ["file_id", "position"], "left"), texts)
+    return infer_schema(headers.join(kinds, ["file_id", "position"], "left"), texts)
 
 
 def _contents(escape: str, open_file: Opener) -> Contents:

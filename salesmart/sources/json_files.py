@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from salesmart.functions import finite
 from salesmart.operators.headers import header_to_name
-from salesmart.sources import schemas
 from salesmart.sources.files import (
     CHUNK_BYTES,
     MALFORMED,
@@ -30,6 +29,17 @@ from salesmart.sources.files import (
     list_files,
     scan,
 )
+from salesmart.sources.schemas import (
+    BOOLEAN,
+    FRACTION,
+    LONG_WHOLE,
+    TEXT,
+    WHOLE,
+    Schema,
+    as_struct,
+    kind_of_whole,
+    type_for,
+)
 from salesmart.storage.scratch import scratch_path
 
 # The keys that lead to a value, among which None stands for an array's elements, and the value's kind.
@@ -48,11 +58,11 @@ class _LongWhole(int):
 
 
 _KINDS = {
-    str: schemas.TEXT,
-    bool: schemas.BOOLEAN,
-    int: schemas.WHOLE,
-    _LongWhole: schemas.LONG_WHOLE,
-    float: schemas.FRACTION,
+    str: TEXT,
+    bool: BOOLEAN,
+    int: WHOLE,
+    _LongWhole: LONG_WHOLE,
+    float: FRACTION,
     dict: _OBJECT,
     list: _ARRAY,
     type(None): None,
@@ -73,9 +83,7 @@ class JsonFormat:
         """Each file with its status, its number of objects, and as headers the keys of all of them."""
         return examine_files(files, partial(_contents, self.line_delimited, False))
 
-    def read(
-        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Paths, schema: Schema = None, texts: Collection[str] = ()) -> DataFrame:
         """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
         records, columns = self._scan(spark, paths, schema, texts)
         return records.select(*columns)
@@ -86,12 +94,12 @@ class JsonFormat:
         return records.select("file_id", *columns)
 
     def _scan(
-        self, spark: SparkSession, paths: Paths, schema: schemas.Schema, texts: Collection[str]
+        self, spark: SparkSession, paths: Paths, schema: Schema, texts: Collection[str]
     ) -> tuple[DataFrame, list[Column]]:
         """Read every spelling of a column's key as a field of its own. The column is the first that has a value."""
         examined = examine_files(list_files(spark, paths), partial(_contents, self.line_delimited, schema is None))
         fields, unreadable = _fields_by_column(examined)
-        schema = _infer_schema(fields, texts) if schema is None else schemas.as_struct(schema)
+        schema = _infer_schema(fields, texts) if schema is None else as_struct(schema)
         spelled, columns = T.StructType(), []
         for column in schema:
             values = []
@@ -149,7 +157,7 @@ def _type_of(fields: Iterable[Field]) -> T.DataType:
         return T.ArrayType(_type_of(inner[None]))
     if kinds == {_OBJECT} and 0 < len(inner) == len({key.lower() for key in inner}):
         return T.StructType([T.StructField(key, _type_of(within)) for key, within in sorted(inner.items())])
-    return schemas.type_for(kinds)
+    return type_for(kinds)
 
 
 def _contents(line_delimited: bool, typed: bool, open_file: Opener) -> Contents:
@@ -177,8 +185,8 @@ def _refuse(found: str) -> None:
 
 def _whole_number(digits: str) -> int | str:
     number = int(digits)
-    kind = schemas.kind_of_whole(number)
-    return number if kind == schemas.WHOLE else _LongWhole(number) if kind == schemas.LONG_WHOLE else digits
+    kind = kind_of_whole(number)
+    return number if kind == WHOLE else _LongWhole(number) if kind == LONG_WHOLE else digits
 
 
 def _fraction(digits: str) -> float | str:

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesmart.sources import schemas
 from salesmart.sources.files import (
     CHUNK_BYTES,
     MALFORMED,
@@ -37,6 +36,20 @@ from salesmart.sources.files import (
     opener,
     rows_of,
 )
+from salesmart.sources.schemas import (
+    BOOLEAN,
+    DATE,
+    FRACTION,
+    TEXT,
+    TIME,
+    Schema,
+    as_struct,
+    columns_by_header,
+    infer_schema,
+    kind_of_whole,
+    with_names,
+    with_positions,
+)
 from salesmart.storage.scratch import materialize
 
 # The sheet on which customer lists are delivered.
@@ -65,19 +78,17 @@ class WorkbookFormat:
         """Each file with its status, its number of records and its headers."""
         return examine_files(files, partial(_contents, self.sheets))
 
-    def read(
-        self, spark: SparkSession, paths: Paths, schema: schemas.Schema = None, texts: Collection[str] = ()
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, paths: Paths, schema: Schema = None, texts: Collection[str] = ()) -> DataFrame:
         """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
         decode = partial(_decode_batches, self.sheets, schema is None)
-        portions = schemas.with_names(list_files(spark, paths).mapInArrow(decode, from_arrow_schema(_PORTIONS)))
+        portions = with_names(list_files(spark, paths).mapInArrow(decode, from_arrow_schema(_PORTIONS)))
         if schema is None:
             portions = materialize(portions)
             cells = portions.select("names", F.inline("kinds")).withColumn("name", F.get("names", "position"))
-            schema = schemas.infer_schema(cells, texts)
-        schema = schemas.as_struct(schema)
-        records = schemas.with_positions(portions, schema).withColumn("record", F.explode("records"))
-        return schemas.columns_by_header(records, schema)
+            schema = infer_schema(cells, texts)
+        schema = as_struct(schema)
+        records = with_positions(portions, schema).withColumn("record", F.explode("records"))
+        return columns_by_header(records, schema)
 
 
 def _contents(sheets: Sequence[str], open_file: Opener) -> Contents:
@@ -169,7 +180,7 @@ class _Sheet:
             position = _column_number(cell.get("r")) if cell.get("r") else position + 1
             for child in cell:
                 if _kind(child) == "is":
-                    values[position], kind = _text(child), schemas.TEXT
+                    values[position], kind = _text(child), TEXT
                 elif _kind(child) == "v" and (child.text or cell.get("t") == "str"):
                     values[position], kind = self._value(cell, child.text or "")
                 else:
@@ -180,21 +191,21 @@ class _Sheet:
     def _value(self, cell: Element, stored: str) -> tuple[str | None, str | None]:
         match cell.get("t", "n"):
             case "s":
-                return self.strings[int(stored)], schemas.TEXT
+                return self.strings[int(stored)], TEXT
             case "b":
-                return "true" if stored in ("1", "true") else "false", schemas.BOOLEAN
+                return "true" if stored in ("1", "true") else "false", BOOLEAN
             case "e":
                 return None, None
             case "n" if cell.get("s") in self.date_styles and 0 <= float(stored) < (datetime.max - self.epoch).days:
                 moment = (self.epoch + timedelta(seconds=round(float(stored) * 86_400))).isoformat(" ")
                 day = moment.removesuffix(" 00:00:00")
-                return day, schemas.TIME if day == moment else schemas.DATE
+                return day, TIME if day == moment else DATE
             case "n" if float(stored).is_integer():
                 number = round(Decimal(stored))
-                return str(number), schemas.kind_of_whole(number)
+                return str(number), kind_of_whole(number)
             case "n":
-                return stored, schemas.FRACTION
-        return stored, schemas.TEXT
+                return stored, FRACTION
+        return stored, TEXT
 
     def _part(self, target: str) -> Element:
         return ElementTree.fromstring(self.archive.read(_member(target)))

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from itertools import count
 
 import pytest
@@ -20,7 +21,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers don't find the package in their folder, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
