@@ -98,7 +98,7 @@ class CsvFormat:
 
 def _without_returns(records: DataFrame, fields: list[str]) -> DataFrame:
     """Records that were cut at LF, without the CR that may have gone before it. A blank line is just that CR."""
-    trimmed = [f"nullif(trim(TRAILING '\\r' FROM {name}), '') AS {name}" for name in fields]
+    trimmed = map("if(endswith({0}, '\\r'), nullif(left({0}, length({0}) - 1), ''), {0}) AS {0}".format, fields)
     return records.where(~F.col(fields[0]).eqNullSafe("\r")).selectExpr(*trimmed, "file_id")
 
 
@@ -119,15 +119,16 @@ def _infer_schema(records: DataFrame, named: DataFrame, texts: Collection[str])
 
 def _contents(escape: str, open_file: Opener) -> Contents:
     """Count a file's records with its quoted fields blanked out, which shows whether the last of them is closed."""
-    inside = '[^"]++|""' if escape == '"' else f'[^"{re.escape(escape)}]++|{re.escape(escape)}.'
-    quoted_field = re.compile(rf'"(?<![^,\n]")(?:{inside})*+"?'.encode(), re.DOTALL)
+    sign = re.escape(escape)
+    plain, escaped = f'[^"{sign}]*+', '""' if escape == '"' else f"{sign}."
+    quoted_fields = re.compile(rf'"(?<![^,\n]"){plain}(?:(?:{escaped}|","){plain})*+"?'.encode(), re.DOTALL)
     n_lines, most_commas, is_open, line_ends, may_end_in_return = 0, 0, False, set(), False
     with open_file() as stream:
         for chunk in _whole_lines(stream):
-            unquoted = quoted_field.sub(b"-", b'"' + chunk if is_open else chunk)
+            unquoted = quoted_fields.sub(b"-", b'"' + chunk if is_open else chunk)
             *lines, unfinished = unquoted.split(b"\n")
             n_lines += len(lines) - lines.count(b"") - lines.count(b"\r")
-            most_commas = max(most_commas, most_commas * is_open + unquoted.count(b","))
+            most_commas = max(most_commas, most_commas * is_open + chunk.count(b","))
             n_returns = unquoted.count(b"\r\n")
             line_ends |= {end for end, n in (("\r\n", n_returns), ("\n", len(lines) - n_returns)) if n}
             may_end_in_return = may_end_in_return or bool(_RETURN_AT_FIELD_END.search(chunk))

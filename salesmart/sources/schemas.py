@@ -135,5 +135,5 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
         return text
     if isinstance(data_type, T.FractionalType):
         # A bare cast would also take "NaN" or "12f" for numbers, and make "1e999" infinite.
-        return finite(F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast(data_type))
+        return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast(data_type)))
     return text.try_cast(data_type)
