@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import given, one_row_per_id, restored, set_aside, stored_result, texts_by_id
-from salesmart.llm.suffixes import KEYS, SPANS, SUFFIXES, Sampling, compare_neighbours, suffix_keys, suffix_rows
+from salesmart.llm.suffixes import (
+    BRANCHES,
+    KEYS,
+    SPANS,
+    SUFFIXES,
+    Sampling,
+    branch_off,
+    compare_neighbours,
+    suffix_keys,
+    suffix_rows,
+)
 from salesmart.llm.words import AS_WRITTEN, word_edges
 from salesmart.operators.lookup import balanced_join
 from salesmart.operators.sizing import spread_if_few
 from salesmart.storage.scratch import materialize
 
-# Suffixes that begin alike in more documents than this are sorted in several pieces.
-PIECE_DOCUMENTS = 256
+# If more suffixes than this begin alike, they are sorted in several pieces.
+PIECE_SUFFIXES = 256
 
 
 @stored_result
-def repeated_passages(docs: DataFrame, min_words: int = 50, piece_documents: int = PIECE_DOCUMENTS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 50, piece_suffixes: int = PIECE_SUFFIXES) -> DataFrame:
     """The passages that a document repeats from documents with smaller ids: ``doc_id``, ``start`` and ``end``.
 
     A word is in a passage if it lies in a run of ``min_words`` words that such a document has too. Passages are
@@ -31,10 +41,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, piece_documents: int
         raise ValueError("A passage has at least one word")
     texts, sampling = texts_by_id(docs), Sampling(min_words, max(1, min_words // 3))
     keys = materialize(spread_if_few(texts).mapInArrow(partial(suffix_keys, sampling=sampling), KEYS))
+    sharing = texts.join(materialize(_shared_keys(keys, piece_suffixes)), "doc_id")
+    suffixes = materialize(sharing.mapInArrow(partial(suffix_rows, sampling=sampling), SUFFIXES))
     spans = materialize(
-        texts.join(materialize(_shared_keys(keys, piece_documents)), "doc_id")
-        .mapInArrow(partial(suffix_rows, sampling=sampling), SUFFIXES)
-        .repartition("key", F.pmod(F.xxhash64("doc_id"), "pieces"))
+        suffixes.where(F.col("pieces") == 1)
+        .unionByName(_thinned(suffixes.where(F.col("pieces") > 1), sampling, piece_suffixes))
+        .repartition("key", F.pmod(F.xxhash64("doc_id", "place"), "pieces"))
         .sortWithinPartitions("key", "right", "left", "doc_id")
         .mapInArrow(partial(compare_neighbours, sampling=sampling), SPANS)
     )
@@ -56,14 +68,23 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, passages: str |
     return restored(rows, {"text": F.coalesce(shortened, text), **listing})
 
 
-def _shared_keys(keys: DataFrame, piece_documents: int) -> DataFrame:
+def _shared_keys(keys: DataFrame, piece_suffixes: int) -> DataFrame:
     """Per document, the keys that another one has too. No other suffix can match, so no other is sorted."""
-    holders = keys.groupBy("key").count().where(F.col("count") > 1)
-    shared = holders.select("key", F.ceil(F.col("count") / piece_documents).alias("pieces"))
+    pieces = F.ceil(F.sum("suffixes") / piece_suffixes).alias("pieces")
+    shared = keys.groupBy("key").agg(F.count("*").alias("holders"), pieces).where(F.col("holders") > 1)
     listed = F.collect_list(F.struct("key", "pieces"))
     return balanced_join(keys, shared, "key").groupBy("doc_id").agg(listed.alias("shared"))
 
 
+def _thinned(crowded: DataFrame, sampling: Sampling, piece_suffixes: int) -> DataFrame:
+    """Split crowded keys by content first. Random pieces are left to those that stay crowded, as they decide less."""
+    models = crowded.groupBy("key").agg(F.min(F.struct("doc_id", "place", "left", "right")).alias("model"))
+    branch = partial(branch_off, sampling=sampling)
+    branches = materialize(balanced_join(crowded, models, "key").mapInArrow(branch, BRANCHES))
+    sizes = branches.groupBy("key").agg(F.ceil(F.count("*") / piece_suffixes).alias("pieces"))
+    return balanced_join(branches, sizes, "key")
+
+
 def _settled(spans: DataFrame) -> DataFrame:
     """The spans that are known to repeat, and the undecided ones that turn out to."""
     undecided = spans.where(F.col("window").isNotNull())

@@ -2,7 +2,8 @@
 
 Of every *window* of ``length`` words, only one suffix is kept: the one whose first ``depth`` words have the least
 hash, its minimiser. Equal windows choose the same place, whatever surrounds them, so no repeated window is missed.
-A suffix carries the words to its left and right as far as the windows that chose it reach.
+A suffix carries the words to its left and right as far as the windows that chose it reach. In periodic text
+such as "la la la", one suffix stands for all the equal ones that follow it over a ``stretch`` of words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,10 +15,13 @@ import pyarrow as pa
 from salesmart.llm.arrays import binary_array, expand, mix, run_lengths, run_starts
 from salesmart.llm.words import Words, hash_spans, in_portions, split_words, text_bytes
 
-KEYS = "doc_id long, key long"
-SUFFIXES = "key long, pieces long, doc_id long, place long, left binary, right binary"
+KEYS = "doc_id long, key long, suffixes long"
+BRANCHES = "key long, doc_id long, place long, stretch long, left binary, right binary"
+SUFFIXES = f"{BRANCHES}, pieces long"
 SPANS = "doc_id long, start long, end long, window long"
 
+_SIDES = ("left", "right")
+
 
 class Sampling(NamedTuple):
     """The least ``length`` of a repeat, and the ``depth`` to which suffixes are hashed; both in words."""
@@ -39,13 +43,47 @@ class _Suffixes(NamedTuple):
     n_right: np.ndarray
 
 
+class _Side(NamedTuple):
+    """The words on one side of several suffixes, read outwards, and how many of its row each suffix has."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, runs: pa.Array, width: int) -> "_Side":
+        data, offsets = text_bytes(runs)
+        side = cls(np.zeros((len(runs), width), np.uint32), np.diff(offsets) // 4)
+        side.words[side.is_filled()] = data.view(np.uint32)
+        return side
+
+    def is_filled(self) -> np.ndarray:
+        return np.arange(self.words.shape[1]) < self.counts[:, None]
+
+    def as_binary(self) -> pa.Array:
+        return binary_array(self.words[self.is_filled()], self.counts)
+
+    def take(self, rows: np.ndarray) -> "_Side":
+        return self._make(column[rows] for column in self)
+
+    def agreement(self, other: "_Side") -> np.ndarray:
+        """Row by row, for how many words a match can be extended to this side."""
+        agreeing = np.logical_and.accumulate(self.words == other.words, axis=1).sum(axis=1)
+        return np.minimum(agreeing, np.minimum(self.counts, other.counts))
+
+    def running_hashes(self) -> np.ndarray:
+        """In column j, a hash of each row's first j words."""
+        columns = np.arange(1, self.words.shape[1] + 1, dtype=np.uint64) << 32
+        return np.pad(np.cumsum(mix(self.words | columns), axis=1), ((0, 0), (1, 0)))
+
+
 def suffix_keys(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct keys: the hashes of the first words of its kept suffixes."""
+    """Each document's distinct keys, the hashes of its kept suffixes' first words, and how many suffixes have each."""
     for batch in in_portions(batches):
         kept = _minimisers(split_words(batch["text"]), sampling)
-        _, firsts = np.unique(_tagged(kept.keys, kept.texts), return_index=True)
-        firsts.sort()
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(kept.texts[firsts]), "key": kept.keys[firsts]})
+        _, firsts, counts = np.unique(_tagged(kept.keys, kept.texts), return_index=True, return_counts=True)
+        firsts, counts = np.sort(firsts), counts[np.argsort(firsts)]
+        ids = batch["doc_id"].take(kept.texts[firsts])
+        yield pa.record_batch({"doc_id": ids, "key": kept.keys[firsts], "suffixes": counts})
 
 
 def suffix_rows(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
@@ -57,19 +95,57 @@ def suffix_rows(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterat
         order, tags = np.argsort(wanted), _tagged(kept.keys, kept.texts)
         entries = order.take(np.searchsorted(wanted, tags, sorter=order), mode="clip")
         found = np.flatnonzero(wanted[entries] == tags)
+        texts, _, places, n_left, n_right = (column[found] for column in kept)
+        contents = _tagged(hash_spans(words.hashes, places - n_left, n_left + sampling.depth + n_right), texts)
+        # The term that is added stays the same only among suffixes that were kept one right after the other.
+        contents += (found - np.arange(len(found))).view(np.uint64)
+        firsts = run_starts(contents)
+        stretches, found = places[firsts + run_lengths(contents) - 1] - places[firsts], found[firsts]
         texts, keys, places, n_left, n_right = (column[found] for column in kept)
         yield pa.record_batch(
             {
                 "key": keys,
-                "pieces": shared.field("pieces").take(entries[found]),
                 "doc_id": batch["doc_id"].take(texts),
                 "place": places - words.firsts[texts],
+                "stretch": stretches,
                 "left": _read_outwards(words.hashes, places - 1, n_left, -1),
                 "right": _read_outwards(words.hashes, places + sampling.depth, n_right, 1),
+                "pieces": shared.field("pieces").take(entries[found]),
             }
         )
 
 
+def branch_off(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
+    """Deal the suffixes of a crowded key out to finer keys, by where they depart from one ``model`` among them.
+
+    Equal windows depart from it at the same word or not at all. So a suffix gives up to three: one with its
+    windows that follow the model, and one each with those that reach its first other word to the left and right.
+    """
+    reach = sampling.reach
+    for batch in batches:
+        keys, rows = batch["key"].to_numpy().view(np.uint64), np.arange(len(batch))
+        left, right = sides = [_Side.of(batch[side], reach) for side in _SIDES]
+        models = [_Side.of(batch["model"].field(side), reach) for side in _SIDES]
+        leftwards, rightwards = (side.agreement(model) for side, model in zip(sides, models))
+        left_key = keys + left.running_hashes()[rows, np.minimum(leftwards + 1, reach)]
+        right_key = keys + mix(right.running_hashes()[rows, np.minimum(rightwards + 1, reach)])
+        branches = (
+            (keys, leftwards, rightwards),
+            (mix(left_key), left.counts, np.minimum(right.counts, reach - leftwards - 1)),
+            (mix(right_key), np.minimum(left.counts, reach - rightwards - 1), right.counts),
+        )
+        for key, n_left, n_right in branches:
+            whole = np.flatnonzero(n_left + n_right >= reach)
+            yield pa.record_batch(
+                {
+                    "key": key[whole].view(np.int64),
+                    **{name: batch[name].take(whole) for name in ("doc_id", "place", "stretch")},
+                    "left": _Side(left.words[whole], n_left[whole]).as_binary(),
+                    "right": _Side(right.words[whole], n_right[whole]).as_binary(),
+                }
+            )
+
+
 def compare_neighbours(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
     """From sorted suffixes, the spans of words that a document with a smaller id has too.
 
@@ -77,18 +153,18 @@ def compare_neighbours(batches: Iterable[pa.RecordBatch], sampling: Sampling) ->
     reports the same hash. That is how runs of suffixes are settled that go on in another batch or task.
     """
     for batch in batches:
-        keys, ids, places = (batch[name].to_numpy() for name in ("key", "doc_id", "place"))
-        (left, n_left), (right, n_right) = (_as_matrix(batch[side], sampling.reach) for side in ("left", "right"))
+        keys, ids, places, stretches = (batch[name].to_numpy() for name in ("key", "doc_id", "place", "stretch"))
+        left, right = sides = [_Side.of(batch[side], sampling.reach) for side in _SIDES]
         # Column j stands for the window that begins j words before its suffix.
         lead = np.arange(sampling.reach + 1)
-        is_open = (lead <= n_left[:, None]) & (lead[::-1] <= n_right[:, None])
+        is_open = (lead <= left.counts[:, None]) & (lead[::-1] <= right.counts[:, None])
 
         upper = np.flatnonzero((keys[:-1] == keys[1:]) & (ids[:-1] != ids[1:]))
-        leftwards, rightwards = _extend(left, n_left, upper), _extend(right, n_right, upper)
+        leftwards, rightwards = (side.take(upper).agreement(side.take(upper + 1)) for side in sides)
         is_long = leftwards + rightwards >= sampling.reach
         later = (upper + (ids[upper + 1] > ids[upper]))[is_long]
         leftwards, rightwards = leftwards[is_long], rightwards[is_long]
-        yield _spans(ids[later], places[later] - leftwards, leftwards + sampling.depth + rightwards)
+        yield _spans(ids[later], places[later] - leftwards, leftwards + sampling.depth + rightwards + stretches[later])
         matches, covered = np.nonzero((lead <= leftwards[:, None]) & (lead[::-1] <= rightwards[:, None]))
         is_open[later[matches], covered] = False
 
@@ -96,9 +172,13 @@ def compare_neighbours(batches: Iterable[pa.RecordBatch], sampling: Sampling) ->
         runs = run_lengths(keys)
         goes_on = (batch["pieces"].to_numpy() > 1) | np.isin(keys, [*keys[:1], *keys[-1:]])
         rows, leads = np.nonzero(is_open & (goes_on | np.repeat(runs > 2, runs))[:, None])
-        sides = _running_hashes(left)[rows, leads] + mix(_running_hashes(right)[rows, sampling.reach - leads])
-        windows = (sides + keys.view(np.uint64)[rows]).view(np.int64)
-        yield from _compare_windows(windows, ids[rows], places[rows] - leads, goes_on[rows], sampling.length)
+        around = left.running_hashes()[rows, leads] + mix(right.running_hashes()[rows, sampling.reach - leads])
+        windows = (around + keys.view(np.uint64)[rows]).view(np.int64)
+        spans = np.stack((ids[rows], places[rows] - leads, sampling.length + stretches[rows]))
+        repeats = _has_earlier_holder(windows, ids[rows])
+        undecided = goes_on[rows] & ~repeats
+        yield _spans(*spans[:, repeats])
+        yield _spans(*spans[:, undecided], windows[undecided])
 
 
 def _minimisers(words: Words, sampling: Sampling) -> _Suffixes:
@@ -126,35 +206,12 @@ def _read_outwards(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, s
     return binary_array(hashes[starts[owners] + step * distances].astype(np.uint32), counts)
 
 
-def _as_matrix(runs: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(runs)
-    counts, matrix = np.diff(offsets) // 4, np.zeros((len(runs), width), np.uint32)
-    matrix[np.arange(width) < counts[:, None]] = data.view(np.uint32)
-    return matrix, counts
-
-
-def _extend(words: np.ndarray, counts: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """For how many words the rows ``upper`` agree with the rows below them."""
-    agreeing = np.logical_and.accumulate(words[upper] == words[upper + 1], axis=1).sum(axis=1)
-    return np.minimum(agreeing, np.minimum(counts[upper], counts[upper + 1]))
-
-
-def _running_hashes(words: np.ndarray) -> np.ndarray:
-    """In column j, a hash of each row's first j words."""
-    columns = np.arange(1, words.shape[1] + 1, dtype=np.uint64) << 32
-    return np.pad(np.cumsum(mix(words | columns), axis=1), ((0, 0), (1, 0)))
-
-
-def _compare_windows(
-    windows: np.ndarray, ids: np.ndarray, starts: np.ndarray, goes_on: np.ndarray, length: int
-) -> Iterator[pa.RecordBatch]:
+def _has_earlier_holder(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Sort the windows that no neighbour covered, among which is the first of every kind, and compare again."""
-    order = np.argsort(windows)
-    windows, ids, starts, goes_on = windows[order], ids[order], starts[order], goes_on[order]
-    repeats = ids > np.repeat(np.minimum.reduceat(ids, run_starts(windows)), run_lengths(windows))
-    undecided = goes_on & ~repeats
-    yield _spans(ids[repeats], starts[repeats], length)
-    yield _spans(ids[undecided], starts[undecided], length, windows[undecided])
+    kinds, numbers = np.unique(windows, return_inverse=True)
+    first_ids = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, numbers, ids)
+    return ids > first_ids[numbers]
 
 
 def _spans(

@@ -37,6 +37,7 @@ def test_passages_of_every_length_are_found_among_odd_rows(spark):
 @pytest.mark.parametrize(("length", "piece_suffixes", "batch_rows"), [(12, 1000, 10_000), (12, 9, 50), (1, 4, 50)])
 def test_no_repeat_hides_behind_a_neighbour_or_a_border(spark, length, piece_suffixes, batch_rows):
     rows = numbered([prose(seed, 40, vocabulary=2 if length > 1 else 3000) for seed in range(60)])
+    rows += [(100 + n, " ".join((prose(n, 1 + n % 4, 2) * 9 + prose(-n, n % 15, 9)) * 2)) for n in range(30)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         found = repeated_passages(documents(spark, rows), length, piece_suffixes)
     assert_same_rows(found.collect(), brute_force(rows, length))
