@@ -25,7 +25,7 @@ from salesmart.storage.scratch import materialize, materialize_and_measure
 
 # The number of shingles in a tile, where a small set weighs as much as one of the least weight.
 TILE_WEIGHT = 2**19
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 1024
 
 
 @stored_result
@@ -153,20 +153,29 @@ def _hub_meetings(entries: DataFrame, tile_weight: int) -> DataFrame:
 
 
 def _all_meetings(entries: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles in which every two sets of one list meet.
+    """Tiles in which every two sets of one list meet, unless they are known to be connected.
 
     Lists whose sets overlap are pooled under the least hub that any of their sets has, so that a set doesn't travel
-    once for each shingle. A pool that exceeds a tile is cut into groups, and every two groups make a tile.
+    once for each shingle. A pool that exceeds a tile is cut into groups, and every two groups make a tile. But the
+    groups of a pool's *bulk*, a component too heavy for one group, only meet those of the other sets.
     """
     least_hubs = entries.groupBy("doc_id").agg(F.min("hub").alias("pool"))
     pools = entries.join(least_hubs, "doc_id").groupBy("shingle").agg(F.min("pool").alias("pool"))
-    members = materialize(lookup(entries, pools, "shingle").select("pool", "doc_id", "size").distinct())
-    cuts = members.groupBy("pool").agg(F.ceil(2 * F.sum(_weight()) / tile_weight).alias("groups"))
-    placed = lookup(members, cuts, "pool").select(
+    members = materialize(lookup(entries, pools, "shingle").select("pool", "doc_id", "size", "component").distinct())
+    shares = members.groupBy("pool", "component").agg((2 * F.sum(_weight()) / tile_weight).alias("groups"))
+    bulk_groups = F.when(F.max("groups") > 1, F.max("groups")).otherwise(0)
+    cuts = shares.groupBy("pool").agg(
+        F.when(bulk_groups > 0, F.max(F.struct("groups", "component"))["component"]).alias("bulk"),
+        F.ceil(bulk_groups).alias("in_bulk"),
+        F.greatest(F.ceil(F.sum("groups") - bulk_groups), F.lit(1)).alias("outside"),
+    )
+    is_bulk, outside, lot = F.col("component") == F.col("bulk"), F.col("outside"), F.xxhash64("doc_id")
+    partners = F.when(is_bulk, outside).otherwise(outside + F.col("in_bulk"))
+    placed = lookup(members, materialize(cuts), "pool").select(
         "doc_id",
         "pool",
-        F.pmod(F.xxhash64("doc_id"), "groups").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other"),
+        F.when(is_bulk, outside + F.pmod(lot, "in_bulk")).otherwise(F.pmod(lot, outside)).alias("own"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     tile = F.xxhash64("pool", F.least("own", "other"), F.greatest("own", "other"))
     return placed.select("doc_id", tile.alias("tile"))
