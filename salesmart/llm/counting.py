@@ -2,10 +2,12 @@
 
 Documents are exploded into the relation ``(block, n-gram, count)``, where a block is a few megabytes of them. It is
 partitioned by the n-gram's hash, summed into one part of the count table per partition, and joined with that part.
-Two things keep it small and even:
+Three things keep it small and even:
 
 * Counts are summed within a block first, so the most frequent n-gram has one entry per block, like any other.
 * The entries of one block and partition travel as one row of packed columns, at about six bytes for each.
+* A block is cut for at most ``FAN_OUT`` partitions, lest such rows shrink to single entries. Where there are more,
+  entries are summed on their way in bundles, which are cut more finely in turn. Three steps serve any corpus.
 """
 
 import math
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import pack, run_starts, unpack
+from salesmart.llm.arrays import bounds_of, pack, run_starts, unpack
 from salesmart.llm.words import Words, in_portions, split_words
 from salesmart.operators.sizing import spread_if_few
 from salesmart.session import session_settings, shuffle_partitions
@@ -25,6 +27,7 @@ from salesmart.storage.scratch import materialize
 
 # The most entries that a partition of the count table is expected to hold.
 PARTITION_ENTRIES = 2**20
+FAN_OUT = 2048
 
 # The distinct n-grams of a block in ascending order, and how much each adds to the corpus's count.
 Tally = Callable[[Words], tuple[np.ndarray, np.ndarray]]
@@ -33,6 +36,7 @@ Summary = Callable[[np.ndarray, Words, list[np.ndarray]], pa.Table]
 
 _BLOCKS = "doc_ids binary, counts binary, vocabulary binary, words binary, n_words long"
 _ENTRIES = "part int, block long, wanted boolean, ngrams binary, counts binary"
+_TOTALS = "part int, block long, totals binary"
 
 # A block is a row of a megabyte or two, of which readers and writers must not buffer the usual hundreds.
 _SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
@@ -55,22 +59,32 @@ def summarize_with_counts(blocks: DataFrame, tallies: Sequence[Tally], summary:
     """Sum each tally over the stored ``blocks``, apply ``summary`` to every wanted block, and store its rows."""
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     tasks = shuffle_partitions(blocks.sparkSession)
-    parts = tasks * max(1, math.ceil(n_words / PARTITION_ENTRIES / tasks))
+    steps = _steps_towards(tasks * max(1, math.ceil(n_words / PARTITION_ENTRIES / tasks)))
     with session_settings(blocks.sparkSession, _SMALL_BATCHES):
-        joined = [
-            materialize(_joined_counts(blocks, tally, parts, tasks)).withColumn("tally", F.lit(number))
-            for number, tally in enumerate(tallies)
-        ]
+        exploded = [blocks.mapInArrow(partial(_explode, tally=tally, parts=steps[0]), _ENTRIES) for tally in tallies]
+        joined = [_joined_counts(entries, steps).withColumn("tally", F.lit(n)) for n, entries in enumerate(exploded)]
         by_block = blocks.where("wanted").groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
         return materialize(
             by_block.applyInArrow(lambda block, totals: _summarize(block, totals, len(tallies), summary), schema)
         )
 
 
-def _joined_counts(blocks: DataFrame, tally: Tally, parts: int, tasks: int) -> DataFrame:
-    entries = blocks.mapInArrow(partial(_explode_ngrams, tally=tally, parts=parts), _ENTRIES)
-    by_part = entries.repartitionById(tasks, "part").groupBy("part")
-    return by_part.applyInArrow(_count_and_join, "part int, block long, totals binary")
+def _steps_towards(parts: int) -> list[int]:
+    """Numbers of partitions that rise to ``parts`` by equal factors of at most ``FAN_OUT``."""
+    steps = max(1, math.ceil(math.log(parts, FAN_OUT)))
+    return [round(parts ** (step / steps)) for step in range(1, steps + 1)]
+
+
+def _joined_counts(entries: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Store the corpus's ``totals`` for each row of entries, which are cut for the first of the steps."""
+    if len(steps) == 1:
+        by_part = entries.repartitionById(shuffle_partitions(entries.sparkSession), "part").groupBy("part")
+        return materialize(by_part.applyInArrow(_count_and_join, _TOTALS))
+    bundles = math.ceil(steps[-1] / steps[0])
+    bundle = F.col("part").cast("long") * bundles + F.pmod(F.xxhash64("block"), F.lit(bundles))
+    bundled = entries.withColumn("bundle", bundle).groupBy("bundle")
+    totals = _joined_counts(bundled.applyInArrow(lambda rows: _sum_bundle(rows, steps[1]), _ENTRIES), steps[1:])
+    return materialize(bundled.cogroup(totals.groupBy("block")).applyInArrow(_join_bundle, _TOTALS))
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,41 +100,67 @@ def _decode_words(block: dict) -> Words:
     return Words(unpack(block["vocabulary"])[unpack(block["words"])], unpack(block["counts"]).view(np.int64))
 
 
-def _explode_ngrams(batches: Iterable[pa.RecordBatch], tally: Tally, parts: int) -> Iterator[pa.RecordBatch]:
+def _explode(batches: Iterable[pa.RecordBatch], tally: Tally, parts: int) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
         ngrams, counts = tally(_decode_words(block))
-        if not len(ngrams):
-            continue
-        part = ((ngrams >> 32) * np.uint64(parts) >> 32).astype(np.int32)
-        starts = run_starts(part)
-        steps = np.diff(ngrams, prepend=np.uint64(0))
-        steps[starts] = ngrams[starts]
-        yield pa.record_batch(
-            {
-                "part": part[starts],
-                "block": np.full(len(starts), block["block"]),
-                "wanted": np.full(len(starts), block["wanted"]),
-                "ngrams": [pack(run) for run in np.split(steps, starts[1:])],
-                "counts": [pack(run) for run in np.split(counts * block["counted"], starts[1:])],
-            }
-        )
+        if len(ngrams):
+            yield _cut(ngrams, counts * block["counted"], parts, block["block"], block["wanted"])
+
+
+def _cut(ngrams: np.ndarray, counts: np.ndarray, parts: int, block: int, wanted: bool) -> pa.RecordBatch:
+    """Sorted n-grams and their counts, as one row for each partition that they reach."""
+    part = ((ngrams >> 32) * np.uint64(parts) >> 32).astype(np.int32)
+    starts = run_starts(part)
+    gaps = np.diff(ngrams, prepend=np.uint64(0))
+    gaps[starts] = ngrams[starts]
+    return pa.record_batch(
+        {
+            "part": part[starts],
+            "block": np.full(len(starts), block),
+            "wanted": np.full(len(starts), wanted),
+            "ngrams": [pack(run) for run in np.split(gaps, starts[1:])],
+            "counts": [pack(run) for run in np.split(counts, starts[1:])],
+        }
+    )
+
+
+class _CountTable:
+    """The distinct ``ngrams`` of some rows of entries, and their summed ``counts``."""
+
+    def __init__(self, entries: pa.Table):
+        runs = [np.cumsum(unpack(run)) for run in entries["ngrams"].to_pylist()]
+        self.ngrams, places = np.unique(np.concatenate(runs), return_inverse=True)
+        self.counts = np.bincount(places, np.concatenate([unpack(run) for run in entries["counts"].to_pylist()]))
+        self._entries, self._places = entries, np.split(places, bounds_of([len(run) for run in runs])[1:-1])
+
+    def joined_to_entries(self, totals: np.ndarray) -> pa.Table:
+        """From a total for each of ``ngrams``, those for each wanted row of the entries."""
+        packed = pa.array([pack(totals[places]) for places in self._places])
+        return self._entries.select(["part", "block"]).append_column("totals", packed).filter(self._entries["wanted"])
 
 
 def _count_and_join(entries: pa.Table) -> pa.Table:
-    """Sum one partition's entries into its part of the count table, and give each entry its n-gram's total."""
-    runs = [np.cumsum(unpack(run)) for run in entries["ngrams"].to_pylist()]
-    _, table_row = np.unique(np.concatenate(runs), return_inverse=True)
-    count_table = np.bincount(table_row, np.concatenate([unpack(run) for run in entries["counts"].to_pylist()]))
-    totals = np.split(count_table[table_row], np.cumsum([len(run) for run in runs[:-1]], dtype=int))
-    joined = entries.select(["part", "block"]).append_column("totals", pa.array([pack(run) for run in totals]))
-    return joined.filter(entries["wanted"])
+    table = _CountTable(entries)
+    return table.joined_to_entries(table.counts)
+
+
+def _sum_bundle(entries: pa.Table, parts: int) -> pa.Table:
+    """The next step takes a bundle for a block."""
+    table = _CountTable(entries)
+    return pa.table(_cut(table.ngrams, table.counts, parts, entries["bundle"][0].as_py(), wanted=True))
+
+
+def _join_bundle(entries: pa.Table, totals: pa.Table) -> pa.Table:
+    return _CountTable(entries).joined_to_entries(_lined_up(totals))
+
+
+def _lined_up(totals: pa.Table) -> np.ndarray:
+    """Partitions are ranges of hashes, so in their order a block's totals line up with its sorted n-grams."""
+    runs = map(unpack, totals.sort_by("part")["totals"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)
 
 
 def _summarize(block: pa.Table, totals: pa.Table, tallies: int, summary: Summary) -> pa.Table:
-    """Partitions are ranges of hashes, so in their order the totals line up with the block's sorted n-grams."""
-    runs = [[np.zeros(0, np.uint64)] for _ in range(tallies)]
-    for row in totals.sort_by("part").to_pylist():
-        runs[row["tally"]].append(unpack(row["totals"]))
     (block,) = block.to_pylist()
-    counts = [np.concatenate(of_tally).view(np.int64) for of_tally in runs]
+    counts = [_lined_up(totals.filter(totals["tally"].to_numpy() == tally)) for tally in range(tallies)]
     return summary(unpack(block["doc_ids"]).view(np.int64), _decode_words(block), counts)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from salesmart.llm import counting
 from salesmart.llm.backoff import backoff_scores
 from tests.llm.corpora import by_id, documents, numbered, odd_rows, prose, words_of
 
@@ -36,7 +37,9 @@ def scores_by_id(result):
     return {row.doc_id: (row.n_words, row.log10_score, row.matched) for row in result.collect()}
 
 
-def test_each_document_is_scored_by_all_others(spark):
+@pytest.mark.parametrize("fan_out", [counting.FAN_OUT, 2], ids=["in one step", "in three steps"])
+def test_each_document_is_scored_by_all_others(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     rows = numbered([prose(seed, seed, vocabulary=12) for seed in range(60)] + ["w1 w2 w3"] * 30) + odd_rows()
     texts = by_id(rows)
     counts = count_ngrams(texts.values(), 3)
