@@ -1,6 +1,7 @@
 """The tables of a text corpus, and what all operators on documents have in common."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, quoted
+from salesmart.llm.words import BLOCK_BYTES
 from salesmart.operators.records import first_per_key, sortable_columns
 from salesmart.session import session_settings
 from salesmart.storage.scratch import scratch_path, short_lived_scratch
@@ -16,7 +18,11 @@ Options = ParamSpec("Options")
 Operator = Callable[Concatenate[DataFrame, Options], DataFrame]
 
 _GIVEN = "_given_"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch ends with the text that takes it over this, and should still make one block.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +65,11 @@ def restored(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
     return rows.select(*{name.lower(): value.alias(name) for name, value in columns}.values())
 
 
+def sparing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, jobs hand text to Python in small batches, and free their shuffle files as they end."""
+    return session_settings(spark, _SPARING)
+
+
 def stored_result(operator: Operator[Options]) -> Operator[Options]:
     """Make an operator of several steps run at once, and keep nothing but its result in the shared folder.
 
@@ -70,7 +81,7 @@ def stored_result(operator: Operator[Options]) -> Operator[Options]:
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = scratch_path(spark, operator.__name__)
-        with short_lived_scratch(spark), session_settings(spark, _FREE_SHUFFLE_FILES):
+        with short_lived_scratch(spark), sparing(spark):
             result = operator(rows, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)

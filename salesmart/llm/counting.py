@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import bounds_of, pack, run_starts, unpack
-from salesmart.llm.words import Words, in_portions, split_words
+from salesmart.llm.words import BLOCK_BYTES, Words, in_portions, split_words
 from salesmart.operators.sizing import spread_if_few
 from salesmart.session import session_settings, shuffle_partitions
 from salesmart.storage.scratch import materialize
@@ -88,7 +88,7 @@ def _joined_counts(entries: DataFrame, steps: Sequence[int]) -> DataFrame:
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches):
+    for batch in in_portions(batches, BLOCK_BYTES):
         words = split_words(batch["text"])
         coded = pa.array(words.hashes).dictionary_encode()
         columns = {"doc_ids": batch["doc_id"], "counts": words.counts, "vocabulary": coded.dictionary}

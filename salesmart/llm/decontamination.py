@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from salesmart.llm.corpus import sparing
 from salesmart.llm.item_index import ItemIndex, find_items, index_items
 from salesmart.llm.words import WITHOUT_SIGNS, Words, in_portions, split_words
 from salesmart.operators.sizing import spread_if_few
@@ -46,7 +47,8 @@ def benchmark_leaks(
     for shard in _shards(distinct_items, shard_characters):
         index = index_items(_plain_words(pa.array([item.text for item in shard])), percent, recall)
         search = partial(_search, index=index, item_ids=[item.item_id for item in shard])
-        leaks = leaks.union(materialize(texts.mapInArrow(search, _LEAKS)))
+        with sparing(docs.sparkSession):
+            leaks = leaks.union(materialize(texts.mapInArrow(search, _LEAKS)))
     return leaks
 
 

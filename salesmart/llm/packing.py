@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import restored, set_aside
+from salesmart.llm.corpus import restored, set_aside, sparing
 from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
@@ -40,7 +40,9 @@ def pack_pieces(
     Exchanges go on while they save sequences, at most ``exchanges`` times. Each can double a partition's size.
     """
     length = F.col("length")
-    pieces, found = materialize_and_measure(pieces, n=F.count("*"), fitting=F.count_if(length.between(1, capacity)))
+    fitting = F.count_if(length.between(1, capacity))
+    with sparing(pieces.sparkSession):
+        pieces, found = materialize_and_measure(pieces, n=F.count("*"), fitting=fitting)
     if found["fitting"] < found["n"]:
         raise ValueError(f"{found['n'] - found['fitting']} pieces have no length from 1 to {capacity}")
     partitions = max(1, math.ceil(found["n"] / partition_pieces))

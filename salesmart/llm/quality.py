@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column
 from salesmart.llm.arrays import distinct, expand, list_array, mix
-from salesmart.llm.corpus import texts_by_id
+from salesmart.llm.corpus import sparing, texts_by_id
 from salesmart.llm.words import AS_WRITTEN, hash_words, in_portions, join_texts, text_portions, word_edges
 from salesmart.storage.scratch import materialize, short_lived_scratch
 
@@ -54,7 +54,7 @@ def fit_quality_model(
     Other labels, ids whose labels disagree and rows without an id teach nothing; repeated rows count once; other
     columns are ignored. With one class only, it is always predicted. Without any example, every text scores 0.5.
     """
-    with short_lived_scratch(docs.sparkSession):
+    with short_lived_scratch(docs.sparkSession), sparing(docs.sparkSession):
         sample = _training_sample(texts_by_id(docs), labels, max_rows, max_features)
     order = np.argsort(sample["doc_id"])
     signs = 2 * sample["quality"].to_numpy()[order] - 1

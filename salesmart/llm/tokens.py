@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from salesmart.llm.arrays import binary_array, bounds_of, expand, list_array
 from salesmart.llm.corpus import texts_by_id
-from salesmart.llm.words import in_portions, text_bytes
+from salesmart.llm.words import BLOCK_BYTES, in_portions, text_bytes
 from salesmart.operators.sizing import spread_if_few
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -146,7 +146,7 @@ def _cut_into_pieces(
     batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in in_portions(batches):
+    for batch in in_portions(batches, BLOCK_BYTES):
         encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1

@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 
 from salesmart.llm.arrays import expand, mix, portions
 
-# A task works on this much text at a time, or on one longer text, and needs about 25 times as much memory.
-PORTION_BYTES = 4 * 2**20
+# A task works on this much text at a time, or on one longer text, and needs some 30 times as much memory.
+PORTION_BYTES = 2**20
+# Where equal words are handled once for each portion, larger ones pay.
+BLOCK_BYTES = 4 * 2**20
 
 _UPPER, _LOWER, _BLANKS = string.ascii_uppercase.encode(), string.ascii_lowercase.encode(), b"\t\n\v\f\r"
 _SIGNS = string.punctuation.encode()
@@ -46,16 +48,18 @@ class Words(NamedTuple):
         return texts, places + self.firsts[texts]
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a bounded amount of ``text``."""
+def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into :func:`text_portions`."""
     for batch in batches:
-        for part in text_portions(batch["text"]):
+        for part in text_portions(batch["text"], limit):
             yield batch[part]
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Slices of ``texts`` of at most ``PORTION_BYTES``. No text is cut."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Slices of ``texts`` of at most ``limit`` bytes. No text is cut."""
+    # Workers outlive their tasks, and NumPy can't use what Arrow's allocator keeps.
+    pa.default_memory_pool().release_unused()
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def split_words(texts: pa.Array, translation: bytes = LOWER_CASE) -> Words:
