@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesmart.operators.sizing import spread_if_few
 from salesmart.storage.folders import make_folder, modification_times
 
 OK = "ok"
@@ -76,7 +77,8 @@ class UnreadableFile(Exception):
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The files that Spark's sources would read, which leaves out empty and hidden ones, each with a ``file_id``."""
     files = spark.read.load(paths, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", file_id(files))
+    # Spark would give the largest of many small files all to its first task.
+    return spread_if_few(files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", file_id(files)))
 
 
 def list_all_files(spark: SparkSession, path: str) -> DataFrame:
