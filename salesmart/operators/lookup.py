@@ -5,7 +5,6 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,12 +96,15 @@ def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """``rows`` with one ``_salt`` each, and ``table`` with a copy of each row for every salt of its key."""
-    columns = {"_key_hash": pa.array(fanouts.keys(), pa.int64()), "_fanout": pa.array(fanouts.values(), pa.int32())}
-    frequent = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
+    # Rounded up to powers of two, the fanouts make a few sets of hashes that a row is tested against without a join.
+    hashes = defaultdict(list)
+    for key_hash, fanout in fanouts.items():
+        hashes[1 << (fanout - 1).bit_length()].append(f"{key_hash}L")
+    cases = " ".join(f"WHEN _key_hash IN ({', '.join(listed)}) THEN {fanout}" for fanout, listed in hashes.items())
 
     def with_fanout(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(frequent, "_key_hash", "left")
-        return marked.fillna({"_fanout": 1}).drop("_key_hash")
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.withColumn("_fanout", F.expr(f"CASE {cases} ELSE 1 END")).drop("_key_hash")
 
     # A partition's number, unlike a random one, is the same when a lost task is run again.
     spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_fanout"))
