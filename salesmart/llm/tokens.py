@@ -84,7 +84,9 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # The known words are looked up among the given ones, which make the smaller hash table.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
@@ -148,17 +150,23 @@ def _cut_into_pieces(
     encoder = None
     for batch in in_portions(batches, BLOCK_BYTES):
         encoder = encoder or Encoder(definition)
-        ids, offsets = encoder.encode(batch["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
-        docs, pieces = expand(-(-totals // capacity))
-        ends = ((totals - 1) % capacity + 1)[docs] + pieces * capacity
-        lengths = np.minimum(ends, capacity)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(docs),
-                "piece": pieces.astype(np.int32),
-                "start": ends - lengths,
-                "length": lengths,
-                "ids": binary_array(ids, lengths),
-            }
-        )
+        yield _pieces(batch["doc_id"], *encoder.encode(batch["text"]), capacity, end_id)
+    # The worker now waits while Spark shuffles the pieces, and shouldn't hold on to its words meanwhile.
+    del encoder
+    pa.default_memory_pool().release_unused()
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+    docs, pieces = expand(-(-totals // capacity))
+    ends = ((totals - 1) % capacity + 1)[docs] + pieces * capacity
+    lengths = np.minimum(ends, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(docs),
+            "piece": pieces.astype(np.int32),
+            "start": ends - lengths,
+            "length": lengths,
+            "ids": binary_array(ids, lengths),
+        }
+    )
