@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.lookup import KeyUsage, lookup
+from salesmart.operators.lookup import KeyUsage, RepeatedLookup
 from salesmart.session import side_by_side
 from salesmart.storage.scratch import iterate, materialize, materialize_and_measure
 
@@ -29,7 +29,10 @@ class Links:
             lambda: materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).select(both_ways, "n")),
             lambda: materialize(entries),
         )
-        self._listed_keys, self._pooled_keys = KeyUsage(self._listed, "item"), KeyUsage(self._pooled, "item", "basket")
+        pooled_keys = KeyUsage(self._pooled, "item", "basket")
+        self._listed_with_items = RepeatedLookup(KeyUsage(self._listed, "item"), "item")
+        self._pooled_with_items = RepeatedLookup(pooled_keys, "item")
+        self._pooled_with_pools = RepeatedLookup(pooled_keys, "basket")
 
     def items(self) -> DataFrame:
         """Each ``item`` that may have a link, with ``n_pools``, the number of pools that it lies in."""
@@ -39,10 +42,9 @@ class Links:
     def with_inflow(self, items: DataFrame, value: Column) -> DataFrame:
         """Add to :meth:`items` their ``inflow``, the sum of ``value`` at the other ends of their links."""
         values = items.select("item", value.alias("value"))
-        direct = lookup(self._listed, values, "item", self._listed_keys).select("other", F.col("n") * F.col("value"))
-        sent = lookup(self._pooled, values, "item", self._pooled_keys)
-        pools = sent.groupBy("basket").agg(F.sum("value").alias("value"))
-        shared = lookup(self._pooled, pools, "basket", self._pooled_keys).select("item", "value")
+        direct = self._listed_with_items(values).select("other", F.col("n") * F.col("value"))
+        pools = self._pooled_with_items(values).groupBy("basket").agg(F.sum("value").alias("value"))
+        shared = self._pooled_with_pools(pools).select("item", "value")
         received = shared.union(direct).groupBy("item").agg(F.sum("value").alias("inflow"))
         return items.join(received, "item").withColumn("inflow", F.col("inflow") - F.col("n_pools") * value)
 

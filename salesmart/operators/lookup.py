@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.sizing import fits_broadcast, fits_hash_join
 from salesmart.session import shuffle_partitions
+from salesmart.storage.scratch import scratch_path, store_in_buckets
 
 # These affect the balance of a join, never its result: the share of rows read to find the frequent keys,
 # and into how many pieces as many rows of such a key are cut as an average task handles.
@@ -74,6 +75,32 @@ def balanced_join(rows: DataFrame, table: DataFrame, on: Key, usage: Usage = Non
     return rows.join(table, keys).drop("_salt")
 
 
+class RepeatedLookup:
+    """:func:`lookup` for stored rows that meet one table after another, as a graph's edges do in an iteration.
+
+    The first join that would shuffle the rows stores them salted and in buckets. From then on only tables move.
+    """
+
+    def __init__(self, usage: KeyUsage, on: Key):
+        self._usage, self._keys = usage, _columns(on)
+        # Taken now, the path outlasts the scratch space of the step that fills it.
+        self._path = scratch_path(usage.rows.sparkSession, "buckets")
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        """The rows with the columns of ``table``, which has at most one row per key."""
+        rows, keys = self._usage.rows, self._keys
+        if fits_broadcast(table) or fits_broadcast(rows):
+            return lookup(rows, table, keys, self._usage)
+        copies = _copied_per_salt(table, rows, keys, self._usage.fanouts(keys))
+        copies = copies.hint("shuffle_hash") if fits_hash_join(table) else copies
+        return self._buckets.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        salted = _salted(self._usage.rows, self._keys, self._usage.fanouts(self._keys))
+        return store_in_buckets(salted, [*self._keys, "_salt"], self._path)
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -88,27 +115,30 @@ def _balanced(rows: DataFrame, table: DataFrame, on: Key, usage: Usage) -> tuple
     if fits_broadcast(table) or fits_broadcast(usage.rows):
         return rows, table, keys
     if fanouts := usage.fanouts(keys):
-        return *_salted(rows, table, keys, fanouts), [*keys, "_salt"]
+        return _salted(rows, keys, fanouts), _copied_per_salt(table, rows, keys, fanouts), [*keys, "_salt"]
     return rows, table, keys
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with one ``_salt`` each, and ``table`` with a copy of each row for every salt of its key."""
+def _salted(rows: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]) -> DataFrame:
+    """``rows`` with one ``_salt`` each."""
+    # A partition's number, unlike a random one, is the same when a lost task is run again.
+    salt = F.spark_partition_id() % F.col("_fanout")
+    return _with_fanout(rows, keys, fanouts).withColumn("_salt", salt).drop("_fanout")
+
+
+def _copied_per_salt(table: DataFrame, rows: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]) -> DataFrame:
+    """``table`` with a copy of each row for every ``_salt`` that its key may have among ``rows``."""
+    # Equal keys hash alike only if they have the same type.
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    salts = F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1))
+    return _with_fanout(alike, keys, fanouts).withColumn("_salt", salts).drop("_fanout")
+
+
+def _with_fanout(side: DataFrame, keys: Sequence[str], fanouts: Mapping[int, int]) -> DataFrame:
     # Rounded up to powers of two, the fanouts make a few sets of hashes that a row is tested against without a join.
     hashes = defaultdict(list)
     for key_hash, fanout in fanouts.items():
         hashes[1 << (fanout - 1).bit_length()].append(f"{key_hash}L")
     cases = " ".join(f"WHEN _key_hash IN ({', '.join(listed)}) THEN {fanout}" for fanout, listed in hashes.items())
-
-    def with_fanout(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.withColumn("_fanout", F.expr(f"CASE {cases} ELSE 1 END")).drop("_key_hash")
-
-    # A partition's number, unlike a random one, is the same when a lost task is run again.
-    spread = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_fanout"))
-    # Equal keys hash alike only if they have the same type.
-    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copies = with_fanout(alike).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1)))
-    return spread.drop("_fanout"), copies.drop("_fanout")
+    hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.withColumn("_fanout", F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")).drop("_key_hash")

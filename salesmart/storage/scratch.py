@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from salesmart.session import shuffle_partitions
 from salesmart.storage.folders import make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,20 +61,32 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).collect()[0]))
 
 
+def store_in_buckets(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Store ``rows`` at a new ``path`` so that no join on ``keys`` has to shuffle them again."""
+    spark, name = rows.sparkSession, f"salesmart_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    # Only a named table can be written in buckets. The files and the frame that reads them outlast the name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def iterate(step: Callable[[DataFrame], tuple[DataFrame, bool]], state: DataFrame) -> DataFrame:
     """Apply ``step``, which stores the next state and says whether it is the last, and store that last one for good.
 
     A step's scratch space is freed once the next step has ended, so that of at most two steps is ever in use.
+    The last step need not store its state itself.
     """
     spark = state.sparkSession
     with ExitStack() as earlier, ExitStack() as latest:
-        is_last = False
-        while not is_last:
+        while True:
             with _scratch_in(latest.enter_context(temporary_folder(spark, shared_folder(spark)))):
                 state, is_last = step(state)
+            if is_last:
+                return materialize(state)
             earlier.close()
             earlier.push(latest.pop_all())
-        return materialize(state)
 
 
 @contextmanager

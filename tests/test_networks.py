@@ -11,6 +11,7 @@ import pytest
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.centrality import page_rank
 from salesmart.operators.components import connected_components
+from salesmart.operators.lookup import KeyUsage, RepeatedLookup
 from salesmart.operators.near_match import one_edit_apart
 from salesmart.reports.products import product_copurchase_rank
 from tests.building import frame
@@ -81,6 +82,24 @@ def test_page_rank_solves_its_equation(baskets):
     assert {row.item: (row.strength, row.score) for row in page_rank(baskets).collect()} == expected
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_page_rank_is_the_same_over_edges_in_buckets(baskets):
+    test_page_rank_solves_its_equation(baskets)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_edges_stay_put_and_evenly_spread_while_tables_come_and_go(spark):
+    edges = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS item")
+    with_values, tables = RepeatedLookup(KeyUsage(edges, "item"), "item"), spark.catalog.listTables()
+    for value in (1, 2):
+        joined = with_values(spark.range(15_000).selectExpr("int(id) AS item", f"{value} AS value"))
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert dict(joined.groupBy("value").count().collect()) == {value: 19_999, None: 10_001}
+    per_task = Counter(row[0] for row in joined.selectExpr("spark_partition_id()", "value").collect())
+    assert max(per_task.values()) < 10_000
+    assert spark.catalog.listTables() == tables
+
+
 def test_products_are_ranked_on_awkward_data(spark, awkward_shop):
     expected = exact_ranks(sql_rows("SELECT order_id, product_id FROM raw_orders", awkward_shop))
     assert {row[0]: row[1:] for row in product_copurchase_rank(spark, awkward_shop).collect()} == expected
