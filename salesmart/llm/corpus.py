@@ -1,6 +1,6 @@
 """The tables of a text corpus, and what all operators on documents have in common."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import wraps
 from typing import Concatenate, ParamSpec
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, quoted
 from salesmart.llm.words import BLOCK_BYTES
-from salesmart.operators.records import first_per_key, sortable_columns
+from salesmart.operators.records import drop_incomplete, first_per_key, sortable_columns
 from salesmart.session import session_settings
 from salesmart.storage.scratch import scratch_path, short_lived_scratch
 
@@ -33,14 +33,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that results can refer to by ``doc_id``.
 
-    A row without an id is no document. Rows that share an id are one document: the row with the least text, nulls
-    last. Only the ids are read to find out whether any repeats, so texts aren't shuffled if none does.
+    A row without an id is no document. Rows that share an id are one document: the row with the least text.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+    return one_row_per_key(docs, ["doc_id"], least="text")
+
+
+def one_row_per_key(rows: DataFrame, keys: Sequence[str], least: str) -> DataFrame:
+    """Of the rows with the same ``keys``, none of them null, that with the least value in ``least``, nulls last.
+
+    Only the keys are read to find out whether any repeats, so the other columns aren't shuffled if none does.
+    """
+    named = drop_incomplete(rows, keys)
+    if named.groupBy(*keys).count().where(F.col("count") > 1).count() == 0:
         return named
-    order = [given(name).asc_nulls_last() for name in ["text", *sortable_columns(named)]]
-    return restored(first_per_key(set_aside(named, "doc_id"), ["doc_id"], order), {})
+    order = [given(name).asc_nulls_last() for name in [least, *sortable_columns(named)]]
+    return restored(first_per_key(set_aside(named, *keys), keys, order), {})
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.corpus import restored, set_aside, sparing
+from salesmart.llm.corpus import one_row_per_key, restored, set_aside, sparing
 from salesmart.session import shuffle_partitions
 from salesmart.storage.scratch import materialize, materialize_and_measure
 
@@ -32,20 +32,22 @@ def pack_pieces(
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` in that sequence, which is filled from 0 without gaps.
 
-    ``pieces`` has one row per ``doc_id`` and ``piece``, with a ``length`` from 1 to ``capacity``, as
-    :func:`~salesmart.llm.tokens.token_pieces` gives them; any other length is an error. Its columns all stay, unless
-    they are named like one that is added. The certificate comes with each row: the sequence's ``partition``, the
-    ``partition_sequences`` that it uses, and the ``partition_bound``, fewer than which are impossible.
+    A piece is a ``doc_id`` and ``piece`` with a ``length`` from 1 to ``capacity``, as
+    :func:`~salesmart.llm.tokens.token_pieces` gives them; any other length is an error. Rows that lack either number
+    are left out, and of rows that share both the shortest counts. All columns stay, unless they are named like one
+    that is added.
 
-    Exchanges go on while they save sequences, at most ``exchanges`` times. Each can double a partition's size.
+    The certificate comes with each row: the sequence's ``partition``, the ``partition_sequences`` that it uses, and
+    the ``partition_bound``, fewer than which are impossible. Exchanges go on while they save sequences, at most
+    ``exchanges`` times. Each can double a partition's size.
     """
     length = F.col("length")
-    fitting = F.count_if(length.between(1, capacity))
     with sparing(pieces.sparkSession):
-        pieces, found = materialize_and_measure(pieces, n=F.count("*"), fitting=fitting)
-    if found["fitting"] < found["n"]:
-        raise ValueError(f"{found['n'] - found['fitting']} pieces have no length from 1 to {capacity}")
-    partitions = max(1, math.ceil(found["n"] / partition_pieces))
+        pieces = one_row_per_key(materialize(pieces), ["doc_id", "piece"], least="length")
+    n_pieces, n_fitting = pieces.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
+    if n_fitting < n_pieces:
+        raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
+    partitions = max(1, math.ceil(n_pieces / partition_pieces))
     dealt = pieces.select(
         F.col("doc_id").cast("long"),
         F.col("piece").cast("int"),

@@ -112,3 +112,10 @@ def test_the_command_line_writes_a_manifest_of_nearly_the_fewest_sequences(spark
     assert sum(row.length for row in pieces) == n_tokens
     assert len({row.sequence_id for row in pieces}) <= n_tokens / 2048 + 2
     assert_well_packed(pieces, 2048)
+
+
+def test_repeated_and_unnamed_pieces_leave_no_gaps_or_overlaps(spark):
+    rows = [(1, 0, 4)] * 3 + [(2, 0, 9), (2, 0, 6), (None, 0, 8), (3, None, 7)]
+    packed = pack_pieces(with_clashes(frame(spark, PIECES, rows)), 10).collect()
+    assert sorted((row.doc_id, row.offset, row.length) for row in packed) == [(1, 6, 4), (2, 0, 6)]
+    assert len({row.sequence_id for row in packed}) == 1
