@@ -4,6 +4,11 @@ Each stage takes the documents that the one before it kept. All but the last ret
 given, and treat nulls, repeated rows and empty tables as their operators in ``salesmart.llm`` do.
 """
 
+import argparse
+import posixpath
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,10 @@ from salesmart.llm.packing import pack_pieces
 from salesmart.llm.passages import cut_repeated_passages
 from salesmart.llm.quality import drop_low_quality
 from salesmart.llm.tokens import token_pieces
-from salesmart.storage.scratch import materialize
+from salesmart.session import build_session
+from salesmart.sources.files import literal_path
+from salesmart.storage.folders import any_match
+from salesmart.storage.scratch import iterate, materialize, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +62,47 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each reading the Parquet that the one before it wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``, each reading the Parquet that the one before it wrote.
+
+    A stage's tables are freed once the next stage has ended, so scratch space holds those of two stages at most.
+    """
+    waiting = [stage for _, stage in STAGES]
+
+    def advance(docs: DataFrame) -> tuple[DataFrame, bool]:
+        result = waiting.pop(0)(spark, docs, sf_dir)
+        return (materialize(result), False) if waiting else (result, True)
+
+    return iterate(advance, read_corpus_table(spark, sf_dir, "documents"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Like :func:`run`, but keep every stage's result in ``folder``, and return by stage where it lies.
+
+    Started again after a stop, this goes on with the first stage that wasn't finished, so give each version of a
+    corpus a folder of its own. Each attempt at a stage writes to a new subfolder; nothing is ever overwritten.
+    """
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if marker := any_match(spark, f"{literal_path(folder)}/{name}/*/_SUCCESS"):
+            results[name] = posixpath.dirname(marker)
+        else:
+            results[name] = f"{folder}/{name}/{uuid.uuid4().hex}"
+            with short_lived_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(results[name])
+        docs = spark.read.parquet(literal_path(results[name]))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    for name, path in run_resumably(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(literal_path(path)).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

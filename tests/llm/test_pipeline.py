@@ -1,8 +1,11 @@
 """The corpus pipeline, on made-up documents with one case for each stage."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run, run_resumably
+from salesmart.storage.folders import exists
 from salesmart.storage.scratch import materialize
 from tests.building import arrow_table
 from tests.llm.corpora import odd_rows, prose, with_clashes
@@ -51,3 +54,36 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, items=[(1, "an item")])).isEmpty()
+
+
+def dropping(doc_id, inputs):
+    """A stage that drops one document, and notes in ``inputs`` a file that it was given."""
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        return docs.where(F.col("doc_id") != doc_id)
+
+    return f"without_{doc_id}", stage
+
+
+def test_only_the_last_result_stays_in_scratch_space(spark, tmp_path, monkeypatch):
+    inputs = []
+    monkeypatch.setattr("corpus_pipeline.STAGES", [dropping(doc_id, inputs) for doc_id in range(3)])
+    result = run(spark, write_corpus(tmp_path, [(doc_id, "text") for doc_id in range(4)]))
+    assert [row.doc_id for row in result.collect()] == [3]
+    assert [exists(spark, file) for file in inputs] == [True, False, False]
+
+
+def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    data, output = write_corpus(tmp_path, [(doc_id, "text") for doc_id in range(4)]), str(tmp_path / "out [1]")
+    inputs = []
+    stages = [dropping(doc_id, inputs) for doc_id in range(3)]
+    failing = ("without_1", lambda spark, docs, sf_dir: docs.where(F.raise_error("stopped on purpose").isNull()))
+    monkeypatch.setattr("corpus_pipeline.STAGES", [stages[0], failing, stages[2]])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_resumably(spark, data, output)
+    monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+    main(["--data", data, "--output", output])
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [["without_0", "3"], ["without_1", "2"], ["without_2", "1"]]
+    assert len(inputs) == len(stages)
