@@ -64,14 +64,14 @@ class CsvFormat:
         examined = self.examine(list_files(spark, paths))
         if schema is not None and self.by_position:
             schema = as_struct(schema)
-            return columns_by_position(self._scan(paths, examined, len(schema)), schema)
+            return columns_by_position(self._scan(paths, examined, len(schema), with_ids=False), schema)
         examined = materialize(examined)
-        fields, named = self._scan(paths, examined, 1), with_names(examined.select("file_id", "headers"))
+        fields, named = self._scan(paths, examined, 1, with_ids=True), with_names(examined.select("file_id", "headers"))
         records = fields.selectExpr("file_id", "array(* EXCEPT (file_id)) AS record")
         schema = _infer_schema(records, named, texts) if schema is None else as_struct(schema)
         return columns_by_header(lookup(records, with_positions(named, schema), "file_id"), schema)
 
-    def _scan(self, paths: Paths, examined: DataFrame, least_width: int) -> DataFrame:
+    def _scan(self, paths: Paths, examined: DataFrame, least_width: int, with_ids: bool) -> DataFrame:
         """The readable files' fields as text, as many as the longest header has."""
         is_readable, quirks = ~F.col("status").isin(*UNREADABLE), ["layout.line_end", "layout.starts_blank"]
         is_usual = is_readable & F.col(quirks[0]).isNull() & ~F.col(quirks[1])
@@ -85,13 +85,15 @@ class CsvFormat:
         fields = StructType([StructField(f"_{i}", StringType()) for i in range(width)])
         most_fields = max([width, *[group.most_fields or 0 for group in groups]])
         options = {"header": True, "multiLine": True, "escape": self.escape, "maxColumns": most_fields}
+        unusual = [file for group in groups for file in group.unusual]
+        with_ids = with_ids or bool(unusual)
 
         def read(files: Column, line_end: str | None = None, starts_blank: bool = False) -> DataFrame:
-            records = scan(examined.sparkSession, paths, "csv", fields, lineSep=line_end or "\n", **options)
+            records = scan(examined.sparkSession, paths, "csv", fields, with_ids, lineSep=line_end or "\n", **options)
             records = records.where(files) if line_end else _without_returns(records.where(files), fields.names)
             return _without_first(records) if starts_blank else records
 
-        usual = read(~is_from([file for group in groups for file in group.unusual]))
+        usual = read(~is_from(unusual))
         others = [group for group in groups if group.is_readable and group.unusual]
         return reduce(DataFrame.union, [read(is_from(g.unusual), g.line_end, g.starts_blank) for g in others], usual)
 

@@ -111,10 +111,15 @@ def file_id(scanned: DataFrame) -> Column:
     return F.xxhash64(scanned.metadataColumn("_metadata")["file_path"]).alias("file_id")
 
 
-def scan(spark: SparkSession, paths: Paths, source: str, schema: StructType, **options: object) -> DataFrame:
-    """Read files with one of Spark's sources, into the columns of ``schema`` and, last, the ``file_id``."""
+def scan(
+    spark: SparkSession, paths: Paths, source: str, schema: StructType, with_ids: bool, **options: object
+) -> DataFrame:
+    """Read files with one of Spark's sources, into the columns of ``schema`` and, last, the ``file_id``.
+
+    That is null unless ``with_ids``: once a file's metadata is named, Spark copies it to every record, used or not.
+    """
     records = spark.read.load(paths, source, schema, recursiveFileLookup=True, **options)
-    return records.select("*", file_id(records))
+    return records.select("*", file_id(records) if with_ids else F.lit(None).cast("long").alias("file_id"))
 
 
 def is_from(file_ids: Collection[int]) -> Column:

@@ -85,20 +85,21 @@ class JsonFormat:
 
     def read(self, spark: SparkSession, paths: Paths, schema: Schema = None, texts: Collection[str] = ()) -> DataFrame:
         """See :meth:`salesmart.sources.schemas.FileFormat.read`."""
-        records, columns = self._scan(spark, paths, schema, texts)
+        records, columns = self._scan(spark, paths, schema, texts, with_ids=False)
         return records.select(*columns)
 
     def read_with_file_ids(self, spark: SparkSession, paths: Paths, schema: T.StructType | str) -> DataFrame:
         """:meth:`read`, with each record's ``file_id``."""
-        records, columns = self._scan(spark, paths, schema, ())
+        records, columns = self._scan(spark, paths, schema, (), with_ids=True)
         return records.select("file_id", *columns)
 
     def _scan(
-        self, spark: SparkSession, paths: Paths, schema: Schema, texts: Collection[str]
+        self, spark: SparkSession, paths: Paths, schema: Schema, texts: Collection[str], with_ids: bool
     ) -> tuple[DataFrame, list[Column]]:
         """Read every spelling of a column's key as a field of its own. The column is the first that has a value."""
         examined = examine_files(list_files(spark, paths), partial(_contents, self.line_delimited, schema is None))
         fields, unreadable = _fields_by_column(examined)
+        with_ids = with_ids or bool(unreadable)
         schema = _infer_schema(fields, texts) if schema is None else as_struct(schema)
         spelled, columns = T.StructType(), []
         for column in schema:
@@ -110,7 +111,7 @@ class JsonFormat:
             columns.append(F.coalesce(*values, F.lit(None).cast(column.dataType)).alias(column.name))
 
         def read(session: SparkSession) -> DataFrame:
-            records = scan(session, paths, "json", spelled, multiLine=not self.line_delimited, **_STRICT)
+            records = scan(session, paths, "json", spelled, with_ids, multiLine=not self.line_delimited, **_STRICT)
             return records.toDF(*[f"_{i}" for i in range(len(spelled))], "file_id").where(~is_from(unreadable))
 
         if len({key.lower() for key in spelled.names}) == len(spelled):
