@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
+from salesmart.operators.grid import GRID_SETTINGS, GridLookup
 from salesmart.operators.lookup import KeyUsage, RepeatedLookup
-from salesmart.session import side_by_side
+from salesmart.session import session_settings, side_by_side
 from salesmart.storage.scratch import iterate, materialize, materialize_and_measure
 
 _MAX_STEPS = 200
@@ -30,7 +31,7 @@ class Links:
             lambda: materialize(entries),
         )
         pooled_keys = KeyUsage(self._pooled, "item", "basket")
-        self._listed_with_items = RepeatedLookup(KeyUsage(self._listed, "item"), "item")
+        self._listed_with_items = GridLookup(KeyUsage(self._listed, "item"), "item", "other")
         self._pooled_with_items = RepeatedLookup(pooled_keys, "item")
         self._pooled_with_pools = RepeatedLookup(pooled_keys, "basket")
 
@@ -56,8 +57,13 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.0009
     passes than power iteration. The variant of Chronopoulos and Gear (1989) needs one pass per step. It stops
     once the residual proves every score to be within the relative ``tolerance`` of the exact one.
     """
-    strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
     links = Links(baskets)
+    with session_settings(baskets.tiles.sparkSession, GRID_SETTINGS):
+        return _solve(links, damping, tolerance)
+
+
+def _solve(links: Links, damping: float, tolerance: float) -> DataFrame:
+    strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
     linked = links.with_inflow(materialize(links.items()), F.lit(1)).withColumnRenamed("inflow", "strength")
     nodes, graph = materialize_and_measure(linked.where(strength > 0), size=F.count("*"), strength=F.sum(strength))
     if not graph["size"]:

@@ -11,9 +11,11 @@ import pytest
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.centrality import page_rank
 from salesmart.operators.components import connected_components
+from salesmart.operators.grid import GRID_SETTINGS, GridLookup
 from salesmart.operators.lookup import KeyUsage, RepeatedLookup
 from salesmart.operators.near_match import one_edit_apart
 from salesmart.reports.products import product_copurchase_rank
+from salesmart.session import session_settings
 from tests.building import frame
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -100,6 +102,19 @@ def test_edges_stay_put_and_evenly_spread_while_tables_come_and_go(spark):
     assert spark.catalog.listTables() == tables
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_node_gets_its_sum_from_one_column_of_tasks_however_many_edges_it_has(spark):
+    edges = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, id div 50) AS item", "id % 50 AS other")
+    with_values = GridLookup(KeyUsage(edges, "item"), "item", "other")
+    with session_settings(spark, GRID_SETTINGS):
+        joined = with_values(spark.range(800).selectExpr("int(id) AS item", "-id AS value"))
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 40_000 and all(row.value == -row.item for row in rows)
+    assert len({row.task for row in rows}) > with_values.side
+    assert len({(row.task, row.other) for row in rows}) <= 50 * with_values.side
+
+
 def test_products_are_ranked_on_awkward_data(spark, awkward_shop):
     expected = exact_ranks(sql_rows("SELECT order_id, product_id FROM raw_orders", awkward_shop))
     assert {row[0]: row[1:] for row in product_copurchase_rank(spark, awkward_shop).collect()} == expected
