@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.changes.log import latest_updates, version
 from salesmart.changes.orders import replace_orders
 from salesmart.operators.records import first_per_key
+from salesmart.operators.sizing import fits_broadcast
 from salesmart.plans.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
 from salesmart.plans.fact import warehouse_with_dimensions
 from salesmart.plans.orders import FACT_COLUMNS, enrich, first_lines, typed
@@ -31,19 +32,24 @@ def upsert_order_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     The table is partitioned by month within year, so a displaced order costs the rewriting of one month.
     """
     dimensions = [warehouse.reload(name) for name in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)]
-    orders = enrich(typed(first_lines(lines)), *dimensions, lines)
-    offered = orders.select("row_id", *FACT_COLUMNS, F.month("order_date").alias("month"))
+
+    def as_fact(orders: DataFrame, *others: str) -> DataFrame:
+        enriched = enrich(typed(orders), *dimensions, lines)
+        return enriched.select("row_id", *FACT_COLUMNS, F.month("order_date").alias("month"), *others)
+
+    offered = first_lines(lines)
     if not warehouse.has(LIVE_ORDER_FACT):
-        warehouse.replace(LIVE_ORDER_FACT, offered.hint("rebalance", *_BY_MONTH), _BY_MONTH)
+        warehouse.replace(LIVE_ORDER_FACT, as_fact(offered).hint("rebalance", *_BY_MONTH), _BY_MONTH)
         return
-    offered = materialize(offered)
-    stored = warehouse.table(LIVE_ORDER_FACT).select("order_id", F.col("row_id").alias("stored_row_id"))
-    # Narrowing the table to the batch's orders first lets a small batch be broadcast and the table stay put.
-    rivals = stored.join(offered, "order_id", "left_semi")
+    rivals = warehouse.table(LIVE_ORDER_FACT).select("order_id", F.col("row_id").alias("stored_row_id"))
+    if fits_broadcast(lines.select("order_id")):
+        # Narrowing the table to the orders of a small batch lets the table stay put.
+        rivals = rivals.join(lines.select("order_id"), "order_id", "left_semi")
     wins = F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id"))
-    winners = materialize(offered.join(rivals, "order_id", "left").where(wins))
-    # Few winners displace a stored order. Stored apart, they are known to be few, and their years need no shuffle.
-    displaced = materialize(winners.where(F.col("stored_row_id").isNotNull()).select("order_id"))
+    # First lines meet their rivals while still laid out by order, and only the winners travel on to the dimensions.
+    winners = materialize(as_fact(offered.join(rivals, "order_id", "left").where(wins), "stored_row_id"))
+    # Few winners displace a stored order. Stored apart and sorted, they take little room, which spares a shuffle.
+    displaced = materialize(winners.where(F.col("stored_row_id").isNotNull()).select("order_id").sort("order_id"))
     replace_orders(warehouse, LIVE_ORDER_FACT, displaced, winners)
 
 

@@ -1,5 +1,7 @@
+import io
 import os
-from contextlib import chdir
+import re
+from contextlib import chdir, redirect_stdout
 from itertools import count
 
 import pytest
@@ -73,6 +75,23 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_columns(spark, monkeypatch):
+    """The columns of each shuffle that is planned for the frames written while a test runs."""
+    shuffles, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+
+    def note_and_write(rows):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue()):
+            shuffles.append(set(re.findall(r"(\w+)#", columns)))
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(note_and_write))
+    return shuffles
+
+
 @pytest.fixture
 def without_coalescing(spark):
     """Keeps even a few rows spread over all shuffle partitions, as many rows are."""

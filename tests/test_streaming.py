@@ -105,6 +105,17 @@ def test_a_late_first_line_moves_its_order_to_another_year(spark, warehouse, lin
     assert_same_rows(catch_up(), [("A", None, 2.0), ("B", 2023, 1.0)])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_lines_meet_their_rivals_before_they_are_enriched(spark, warehouse, products, shuffled_columns):
+    warehouse.replace(CUSTOMER_DIMENSION, frame(spark, "raw_customers", [customer("C1")]))
+    warehouse.replace(PRODUCT_DIMENSION, products)
+    upsert_order_lines(warehouse, frame(spark, "raw_orders", [line(5, "A"), line(6, "B")]))
+    shuffled_columns.clear()
+    upsert_order_lines(warehouse, frame(spark, "raw_orders", [line(4, "A"), line(7, "B")]))
+    assert sum({"price", "customer_name"} <= columns for columns in shuffled_columns) <= 2
+    assert dict(warehouse.table(LIVE_ORDER_FACT).select("order_id", "row_id").collect()) == {"A": 4, "B": 6}
+
+
 def test_a_displaced_order_is_taken_back_even_if_a_restart_asks_for_other_buckets(spark, warehouse, lines, products):
     warehouse.replace(PRODUCT_DIMENSION, products)
     catch_up = catching_up(
