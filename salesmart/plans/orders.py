@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import parse_day_first, to_money
-from salesmart.operators.lookup import KeyUsage, lookup
+from salesmart.operators.lookup import KeyUsage, lookup, lookup_distinct
 from salesmart.operators.records import drop_incomplete, first_per_key
+from salesmart.operators.sizing import fits_broadcast
+from salesmart.storage.scratch import materialize
 
 _ORDER_COLUMNS = ("order_id", "order_date", "ship_date", "ship_mode", "quantity", "price", "discount", "profit")
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "country")
@@ -39,9 +41,7 @@ def enrich(rows: DataFrame, customers: DataFrame, products: DataFrame, usage: Da
     ``usage`` is the table that the rows come from; see :func:`salesmart.operators.lookup.lookup`.
     """
     keys = KeyUsage(rows if usage is None else usage, "customer_id", "product_id")
-    named = lookup(rows, customers.select(*CUSTOMER_COLUMNS), "customer_id", keys)
-    classified = lookup(named, products.select(*PRODUCT_COLUMNS), "product_id", keys)
-    return classified.withColumn("profit", F.col("profit").cast("double"))
+    return lookup(_classified(rows, products, keys), customers.select(*CUSTOMER_COLUMNS), "customer_id", keys)
 
 
 def build_order_fact(
@@ -53,4 +53,18 @@ def build_order_fact(
 
 def build_line_fact(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The fact at line grain, in which an order with several products keeps all its profit."""
-    return enrich(typed(distinct_lines(raw_orders)), customers, products, raw_orders).select(*LINE_FACT_COLUMNS)
+    names = customers.select(*CUSTOMER_COLUMNS)
+    if fits_broadcast(names) or fits_broadcast(raw_orders):
+        return enrich(typed(distinct_lines(raw_orders)), customers, products, raw_orders).select(*LINE_FACT_COLUMNS)
+    keys = KeyUsage(raw_orders, "customer_id", "product_id")
+    lines = _classified(typed(drop_incomplete(raw_orders, ["order_id"])), products, keys)
+    return lookup_distinct(lines, names, "customer_id", keys, "row_id").select(*LINE_FACT_COLUMNS)
+
+
+def _classified(rows: DataFrame, products: DataFrame, keys: KeyUsage) -> DataFrame:
+    """Rows with their product's attributes. These come first, as they add less to a shuffle than customers' names."""
+    classes = products.select(*PRODUCT_COLUMNS)
+    if not fits_broadcast(classes):
+        # Spark takes a category to be as bulky as a product's name. Stored apart, they are joined by their true size.
+        classes = materialize(classes)
+    return lookup(rows.withColumn("profit", F.col("profit").cast("double")), classes, "product_id", keys)

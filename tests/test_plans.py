@@ -9,9 +9,10 @@ from salesmart.jobs import JOBS
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.centrality import Links
 from salesmart.operators.lookup import lookup
-from salesmart.plans.fact import fact_year_slice
+from salesmart.plans.fact import fact_year_slice, order_line_fact
 from salesmart.plans.steps import project_fact
 from salesmart.reports.profit import profit_by_year
+from tests.building import customer, line, product
 
 
 @pytest.fixture
@@ -87,3 +88,13 @@ def test_links_are_sampled_once_however_many_steps_follow_them(spark, samples):
 def test_profit_is_summed_before_products_are_joined(spark, small_shop, plan_of, samples, job):
     plan = plan_of(JOBS[job](spark, small_shop))
     assert re.search(r"HashAggregate\nInput .*\nKeys \[2\]: \[[^,]+, product_id#\d+\]", plan) and not samples
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_copies_of_a_line_are_dropped_without_a_shuffle_of_their_own(spark, shop_of, shuffled_columns):
+    lines = [line(n, "A", customer_id="C1" if n % 4 else None) for n in range(400)]
+    data_dir = shop_of(raw_orders=lines * 2, raw_customers=[customer("C1")], raw_products=[product("P1")])
+    fact = order_line_fact(spark, data_dir)
+    assert sum("price" in columns for columns in shuffled_columns) == 2
+    expected = [(n, "Ann Lee" if n % 4 else None, "Office") for n in range(400)]
+    assert sorted(fact.select("row_id", "customer_name", "category").collect()) == expected
