@@ -1,13 +1,13 @@
 """Keeping the profit aggregate in step with order corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.changes.orders import corrected_orders, replace_orders, years_of
-from salesmart.operators.lookup import lookup
+from salesmart.functions import total
 from salesmart.plans.fact import ORDER_FACT, warehouse_with_fact
 from salesmart.plans.shop import Shop
-from salesmart.plans.summary import PROFIT_SUMMARY, SUMMARY_KEYS, store_profit_summary, summarize_profit
+from salesmart.plans.summary import PROFIT_SUMMARY, SUMMARY_KEYS, store_profit_summary
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
 from salesmart.storage.warehouse import in_years
@@ -21,23 +21,13 @@ def correct_fact_and_summary(warehouse: Warehouse, corrections: DataFrame) -> Da
     shows which groups the orders left, should the job have to start again.
     """
     order_ids, new_rows = corrected_orders(warehouse, corrections)
-    fact, summary = warehouse.table(ORDER_FACT), _with_group(warehouse.table(PROFIT_SUMMARY))
-    moving = fact.join(order_ids, "order_id", "left_semi").unionByName(new_rows)
-    affected = materialize(
-        _with_group(moving)
-        .select("group")
-        .distinct()
-        .join(summary.select("group", F.col("total_profit").alias("previous_profit")), "group", "left")
-    )
-    years = years_of(affected.select("group.year"))
-
-    merged = fact.where(in_years(years)).join(order_ids, "order_id", "left_anti").unionByName(new_rows)
-    marks = affected.select("group", F.lit(True).alias("is_affected"))
-    fresh = summarize_profit(lookup(_with_group(merged), marks, "group", _with_group(fact)).where("is_affected"))
-    untouched = summary.join(affected, "group", "left_anti").drop("group")
-    warehouse.replace_years(PROFIT_SUMMARY, untouched.unionByName(fresh), years)
+    fact = warehouse.table(ORDER_FACT)
+    years = years_of(fact.join(order_ids, "order_id", "left_semi").unionByName(new_rows))
+    summary = warehouse.table(PROFIT_SUMMARY).where(in_years(years))
+    groups = materialize(_revised_groups(fact.where(in_years(years)), summary, order_ids, new_rows))
+    warehouse.replace_years(PROFIT_SUMMARY, groups.where("is_kept").select(summary.columns), years)
     replace_orders(warehouse, ORDER_FACT, order_ids, new_rows)
-    return affected
+    return groups.where("is_affected").select(_group(), "previous_profit")
 
 
 def update_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +36,32 @@ def update_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_fact(shop)
     store_profit_summary(warehouse)
     affected = correct_fact_and_summary(warehouse, shop.raw("order_corrections"))
-    updated = _with_group(warehouse.table(PROFIT_SUMMARY))
+    updated = warehouse.table(PROFIT_SUMMARY).select(_group(), "total_profit")
     previous = F.when(F.col("is_affected"), F.col("previous_profit")).otherwise(F.col("total_profit"))
     return updated.join(affected.withColumn("is_affected", F.lit(True)), "group", "left").select(
-        *SUMMARY_KEYS, "total_profit", previous.alias("previous_profit")
+        "group.*", "total_profit", previous.alias("previous_profit")
+    )
+
+
+def _revised_groups(fact: DataFrame, summary: DataFrame, order_ids: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Each group's ``total_profit`` and ``previous_profit``, and whether it ``is_affected`` and ``is_kept``.
+
+    Old orders, new orders and stored totals meet in a single grouping, so none of them is shuffled by group twice.
+    """
+    marked = fact.join(order_ids.withColumn("moves", F.lit(True)), "order_id", "left")
+    stays = F.col("moves").isNull()
+    old = marked.select(*SUMMARY_KEYS, F.when(stays, F.col("profit")).alias("profit"), "moves", stays.alias("counts"))
+    new = new_rows.select(*SUMMARY_KEYS, "profit", F.lit(True).alias("moves"), F.lit(True).alias("counts"))
+    rows = old.union(new).unionByName(summary.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    is_affected, previous = F.bool_or("moves").isNotNull(), F.max("total_profit")
+    return rows.groupBy(*SUMMARY_KEYS).agg(
+        F.when(is_affected, total("profit")).otherwise(previous).alias("total_profit"),
+        previous.alias("previous_profit"),
+        is_affected.alias("is_affected"),
+        F.when(is_affected, F.bool_or("counts")).otherwise(F.bool_or("is_stored").isNotNull()).alias("is_kept"),
     )
 
 
-def _with_group(rows: DataFrame) -> DataFrame:
+def _group() -> Column:
     """The aggregate's keys as one struct, which joins also where some of them are null."""
-    return rows.withColumn("group", F.struct(*SUMMARY_KEYS))
+    return F.struct(*SUMMARY_KEYS).alias("group")

@@ -55,6 +55,17 @@ def test_the_aggregate_drops_emptied_groups_keeps_zero_totals_and_ignores_a_repl
     assert files_by_year(stocked.table(PROFIT_SUMMARY))["2021"] == untouched
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_stored_totals_are_shuffled_once_when_they_are_corrected(spark, stocked, shuffled_columns):
+    store_profit_summary(stocked)
+    shuffled_columns.clear()
+    affected = correct_fact_and_summary(stocked, frame(spark, "order_corrections", CORRECTIONS))
+    by_group = [columns for columns in shuffled_columns if columns & {"year", "group"} and "order_id" not in columns]
+    assert len(by_group) == 1
+    expected = [(2022, 2.0), (2023, 4.0), (2025, None), (None, 8.0)]
+    assert_same_rows(affected.select("group.year", "previous_profit").collect(), expected)
+
+
 def test_a_backfill_takes_in_one_years_late_orders_only(spark, stocked):
     before = files_by_year(stocked.table(ORDER_FACT))
     late = [line(5, "F", profit=32.0), line(6, "G", order_date="1/1/2022"), line(7, "A", profit=64.0)]
