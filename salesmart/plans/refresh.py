@@ -21,7 +21,7 @@ from salesmart.plans.dimensions import (
 )
 from salesmart.plans.fact import ORDER_FACT, stored_dimensions
 from salesmart.plans.landing import CUSTOMER_FEED, FEEDS, ORDER_FEED, PRODUCT_FEED, Feeds
-from salesmart.plans.orders import build_order_fact
+from salesmart.plans.orders import LINE_FACT_COLUMNS, build_order_fact
 from salesmart.plans.run_log import RunLog
 from salesmart.plans.summary import PROFIT_SUMMARY, summarize_profit
 from salesmart.reports.profit import REPORTS, stack_reports
@@ -130,4 +130,7 @@ def _fact_of_landed_orders(warehouse: Warehouse) -> DataFrame:
     """Files may lack or reuse a ``row_id``, so the other columns settle which line comes first."""
     orders = lowercase_column_names(warehouse.table(ORDER_FEED.table))
     order_by = sorted(sortable_columns(orders), key=lambda name: name != "row_id")
+    # Lines that agree up to the last column that the fact takes give the same row, so later ones need not be shuffled.
+    while order_by[-1] not in LINE_FACT_COLUMNS:
+        order_by.pop()
     return build_order_fact(orders, *stored_dimensions(warehouse), order_by)

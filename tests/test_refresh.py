@@ -90,3 +90,13 @@ def test_the_log_keeps_every_run_and_the_error_of_a_failed_step(spark, warehouse
     assert [entries[2, "orders"][name] for name in COUNTS] == [2, 0, 0, 2, 4]
     assert [key for key, row in entries.items() if row.outcome == "failed"] == [(2, ORDER_FACT)]
     assert "order_date" in entries[2, ORDER_FACT].error
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_order_lines_are_shuffled_without_entry_times_and_names(spark, warehouse, shuffled_columns):
+    orders = frame(spark, "raw_orders", [line(2, "A"), line(1, "A", profit=3.0)])
+    products, customers = frame(spark, "raw_products", [product("P1")]), frame(spark, "raw_customers", [customer("C1")])
+    refresh(warehouse, orders, products, customers)
+    of_lines = [columns for columns in shuffled_columns if "price" in columns]
+    assert of_lines and not any(columns & {"entered_at", "customer_name"} for columns in of_lines)
+    assert rows_of(warehouse.table(ORDER_FACT).select("customer_name", "profit")) == [("Ann Lee", 3.0)]
