@@ -9,7 +9,7 @@ bought everything.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import balanced_join, lookup
+from salesmart.operators.lookup import KeyUsage, RepeatedLookup, balanced_join, lookup
 from salesmart.operators.ordered import slice_in_order, with_running_sums
 from salesmart.operators.records import drop_incomplete, top_per_key
 from salesmart.plans.shop import Shop
@@ -21,20 +21,37 @@ _PRIOR_BUYERS = 5
 # Votes are whole numbers, so that their sums don't depend on the order of rows.
 _ONE_VOTE = 1_000_000
 _RANKS_PER_ROW = 4_096
+# So many of a chart's first products are held as one list. This affects the cost, never the result.
+_HEAD_RANKS = 512
+_PASSES = 2
 
 
-def customer_tastes(owned: DataFrame, passes: int = 2) -> DataFrame:
+class _Purchases:
+    """Stored purchases, which are shuffled at most once by customer and once by product, whatever they meet."""
+
+    def __init__(self, owned: DataFrame):
+        self.usage = KeyUsage(owned, "customer_id", "product_id")
+        self.with_customers = RepeatedLookup(self.usage, "customer_id")
+        self.with_products = RepeatedLookup(self.usage, "product_id")
+
+
+def customer_tastes(owned: DataFrame, passes: int = _PASSES) -> DataFrame:
     """From how many ``times`` each customer bought each product, the customer's ``taste`` and ``n_owned``."""
+    return _tastes(_Purchases(owned), passes)
+
+
+def _tastes(purchases: _Purchases, passes: int = _PASSES) -> DataFrame:
+    usage, owned = purchases.usage, purchases.usage.rows
 
     def customers_from(products: DataFrame) -> DataFrame:
-        elected = _elect(lookup(owned, materialize(products), "product_id"), "customer_id", F.col("loyalty"))
+        elected = _elect(purchases.with_products(materialize(products)), "customer_id", F.col("loyalty"), usage)
         return materialize(elected.select("customer_id", "taste", F.col("n_voters").alias("n_owned")))
 
     # What everybody buys says little about one buyer, so a product's vote counts by the loyalty of its buyers.
     first_guess = (1 / F.log(F.count("*") + _PRIOR_BUYERS)).alias("loyalty")
     customers = customers_from(owned.groupBy("product_id").agg(F.xxhash64("product_id").alias("taste"), first_guess))
     for _ in range(passes):
-        products = _elect(lookup(owned, customers, "customer_id"), "product_id", 1 / F.sqrt("n_owned"))
+        products = _elect(purchases.with_customers(customers), "product_id", 1 / F.sqrt("n_owned"), usage)
         customers = customers_from(products)
     return customers
 
@@ -47,37 +64,67 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     """
     purchase = ["customer_id", "product_id"]
     owned = materialize(drop_incomplete(lines, purchase).groupBy(purchase).agg(F.count("*").alias("times")))
-    customers = customer_tastes(owned)
-    charts = _charts(lookup(owned, customers, "customer_id"))
+    purchases = _Purchases(owned)
+    customers = _tastes(purchases)
+    bought = purchases.with_customers(customers)
+    charts = _charts(bought)
+    owns_much = F.col("n_owned") + places > _HEAD_RANKS
+    much = bought.where(owns_much).select(owned.columns)
+    from_whole_charts = _from_whole_charts(much, customers.where(owns_much), charts, places)
+    return _from_chart_heads(bought.where(~owns_much), customers, charts, places).union(from_whole_charts)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, before_year: int = 2024) -> DataFrame:
+    """Recommend to each customer ten products they have not bought, learnt from the purchases of earlier years."""
+    return recommend(Shop(spark, data_dir).lines().where(F.col("year") < before_year))
+
+
+def _from_chart_heads(bought: DataFrame, customers: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Serve the customers who own so little that the heads of the charts must do. Each is one row of short lists."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+    heads = materialize(charts.where(F.col("rank") <= _HEAD_RANKS).groupBy("chart").agg(in_order.alias("head")))
+    shop = heads.where(F.col("chart.taste").isNull()).first()
+    best_sellers = F.lit(shop["head"] if shop else []).cast(heads.schema["head"].dataType)
+    owners = bought.groupBy("customer_id", "taste").agg(F.collect_list("product_id").alias("owned"))
+    of_tastes = heads.select("chart.taste", "head").where(F.col("taste").isNotNull())
+    last = F.size("owned") + places
+    novel = F.array_except(F.concat(F.slice("head", 1, last), F.slice(best_sellers, 1, last)), "owned")
+    chosen = F.posexplode(F.slice(novel, 1, places)).alias("place", "product_id")
+    served = lookup(owners, of_tastes, "taste", customers).select("customer_id", chosen)
+    return served.withColumn("place", F.col("place") + 1)
 
+
+def _from_whole_charts(owned: DataFrame, customers: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """Serve customers who own any number of products, with one row for each offer and each purchase."""
     offers = balanced_join(_chart_entries_to_offer(customers, charts, places), charts, ["chart", "rank"])
     preference = F.min(F.col("rank") + F.col("ranks_ahead")).alias("preference")
     novel = (
         offers.unionByName(owned, allowMissingColumns=True)
-        .groupBy(purchase)
+        .groupBy("customer_id", "product_id")
         .agg(preference, F.max("times").alias("times"))
         .where(F.col("times").isNull())
     )
     return top_per_key(novel, ["customer_id"], ["preference"], places).select("customer_id", "place", "product_id")
 
 
-def recommend_products(spark: SparkSession, data_dir: str, before_year: int = 2024) -> DataFrame:
-    """Recommend to each customer ten products they have not bought, learnt from the purchases of earlier years."""
-    return recommend(Shop(spark, data_dir).lines().where(F.col("year") < before_year))
+def _elect(purchases: DataFrame, key: str, weight: Column, usage: KeyUsage) -> DataFrame:
+    """Per ``key``: the ``taste`` with the most votes, its share of them as ``loyalty``, and ``n_voters``.
 
-
-def _elect(purchases: DataFrame, key: str, weight: Column) -> DataFrame:
-    """Per ``key``: the ``taste`` with the most votes, its share of them as ``loyalty``, and ``n_voters``."""
-    votes = F.sum((F.col("times") * weight * _ONE_VOTE).cast("long")).alias("votes")
+    Votes are shuffled once, to the task of their key. A frequent key has several, each for some of the tastes.
+    """
+    votes = purchases.select(key, "taste", (F.col("times") * weight * _ONE_VOTE).cast("long").alias("votes"))
+    totals = [F.sum(name).alias(name) for name in ("votes", "n_voters")]
     return (
-        purchases.groupBy(key, "taste")
-        .agg(votes, F.count("*").alias("n_voters"))
+        usage.salted_by(votes, key, "taste")
+        .repartition(key, "_salt")
+        .groupBy(key, "_salt", "taste")
+        .agg(F.sum("votes").alias("votes"), F.count("*").alias("n_voters"))
+        .groupBy(key, "_salt")
+        .agg(F.max(F.struct("votes", "taste")).alias("winner"), *totals)
         .groupBy(key)
-        .agg(
-            F.max_by("taste", F.struct("votes", "taste")).alias("taste"),
-            (F.max("votes") / (F.sum("votes") + _ONE_VOTE)).alias("loyalty"),
-            F.sum("n_voters").alias("n_voters"),
-        )
+        .agg(F.max("winner").alias("winner"), *totals)
+        .withColumn("loyalty", F.col("winner.votes") / (F.col("votes") + _ONE_VOTE))
+        .select(key, "winner.taste", "loyalty", "n_voters")
     )
 
 

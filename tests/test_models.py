@@ -7,6 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from salesmart.models import recommendations
 from salesmart.models.categories import impute_product_category
 from salesmart.models.customers import customer_segments, predict_customer_lapse
 from salesmart.models.forecast import forecast_monthly_profit
@@ -107,6 +108,15 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, awkwar
         assert len(set(lists[key])) == len(lists[key]) == min(10, len(sold - own))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_heads_of_charts_give_the_same_recommendations_as_whole_charts(spark, shop_of, monkeypatch):
+    lines = [line(n, f"O{n}", customer_id=f"C{math.isqrt(n)}", product_id=f"P{n * n % 101}") for n in range(150)]
+    data_dir = shop_of(raw_orders=lines)
+    from_heads = recommended(spark, data_dir)
+    monkeypatch.setattr(recommendations, "_HEAD_RANKS", 1)
+    assert len(from_heads) == 13 and recommended(spark, data_dir) == from_heads
+
+
 def test_the_forecast_beats_a_flat_repeat_of_last_year(spark, large_shop):
     statement = "SELECT category, total_profit / 12 FROM profit_by_year_category WHERE year = 2023"
     flat, months = dict(sql_rows(statement, large_shop)), forecast_monthly_profit(spark, large_shop).collect()
