@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from salesmart.session import session_settings
 from salesmart.storage import SchemaChangeError, Warehouse
 from salesmart.storage.csv_export import read_report, with_line_numbers, write_report
 from salesmart.storage.folders import exists
@@ -157,3 +159,10 @@ def test_compaction_merges_only_partitions_with_many_small_files(spark, warehous
     after = files_by_year(warehouse.table("t"))
     assert after["2022"] == before["2022"] and [len(files) for files in after.values()] == [1] * 4
     assert_same_rows(warehouse.table("t").collect(), [*ROWS, ("x", None), ("y", None)])
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_tables_are_compressed_tightly_unless_the_session_chooses(spark, warehouse, chosen, codec):
+    with session_settings(spark, chosen):
+        files = warehouse.replace("orders", dated(spark), ["year"]).inputFiles()
+    assert {pq.read_metadata(name).row_group(0).column(0).compression for name in files} == {codec}
