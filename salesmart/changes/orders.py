@@ -1,5 +1,7 @@
 """Changing orders in the stored fact. Partitions that hold no changed order are never rewritten."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from salesmart.plans.orders import FACT_COLUMNS, enrich, first_lines, typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
 from salesmart.storage.scratch import materialize
-from salesmart.storage.warehouse import in_partitions
+from salesmart.storage.warehouse import Partition, in_partitions
 
 
 def years_of(rows: DataFrame) -> set[int | None]:
@@ -18,18 +20,29 @@ def years_of(rows: DataFrame) -> set[int | None]:
     return {row.year for row in rows.select("year").distinct().collect()}
 
 
-def replace_orders(warehouse: Warehouse, table: str, order_ids: DataFrame, new_rows: DataFrame) -> None:
+def replace_orders(
+    warehouse: Warehouse,
+    table: str,
+    order_ids: DataFrame,
+    new_rows: DataFrame,
+    touched: Mapping[Partition, bool] | None = None,
+) -> None:
     """Take the orders in ``order_ids`` out of a fact table, wherever they lie, and put ``new_rows`` in.
 
     Partitions that only gain orders are appended to. If the ids of ``new_rows`` are among ``order_ids``, doing it
     again, also after a stop halfway, gives the same table. Neither frame may read the table itself.
+
+    ``touched`` has every partition that loses or gains an order, and whether it loses one. A caller that knows
+    this already spares a search of the whole table.
     """
     stored, layout = warehouse.table(table), warehouse.partition_columns(table)
     new_rows = new_rows.select(stored.columns)
-    leaving = stored.join(order_ids, "order_id", "left_semi").select(*layout, F.lit(True).alias("is_stale"))
-    moving = leaving.union(new_rows.select(*layout, F.lit(False)))
-    touched = moving.groupBy(*layout).agg(F.bool_or("is_stale")).collect()
-    stale = [tuple(partition) for *partition, is_stale in touched if is_stale]
+    if touched is None:
+        leaving = stored.join(order_ids, "order_id", "left_semi").select(*layout, F.lit(True).alias("is_stale"))
+        moving = leaving.union(new_rows.select(*layout, F.lit(False)))
+        found = moving.groupBy(*layout).agg(F.bool_or("is_stale")).collect()
+        touched = {tuple(partition): is_stale for *partition, is_stale in found}
+    stale = [partition for partition, is_stale in touched.items() if is_stale]
     in_stale = in_partitions(layout, stale)
     if stale:
         staying = stored.where(in_stale).join(order_ids, "order_id", "left_anti").select(stored.columns)

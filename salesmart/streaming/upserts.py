@@ -17,7 +17,8 @@ from salesmart.plans.fact import warehouse_with_dimensions
 from salesmart.plans.orders import FACT_COLUMNS, enrich, first_lines, typed
 from salesmart.plans.shop import Shop
 from salesmart.storage import Warehouse
-from salesmart.storage.scratch import materialize, materialize_and_measure
+from salesmart.storage.scratch import materialize, materialize_and_list, materialize_and_measure
+from salesmart.storage.warehouse import Partition, in_partitions, partitions_of
 from salesmart.streaming.replay import replay
 from salesmart.streaming.sinks import BUCKET, Trigger, bucket_of, start_applying
 
@@ -41,16 +42,17 @@ def upsert_order_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     if not warehouse.has(LIVE_ORDER_FACT):
         warehouse.replace(LIVE_ORDER_FACT, as_fact(offered).hint("rebalance", *_BY_MONTH), _BY_MONTH)
         return
-    rivals = warehouse.table(LIVE_ORDER_FACT).select("order_id", F.col("row_id").alias("stored_row_id"))
+    stored = warehouse.table(LIVE_ORDER_FACT)
+    rivals = stored.select(
+        "order_id", F.col("row_id").alias("stored_row_id"), F.make_date(*_BY_MONTH, F.lit(1)).alias("stored_month")
+    )
     if fits_broadcast(lines.select("order_id")):
         # Narrowing the table to the orders of a small batch lets the table stay put.
         rivals = rivals.join(lines.select("order_id"), "order_id", "left_semi")
     wins = F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id"))
     # First lines meet their rivals while still laid out by order, and only the winners travel on to the dimensions.
-    winners = materialize(as_fact(offered.join(rivals, "order_id", "left").where(wins), "stored_row_id"))
-    # Few winners displace a stored order. Stored apart and sorted, they take little room, which spares a shuffle.
-    displaced = materialize(winners.where(F.col("stored_row_id").isNotNull()).select("order_id").sort("order_id"))
-    replace_orders(warehouse, LIVE_ORDER_FACT, displaced, winners)
+    winners = as_fact(offered.join(rivals, "order_id", "left").where(wins), "stored_row_id", "stored_month")
+    replace_orders(warehouse, LIVE_ORDER_FACT, *_staged_changes(stored, winners))
 
 
 def upsert_customer_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -102,3 +104,21 @@ def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(CUSTOMER_DIMENSION, shop.customers.withColumn("changed_at", F.lit(None).cast("timestamp")))
     replay(lambda updates: maintain_customer_dimension(updates, warehouse), shop.raw("customer_updates"))
     return warehouse.reload(CUSTOMER_DIMENSION).select(*shop.customers.columns, "changed_at")
+
+
+def _staged_changes(stored: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame, dict[Partition, bool]]:
+    """The displaced ids and the winners as scratch tables, and for each month they touch whether it loses an order."""
+    displaces, new_month = F.col("stored_row_id").isNotNull(), F.struct(*_BY_MONTH)
+    old_month = F.struct(F.year("stored_month"), F.month("stored_month"))
+    winners, months = materialize_and_list(
+        winners, losing=F.when(displaces, old_month), moved_to=F.when(displaces, new_month), gaining=new_month
+    )
+    displaced, losing = winners.where(displaces).select("order_id"), months["losing"]
+    if losing:
+        # Few winners displace a stored order. Stored apart and sorted, they take little room, which spares a shuffle.
+        displaced = materialize(displaced.sortWithinPartitions("order_id"))
+    if unsure := months["moved_to"] - losing:
+        # A stop halfway through a rewrite can leave an order in its new month as well as in its old one.
+        copies = stored.where(in_partitions(_BY_MONTH, unsure)).join(displaced, "order_id", "left_semi")
+        losing.update(partitions_of(copies, _BY_MONTH))
+    return displaced, winners, {tuple(month): month in losing for month in losing | months["gaining"]}

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmart.changes.customers import apply_updates
+from salesmart.changes.orders import replace_orders
 from salesmart.plans.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION
 from salesmart.plans.orders import typed
 from salesmart.session import session_settings
 from salesmart.sources import stream_table
 from salesmart.sources.files import stream_files
 from salesmart.storage import Warehouse
+from salesmart.storage.scratch import materialize
 from salesmart.streaming.landing import LIVE_ORDERS, land_arriving_orders
 from salesmart.streaming.matches import QUICK_CORRECTIONS, match_quick_corrections
 from salesmart.streaming.sinks import run_stream, state_folder
@@ -116,6 +118,54 @@ def test_lines_meet_their_rivals_before_they_are_enriched(spark, warehouse, prod
     assert dict(warehouse.table(LIVE_ORDER_FACT).select("order_id", "row_id").collect()) == {"A": 4, "B": 6}
 
 
+@pytest.fixture
+def upsert(spark, warehouse, products):
+    """Merges lines into the live fact, and returns the id, row id and month of each stored order."""
+    warehouse.replace(CUSTOMER_DIMENSION, frame(spark, "raw_customers", [customer("C1")]))
+    warehouse.replace(PRODUCT_DIMENSION, products)
+
+    def merge(*batch):
+        upsert_order_lines(warehouse, frame(spark, "raw_orders", list(batch)))
+        return warehouse.reload(LIVE_ORDER_FACT).select("order_id", "row_id", "month")
+
+    return merge
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_batch_reads_the_months_that_it_leaves_alone_only_once(warehouse, upsert, monkeypatch):
+    upsert(line(5, "A", order_date="1/1/2022"), line(6, "B", order_date="1/2/2022"))
+    (february,) = Path(warehouse.location.removeprefix("file:")).rglob("month=2/part-*")
+    content = february.read_bytes()
+
+    def replace_without_february(*arguments):
+        # The file is corrupted on purpose once the winners are known, so that reading it again would fail the batch.
+        february.write_bytes(b"x" * len(content))
+        replace_orders(*arguments)
+        february.write_bytes(content)
+
+    monkeypatch.setattr("salesmart.streaming.upserts.replace_orders", replace_without_february)
+    stored = upsert(line(4, "A", order_date="1/3/2022"), line(7, "B"), line(8, "C", order_date="1/4/2022"))
+    assert_same_rows(stored.collect(), [("A", 4, 3), ("B", 6, 2), ("C", 8, 4)])
+
+
+def test_empty_repeated_and_undated_batches_keep_one_row_per_order(upsert):
+    undated = line(5, "A", order_date=None, customer_id=None, product_id=None)
+    upsert(undated, undated, line(6, "B", order_date="1/1/0001"))
+    for batch in ([], [undated, line(1, None)]):
+        assert_same_rows(upsert(*batch).collect(), [("A", 5, None), ("B", 6, 1)])
+    earlier = [line(3, "A", order_date="31/12/9999"), line(4, "B", order_date=""), line(7, "", order_date="")]
+    assert_same_rows(upsert(*earlier, *earlier).collect(), [("A", 3, 12), ("B", 4, None), ("", 7, None)])
+
+
+def test_an_order_that_a_stop_left_in_two_months_ends_up_in_one(warehouse, upsert):
+    upsert(line(5, "A", order_date="1/1/2022"))
+    left_behind = materialize(warehouse.table(LIVE_ORDER_FACT))
+    earlier = line(4, "A", order_date="1/2/2022")
+    upsert(earlier)
+    warehouse.append(LIVE_ORDER_FACT, left_behind)
+    assert_same_rows(upsert(earlier).collect(), [("A", 4, 2)])
+
+
 def test_a_displaced_order_is_taken_back_even_if_a_restart_asks_for_other_buckets(spark, warehouse, lines, products):
     warehouse.replace(PRODUCT_DIMENSION, products)
     catch_up = catching_up(
