similar_customer_names: match names by their halves first

Symptom: The job shuffled 156 MB for an 8 MB customer table.
Evidence: 104 MB of that was the self-join in one_edit_apart, which sent 6.1 million pattern rows for 133,214 spellings, about three per character.
Fix: A name is now shuffled four times, under its halves, and compared directly with the few that share one; only halves that many names share are cut into per-character patterns, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 379 s, shuffle 1.97 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 113 -> 185 MB; at 6 GB of input CPU 1218 -> 866 s, shuffle 12.00 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.79 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 268 -> 504 MB; with hot keys, at 1 GB of input CPU 427 -> 378 s, shuffle 1.99 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 113 -> 201 MB.

@@ -2,45 +2,90 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookup import KeyUsage, balanced_join, lookup
+from salesmart.storage.scratch import materialize
 
-def one_edit_apart(rows: DataFrame, identity: str, text: str, within: Sequence[str], max_gaps: int = 256) -> DataFrame:
+# The share of patterns counted to find the crowded ones. It affects how texts meet, never which of them match.
+_COUNTED_SHARE = 0.1
+
+
+def one_edit_apart(
+    rows: DataFrame, identity: str, text: str, within: Sequence[str], max_gaps: int = 256, max_compared: int = 64
+) -> DataFrame:
     """All ``identity`` and ``other`` whose texts differ by one inserted, deleted or replaced character.
 
     Only rows that agree on the columns ``within`` match, and among those no text may occur twice. Each
-    match is listed in both directions.
+    match is listed in both directions. ``rows`` are read at once and again later, so pass stored ones.
 
-    A text is filed under every pattern that it fits: a length, a gap, and the characters on both sides of the
-    gap. Texts one edit apart share a pattern. The gap is one character wide, so the alphabet bounds how many
-    texts can share one. Only in texts longer than ``max_gaps`` does it widen, to keep their cost linear.
+    A text is filed under the patterns that it fits: a length, a gap, and the characters on both sides of the
+    gap. Texts one edit apart share a pattern. The gap is half of the text, which makes four patterns, and up to
+    about ``max_compared`` texts that share one are compared with each other. Where more do, the gap is cut into
+    single characters, so that the alphabet bounds how many can share one. Only in texts longer than ``max_gaps``
+    are the parts wider, to keep their cost linear. Neither limit affects the result.
     """
-    own_length, length, start = F.length(text), F.col("length"), F.col("start")
-    width = F.ceil(length / max_gaps).cast("int")
-    patterns = (
-        rows.withColumn("length", F.explode(F.array(own_length, own_length + 1)))
-        .where(length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width)))
-        .select(
-            F.xxhash64(*within, length, start, F.left(text, start), F.right(text, length - start - width)),
-            identity,
-            length == own_length,
-        )
-        .toDF("pattern", identity, "fills_gap")
+    texts = rows.select(identity, text, F.struct(*within) if within else F.lit(0)).toDF("id", "text", "scope")
+    whole = texts.withColumn("length", F.explode(F.array(F.length("text"), F.length("text") + 1))).where("length > 0")
+    halves = _cut_gaps(whole.withColumns({"start": F.lit(0), "width": F.col("length")}), 2)
+
+    counts = halves.sample(_COUNTED_SHARE, seed=0).groupBy("pattern").count()
+    crowds = materialize(counts.where(F.col("count") > _COUNTED_SHARE * max_compared))
+    if crowds.isEmpty():
+        matches = _matches_among_few(halves)
+    else:
+        usage = KeyUsage(halves, "pattern")
+        uncrowded = lookup(halves, crowds, "pattern", usage).where(F.col("count").isNull())
+        crowded = materialize(balanced_join(halves, crowds, "pattern", usage).drop("pattern", "count"))
+        matches = _matches_among_few(uncrowded).union(_matches_in_crowds(crowded, max_gaps))
+    return matches.distinct().select(F.stack(F.lit(2), "a", "b", "b", "a").alias(identity, "other"))
+
+
+def _cut_gaps(filed: DataFrame, parts: int) -> DataFrame:
+    """Cut each gap into ones so narrow that ``parts`` of them span the length, and hash the ``pattern`` of each."""
+    length, start = F.col("length"), F.col("start")
+    width = F.ceil(length / parts).cast("int")
+    starts = F.sequence(start, F.least(start + F.col("width"), length) - 1, width)
+    pattern = F.xxhash64("scope", length, start, F.left("text", start), F.right("text", length - start - width))
+    return filed.withColumn("start", F.explode(starts)).withColumns({"width": width, "pattern": pattern})
+
+
+def _matches_among_few(filed: DataFrame) -> DataFrame:
+    """Compare each text of its pattern's full length with those before it, which include all the shorter ones."""
+    before = Window.partitionBy("pattern").orderBy("fills_gap", "id").rowsBetween(Window.unboundedPreceding, -1)
+    # Left to the window, the shuffle would carry each text twice: as it is, and inside the struct.
+    gathered = filed.withColumn("fills_gap", _fills_gap()).repartition("pattern")
+    return _confirmed(
+        gathered.withColumn("earlier", F.collect_list(F.struct("id", "text", "scope")).over(before))
+        .where("fills_gap")
+        .select("id", "text", "scope", F.inline("earlier").alias("b", "text_b", "scope_b"))
+        .withColumnsRenamed({"id": "a", "text": "text_a", "scope": "scope_a"})
     )
-    longer = patterns.where("fills_gap").select("pattern", F.col(identity).alias("other"))
+
+
+def _matches_in_crowds(filed: DataFrame, max_gaps: int) -> DataFrame:
+    """Narrow gaps make many patterns of a text, so only its id travels with them."""
+    patterns = _cut_gaps(filed, max_gaps)
+    longer = patterns.where(_fills_gap()).select("pattern", F.col("id").alias("other"))
     candidates = (
         patterns.join(longer.hint("shuffle_hash"), "pattern")
-        .where(F.col(identity) != F.col("other"))
-        .select(F.least(identity, "other").alias("a"), F.greatest(identity, "other").alias("b"))
+        .where(F.col("id") != F.col("other"))
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct()
     )
-    # Patterns were hashed and gaps may be wide, so each candidate is confirmed on the texts themselves.
-    details = rows.select(identity, text, F.struct(*within))
-    matches = (
-        candidates.join(details.toDF("a", "text_a", "scope_a"), "a")
-        .join(details.toDF("b", "text_b", "scope_b"), "b")
-        .where((F.col("scope_a") == F.col("scope_b")) & (F.levenshtein("text_a", "text_b", threshold=1) == 1))
+    details = filed.select("id", "text", "scope").distinct()
+    return _confirmed(
+        candidates.join(details.toDF("a", "text_a", "scope_a"), "a").join(details.toDF("b", "text_b", "scope_b"), "b")
     )
-    return matches.select(F.stack(F.lit(2), "a", "b", "b", "a").alias(identity, "other"))
+
+
+def _confirmed(candidates: DataFrame) -> DataFrame:
+    """Patterns were hashed and gaps may be wide, so each candidate is confirmed on the texts themselves."""
+    is_match = (F.col("scope_a") == F.col("scope_b")) & (F.levenshtein("text_a", "text_b", threshold=1) == 1)
+    matches = candidates.where((F.col("a") != F.col("b")) & is_match)
+    return matches.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _fills_gap() -> Column:
+    return F.col("length") == F.length("text")

@@ -18,6 +18,7 @@ from salesmart.reports.products import product_copurchase_rank
 from salesmart.session import session_settings
 from tests.building import frame
 from tests.comparing import assert_same_rows, sql_rows
+from tests.counting import counting_rows
 
 
 def uneven_entries():
@@ -139,3 +140,29 @@ def test_all_texts_one_edit_apart_are_found(spark, max_gaps):
     expected = [(a[0], b[0]) for (a, b), (distance,) in zip(pairs, distances) if distance == 1]
     found = one_edit_apart(frame(spark, "id int, town string, text string", rows), "id", "text", ["town"], max_gaps)
     assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("within", "max_gaps", "max_compared"), [(["town"], 256, 4), (["town"], 3, 1), ([], 256, 64)])
+def test_texts_with_a_common_half_and_odd_texts_are_all_matched(spark, within, max_gaps, max_compared):
+    chance = random.Random(7)
+    texts = {"".join(chance.choices("aé ", k=chance.randrange(7))) for _ in range(100)}
+    texts |= {"common" + "".join(chance.choices("ab-", k=chance.randrange(4, 7))) for _ in range(200)}
+    texts = [None, *sorted(texts | {"", "a", "x" * 300, "x" * 301, "x" * 299 + "y"})]
+    towns = [None, "x"] if within else [None]
+    rows = [(number, town, text) for number, (town, text) in enumerate((a, b) for a in towns for b in texts)]
+    given = frame(spark, "id int, town string, text string", [*rows, (None, None, "b")])
+    every_pair = given.crossJoin(given.toDF("other", "other_town", "other_text"))
+    expected = every_pair.where("id <> other AND town <=> other_town AND levenshtein(text, other_text) = 1")
+    found = one_edit_apart(given, "id", "text", within, max_gaps, max_compared)
+    assert_same_rows(found.collect(), expected.select("id", "other").collect())
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_text_is_shuffled_a_few_times_however_long_it_is(spark):
+    chance = random.Random(8)
+    texts = ["".join(chance.choices("abcdefgh", k=40)) for _ in range(200)]
+    rows = frame(spark, "id int, text string", list(enumerate([texts[0][1:], *texts])))
+    with counting_rows(spark) as counted:
+        assert_same_rows(one_edit_apart(rows, "id", "text", []).collect(), [(0, 1), (1, 0)])
+    assert len(texts) < counted["shuffled"] < 10 * len(texts)
